@@ -1,0 +1,130 @@
+"""Star schemas: dimensions with surrogate keys, and facts that refer to them."""
+
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakewright.operators.joins import lookup
+from lakewright.operators.numbering import number_rows
+from lakewright.operators.shaping import with_audit, without_audit
+from lakewright.operators.summaries import measure
+from lakewright.session import checkpointed
+from lakewright.sources.table import Table
+from lakewright.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
+
+
+class IntegrityError(ValueError):
+    """A table breaks a promise about its keys."""
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A stored table with one row per ``natural_key``, numbered by ``surrogate_key``."""
+
+    table: Table
+    natural_key: str
+    surrogate_key: str
+
+    @classmethod
+    def at(cls, warehouse: Warehouse, name: str, natural_key: str, surrogate_key: str) -> "Dimension":
+        return cls(warehouse.table(name, keys=[natural_key]), natural_key, surrogate_key)
+
+    def read(self) -> DataFrame:
+        return without_audit(self.table.read())
+
+    def rebuild(self, members: DataFrame) -> None:
+        """Replace the dimension. Keys count from 1 in order of the natural key, so equal input gives equal keys."""
+        self.store(number_rows(members, self.surrogate_key, self.natural_key))
+
+    def store(self, keyed_members: DataFrame) -> None:
+        """Replace the dimension with rows that bring their own keys, unless a key is null or repeated."""
+        self.table.replace(with_audit(keyed_members), check=self._check_keys)
+
+    def refresh(self, members: DataFrame) -> DataFrame:
+        """Merge current members into the stored dimension (type 1) and return all rows with their ``change_kind``.
+
+        Known members keep their key and take the new values, new ones continue after the greatest key, and those
+        that are missing stay as they are. Only inserted and updated rows are written.
+        """
+        tracked = [name for name in members.columns if name != self.natural_key]
+        stored = self.read()
+        old = stored.select(self.surrogate_key, self.natural_key, F.struct(*tracked).alias("_old"))
+        new = members.select(self.natural_key, F.struct(*tracked).alias("_new"))
+        kind = (
+            F.when(F.isnull("_old"), "inserted")
+            .when(F.isnull("_new"), "retained")
+            .when(F.equal_null("_old", "_new"), "unchanged")
+            .otherwise("updated")
+        )
+        merged = old.join(new, self.natural_key, "full").withColumn("_values", F.coalesce("_new", "_old"))
+        compared = checkpointed(merged.select(self.surrogate_key, self.natural_key, "_values.*", kind.alias("change_kind")))
+
+        greatest_key = stored.agg(F.max(self.surrogate_key)).first()[0] or 0
+        arrivals = compared.where("change_kind = 'inserted'").drop(self.surrogate_key)
+        numbered = number_rows(arrivals, self.surrogate_key, self.natural_key, start=greatest_key + 1)
+        refreshed = compared.where("change_kind != 'inserted'").unionByName(numbered)
+        self.table.upsert(with_audit(refreshed.where("change_kind IN ('inserted', 'updated')").drop("change_kind")))
+        return refreshed
+
+    def _check_keys(self, written: DataFrame) -> None:
+        keys = {key: F.count_distinct(key) for key in (self.natural_key, self.surrogate_key)}
+        counts = measure(written, {"rows": F.count("*"), **keys})
+        if len(set(counts.values())) > 1:
+            raise IntegrityError(f"{self.table.name} needs one row per key, but has {counts}")
+
+
+def resolve_keys(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Add each dimension's surrogate key, matched on its natural key; null if there is no such member."""
+    resolved = facts
+    for dimension in dimensions:
+        keys = dimension.read().select(dimension.natural_key, dimension.surrogate_key)
+        resolved = lookup(resolved, keys, [dimension.natural_key], key_source=facts)
+    return resolved
+
+
+def orphan_counters(foreign_keys: Sequence[str]) -> dict[str, Column]:
+    """Aggregates named ``orphans_<key>``: the fact rows in which that key is null."""
+    return {f"orphans_{key}": F.count_if(F.isnull(key)) for key in foreign_keys}
+
+
+def judge_orphans(fact_name: str, counts: Mapping[str, int], strict: bool) -> None:
+    """Warn about orphans, or raise ``IntegrityError`` if ``strict``."""
+    found = {name: count for name, count in counts.items() if count}
+    if found and strict:
+        raise IntegrityError(f"{fact_name} has rows without a dimension member: {found}")
+    if found:
+        logger.warning("%s has rows without a dimension member: %s", fact_name, found)
+
+
+def orphan_report(facts: DataFrame, sources: Mapping[str, str], row_id: str, examples: int) -> DataFrame:
+    """One row per foreign key in ``sources``, which maps it to the column it was resolved from.
+
+    Orphans are split into those without a source value and those whose value the dimension lacks, and the smallest
+    ``row_id`` values among them are listed as ``examples``.
+    """
+    orphaned = F.array_compact(F.array(*(F.when(F.isnull(key), key) for key in sources)))
+    per_key = (
+        F.struct(
+            F.lit(key).alias("foreign_key"),
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.isnull(key)).alias("orphan_rows"),
+            F.count_if(F.isnull(key) & F.isnull(source)).alias("null_source_rows"),
+            F.count_if(F.isnull(key) & F.isnotnull(source)).alias("unmatched_rows"),
+            F.count_if(F.expr(" AND ".join(f"{each} IS NOT NULL" for each in sources))).alias("complete_rows"),
+        )
+        for key, source in sources.items()
+    )
+    counts = facts.agg(F.array(*per_key).alias("per_key")).select(F.inline("per_key"))
+    smallest = (
+        facts.select(F.explode(orphaned).alias("foreign_key"), row_id)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("foreign_key").orderBy(row_id)))
+        .where(F.col("_rank") <= examples)
+        .groupBy("foreign_key")
+        .agg(F.sort_array(F.collect_list(row_id)).alias("examples"))
+    )
+    return counts.join(smallest, "foreign_key", "left").withColumn("examples", F.coalesce("examples", F.array()))

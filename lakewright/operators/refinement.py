@@ -1,0 +1,71 @@
+"""From raw rows to one trusted row per key: the step between a bronze and a silver table."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakewright.operators.dedup import flag_latest, latest_per_key
+from lakewright.operators.rules import RuleSet
+from lakewright.operators.shaping import with_audit
+from lakewright.operators.summaries import measure
+from lakewright.session import run_together
+from lakewright.sources.table import Table
+
+DUPLICATE = "duplicate"
+DROPPED_BY = "dropped_by"
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
+class Refinement:
+    """Prepare the rows, drop those that break a rule, keep the best per key, and finish it.
+
+    Args:
+        prepare: types and standardises each row before the rules see it.
+        precedence: the columns that pick a key's row, greatest first; empty if the input has one row per key.
+        finish: derives columns, which are then computed and shuffled for the chosen rows only.
+    """
+
+    key: str
+    rules: RuleSet
+    precedence: Sequence[str] = ()
+    prepare: Step = _unchanged
+    finish: Step = _unchanged
+
+    @property
+    def drop_reasons(self) -> list[str]:
+        return [*self.rules.names, DUPLICATE] if self.precedence else self.rules.names
+
+    def refine(self, raw: DataFrame) -> DataFrame:
+        kept = self.rules.keep(self.prepare(raw))
+        return self.finish(latest_per_key(kept, [self.key], self.precedence) if self.precedence else kept)
+
+    def explain(self, raw: DataFrame) -> DataFrame:
+        """Every prepared row with ``dropped_by``: its first failed rule, ``duplicate``, or null if it is kept."""
+        judged = self.prepare(raw).withColumn(DROPPED_BY, self.rules.first_failure())
+        if not self.precedence:
+            return judged
+        ranked = flag_latest(judged, [self.key, DROPPED_BY], self.precedence, "_chosen")
+        reason = F.coalesce(DROPPED_BY, F.when(~F.col("_chosen"), DUPLICATE))
+        return ranked.withColumn(DROPPED_BY, reason).drop("_chosen")
+
+    def rebuild(self, raw: DataFrame, table: Table) -> dict[str, int]:
+        """Replace ``table`` with the refined rows and their audit columns; returns what each rule dropped.
+
+        The drops are counted by a scan of the rule columns alone. Counters before the shuffle would be cheaper
+        still, but they count twice when a lost executor's tasks run again.
+        """
+        audited = with_audit(self.refine(raw), _source_layer="bronze", _quality_flag="passed")
+        counters = {"rows_in": F.count("*"), **self.rules.drop_counts()}
+        version, counts = run_together(
+            table.spark, lambda: table.replace(audited), lambda: measure(self.prepare(raw), counters)
+        )
+        passed = counts["rows_in"] - sum(count for name, count in counts.items() if name != "rows_in")
+        return {**counts, f"dropped_{DUPLICATE}": passed - version.rows_written, "rows_out": version.rows_written}
