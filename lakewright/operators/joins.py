@@ -11,9 +11,10 @@ SALT = "_salt"
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# A hot key is cut into pieces of at most this fraction of an even partition, so that pieces which hash to the
-# same partition do not make it much larger than the rest.
-_PIECES_PER_PARTITION = 4
+# A key is hot if it fills more than a quarter of an even shuffle partition. Each such quarter is cut into eight
+# pieces: pieces land in partitions at random, and only many small ones even out.
+_SHARES_PER_PARTITION = 4
+_PIECES_PER_SHARE = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -59,16 +60,16 @@ def salt_hot_keys(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too large for one piece of a shuffle partition, with the number of ``_pieces`` that each needs.
+    """The keys that would unbalance a shuffle, with the number of ``_pieces`` to cut each into.
 
     Fewer than n keys can each hold more than an n-th of the rows, so the limit loses none of them and bounds the
     result by the number of shuffle partitions, whatever the size of the data.
     """
-    all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    all_rows = counts.agg(F.sum("_rows")).scalar()
-    largest = counts.orderBy(F.desc("_rows")).limit(all_pieces)
-    return largest.select(*keys, F.ceil(F.col("_rows") * all_pieces / all_rows).alias("_pieces")).where("_pieces > 1")
+    shares = F.col("_rows") * all_shares / counts.agg(F.sum("_rows")).scalar()
+    largest = counts.orderBy(F.desc("_rows")).limit(all_shares).withColumn("_shares", shares)
+    return largest.where("_shares > 1").select(*keys, F.ceil(F.col("_shares") * _PIECES_PER_SHARE).alias("_pieces"))
 
 
 def _with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:

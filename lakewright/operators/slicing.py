@@ -46,8 +46,9 @@ def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """
     data_type = rows.schema[column].dataType
     shares = [position / count for position in range(1, count + 1)]
-    quantiles = rows.agg(F.percentile_approx(column, shares).cast("array<string>")).first()[0] or []
-    cuts = [F.lit(cut).cast(data_type) for cut in list(dict.fromkeys(quantiles))[:-1]]
+    # Arrow returns times with their offset, so no cut is ambiguous when clocks go back.
+    quantiles = rows.agg(F.percentile_approx(column, shares)).toArrow()[0][0].as_py() or []
+    cuts = [F.lit(cut.isoformat()).cast(data_type) for cut in sorted(set(quantiles))[:-1]]
     if not cuts:
         return [rows]
     value = F.col(column)

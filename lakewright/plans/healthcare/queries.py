@@ -13,31 +13,17 @@ from lakewright.operators.profiling import cast_report
 from lakewright.operators.shaping import without_audit
 from lakewright.operators.slicing import earlier_than
 from lakewright.plans.healthcare import clinical_reports, finance_reports, gold, patients
-from lakewright.plans.healthcare.appointments import APPOINTMENTS, SILVER_APPOINTMENTS
+from lakewright.plans.healthcare.appointments import APPOINTMENTS
 from lakewright.plans.healthcare.bronze import BronzeLayer
-from lakewright.plans.healthcare.claims import CLAIM_READERS, CLAIMS, SILVER_CLAIMS
+from lakewright.plans.healthcare.claims import CLAIM_READERS, CLAIMS
 from lakewright.plans.healthcare.gold import ClaimsStar
+from lakewright.plans.healthcare.inputs import clean_appointments, clean_claims, clean_patients
 from lakewright.plans.healthcare.no_show_model import NoShowModel
 from lakewright.plans.healthcare.patients import CURRENT_PATIENTS, PATIENTS, refine_patients
 from lakewright.plans.healthcare.silver import SilverLayer, account_for_rows
 from lakewright.sources.warehouse import Warehouse
 
 
-def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of silver patients, not stored."""
-    return refine_patients(PATIENTS.read(spark, data_dir))
-
-
-def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of silver claims, not stored."""
-    return SILVER_CLAIMS.refine(CLAIMS.read(spark, data_dir))
-
-
-def clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of silver appointments, not stored."""
-    return SILVER_APPOINTMENTS.refine(APPOINTMENTS.read(spark, data_dir))
-
-
 def patients_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects of the patient staging load, counted in one row."""
     return patients.staging_profile(PATIENTS.read(spark, data_dir))

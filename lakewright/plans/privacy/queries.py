@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.healthcare.appointments import APPOINTMENTS
 from lakewright.plans.healthcare.claims import CLAIMS
+from lakewright.plans.healthcare.inputs import clean_claims, clean_patients
 from lakewright.plans.healthcare.patients import PATIENTS
-from lakewright.plans.healthcare.queries import clean_claims, clean_patients
 from lakewright.plans.ledger.entries import LEDGER_ENTRIES
 from lakewright.plans.privacy.encryption import KEY_BYTES, PROTECTED_PATIENT_COLUMNS, EncryptedTable
 from lakewright.plans.privacy.masking import PATIENT_POLICY, roles_of, views_for

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.operators.slicing import periods
-from lakewright.plans.shipments import monitoring, status_history, stream, time_travel
+from lakewright.plans.shipments import monitoring, status_history, time_travel
 from lakewright.plans.shipments.nightly import RUN_LOG_TYPES, NightlyLoad
-from lakewright.plans.shipments.records import SHIPMENT_LOGS
+from lakewright.plans.shipments.records import MODIFIED, SHIPMENT_LOGS
 from lakewright.plans.shipments.recovery import rehearse_recovery
+from lakewright.plans.shipments.stream import LiveShipments
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.replay import replay
 
@@ -50,10 +51,9 @@ def shipments_table_as_of(spark: SparkSession, data_dir: str, day: date = date(2
 
 def shipments_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest clean record of each shipment, kept current from a stream that is stopped and resumed."""
-    warehouse = Warehouse.scratch(spark, "shipments")
-    source = SHIPMENT_LOGS.read(spark, data_dir)
-    replay(source, "departure_date", lambda changes: stream.start_upserts(changes, warehouse), warehouse)
-    return stream.live_shipments(warehouse).read()
+    job = LiveShipments(Warehouse.scratch(spark, "shipments"))
+    replay(SHIPMENT_LOGS.read(spark, data_dir), MODIFIED, job.start, job.warehouse)
+    return job.shipments.read()
 
 
 def shipments_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,34 @@
 """Keeps a shipment table current from a stream of changed records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.operators.dedup import latest_per_key
-from lakewright.plans.shipments.records import CURRENT_SHIPMENTS, FILTER_COLUMNS
-from lakewright.sources.table import Table
+from lakewright.plans.shipments.records import CURRENT_SHIPMENTS, FILTER_COLUMNS, MODIFIED
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.batches import start_job
 
 
-def live_shipments(warehouse: Warehouse) -> Table:
-    return warehouse.table("silver/live_shipments", keys=["shipment_id"], cluster_by=FILTER_COLUMNS)
-
-
-def start_upserts(changes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Upsert each batch of ``changes`` into ``live_shipments``.
+class LiveShipments:
+    """Upserts each batch of changed records.
 
     A shipment's stored row competes with its new records, so a record that arrives out of order is neither dropped
     for being late nor allowed to overwrite a newer one. The table is the only state.
     """
-    shipments = live_shipments(warehouse)
 
-    def apply_batch(records: DataFrame, batch: int) -> None:
-        newest = CURRENT_SHIPMENTS.refine(records)
-        if shipments.exists():
-            stored = shipments.read().join(newest, "shipment_id", "left_semi")
-            newest = latest_per_key(stored.unionByName(newest), ["shipment_id"], CURRENT_SHIPMENTS.precedence)
-        shipments.upsert(newest, batch=batch)
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.shipments = warehouse.table("silver/live_shipments", keys=["shipment_id"], cluster_by=FILTER_COLUMNS)
 
-    return start_job(changes, apply_batch, warehouse, "live_shipments", interval)
+    def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start_job(changes, self.apply_batch, self.warehouse, "live_shipments", interval)
+
+    def apply_batch(self, changes: DataFrame, batch: int) -> None:
+        newest = CURRENT_SHIPMENTS.refine(changes)
+        if self.shipments.exists():
+            # A stored row older than the whole batch cannot win, so file statistics spare most of the table.
+            rivals = self.shipments.read().where(F.col(MODIFIED) >= changes.agg(F.min(MODIFIED)).scalar())
+            stored = rivals.join(changes.select("shipment_id").distinct(), "shipment_id", "left_semi")
+            newest = latest_per_key(stored.unionByName(newest), ["shipment_id"], CURRENT_SHIPMENTS.precedence)
+        self.shipments.upsert(newest, batch=batch)

@@ -41,6 +41,9 @@ _VERSION_TYPES = {
     "rows_written": "bigint",
     "measures": "map<string,bigint>",
     "schema_json": "string",
+    "keys": "array<string>",
+    "partition_by": "string",
+    "cluster_by": "array<string>",
     "folders": "array<string>",
     "upsert_folders": "array<string>",
     "batch_folders": "array<string>",
@@ -64,6 +67,9 @@ class Version:
     rows_written: int = 0
     measures: Mapping[str, int | None] = dataclasses.field(default_factory=dict)
     schema_json: str = StructType().json()
+    keys: Sequence[str] = ()
+    partition_by: str | None = None
+    cluster_by: Sequence[str] = ()
     folders: Sequence[str] = ()
     upsert_folders: Sequence[str] = ()
     batch_folders: Sequence[str] = ()
@@ -90,7 +96,7 @@ class _Written(NamedTuple):
 
 
 class Table:
-    """A stored table.
+    """A stored table. Its layout is stored with it, so an existing table can be opened by its path alone.
 
     Args:
         keys: the columns that identify a row; needed for ``upsert``.
@@ -119,13 +125,16 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self.keys = list(keys)
-        self.partition_by = partition_by
-        self.cluster_by = list(cluster_by)
         self.retained_versions = retained_versions
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Journal(spark, f"{self.path}/versions", _VERSION_TYPES)
         self._own_writes: set[str] = set()
+        stored = self.current()
+        self.keys = list(keys or stored.keys)
+        self.partition_by = partition_by or stored.partition_by
+        self.cluster_by = list(cluster_by or stored.cluster_by)
+        if stored.number and (self.keys, self.partition_by) != (stored.keys, stored.partition_by):
+            raise ValueError(f"{self.path} has the keys {stored.keys} and the partition column {stored.partition_by}")
 
     def exists(self) -> bool:
         return self._versions.last_number() > 0
@@ -304,7 +313,7 @@ class Table:
             reader.option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
         # Spark moves a partition column to the end; naming the columns puts it back.
-        columns = stored.names if self.partition_by else ["*"]
+        columns = stored.names if any(map(_partition_of, folders)) else ["*"]
         return rows.select(*columns, F.col("_metadata.file_path").alias(FILE))
 
     def _scan_newest(self, version: Version, folders: Sequence[str]) -> DataFrame:
@@ -312,9 +321,10 @@ class Table:
         rows = self._scan(version.schema, folders)
         if not version.upsert_folders:
             return rows
-        upserts = self._scan(version.schema, version.upsert_folders).select(*self.keys, _WRITE)
-        superseded = [f"stored.`{key}` <=> later.`{key}`" for key in self.keys] + [f"stored.{_WRITE} < later.{_WRITE}"]
-        return rows.alias("stored").join(upserts.alias("later"), F.expr(" AND ".join(superseded)), "left_anti")
+        upserts = self._scan(version.schema, version.upsert_folders).select(*version.keys, _WRITE)
+        same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in version.keys)
+        superseded = F.expr(f"{same_key} AND stored.{_WRITE} < later.{_WRITE}")
+        return rows.alias("stored").join(upserts.alias("later"), superseded, "left_anti")
 
     def _fold_upserts(self, before: Version) -> Version:
         pending_bytes = self._data.usage(*before.upsert_folders).bytes
@@ -358,6 +368,9 @@ class Table:
             "operation": operation,
             "committed_at": datetime.now(UTC),
             "business_date": None,
+            "keys": self.keys,
+            "partition_by": self.partition_by,
+            "cluster_by": self.cluster_by,
             "oldest_readable": max(before.oldest_readable, number - self.retained_versions + 1),
             "rows_written": written.rows if written else 0,
             "measures": written.measures if written else {},
