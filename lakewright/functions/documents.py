@@ -1,7 +1,10 @@
-"""Strict JSON reading on Spark's variant type, which keeps numbers exact and tells them from text."""
+"""Strict JSON reading, which refuses incomplete documents, keeps numbers exact and tells them from text."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lakewright.functions import ColumnOrName
 
@@ -21,9 +24,21 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
     return F.try_variant_get(envelope, "$[0].document", data_type)
 
 
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number; null for text, booleans and everything else."""
-    return F.when(F.rlike(F.to_json(value), F.lit(r"\A[-0-9]")), value.try_cast("double"))
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the text is one complete JSON object; never null."""
+    return F.isnotnull(parse_document(text, "struct<>"))
+
+
+def json_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """The values of a JSON object's ``keys`` as a struct of doubles; null for whatever is not a JSON number.
+
+    Keys may be any text and may differ only in case, so the struct's fields are named by position: ``n0``, ``n1``, ...
+    """
+    by_key = StructType([StructField(key, DoubleType()) for key in keys])
+    by_position = StructType([StructField(f"n{position}", DoubleType()) for position in range(len(keys))])
+    unused_key = "".join(keys) + "_"
+    options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": unused_key}
+    return F.from_json(text, by_key, options).cast(by_position)
 
 
 def json_text(value: Column) -> Column:

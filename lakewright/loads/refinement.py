@@ -41,18 +41,29 @@ class Refinement:
 
     @property
     def drop_reasons(self) -> list[str]:
+        """Why a row can be dropped, in the order in which it is checked."""
         return [*self.rules.names, DUPLICATE] if self.precedence else self.rules.names
 
     def refine(self, raw: DataFrame) -> DataFrame:
+        """The finished row of each key that has a sound one."""
         kept = self.rules.keep(self.prepare(raw))
         return self.finish(latest_per_key(kept, [self.key], self.precedence) if self.precedence else kept)
 
-    def explain(self, raw: DataFrame) -> DataFrame:
+    def pick(self, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Some prepared ``columns`` of the rows that ``refine`` gives.
+
+        Rows that tie up to the last of them in the precedence agree in all of them, so the columns after it are
+        neither read nor shuffled.
+        """
+        deciding = self.precedence[: max(map(self.precedence.index, columns)) + 1]
+        return latest_per_key(self.rules.keep(self.prepare(raw)), [self.key], deciding).select(*columns)
+
+    def explain(self, raw: DataFrame, may_be_hot: bool = True) -> DataFrame:
         """Every prepared row with ``dropped_by``: its first failed rule, ``duplicate``, or null if it is kept."""
         judged = self.prepare(raw).withColumn(DROPPED_BY, self.rules.first_failure())
         if not self.precedence:
             return judged
-        ranked = flag_latest(judged, [self.key, DROPPED_BY], self.precedence, "_chosen")
+        ranked = flag_latest(judged, [self.key, DROPPED_BY], self.precedence, "_chosen", may_be_hot)
         reason = F.coalesce(DROPPED_BY, F.when(~F.col("_chosen"), DUPLICATE))
         return ranked.withColumn(DROPPED_BY, reason).drop("_chosen")
 

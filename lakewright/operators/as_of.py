@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import bucket_start
-from lakewright.operators.joins import SALT, salt_hot_keys
+from lakewright.operators.layout import fits_broadcast
+from lakewright.operators.skew import SALT, salt_hot_keys
+
+# Slots span the middle of a key's quote times, so that a few wild times cannot squeeze all others into one slot.
+_SLOTTED_QUANTILES = [0.01, 0.99]
+_QUOTES_PER_SLOT = 4
 
 
 def as_of_join(
@@ -25,15 +30,57 @@ def as_of_join(
     bi-temporal lookup: the quote about the latest moment among those known by then. Facts without an earlier quote
     get null. Times must not be null.
 
-    Facts and quotes are sorted into one timeline, so no fact is ever paired with more than one quote. The timeline
-    is cut into stretches of ``span``, which spreads a hot key over many tasks; each stretch opens with the best
+    Quotes that are small enough are broadcast, and the facts are then not shuffled at all. Otherwise both sides are
+    sorted together, in stretches of ``span``.
+    """
+    timed = quotes.dropna(subset=list(keys)).select(*keys, F.col(quote_time).alias("_time"), *values)
+    if fits_broadcast(timed):
+        joined = _join_intervals(facts, timed, list(keys), fact_time, values)
+    else:
+        joined = _merge_timelines(facts, timed, keys, fact_time, values, span)
+    return joined.select(*facts.columns, *values)
+
+
+def _join_intervals(
+    facts: DataFrame, quotes: DataFrame, keys: list[str], fact_time: str, values: Sequence[str]
+) -> DataFrame:
+    """Match facts with the intervals between quotes, by key and slot of time, so that each meets only a few.
+
+    A key has fewer slots than quotes and its intervals do not overlap, so copying each interval to the slots that it
+    touches leaves the broadcast within a small multiple of the quotes.
+    """
+    grids = quotes.groupBy(*keys).agg(
+        F.percentile(F.unix_millis("_time"), _SLOTTED_QUANTILES).alias("_range"),
+        F.ceil(F.count("*") / _QUOTES_PER_SLOT).alias("_slots"),
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_time")
+    best_so_far = {value: F.max(value).over(in_order) for value in values}
+    intervals = quotes.withColumns({**best_so_far, "_until": F.lead("_time").over(in_order)})
+    touched = F.sequence(_slot("_time"), F.coalesce(_slot("_until"), F.col("_slots") + 1))
+    slotted = intervals.join(F.broadcast(grids), keys).select(
+        *(F.col(key).alias(f"_{key}") for key in keys), F.explode(touched).alias("_slot"), "_time", "_until", *values
+    )
+    time = F.col(fact_time)
+    same_slot = [*(F.col(key) == F.col(f"_{key}") for key in keys), _slot(fact_time) == F.col("_slot")]
+    in_force = [F.col("_time") <= time, F.isnull("_until") | (time < F.col("_until"))]
+    return facts.join(F.broadcast(grids), keys, "left").join(F.broadcast(slotted), same_slot + in_force, "left")
+
+
+def _slot(time: str) -> Column:
+    return F.width_bucket(F.unix_millis(time), F.col("_range")[0], F.col("_range")[1] + 1, "_slots")
+
+
+def _merge_timelines(
+    facts: DataFrame, quotes: DataFrame, keys: Sequence[str], fact_time: str, values: Sequence[str], span: timedelta
+) -> DataFrame:
+    """Sort facts and quotes into one timeline and carry the best quote forward.
+
+    The timeline is cut into stretches, which spreads a hot key over many tasks; each stretch opens with the best
     quote of those before it, found from one summary row per stretch. A stretch that is still hot is salted.
     """
     stretch = [*keys, "_stretch"]
     placed_facts = facts.withColumns({"_time": F.col(fact_time), "_stretch": bucket_start(fact_time, span)})
-    placed_quotes = quotes.dropna(subset=list(keys)).select(
-        *keys, bucket_start(quote_time, span).alias("_stretch"), F.col(quote_time).alias("_time"), *values
-    )
+    placed_quotes = quotes.withColumn("_stretch", bucket_start("_time", span))
     summaries = (
         placed_quotes.unionByName(placed_facts.select(*stretch), allowMissingColumns=True)
         .groupBy(*stretch)
@@ -47,5 +94,4 @@ def as_of_join(
     timeline = salted_facts.withColumn("_is_fact", F.lit(True)).unionByName(copied_quotes, allowMissingColumns=True)
     # Nulls sort first: openings have no time, and quotes precede the facts of the same moment.
     so_far = Window.partitionBy(*stretch, SALT).orderBy("_time", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
-    quoted = timeline.withColumns({value: F.max(value).over(so_far) for value in values})
-    return quoted.where("_is_fact").select(*facts.columns, *values)
+    return timeline.withColumns({value: F.max(value).over(so_far) for value in values}).where("_is_fact")

@@ -15,12 +15,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return rows.withColumn("_rank", _rank(keys, precedence)).where("_rank = 1").drop("_rank")
 
 
-def flag_latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], flag: str) -> DataFrame:
+def flag_latest(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], flag: str, may_be_hot: bool = True
+) -> DataFrame:
     """All rows, with ``flag`` true on the one that ``latest_per_key`` chooses.
 
-    Here the losers must come through as well. A key's rows first compete with those from the same input partition,
-    and only the winners of these heats meet in one task.
+    Here the losers must come through as well. If a key ``may_be_hot``, its rows first compete with those from the
+    same input partition, and only the winners of these heats meet in one task. That takes a second shuffle.
     """
+    if not may_be_hot:
+        return rows.withColumn(flag, _rank(keys, precedence) == 1)
     heats = rows.withColumn("_heat", F.spark_partition_id())
     heats = heats.withColumn("_heat", F.when(_rank([*keys, "_heat"], precedence) > 1, F.col("_heat")))
     return heats.withColumn(flag, F.isnull("_heat") & (_rank([*keys, "_heat"], precedence) == 1)).drop("_heat")

@@ -1,4 +1,4 @@
-"""Schema drift: fields that appear, vanish or change their name over time."""
+"""Schema drift: the fields of JSON payloads that appear, vanish or change their name over time."""
 
 import re
 from collections.abc import Collection, Mapping, Sequence
@@ -6,40 +6,44 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.documents import json_numbers
+from lakewright.operators.shaping import computed_once
+
 MAX_FIELD_COLUMNS = 500
 OTHER_FIELDS = "other_fields"
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 
 
-def field_value(fields: str, name: str, renames: Mapping[str, str]) -> Column:
-    """The entry ``name`` of a map column, or the entry under a former name where that key is absent."""
-    names = [name, *(old for old, new in renames.items() if new == name)]
-    if len(names) == 1:
-        return F.try_element_at(fields, F.lit(name))
-    present = F.coalesce(*(F.when(F.map_contains_key(fields, each), each) for each in names))
-    return F.try_element_at(fields, present)
-
-
-def field_names(rows: DataFrame, fields: str, preferred: Sequence[str] = ()) -> list[str]:
-    """The keys that occur in a map column, ``preferred`` and then frequent ones first, up to ``MAX_FIELD_COLUMNS``."""
-    counts = rows.select(F.explode(F.map_keys(fields)).alias("name")).groupBy("name").count()
+def field_names(rows: DataFrame, payload: str, preferred: Sequence[str] = ()) -> list[str]:
+    """The keys that occur in JSON objects, ``preferred`` and then frequent ones first, up to ``MAX_FIELD_COLUMNS``."""
+    counts = rows.select(F.explode(F.json_object_keys(payload)).alias("name")).groupBy("name").count()
     ranked = counts.orderBy(F.desc(F.col("name").isin(*preferred)), F.desc("count"), "name")
     return [row["name"] for row in ranked.take(MAX_FIELD_COLUMNS)]
 
 
-def fields_to_columns(rows: DataFrame, fields: str, names: Sequence[str], renames: Mapping[str, str]) -> DataFrame:
-    """Replace a map column with a column for each of its ``field_names``, former names mapped to current ones.
+def fields_to_columns(rows: DataFrame, payload: str, names: Sequence[str], renames: Mapping[str, str]) -> DataFrame:
+    """Replace JSON objects with a numeric column for each of the fields ``names``, under its current name.
 
-    A faulty sender could invent names without end. When the list is full, all further fields stay together in the
-    map ``other_fields``, so nothing is lost.
+    ``renames`` maps former names to current ones; a former name counts only where the current one is absent.
+    A faulty sender could invent names without end. When the list is full, all further fields stay together as text
+    in the map ``other_fields``, so nothing is lost.
     """
     taken = {*rows.columns, OTHER_FIELDS}
-    current = sorted({renames.get(name, name) for name in names})
-    columns = {column_name(name, taken): field_value(fields, name, renames) for name in current}
+    current = list(dict.fromkeys(renames.get(name, name) for name in names))
+    read = current + [old for old, new in renames.items() if new in current]
+    number_of = {name: F.col("_numbers")[f"n{position}"] for position, name in enumerate(read)}
+
+    def value(name: str) -> Column:
+        former = [number_of[old] for old, new in renames.items() if new == name]
+        is_absent = ~F.array_contains(F.json_object_keys(payload), name)
+        return F.coalesce(number_of[name], *(F.when(is_absent, number) for number in former))
+
+    columns = {column_name(name, taken): value(name) for name in current}
     if len(names) >= MAX_FIELD_COLUMNS:
-        columns[OTHER_FIELDS] = F.map_filter(fields, lambda name, _: ~name.isin(*names))
-    return rows.withColumns(columns).drop(fields)
+        all_fields = F.from_json(payload, "map<string,string>")
+        columns[OTHER_FIELDS] = F.map_filter(all_fields, lambda name, _: ~name.isin(*read))
+    return computed_once(rows, "_numbers", json_numbers(payload, read)).withColumns(columns).drop(payload, "_numbers")
 
 
 def column_name(field: str, taken: Collection[str]) -> str:

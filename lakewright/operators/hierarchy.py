@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import lookup
-from lakewright.sources.warehouse import Warehouse
+from lakewright.session import staged
 
 
 def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str) -> DataFrame:
@@ -14,25 +14,10 @@ def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str) -> DataFra
 
     A root is a node whose parent is null or unknown. Nodes on or below a cycle never reach one; they are cyclic
     and have no root, depth or path.
-
-    Each pass joins an unfinished path with the path of the node above it, which doubles its length, so a depth of
-    d takes about log2(d) passes. While any finite path is unfinished, a pass finishes at least one; a pass that
-    finishes none therefore leaves only cyclic nodes, and the job ends on any input.
     """
     links = nodes.select(F.col(node_id).alias("node"), F.col(parent_id).alias("above"))
-    known = links.select(F.col("node").alias("above"), F.lit(True).alias("is_known"))
-    paths = lookup(links, known, ["above"]).selectExpr("node", "IF(is_known, above, NULL) AS above", "array(node) AS path")
-
-    passes = Warehouse.scratch(nodes.sparkSession, "hierarchy").table("paths")
-    unfinished_before = None
-    while True:
-        unfinished = passes.replace(paths, measures={"unfinished": F.count("above")}).measures["unfinished"]
-        paths = passes.read()
-        if unfinished in (0, unfinished_before):
-            break
-        paths, unfinished_before = _extend(paths), unfinished
-
     parents = links.select(F.col("above").alias("node"), F.lit(True).alias("has_children")).distinct()
+    paths = _climb(links.withColumn("path", F.array("node")))
     path = F.when(F.isnull("above"), F.col("path"))
     return paths.join(parents, "node", "left").select(
         F.col("node").alias(node_id),
@@ -44,11 +29,27 @@ def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str) -> DataFra
     )
 
 
-def _extend(paths: DataFrame) -> DataFrame:
-    upper = paths.selectExpr("node AS above", "above AS next_above", "path AS upper_path")
-    extended = lookup(paths.where("above IS NOT NULL"), upper, ["above"], "inner")
-    longer = extended.selectExpr("node", "next_above AS above", "concat(upper_path, path) AS path")
-    return paths.where("above IS NULL").unionByName(longer).hint("rebalance")
+def _climb(paths: DataFrame) -> DataFrame:
+    """Extend every ``path`` upwards until nothing is ``above`` it, or it is known to be cyclic.
+
+    Each pass joins a path with the two paths above it, which triples its reach, so a depth of d takes about log3(d)
+    passes. A finite path that is unfinished runs through a finished one that nearly fills the reach. When there is
+    none that long, only cyclic nodes are left, so the job ends on any input.
+    """
+    finished_length = F.when(F.isnull("above"), F.array_size("path")).otherwise(0)
+    reach = 1
+    while True:
+        upper = paths.selectExpr("node AS above", "above AS next_above", "path AS upper_path")
+        progress = Observation()
+        figures = F.count("above").alias("unfinished"), F.max(finished_length).alias("longest_finished")
+        paths, reach = staged(_extend(_extend(paths, upper), upper).observe(progress, *figures)), reach * 3
+        if not progress.get["unfinished"] or progress.get["longest_finished"] < reach - 1:
+            return paths
+
+
+def _extend(paths: DataFrame, upper: DataFrame) -> DataFrame:
+    longer = "coalesce(concat(upper_path, path), path) AS path"
+    return lookup(paths, upper, ["above"]).selectExpr("node", "next_above AS above", longer)
 
 
 def roll_up(nodes: DataFrame, node_id: str, figures: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from lakewright.functions.times import bucket_start, instant, utc_date
 
 
 def build_versions(
-    observations: DataFrame, keys: Sequence[str], time: str, tracked: str, span: timedelta
+    observations: DataFrame, keys: Sequence[str], time: str, tracked: str, span: timedelta | None = None
 ) -> DataFrame:
     """Turn observations, one per key and time, into versions: one for each change of the ``tracked`` column.
 
@@ -18,16 +18,30 @@ def build_versions(
     ``valid_to`` (exclusive; null for the last), ``observations`` (how many it covers) and ``previous`` (the tracked
     value of the version before).
 
-    A key's history is cut into stretches of ``span`` that are worked on apart and then stitched together from one
-    summary row each, so a hot key is spread over as many tasks as it has stretches.
+    Give a ``span`` if a key may be hot. Each history is then cut into stretches of that length, which are worked on
+    in separate tasks and stitched together from one summary row each. The result is the same.
     """
+    timed = observations.withColumnRenamed(time, "valid_from")
+    if span:
+        return _stitched_versions(timed, keys, tracked, span)
+    run_end = F.coalesce("_next.position", F.col("_stretch_rows") + 1)
+    return _runs_within(timed, keys, tracked).select(
+        *timed.columns,
+        F.col("_run_no").alias("version_no"),
+        F.col("_next.valid_from").alias("valid_to"),
+        (run_end - F.col("_start.position")).alias("observations"),
+        F.col("_previous").alias("previous"),
+    )
+
+
+def _stitched_versions(timed: DataFrame, keys: Sequence[str], tracked: str, span: timedelta) -> DataFrame:
     stretch = [*keys, "_stretch"]
-    placed = observations.withColumnRenamed(time, "valid_from").withColumn("_stretch", bucket_start("valid_from", span))
+    placed = timed.withColumn("_stretch", bucket_start("valid_from", span))
     runs = _runs_within(placed, stretch, tracked)
     opened = runs.join(_seams(runs, keys, tracked), stretch).where("_run_no > _carried_over")
     run_end = F.coalesce(F.col("_rows_before") + F.col("_next.position"), "_following.position", "_key_end")
     return opened.select(
-        *placed.drop("_stretch").columns,
+        *timed.columns,
         F.expr("CAST(_versions_before + _run_no - _carried_over AS INT)").alias("version_no"),
         F.coalesce("_next.valid_from", "_following.valid_from").alias("valid_to"),
         (run_end - F.col("_rows_before") - F.col("_start.position")).alias("observations"),
@@ -38,11 +52,12 @@ def build_versions(
 def _runs_within(placed: DataFrame, stretch: Sequence[str], tracked: str) -> DataFrame:
     """The first row of each run of equal values in a stretch, with where it starts and where the next one does."""
     in_order = Window.partitionBy(*stretch).orderBy("valid_from")
+    whole_stretch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.row_number().over(in_order).cast("bigint")
     marked = placed.withColumns(
         {
             "_start": F.struct(position.alias("position"), "valid_from"),
-            "_stretch_rows": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "_stretch_rows": F.count("*").over(whole_stretch),
             "_previous": F.lag(tracked).over(in_order),
         }
     )

@@ -2,26 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.layout import estimated_bytes
-
-SALT = "_salt"
+from lakewright.operators.layout import fits_broadcast
+from lakewright.operators.skew import SALT, salt_hot_keys
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# A key is hot if it fills more than a quarter of an even shuffle partition. Each such quarter is cut into eight
-# pieces: pieces land in partitions at random, and only many small ones even out.
-_SHARES_PER_PARTITION = 4
-_PIECES_PER_SHARE = 8
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
 
 def lookup(
     facts: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left", key_source: DataFrame | None = None
@@ -44,35 +32,3 @@ def salted_join(
         raise ValueError(f"A salted join is one of {_JOIN_TYPES}, not {how!r}")
     salted, copied = salt_hot_keys(facts, members, keys, key_source)
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
-
-
-def salt_hot_keys(
-    facts: DataFrame, members: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``SALT`` column: a hot key's facts are dealt into pieces, and its members copied to each."""
-    hot = hot_keys(facts if key_source is None else key_source, keys)
-    # The salt is the same when a task is retried; the input partition in it separates rows that are exact copies.
-    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type and "variant" not in data_type]
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_pieces")
-    salted = _with_salt(facts, hot, keys, F.when(F.isnotnull("_pieces"), piece).otherwise(0))
-    copied = _with_salt(members, hot, keys, F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)))
-    return salted, copied
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would unbalance a shuffle, with the number of ``_pieces`` to cut each into.
-
-    Fewer than n keys can each hold more than an n-th of the rows, so the limit loses none of them and bounds the
-    result by the number of shuffle partitions, whatever the size of the data.
-    """
-    all_shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    shares = F.col("_rows") * all_shares / counts.agg(F.sum("_rows")).scalar()
-    largest = counts.orderBy(F.desc("_rows")).limit(all_shares).withColumn("_shares", shares)
-    return largest.where("_shares > 1").select(*keys, F.ceil(F.col("_shares") * _PIECES_PER_SHARE).alias("_pieces"))
-
-
-def _with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    renamed = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
-    same_key = [F.equal_null(key, f"_hot_{key}") for key in keys]
-    return rows.join(F.broadcast(renamed), same_key, "left").withColumn(SALT, salt).drop(*renamed.columns)

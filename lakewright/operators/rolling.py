@@ -6,7 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.functions.numbers import or_zero
 from lakewright.functions.times import floor_to, micros
+from lakewright.operators.numbering import number_rows
 
 
 def trailing_sums(
@@ -38,6 +40,31 @@ def trailing_sums(
     return parts.where(~visiting).select(*rows.columns, *sums)
 
 
+def preceding_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    count: int,
+    terms: Mapping[str, Column],
+    block_rows: int | None = None,
+) -> DataFrame:
+    """Add to each row the sum of each term over the up to ``count`` rows of its key before it; 0 without any.
+
+    A window is the difference of two running sums, which costs the same however wide it is. Terms must therefore be
+    exact: whole numbers or decimals. Give ``block_rows`` if a key may be hot; no task then gets more than that many
+    of a key's rows, and the ``count`` before them.
+    """
+    if block_rows:
+        numbered = number_rows(rows, "_position", *keys, time)
+        blocks = _overlapping_blocks(numbered, F.col("_position"), block_rows, overlap=count)
+        summed = preceding_sums(blocks, [*keys, "_block"], time, count, terms)
+        return summed.where("_at_home").select(*rows.columns, *terms)
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.withColumns({name: or_zero(F.sum(term).over(earlier)) for name, term in terms.items()})
+    return running.withColumns({name: F.col(name) - F.lag(name, count, 0).over(in_order) for name in terms})
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -50,12 +77,17 @@ def with_previous(
 
     Time is cut into stretches of ``span``; only rows within reach of a stretch's end are copied to the next.
     """
-    if reach > span:
-        raise ValueError("The span must be at least the reach")
-    own = floor_to(F.unix_micros(time), micros(span))
-    reached = floor_to(F.unix_micros(time) + micros(reach), micros(span))
-    placed = rows.withColumn("_stretch", F.explode(F.array_distinct(F.array(own, reached))))
-    in_order = Window.partitionBy(*keys, "_stretch").orderBy(time)
+    blocks = _overlapping_blocks(rows, F.unix_micros(time), micros(span), overlap=micros(reach))
+    in_order = Window.partitionBy(*keys, "_block").orderBy(time)
     near = F.unix_micros(time) - F.unix_micros(F.lag(time).over(in_order)) <= micros(reach)
-    linked = placed.withColumn("previous", F.when(near, F.lag(F.struct(*values)).over(in_order)))
-    return linked.where(F.col("_stretch") == own).drop("_stretch")
+    linked = blocks.withColumn("previous", F.when(near, F.lag(F.struct(*values)).over(in_order)))
+    return linked.where("_at_home").select(*rows.columns, "previous")
+
+
+def _overlapping_blocks(rows: DataFrame, position: Column, size: int, overlap: int) -> DataFrame:
+    """Each row ``_at_home`` in its ``_block``, and once more in the next if it lies within ``overlap`` of it."""
+    if overlap > size:
+        raise ValueError(f"A block of {size} cannot hold a window of {overlap}")
+    own, reached = floor_to(position, size), floor_to(position + overlap, size)
+    placed = rows.withColumn("_block", F.explode(F.sequence(own, reached, F.lit(size))))
+    return placed.withColumn("_at_home", F.col("_block") == own)

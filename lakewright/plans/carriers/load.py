@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.times import from_epoch_micros
+from lakewright.loads.incremental import append_until, latest_time
 from lakewright.operators.slicing import changed_since
 from lakewright.plans.carriers import snapshots
 from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES, PRECEDENCE, USABLE
@@ -17,13 +17,13 @@ from lakewright.sources.warehouse import Warehouse
 class CarrierLoad:
     """Loads the responses fetched since the last run.
 
-    Every write is an upsert and the watermark moves last, so a run that stops halfway is simply started again.
+    Every write can be repeated and the watermark moves last, so a run that stops halfway is simply started again.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.bronze = warehouse.table("bronze/carrier_responses", keys=["response_id"])
-        self.unusable = warehouse.table("quarantine/carrier_responses", keys=["response_id"])
+        self.bronze = warehouse.table("bronze/carrier_responses")
+        self.unusable = warehouse.table("quarantine/carrier_responses")
         self.shipments = warehouse.table("silver/carrier_shipments", keys=["shipment_id"])
         self.legs = warehouse.table("silver/carrier_legs", keys=["shipment_id", "leg_no"])
         self.events = warehouse.table("silver/carrier_events", keys=["shipment_id", "leg_no", "event_no"])
@@ -31,18 +31,21 @@ class CarrierLoad:
         self.watermarks.seed({CARRIER_RESPONSES.name: "Incremental"}, watermark=None)
 
     def run(self, responses: DataFrame) -> None:
-        fresh = changed_since(responses, "fetched_at", self.watermarks.get(CARRIER_RESPONSES.name))
-        ceiling = from_epoch_micros(fresh.agg(F.max(F.unix_micros("fetched_at"))).first()[0])
-        if ceiling is None and self.shipments.exists():
-            return
-        fresh = changed_since(fresh, "fetched_at", None, ceiling)
+        """Keep the new responses raw, set the unusable ones aside, and apply the snapshots of the others."""
+        mark = self.watermarks.get(CARRIER_RESPONSES.name)
+        ceiling = latest_time(changed_since(responses, "fetched_at", mark), "fetched_at")
+        fresh = changed_since(responses, "fetched_at", mark, ceiling)
         parsed = snapshots.parse_responses(fresh)
+        if ceiling is None:
+            if not self.shipments.exists():
+                self._apply(snapshots.newest_snapshots(parsed))
+            return
         unusable = parsed.select(*fresh.columns, USABLE.first_failure().alias("reason")).where(F.isnotnull("reason"))
         run_together(
             self.warehouse.spark,
-            lambda: self.bronze.upsert(fresh),
-            lambda: self.unusable.upsert(unusable),
-            lambda: self._apply(snapshots.newest_snapshots(parsed)),
+            partial(append_until, self.bronze, fresh, "fetched_at", ceiling),
+            partial(append_until, self.unusable, unusable, "fetched_at", ceiling),
+            partial(self._apply, snapshots.newest_snapshots(parsed)),
         )
         self.watermarks.advance(CARRIER_RESPONSES.name, ceiling)
 

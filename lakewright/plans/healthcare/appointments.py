@@ -7,7 +7,7 @@ from lakewright.functions.numbers import ratio
 from lakewright.functions.parsing import to_flag, to_money, to_timestamp, to_whole_number
 from lakewright.functions.text import decode, title
 from lakewright.operators import rules
-from lakewright.operators.refinement import Refinement
+from lakewright.loads.refinement import Refinement
 from lakewright.operators.shaping import type_columns
 from lakewright.sources.datasets import Dataset
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.parsing import to_date, to_money, to_timestamp, to_whole_number
 from lakewright.functions.text import title
 from lakewright.operators import rules
-from lakewright.operators.refinement import Refinement
+from lakewright.loads.refinement import Refinement
 from lakewright.operators.shaping import type_columns
 from lakewright.plans.healthcare.diagnoses import looks_like_icd10
 from lakewright.sources.datasets import Dataset

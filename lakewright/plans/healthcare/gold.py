@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.times import utc_date
 from lakewright.operators.calendar import calendar_covering
 from lakewright.operators.dedup import latest_per_key, most_frequent
-from lakewright.operators.dimensions import (
+from lakewright.loads.dimensions import (
     Dimension,
     IntegrityError,
     judge_orphans,

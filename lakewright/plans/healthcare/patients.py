@@ -7,7 +7,7 @@ from lakewright.functions.parsing import to_date, to_flag, to_text, to_timestamp
 from lakewright.functions.text import code, standardise, title
 from lakewright.functions.times import from_epoch_micros
 from lakewright.operators import rules
-from lakewright.operators.refinement import Refinement
+from lakewright.loads.refinement import Refinement
 from lakewright.operators.shaping import type_columns
 from lakewright.plans.healthcare.diagnoses import looks_like_icd10
 from lakewright.sources.control import INITIAL_WATERMARK

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.refinement import DROPPED_BY, Refinement
+from lakewright.loads.refinement import DROPPED_BY, Refinement
 from lakewright.operators.shaping import literal_rows, without_audit
 from lakewright.plans.healthcare.appointments import SILVER_APPOINTMENTS
 from lakewright.plans.healthcare.claims import SILVER_CLAIMS

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import or_zero, total
-from lakewright.functions.times import from_epoch_micros, utc_month
+from lakewright.functions.times import utc_month
+from lakewright.loads.incremental import append_until, appended_until, latest_time
 from lakewright.operators.profiling import checksum
 from lakewright.operators.slicing import changed_since, earlier_than, in_month, periods
 from lakewright.sources.journal import Record
@@ -44,18 +45,12 @@ class LedgerMigration:
             self._record("history")
 
     def sync(self) -> None:
-        """Add the rows recorded since the history or the last sync.
-
-        A sync's batch number is the latest recording time that it covers, so rows and watermark are stored as one.
-        """
+        """Add the rows recorded since the history or the last sync."""
         if not self._finished("history"):
             raise RuntimeError("The history must be copied completely before later rows are synced")
-        synced_until = from_epoch_micros(self.target.current().last_batch)
-        later = changed_since(self._source.where(~self._is_history), "recorded_at", synced_until)
-        ceiling = later.agg(F.max(F.unix_micros("recorded_at"))).first()[0]
-        if ceiling is not None:
-            rows = changed_since(later, "recorded_at", None, from_epoch_micros(ceiling))
-            self._record("sync", rows_copied=self.target.append(rows, batch=ceiling).rows_written)
+        later = changed_since(self._source.where(~self._is_history), "recorded_at", appended_until(self.target))
+        if ceiling := latest_time(later, "recorded_at"):
+            self._record("sync", rows_copied=append_until(self.target, later, "recorded_at", ceiling).rows_written)
 
     def validate(self) -> DataFrame:
         """Per month, the rows, amount and checksum of source and target, and whether all three agree."""

@@ -1,7 +1,5 @@
 """Exchange rates: from hourly JSON responses to quotes, and from quotes to versions with validity intervals."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +35,12 @@ def quotes(responses: DataFrame) -> DataFrame:
 
 
 def rate_versions(all_quotes: DataFrame) -> DataFrame:
-    """One row for each change of a currency's rate, valid until the next. A later fetch corrects an earlier one."""
+    """One row for each change of a currency's rate, valid until the next. A later fetch corrects an earlier one.
+
+    After corrections a currency has one quote an hour, so the calendar bounds its history and one task can take it.
+    """
     corrected = latest_per_key(all_quotes, ["currency", "as_of"], ["fetched_at", "response_id"]).drop("response_id")
-    versions = build_versions(corrected, ["currency"], "as_of", "rate", span=timedelta(days=7))
+    versions = build_versions(corrected, ["currency"], "as_of", "rate")
     return versions.select("currency", "valid_from", "valid_to", "rate", F.col("fetched_at").alias("known_since"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.text import standardise, title
 from lakewright.operators import rules
-from lakewright.operators.refinement import DROPPED_BY, Refinement
+from lakewright.loads.refinement import DROPPED_BY, Refinement
 from lakewright.operators.shaping import conform
 from lakewright.operators.summaries import value_counts
 from lakewright.plans.listings.bronze import bronze_listings

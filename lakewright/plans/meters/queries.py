@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.plans.meters.readings import METER_READINGS, settled_readings
+from lakewright.plans.meters.readings import METER_READINGS
 from lakewright.plans.meters.spikes import billable_usage, judge_readings, separate_spikes
 from lakewright.sources.warehouse import Warehouse
 
 
 def meter_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its rolling z-score and its verdict: normal, high or spike."""
-    return separate_spikes(settled_readings(METER_READINGS.read(spark, data_dir)), Warehouse.scratch(spark, "meters"))
+    return separate_spikes(METER_READINGS.read(spark, data_dir), Warehouse.scratch(spark, "meters"))
 
 
 def meter_billable_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily consumption per meter, without false spikes but with true peaks."""
-    return billable_usage(judge_readings(settled_readings(METER_READINGS.read(spark, data_dir))))
+    return billable_usage(judge_readings(METER_READINGS.read(spark, data_dir)))

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import total_or_zero
 from lakewright.functions.times import utc_date
-from lakewright.operators.numbering import number_rows
-from lakewright.operators.rolling import trailing_sums
+from lakewright.operators.rolling import preceding_sums
+from lakewright.operators.skew import has_hot_keys
+from lakewright.plans.meters.readings import settled_readings
 from lakewright.session import cached, run_together
 from lakewright.sources.warehouse import Warehouse
 
 WH_PER_KWH = 1000
 
+# The readings of a hot meter are cut into blocks of this many baselines.
+BASELINES_PER_BLOCK = 10
+
 
 @dataclass(frozen=True)
 class SpikePolicy:
@@ -29,7 +33,7 @@ class SpikePolicy:
     spike_factor: int = 10
 
 
-def judge_readings(readings: DataFrame, policy: SpikePolicy = SpikePolicy()) -> DataFrame:
+def judge_readings(deliveries: DataFrame, policy: SpikePolicy = SpikePolicy()) -> DataFrame:
     """Each settled reading with its baseline's size and mean, its z-score and its ``verdict``.
 
     With n baseline readings of sum S and sum of squares Q, a reading x has the excess n*x - S and the baseline has
@@ -37,14 +41,16 @@ def judge_readings(readings: DataFrame, policy: SpikePolicy = SpikePolicy()) ->
     are recognised exactly.
     """
     n, baseline_sum, excess, scatter = map(F.col, ("baseline_count", "baseline_sum", "excess", "scatter"))
-    compared = _with_baseline(readings, policy.baseline_readings).withColumns(
+    compared = _with_baseline(deliveries, policy.baseline_readings).withColumns(
         {"excess": n * F.col("wh") - baseline_sum, "scatter": n * F.col("baseline_squares") - _square(baseline_sum)}
     )
     enough = n >= policy.least_baseline
     unusual = enough & (excess > 0) & (_square(excess) * (n - 1) > scatter * n * policy.max_z_score**2)
     outsized = n * F.col("wh") >= baseline_sum * policy.spike_factor
     return compared.select(
-        *readings.columns,
+        "meter_id",
+        "read_at",
+        "kwh",
         n.cast("int"),
         F.try_divide(baseline_sum, n * WH_PER_KWH).alias("baseline_mean"),
         F.when(enough & (scatter > 0), excess / F.sqrt(scatter.cast("double") * n / (n - 1))).alias("z_score"),
@@ -52,9 +58,9 @@ def judge_readings(readings: DataFrame, policy: SpikePolicy = SpikePolicy()) ->
     )
 
 
-def separate_spikes(readings: DataFrame, warehouse: Warehouse, policy: SpikePolicy = SpikePolicy()) -> DataFrame:
+def separate_spikes(deliveries: DataFrame, warehouse: Warehouse, policy: SpikePolicy = SpikePolicy()) -> DataFrame:
     """Store spikes in quarantine and the rest as clean, list the meters to investigate, and return all readings."""
-    with cached(judge_readings(readings, policy)) as judged:
+    with cached(judge_readings(deliveries, policy)) as judged:
         spikes = judged.where("verdict = 'spike'")
         suspects = spikes.groupBy("meter_id").agg(
             F.count("*").alias("spikes"), F.max("kwh").alias("greatest_kwh"), F.max("read_at").alias("last_spike_at")
@@ -82,13 +88,11 @@ def billable_usage(judged: DataFrame) -> DataFrame:
     )
 
 
-def _with_baseline(readings: DataFrame, size: int) -> DataFrame:
-    wh = F.col("wh")
-    numbered = number_rows(readings, "position", "meter_id", "read_at")
-    in_wh = numbered.withColumn("wh", (F.col("kwh") * WH_PER_KWH).cast("bigint"))
-    terms = {"baseline_count": F.lit(1), "baseline_sum": wh, "baseline_squares": _square(wh)}
-    with_own = trailing_sums(in_wh, ["meter_id"], F.col("position"), size, terms)
-    return with_own.withColumns({name: F.col(name) - own for name, own in terms.items()})
+def _with_baseline(deliveries: DataFrame, size: int) -> DataFrame:
+    readings = settled_readings(deliveries).withColumn("wh", (F.col("kwh") * WH_PER_KWH).cast("bigint"))
+    terms = {"baseline_count": F.lit(1), "baseline_sum": F.col("wh"), "baseline_squares": _square(F.col("wh"))}
+    block_rows = BASELINES_PER_BLOCK * size if has_hot_keys(deliveries, ["meter_id"]) else None
+    return preceding_sums(readings, ["meter_id"], "read_at", size, terms, block_rows)
 
 
 def _square(whole_number: Column) -> Column:

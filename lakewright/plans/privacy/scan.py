@@ -2,30 +2,26 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.layout import spread
 from lakewright.operators.shaping import literal_rows, unite
 from lakewright.sources.warehouse import Warehouse
 
-# What each kind of personal data looks like anywhere in a value, and the fewest characters that it takes.
-PATTERNS = {
-    "email_values": (r"[A-Za-z0-9]@[A-Za-z0-9.-]+\.[A-Za-z]{2}", 6),
-    "ssn_values": (r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", 11),
-    "phone_values": (r"(?<![0-9])[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", 12),
-}
+# What each kind of personal data looks like anywhere in a value.
+EMAIL = r"[A-Za-z0-9]@[A-Za-z0-9.-]+\.[A-Za-z]{2}"
+SSN = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9])[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
+
+# Both kinds of number take this many characters or more and end like this. Few values do, and that is quick to see.
+_SHORTEST_NUMBER = 11
+_NUMBER_ENDING = "[ .-][0-9]{4}(?![0-9])"
 
 
 def classify_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text column of each table: its filled values, how many hold each pattern, and ``has_pii``."""
-    cells = unite(_text_cells(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
-    matches = (
-        F.count_if((F.octet_length("value") >= shortest) & F.rlike("value", F.lit(pattern))).alias(kind)
-        for kind, (pattern, shortest) in PATTERNS.items()
-    )
-    counts = cells.groupBy("table_name", "column_name").agg(F.count("value").alias("filled_values"), *matches)
-    return counts.withColumn("has_pii", F.greatest(*PATTERNS) > 0)
+    counts = unite(_count_matches(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return counts.withColumn("has_pii", F.greatest("email_values", "ssn_values", "phone_values") > 0)
 
 
 def publish_classification(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -33,11 +29,26 @@ def publish_classification(tables: Mapping[str, DataFrame], warehouse: Warehouse
     return warehouse.store("governance/column_classification", classify_columns(tables))
 
 
-def _text_cells(rows: DataFrame) -> DataFrame:
-    """The filled cells of a table's text columns, and one null per column, so that an empty column is listed too."""
+def _count_matches(rows: DataFrame) -> DataFrame:
+    """The counts of each text column, from one pass over the cells. A null cell per column lists empty tables too."""
     columns = [name for name, data_type in rows.dtypes if data_type == "string"]
-    types = {"column_name": "string", "value": "string"}
-    listed = literal_rows(rows.sparkSession, [(name, None) for name in columns], types)
-    if not columns:
-        return listed
-    return listed.unionByName(spread(rows.select(*columns)).unpivot([], columns, *types).where("value != ''"))
+    types = {"position": "int", "value": "string"}
+    listed = literal_rows(rows.sparkSession, [(position, None) for position in range(len(columns))], types)
+    cells = rows.select(F.posexplode(F.array(*columns)).alias(*types)).where("value != ''").unionByName(listed)
+    value = F.col("value")
+    counts = (
+        cells.withColumn("number", F.when(_may_hold_number(value), value))
+        .groupBy("position")
+        .agg(
+            F.get(F.lit(columns).cast("array<string>"), "position").alias("column_name"),
+            F.count(value).alias("filled_values"),
+            F.count(F.when(value.contains("@") & value.rlike(EMAIL), 1)).alias("email_values"),
+            F.count(F.when(F.col("number").rlike(SSN), 1)).alias("ssn_values"),
+            F.count(F.when(F.col("number").rlike(PHONE), 1)).alias("phone_values"),
+        )
+    )
+    return counts.drop("position")
+
+
+def _may_hold_number(value: Column) -> Column:
+    return (F.octet_length(value) >= _SHORTEST_NUMBER) & value.rlike(_NUMBER_ENDING)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import finite, total_or_zero
 from lakewright.operators.calendar import calendar_covering
-from lakewright.operators.dimensions import Dimension, judge_orphans, orphan_counters, resolve_keys
+from lakewright.loads.dimensions import Dimension, judge_orphans, orphan_counters, resolve_keys
 from lakewright.operators.joins import lookup
 from lakewright.operators.layout import spread
 from lakewright.operators.shaping import unite

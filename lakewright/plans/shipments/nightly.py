@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import total
 from lakewright.functions.times import from_epoch_micros, instant
+from lakewright.loads.incremental import latest_time
 from lakewright.operators.shaping import with_audit
 from lakewright.operators.slicing import changed_since, periods
 from lakewright.operators.summaries import value_counts
@@ -53,6 +54,7 @@ class NightlyLoad:
 
     @property
     def watermark(self) -> datetime:
+        """The latest modification time that has been loaded."""
         return self.watermarks.get(SHIPMENT_LOGS.name)
 
     def run(self, source: DataFrame, extract_date: date) -> Record:
@@ -64,7 +66,7 @@ class NightlyLoad:
                 self.warehouse.spark,
                 lambda: self._stage(changed_since(extract, MODIFIED, mark)),
                 changed_since(extract, MODIFIED, None, ceiling=mark).count,
-                self.shipments.count,
+                lambda: self._validate(extract_date),
             )
             counts = dict(staged.measures)
             latest_clean = from_epoch_micros(counts.pop("latest_clean"))
@@ -92,8 +94,8 @@ class NightlyLoad:
 
     def restore(self, version: Version) -> None:
         """Go back to an earlier version. The watermark goes back first, so that later extracts can load again."""
-        latest = self.shipments.read(version).agg(F.max(F.unix_micros(MODIFIED))).first()[0]
-        self.watermarks.reset(SHIPMENT_LOGS.name, from_epoch_micros(latest) or INITIAL_WATERMARK)
+        latest = latest_time(self.shipments.read(version), MODIFIED)
+        self.watermarks.reset(SHIPMENT_LOGS.name, latest or INITIAL_WATERMARK)
         self.shipments.restore(version)
 
     def status_summary(self) -> DataFrame:
@@ -127,10 +129,13 @@ class NightlyLoad:
         return self.watermarks.advance(SHIPMENT_LOGS.name, latest_clean)
 
     def _validate(self, extract_date: date) -> int:
-        """Store the table's rows per status and return their total."""
-        by_status = value_counts(self.shipments.read(), ["status"], "shipments")
-        dated = with_audit(by_status, extract_date=extract_date)
-        return self.validations.append(dated, measures={"total": F.sum("shipments")}).measures["total"]
+        """Store the table's rows per status, unless that is done for its current version, and return their total."""
+        version = self.shipments.current()
+        if version.number and not self.validations.current().includes(version.number):
+            by_status = value_counts(self.shipments.read(version), ["status"], "shipments")
+            dated = with_audit(by_status, extract_date=extract_date, table_version=version.number)
+            self.validations.append(dated, batch=version.number, measures={"total": F.sum("shipments")})
+        return self.validations.current().measures.get("total") or 0
 
 
 def _table_rows(staged: DataFrame, mark: datetime) -> DataFrame:

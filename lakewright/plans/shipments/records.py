@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.text import title
 from lakewright.operators import rules
-from lakewright.operators.refinement import Refinement
+from lakewright.loads.refinement import Refinement
 from lakewright.sources.datasets import Dataset
 
 SHIPMENT_LOGS = Dataset(

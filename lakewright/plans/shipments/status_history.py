@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.history import build_versions, daily_census
 from lakewright.operators.joins import lookup
+from lakewright.operators.skew import has_hot_keys
 from lakewright.plans.shipments.records import MODIFIED, SHIPMENT_RULES, standardise
 from lakewright.sources.warehouse import Warehouse
 
+# The stretches into which the reports of a hot shipment are cut.
+HOT_SPAN = timedelta(days=1)
+
 _KEY = ["shipment_id"]
 
 
@@ -20,8 +24,10 @@ def status_reports(records: DataFrame) -> DataFrame:
 
 def status_versions(reports: DataFrame) -> DataFrame:
     """One version for each change of status. Where reports of one time disagree, the greatest status counts."""
-    versions = build_versions(_one_per_time(reports), _KEY, MODIFIED, "status", span=timedelta(days=7))
-    return versions.select(*_KEY, "version_no", "status", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"))
+    span = HOT_SPAN if has_hot_keys(reports, _KEY) else None
+    versions = build_versions(_one_per_time(reports), _KEY, MODIFIED, "status", span)
+    is_current = F.isnull("valid_to").alias("is_current")
+    return versions.select(*_KEY, "version_no", "status", "valid_from", "valid_to", is_current)
 
 
 def daily_status(versions: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The stored reading table, which gains a column whenever firmware adds a field."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.times import from_epoch_micros
 from lakewright.operators.drift import field_names, fields_to_columns
 from lakewright.operators.shaping import conform
 from lakewright.plans.trackers.readings import (
@@ -12,10 +14,11 @@ from lakewright.plans.trackers.readings import (
     READING_KEY,
     READING_TYPES,
     RENAMED_FIELDS,
+    TRACKER_MESSAGES,
     choose_readings,
-    parse_readings,
+    unusable_readings,
 )
-from lakewright.session import cached, run_together
+from lakewright.session import run_together
 from lakewright.sources.warehouse import Warehouse
 
 
@@ -30,20 +33,30 @@ class TrackerIngest:
         self.renames = renames
         self.readings = warehouse.table("silver/tracker_readings", keys=READING_KEY)
         self.unusable = warehouse.table("quarantine/tracker_messages")
+        self.watermarks = warehouse.watermarks()
+        self.watermarks.seed({TRACKER_MESSAGES.name: "Incremental"}, watermark=None)
 
     def load(self, messages: DataFrame) -> None:
-        """Add all messages of a stretch of time. Loading a stretch again replaces its readings."""
-        with cached(parse_readings(messages)) as parsed:
-            run_together(
-                messages.sparkSession,
-                lambda: self.readings.upsert(self._widened(parsed)),
-                lambda: self.unusable.append(parsed.where(F.isnull("fields")).drop("fields")),
-            )
+        """Add all messages of a stretch of time, and set the unusable ones aside.
+
+        A stretch that follows all earlier ones is appended. One that is loaded again replaces its readings.
+        """
+        preferred = [*KNOWN_FIELDS, *self.renames, *self.renames.values()]
+        sent = F.unix_micros("sent_at")
+        names, stretch, _ = run_together(
+            messages.sparkSession,
+            partial(field_names, messages, "payload", preferred),
+            messages.agg(F.min(sent), F.max(sent)).first,
+            partial(self.unusable.append, unusable_readings(messages)),
+        )
+        first, last = map(from_epoch_micros, stretch)
+        loaded_until = self.watermarks.get(TRACKER_MESSAGES.name)
+        # The mark moves before the write, so that a load which is repeated after a stop counts as a reload.
+        self.watermarks.advance(TRACKER_MESSAGES.name, last)
+        is_reload = first is not None and loaded_until is not None and first <= loaded_until
+        store = self.readings.upsert if is_reload else self.readings.append
+        store(fields_to_columns(choose_readings(messages), "payload", names, self.renames))
 
     def read_known(self) -> DataFrame:
         """The stored readings with exactly the known fields, whether or not any firmware has sent them yet."""
         return conform(self.readings.read(), READING_TYPES)
-
-    def _widened(self, parsed: DataFrame) -> DataFrame:
-        names = field_names(parsed, "fields", preferred=[*KNOWN_FIELDS, *self.renames, *self.renames.values()])
-        return fields_to_columns(choose_readings(parsed), "fields", names, self.renames)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewright.functions.times import bucket_start, micros, utc_date
 from lakewright.operators.slicing import periods
 from lakewright.plans.trackers.athletes import FEED_STEP, LOAD_WINDOW, coaching_feed
-from lakewright.plans.trackers.readings import choose_readings, known_fields, parse_readings
+from lakewright.plans.trackers.readings import choose_readings, known_fields, one_per_moment
+from lakewright.session import checkpointed
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.batches import land, start_job
 
@@ -29,18 +30,20 @@ class LiveFeed:
         self.feed = warehouse.table("gold/live_coaching_feed", keys=["tracker_id", "match_id", "window_start"])
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of tracker messages in any order."""
         return start_job(messages, self.apply_batch, self.warehouse, "live_coaching_feed", interval)
 
     def apply_batch(self, messages: DataFrame, batch: int) -> None:
-        usable = parse_readings(messages.distinct()).where(F.isnotnull("fields"))
-        placed = usable.withColumns({"step": bucket_start("sent_at", FEED_STEP), "sent_date": utc_date("sent_at")})
-        arrived = land(placed, self.messages, batch)
-        touched_windows = _steps_around(arrived, -_FURTHER_STEPS, 0).withColumnRenamed("step", "window_start")
-        needed_steps = _steps_around(arrived, -_FURTHER_STEPS, _FURTHER_STEPS)
-
-        on_those_days = self.messages.read().where(F.col("sent_date").isin(periods(needed_steps, utc_date("step"))))
+        """Keep the batch's readings, and replace the windows that hold any of them."""
+        place = {"step": bucket_start("sent_at", FEED_STEP), "sent_date": utc_date("sent_at")}
+        arrived = land(choose_readings(messages).withColumns(place), self.messages, batch)
+        steps = checkpointed(arrived.select("tracker_id", "step").distinct())
+        touched_windows = _steps_around(steps, -_FURTHER_STEPS, 0).withColumnRenamed("step", "window_start")
+        needed_steps = _steps_around(steps, -_FURTHER_STEPS, _FURTHER_STEPS)
+
+        on_those_days = self.messages.read(partitions=periods(needed_steps, utc_date("step")))
         nearby = on_those_days.join(needed_steps, ["tracker_id", "step"], "left_semi")
-        windows = coaching_feed(known_fields(choose_readings(nearby)))
+        windows = coaching_feed(known_fields(one_per_moment(nearby)))
 
         def touched(feed: DataFrame) -> DataFrame:
             return feed.join(touched_windows, ["tracker_id", "window_start"], "left_semi").select(*feed.columns)
@@ -49,8 +52,8 @@ class LiveFeed:
         self.feed.upsert(touched(windows), delete=outdated, batch=batch)
 
 
-def _steps_around(readings: DataFrame, first: int, last: int) -> DataFrame:
-    """Each tracker's steps of time from ``first`` to ``last`` steps after those that hold its readings."""
-    steps = readings.select("tracker_id", "step", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("offset"))
+def _steps_around(steps: DataFrame, first: int, last: int) -> DataFrame:
+    """Each tracker's steps of time from ``first`` to ``last`` steps after the given ones; some come more than once."""
+    offsets = steps.withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
     shifted = F.timestamp_micros(F.unix_micros("step") + F.col("offset").cast("bigint") * micros(FEED_STEP))
-    return steps.select("tracker_id", shifted.alias("step")).distinct()
+    return offsets.select("tracker_id", shifted.alias("step"))

@@ -6,7 +6,7 @@ from lakewright.operators.slicing import time_slices
 from lakewright.plans.trackers import athletes
 from lakewright.plans.trackers.ingest import TrackerIngest
 from lakewright.plans.trackers.live_feed import LiveFeed
-from lakewright.plans.trackers.readings import TRACKER_MESSAGES, choose_readings, known_fields, parse_readings
+from lakewright.plans.trackers.readings import TRACKER_MESSAGES, choose_readings, known_fields
 from lakewright.plans.trackers.schema_history import SchemaHistory
 from lakewright.plans.trackers.workflow import run_match_workflow
 from lakewright.sources.warehouse import Warehouse
@@ -23,17 +23,17 @@ def tracker_drift_ingest(spark: SparkSession, data_dir: str, loads: int = 3) ->
 
 def tracker_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each tracker's set of fields, with every change classified."""
-    return SchemaHistory(Warehouse.scratch(spark, "trackers")).rebuild(_chosen(spark, data_dir))
+    return SchemaHistory(Warehouse.scratch(spark, "trackers")).rebuild(TRACKER_MESSAGES.read(spark, data_dir))
 
 
 def athlete_rolling_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling load and a fatigue score for every reading."""
-    return athletes.rolling_fatigue(known_fields(_chosen(spark, data_dir)))
+    return athletes.rolling_fatigue(_readings(spark, data_dir))
 
 
 def athlete_position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each athlete spent a match, on a five-metre grid."""
-    return athletes.position_heatmap(known_fields(_chosen(spark, data_dir)))
+    return athletes.position_heatmap(_readings(spark, data_dir))
 
 
 def athlete_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,5 @@ def match_report_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_match_workflow(TRACKER_MESSAGES.read(spark, data_dir), Warehouse.scratch(spark, "trackers"))
 
 
-def _chosen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return choose_readings(parse_readings(TRACKER_MESSAGES.read(spark, data_dir)))
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known_fields(choose_readings(TRACKER_MESSAGES.read(spark, data_dir)))

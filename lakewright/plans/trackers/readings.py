@@ -1,13 +1,10 @@
 """From tracker messages to readings. The fields in a payload decide what it holds, not its firmware label."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakewright.functions.documents import JSON_OBJECT, json_number, parse_document
+from lakewright.functions.documents import is_json_object
 from lakewright.operators.dedup import latest_per_key
-from lakewright.operators.drift import field_value
-from lakewright.operators.layout import spread
-from lakewright.operators.shaping import computed_once
+from lakewright.operators.drift import fields_to_columns
 from lakewright.sources.datasets import Dataset
 
 TRACKER_MESSAGES = Dataset(
@@ -32,20 +29,25 @@ READING_KEY = ("tracker_id", "sent_at")
 HEADER_COLUMNS = (*READING_KEY, "match_id", "firmware")
 READING_TYPES = {name: TRACKER_MESSAGES.types[name] for name in HEADER_COLUMNS} | dict.fromkeys(KNOWN_FIELDS, "double")
 
+_IS_READING = "message_kind = 'reading'"
 
-def parse_readings(messages: DataFrame) -> DataFrame:
-    """The reading messages with ``fields``, a map of every key to its number or null; null if it is no JSON object."""
-    numbers = F.transform_values(parse_document("payload", JSON_OBJECT), lambda _, value: json_number(value))
-    return computed_once(spread(messages.where("message_kind = 'reading'").drop("message_kind")), "fields", numbers)
 
+def choose_readings(messages: DataFrame) -> DataFrame:
+    """The usable readings among the messages, one per tracker and time, each with its ``payload`` still as text."""
+    usable = messages.where(_IS_READING).where(is_json_object("payload"))
+    return one_per_moment(usable.select(*HEADER_COLUMNS, "payload"))
 
-def choose_readings(parsed: DataFrame) -> DataFrame:
-    """One usable reading per tracker and time, chosen by content so that the order of arrival plays no part."""
-    usable = parsed.where(F.isnotnull("fields"))
-    return latest_per_key(usable, READING_KEY, ["payload", "match_id", "firmware"]).select(*HEADER_COLUMNS, "fields")
+
+def unusable_readings(messages: DataFrame) -> DataFrame:
+    """The readings whose payload is not one complete JSON object."""
+    return messages.where(_IS_READING).where(~is_json_object("payload"))
+
+
+def one_per_moment(readings: DataFrame) -> DataFrame:
+    """One reading per tracker and time, chosen by content so that the order of arrival plays no part."""
+    return latest_per_key(readings, READING_KEY, ["payload", "match_id", "firmware"])
 
 
 def known_fields(chosen: DataFrame) -> DataFrame:
     """The readings with a column for each known field, under its current name."""
-    values = (field_value("fields", name, RENAMED_FIELDS).alias(name) for name in KNOWN_FIELDS)
-    return chosen.select(*HEADER_COLUMNS, *values)
+    return fields_to_columns(chosen, "payload", KNOWN_FIELDS, RENAMED_FIELDS)

@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.drift import classify_drift
 from lakewright.operators.history import build_versions, valid_at
+from lakewright.operators.skew import has_hot_keys
 from lakewright.operators.summaries import named
-from lakewright.plans.trackers.readings import READING_KEY, RENAMED_FIELDS
+from lakewright.plans.trackers.readings import READING_KEY, RENAMED_FIELDS, choose_readings
 from lakewright.sources.warehouse import Warehouse
 
+# The stretches into which the readings of a hot tracker are cut.
+HOT_SPAN = timedelta(minutes=1)
 
-def schema_versions(chosen: DataFrame, renames: Mapping[str, str] = RENAMED_FIELDS) -> DataFrame:
+
+def schema_versions(messages: DataFrame, renames: Mapping[str, str] = RENAMED_FIELDS) -> DataFrame:
     """One row for each change in a tracker's set of fields, with what was added, renamed and dropped."""
-    schemas = chosen.select(*READING_KEY, F.sort_array(F.map_keys("fields")).alias("field_names"))
-    versions = build_versions(schemas, ["tracker_id"], "sent_at", "field_names", span=timedelta(minutes=1))
+    field_names = F.sort_array(F.json_object_keys("payload")).alias("field_names")
+    schemas = choose_readings(messages).select(*READING_KEY, field_names)
+    span = HOT_SPAN if has_hot_keys(messages, ["tracker_id"]) else None
+    versions = build_versions(schemas, ["tracker_id"], "sent_at", "field_names", span)
     changes = classify_drift(F.coalesce("previous", F.array()), F.col("field_names"), renames)
     readings = F.col("observations").alias("readings")
     return versions.select(
@@ -30,8 +36,9 @@ class SchemaHistory:
     def __init__(self, warehouse: Warehouse):
         self.versions = warehouse.table("silver/tracker_schema_versions")
 
-    def rebuild(self, chosen: DataFrame, renames: Mapping[str, str] = RENAMED_FIELDS) -> DataFrame:
-        return self.versions.read(self.versions.replace(schema_versions(chosen, renames)))
+    def rebuild(self, messages: DataFrame, renames: Mapping[str, str] = RENAMED_FIELDS) -> DataFrame:
+        """Replace the stored versions with those of all ``messages``, and return them."""
+        return self.versions.read(self.versions.replace(schema_versions(messages, renames)))
 
     def fields_at(self, tracker_id: int, moment: datetime) -> list[str] | None:
         """The fields that a tracker was sending at ``moment``; ``None`` before its first reading."""

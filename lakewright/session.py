@@ -1,6 +1,7 @@
 """The Spark session, its shared working folder, and ways to reuse or overlap work within a job."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -49,6 +50,21 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder within the shared one."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and return them from there.
+
+    Unlike a checkpoint, this lets later steps read single columns and choose their joins by the true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
     folder = shared_folder(rows.sparkSession)

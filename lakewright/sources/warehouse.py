@@ -1,14 +1,13 @@
 """The root folder under which a job keeps its tables."""
 
 import logging
-import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.session import shared_folder
+from lakewright.session import scratch_folder
 from lakewright.sources.control import RunLog, Watermarks
 from lakewright.sources.journal import Journal
 from lakewright.sources.table import Table
@@ -28,7 +27,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder, for a job that runs from scratch."""
-        return cls(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        return cls(spark, scratch_folder(spark, purpose))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -4,7 +4,7 @@ import pytest
 
 from lakewright.operators import rules
 from lakewright.operators.dedup import flag_latest, latest_per_key, most_frequent
-from lakewright.operators.refinement import Refinement
+from lakewright.loads.refinement import Refinement
 from tests.support.frames import frame, physical_plan, tuples, values
 
 RULES = rules.RuleSet(rules.required("no_id", "id"), rules.positive("bad_size", "size"))

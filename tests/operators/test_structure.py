@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators import drift
 from lakewright.operators.calendar import calendar_covering
-from lakewright.operators.dimensions import Dimension, IntegrityError
+from lakewright.loads.dimensions import Dimension, IntegrityError
 from lakewright.operators.hierarchy import flatten_hierarchy, roll_up
 from lakewright.operators.layout import cluster, z_order
 from lakewright.operators.numbering import number_rows

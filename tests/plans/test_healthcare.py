@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.operators.dimensions import IntegrityError
+from lakewright.loads.dimensions import IntegrityError
 from lakewright.plans.healthcare import finance_reports, queries, sql
 from lakewright.plans.healthcare.appointments import APPOINTMENTS, SILVER_APPOINTMENTS
 from lakewright.plans.healthcare.claims import CLAIMS
