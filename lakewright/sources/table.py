@@ -9,9 +9,10 @@ import dataclasses
 import json
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -157,15 +158,22 @@ class Table:
             earlier = [each for each in self.versions() if each.business_date and each.business_date <= moment]
         return earlier[-1] if earlier else None
 
-    def read(self, version: Version | None = None, *, with_file: bool = False) -> DataFrame:
+    def read(
+        self, version: Version | None = None, *, partitions: Collection | None = None, with_file: bool = False
+    ) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not change the DataFrame.
 
+        ``partitions`` names the values of the partition column to read; the folders of others are not even listed.
         ``with_file`` adds the column ``FILE``: the file that holds the row.
         """
         version = version or self.current()
         if not version.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        rows = self._scan_newest(version, [*version.folders, *version.upsert_folders])
+        folders = [*version.folders, *version.upsert_folders]
+        if partitions is not None:
+            wanted = {f"{self.partition_by}={value}" for value in partitions}
+            folders = [folder for folder in folders if unquote(_partition_of(folder)) in wanted]
+        rows = self._scan_newest(version, folders)
         if version.upsert_folders:
             rows = rows.where(F.isnull(_DELETED))
         return rows.drop(_WRITE, _DELETED) if with_file else rows.drop(_WRITE, _DELETED, FILE)
@@ -195,9 +203,7 @@ class Table:
         return self._publish_whole(before, "replace", written, rows.schema)
 
     def append(self, rows: DataFrame, *, batch: int | None = None, measures: Measures = None) -> Version:
-        """Add rows. New columns widen the schema and are null in older rows."""
-        if self.keys:
-            raise ValueError(f"{self.path} has keys, which an append could repeat; use upsert")
+        """Add rows, whose keys must be new if the table has any. New columns are null in older rows."""
         before = self.current()
         if before.includes(batch):
             return before

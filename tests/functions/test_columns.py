@@ -7,9 +7,10 @@ from fractions import Fraction
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.functions import masking, parsing, text, times
-from lakewright.functions.documents import JSON_OBJECT, json_number, json_text, parse_document
+from lakewright.functions.documents import JSON_OBJECT, is_json_object, json_numbers, json_text, parse_document
 from lakewright.functions.numbers import finite, mean, ratio
 from tests.support.frames import frame, records, utc, values
 
@@ -73,7 +74,7 @@ TEXT_CASES = {
     "last four": (masking.last_four, {"000-12-3456": "*******3456", "1234": "****", "😀名前ab": "*名前ab", None: None}),
     "domain only": (masking.domain_only, {"a@b@mail.example": "***@mail.example", "nobody": "***", None: None}),
     "json number": (
-        member(json_number),
+        lambda document: F.when(is_json_object(document), json_numbers(document, ["a"])["n0"]),
         {'{"a":1.5e1}': 15.0, '{"a":"1"}': None, '{"a":true}': None, '{"a":1} 2': None, '{"a":1': None, "[1]": None},
     ),
     "json text": (

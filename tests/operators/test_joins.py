@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.operators.as_of import as_of_join
-from lakewright.operators.joins import hot_keys, lookup, salted_join
+from lakewright.operators.joins import lookup, salted_join
+from lakewright.operators.skew import hot_keys
 from tests.support.frames import assert_same_rows, frame, physical_plan, tuples, utc, values
 
 FACT_ROWS = 6000

@@ -1,5 +1,6 @@
 """Hierarchies, numbering, dimensions, the calendar, file layout, drift and checksums."""
 
+import json
 from datetime import date
 
 import pytest
@@ -80,9 +81,9 @@ def test_z_order_confines_both_columns_to_few_files(spark):
 def test_drifting_fields_get_distinct_columns_and_the_rest_a_map(spark, monkeypatch):
     monkeypatch.setattr(drift, "MAX_FIELD_COLUMNS", 4)
     fields = {"spd": 1, "x": 2, "X": 3, "id": 4}
-    rows = frame(spark, "id int, fields map<string,int>", [(1, fields), (2, {**fields, "rare": 5})])
+    rows = frame(spark, "id int, fields string", [(1, json.dumps(fields)), (2, json.dumps({**fields, "rare": 5}))])
     widened = drift.fields_to_columns(rows, "fields", drift.field_names(rows, "fields"), {"spd": "speed"})
-    expected = {"id": 2, "speed": 1, "x": 2, "field_x__58": 3, "field_id__6964": 4, "other_fields": [("rare", 5)]}
+    expected = {"id": 2, "speed": 1, "x": 2, "field_x__58": 3, "field_id__6964": 4, "other_fields": [("rare", "5")]}
     assert records(widened.where("id = 2")) == [expected]
 
 

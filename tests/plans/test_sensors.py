@@ -10,7 +10,7 @@ from lakewright.plans.meters.spikes import separate_spikes
 from lakewright.plans.trackers.athletes import rolling_fatigue
 from lakewright.plans.trackers.ingest import TrackerIngest
 from lakewright.plans.trackers.live_feed import LiveFeed
-from lakewright.plans.trackers.readings import TRACKER_MESSAGES, choose_readings, parse_readings
+from lakewright.plans.trackers.readings import TRACKER_MESSAGES
 from lakewright.plans.trackers.schema_history import SchemaHistory
 from lakewright.plans.trackers.workflow import run_match_workflow
 from lakewright.streaming.replay import deliver
@@ -45,11 +45,11 @@ def test_verdicts_exactly_at_the_limits(spark, warehouse):
         (["999999999.999"] * 97, "normal"),
     ]
     rows = [
-        (meter, second(position - len(series) + 1), Decimal(kwh))
+        {"meter_id": meter, "read_at": second(position - len(series) + 1), "kwh": Decimal(kwh)}
         for meter, (series, _) in enumerate(cases)
         for position, kwh in enumerate(series)
     ]
-    judged = separate_spikes(frame(spark, "meter_id bigint, read_at timestamp, kwh decimal(12,3)", rows), warehouse)
+    judged = separate_spikes(table_of(spark, METER_READINGS, rows, received_at=START), warehouse)
     last = {row["meter_id"]: row["verdict"] for row in records(judged) if row["read_at"] == START}
     assert last == {meter: verdict for meter, (_, verdict) in enumerate(cases)}
     assert values(warehouse.table("alerts/meters_to_investigate").read(), "meter_id") == [2, 6]
@@ -81,7 +81,7 @@ def test_new_fields_become_columns_and_dropped_ones_stay(spark, warehouse):
 
 def test_schema_at_a_time(spark, warehouse):
     history = SchemaHistory(warehouse)
-    history.rebuild(choose_readings(parse_readings(messages(spark, (0, '{"hr":1}', 1), (90, '{"heart_rate":null}', 1)))))
+    history.rebuild(messages(spark, (0, '{"hr":1}', 1), (90, '{"heart_rate":null}', 1)))
     assert [history.fields_at(1, second(at)) for at in (-1, 89, 90)] == [None, ["hr"], ["heart_rate"]]
 
 
