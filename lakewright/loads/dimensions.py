@@ -62,7 +62,9 @@ class Dimension:
             .otherwise("updated")
         )
         merged = old.join(new, self.natural_key, "full").withColumn("_values", F.coalesce("_new", "_old"))
-        compared = checkpointed(merged.select(self.surrogate_key, self.natural_key, "_values.*", kind.alias("change_kind")))
+        compared = checkpointed(
+            merged.select(self.surrogate_key, self.natural_key, "_values.*", kind.alias("change_kind"))
+        )
 
         greatest_key = stored.agg(F.max(self.surrogate_key)).first()[0] or 0
         arrivals = compared.where("change_kind = 'inserted'").drop(self.surrogate_key)
@@ -87,6 +89,18 @@ def resolve_keys(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame
     return resolved
 
 
+def with_attributes(facts: DataFrame, attributes: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+    """The star join: add attributes of dimensions, each given as a SQL expression, by surrogate key.
+
+    Orphans stay, with null attributes.
+    """
+    described = facts
+    for dimension, expressions in attributes.items():
+        members = dimension.read().selectExpr(dimension.surrogate_key, *expressions)
+        described = lookup(described, members, [dimension.surrogate_key], key_source=facts)
+    return described
+
+
 def orphan_counters(foreign_keys: Sequence[str]) -> dict[str, Column]:
     """Aggregates named ``orphans_<key>``: the fact rows in which that key is null."""
     return {f"orphans_{key}": F.count_if(F.isnull(key)) for key in foreign_keys}

@@ -46,6 +46,17 @@ def calendar_covering(dates: DataFrame, date_column: str, fiscal_start_month: in
     return spine.select(*named(attributes))
 
 
+def calendar_years(calendar: DataFrame) -> DataFrame:
+    """Per year of a calendar: its first and last day, and its days in all, on weekdays and on weekends."""
+    return calendar.groupBy("calendar_year").agg(
+        F.min("full_date").alias("first_date"),
+        F.max("full_date").alias("last_date"),
+        F.count("*").alias("day_count"),
+        F.count_if(~F.col("is_weekend")).alias("weekdays"),
+        F.count_if("is_weekend").alias("weekend_days"),
+    )
+
+
 def month_name(day: ColumnOrName) -> Column:
     """The full English name of a date's month."""
     return F.date_format(day, "MMMM")

@@ -32,3 +32,14 @@ def salted_join(
         raise ValueError(f"A salted join is one of {_JOIN_TYPES}, not {how!r}")
     salted, copied = salt_hot_keys(facts, members, keys, key_source)
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def narrow_down(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose keys are not among the ``wanted``, if those are few enough to broadcast.
+
+    This only spares a later step work: it must give the same result on all rows, which it gets otherwise.
+    """
+    wanted_keys = wanted.select(*keys)
+    if not fits_broadcast(wanted_keys):
+        return rows
+    return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi").select(*rows.columns)

@@ -7,29 +7,34 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SMALL_INPUT_BYTES_PER_CORE = 64 * 1024 * 1024
+from lakewright.functions import ColumnOrName
+
+# Spark cuts files into splits of no less than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 _Z_BITS = 6
 _Z_SAMPLE_ROWS = 4096
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, from file sizes and without running a job. Filters do not lower it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that ``rows`` are computed from, known without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(position).stats().sizeInBytes()) for position in range(sources.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark's estimate of the size, which filters do not lower, is within ``autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is costly to parse but too small for Spark to split.
+def spread(rows: DataFrame, *by: ColumnOrName, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
+    """Give every core a share of an input that is costly to parse but too small for Spark to split evenly.
 
-    A large input already has enough splits and is left alone.
+    An input of ``bytes_per_core`` or more already keeps all cores busy and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores, *by) if input_bytes(rows) < cores * bytes_per_core else rows
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.parsing import to_text
 from lakewright.operators.shaping import Reader, literal_rows
-from lakewright.operators.summaries import top, value_counts
+from lakewright.operators.skew import SALT, deal_into_pieces, hot_keys, shuffle_partitions
+from lakewright.operators.summaries import breakdowns, top, value_counts
 
 
 def null_counters(columns: Sequence[str]) -> dict[str, Column]:
@@ -57,6 +58,23 @@ def skew_report(rows: DataFrame, key: str, count: int) -> DataFrame:
     ).drop("overall")
 
 
+def shuffle_balance(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How evenly a join on ``keys`` fills the shuffle partitions, ``plain`` and ``salted``, without running it.
+
+    A stage lasts as long as its fullest partition, so ``times_even`` is how much longer it takes than an even one.
+    """
+    partitions = F.lit(shuffle_partitions(rows))
+    placements = {"plain": F.pmod(F.hash(*keys), partitions), "salted": F.pmod(F.hash(*keys, SALT), partitions)}
+    placed = deal_into_pieces(rows, hot_keys(rows, keys), keys).withColumns(placements)
+    sizes = breakdowns(placed, list(placements), {"rows": F.count("*")})
+    return sizes.groupBy(F.col("split_by").alias("strategy")).agg(
+        partitions.alias("partitions"),
+        F.sum("rows").alias("row_count"),
+        F.max("rows").alias("largest_partition_rows"),
+        (F.max("rows") / F.sum("rows") * partitions).alias("times_even"),
+    )
+
+
 def checksum(columns: Sequence[str]) -> Column:
     """Aggregate: a fingerprint of the rows that ignores their order and reacts to a changed, lost or doubled one.
 

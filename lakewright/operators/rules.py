@@ -46,6 +46,12 @@ def capped(name: str, column: str, cap: str) -> Rule:
     return Rule(name, f"{column} IS NULL OR {column} <= {cap}")
 
 
+def one_of(name: str, column: str, *values: str) -> Rule:
+    """Exactly one of some words, which must not hold a single quote, if there is a value at all."""
+    listed = ", ".join(f"r'{value}'" for value in values)
+    return Rule(name, f"{column} IS NULL OR {column} IN ({listed})")
+
+
 def well_formed(name: str, column: str, pattern: str) -> Rule:
     """The whole text matches a regular expression, which must not hold a single quote."""
     return Rule(name, rf"{column} RLIKE r'\A(?:{pattern})\z'")

@@ -33,7 +33,8 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns, in order; those that ``rows`` lacks are typed nulls."""
     present = set(rows.columns)
-    return rows.select(*(name if name in present else F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+    columns = (name if name in present else F.lit(None).cast(kind).alias(name) for name, kind in types.items())
+    return rows.select(*columns)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], types: Mapping[str, str]) -> DataFrame:

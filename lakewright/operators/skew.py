@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.layout import estimated_bytes
+from lakewright.operators.layout import input_bytes
 
 SALT = "_salt"
 
@@ -29,7 +29,7 @@ def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     Splitting a key costs further shuffles of whole rows; this check reads the key columns alone.
     """
-    if estimated_bytes(rows) <= TRIVIAL_BYTES:
+    if input_bytes(rows) <= TRIVIAL_BYTES:
         return False
     largest, all_rows = _key_sizes(rows, keys).agg(F.max("_rows"), F.sum("_rows")).first()
     return bool(all_rows) and largest > max(TRIVIAL_ROWS, all_rows / _all_shares(rows))

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime, time, timedelta
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,25 @@ from lakewright.functions import ColumnOrName
 from lakewright.functions.times import instant
 
 
+class Span(NamedTuple):
+    """Where some rows lie in time: the days that occur, and the first and last time as literals."""
+
+    days: list[date]
+    first: Column
+    last: Column
+
+    def holds(self, column: str) -> Column:
+        return F.col(column).between(self.first, self.last)
+
+
 def midnight(day: date) -> datetime:
     """The start of a UTC day."""
     return datetime.combine(day, time(), UTC)
 
 
-def changed_since(rows: DataFrame, column: str, watermark: datetime | None, ceiling: datetime | None = None) -> DataFrame:
+def changed_since(
+    rows: DataFrame, column: str, watermark: datetime | None, ceiling: datetime | None = None
+) -> DataFrame:
     """The rows strictly above ``watermark`` and at or below ``ceiling``; either may be open."""
     if watermark is not None:
         rows = rows.where(F.col(column) > instant(watermark))
@@ -39,18 +53,29 @@ def periods(rows: DataFrame, day: ColumnOrName) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
 
 
+def span_of(rows: DataFrame, column: str, day: ColumnOrName) -> Span:
+    """The span of rows by a time ``column`` and their ``day``, which are never null. Without rows it holds nothing."""
+    per_day = rows.groupBy(day).agg(F.min(column), F.max(column)).toArrow()
+    days, firsts, lasts = (values.to_pylist() for values in per_day.columns)
+    first, last = min(firsts, default=None), max(lasts, default=None)
+    return Span(sorted(days), _literal(rows, column, first), _literal(rows, column, last))
+
+
 def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """All rows in up to ``count`` consecutive slices of similar size by a date or time; nulls go in the first.
 
     Rows with equal times stay together. There is always at least one slice, if only an empty one.
     """
-    data_type = rows.schema[column].dataType
     shares = [position / count for position in range(1, count + 1)]
-    # Arrow returns times with their offset, so no cut is ambiguous when clocks go back.
     quantiles = rows.agg(F.percentile_approx(column, shares)).toArrow()[0][0].as_py() or []
-    cuts = [F.lit(cut.isoformat()).cast(data_type) for cut in sorted(set(quantiles))[:-1]]
+    cuts = [_literal(rows, column, cut) for cut in sorted(set(quantiles))[:-1]]
     if not cuts:
         return [rows]
     value = F.col(column)
     middle = [rows.where((value > low) & (value <= high)) for low, high in pairwise(cuts)]
     return [rows.where(value.isNull() | (value <= cuts[0])), *middle, rows.where(value > cuts[-1])]
+
+
+def _literal(rows: DataFrame, column: str, value: date | datetime | None) -> Column:
+    """A value of the column that was fetched through Arrow. It comes with its offset, so it is never ambiguous."""
+    return F.lit(value and value.isoformat()).cast(rows.schema[column].dataType)

@@ -25,10 +25,15 @@ def value_counts(rows: DataFrame, columns: Sequence[str], count_name: str) -> Da
     return rows.groupBy(*columns).agg(F.count("*").alias(count_name))
 
 
-def breakdowns(rows: DataFrame, columns: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+def breakdowns(
+    rows: DataFrame, columns: Sequence[str], aggregates: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
     """Aggregate by each of ``columns`` in one pass: ``split_by`` names the column, ``split_value`` is its text."""
-    splits = (F.struct(F.lit(name).alias("split_by"), F.col(name).cast("string").alias("split_value")) for name in columns)
-    return rows.select("*", F.inline(F.array(*splits))).groupBy("split_by", "split_value").agg(*named(aggregates))
+    splits = (
+        F.struct(F.lit(name).alias("split_by"), F.col(name).cast("string").alias("split_value")) for name in columns
+    )
+    split = rows.select("*", F.inline(F.array(*splits)))
+    return split.groupBy(*within, "split_by", "split_value").agg(*named(aggregates))
 
 
 def share_of(count: str, within: Sequence[str]) -> Column:

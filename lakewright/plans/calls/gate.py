@@ -23,7 +23,9 @@ def judge_files(files: DataFrame, records: DataFrame, max_invalid_pct: int = MAX
         F.array_except(F.lit(list(FIELDS)), "header").alias("missing_columns"),
         F.array_except("header", F.lit([*FIELDS, ""])).alias("extra_columns"),
     )
-    counts = records.groupBy("file_path").agg(F.count("*").alias("record_count"), F.count("reason").alias("invalid_records"))
+    counts = records.groupBy("file_path").agg(
+        F.count("*").alias("record_count"), F.count("reason").alias("invalid_records")
+    )
     gate = rules.RuleSet(
         rules.Rule("missing_columns", "size(missing_columns) = 0"),
         rules.Rule("too_many_invalid_records", f"invalid_records * 100 <= record_count * {max_invalid_pct}"),

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from lakewright.functions.parsing import to_epoch_timestamp, to_text, to_timestamp_in, to_whole_number
 from lakewright.functions.text import international_phone
 from lakewright.operators import rules
-from lakewright.operators.layout import spread
 from lakewright.operators.shaping import computed_once
 from lakewright.sources.file_formats import record_lines, text_lines
-from lakewright.sources.landing import files_in
+from lakewright.sources.landing import each_record, files_in
 
 CALLS_FOLDER = "calls"
 HOME_COUNTRY_CODE = "999"
@@ -32,11 +31,11 @@ CALL_RULES = rules.RuleSet(
 
 
 def open_call_files(landing: DataFrame) -> DataFrame:
-    """One row per call file: ``switch_id``, ``delimiter``, ``header`` names and record ``lines``.
+    """One row per call file: ``switch_id``, ``delimiter``, ``header`` names and the lines of its ``records``.
 
     A file that is not valid UTF-8 has neither names nor lines.
     """
-    files = computed_once(spread(files_in(landing, CALLS_FOLDER)), "all_lines", text_lines("file_bytes"))
+    files = computed_once(files_in(landing, CALLS_FOLDER), "all_lines", text_lines("file_bytes"))
     first_line = F.coalesce(F.get("all_lines", 0), F.lit(""))
     delimiter = F.concat(F.lit("\\"), F.coalesce(to_text(F.regexp_extract(first_line, "[,;|]", 0)), F.lit(",")))
     return files.select(
@@ -45,7 +44,7 @@ def open_call_files(landing: DataFrame) -> DataFrame:
         F.substring_index("file_name", "_", 1).alias("switch_id"),
         delimiter.alias("delimiter"),
         F.split(first_line, delimiter).alias("header"),
-        record_lines(F.col("all_lines")).alias("lines"),
+        record_lines(F.col("all_lines")).alias("records"),
     )
 
 
@@ -53,8 +52,7 @@ def call_records(files: DataFrame, home_country_code: str = HOME_COUNTRY_CODE) -
     """One row per record: its file, raw ``line``, normalised values, and ``reason``, which is null if it is valid."""
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in FIELDS))
     located = files.withColumn("positions", positions)
-    each_line = F.posexplode("lines").alias("record_no", "line")
-    lines = located.select("file_path", "switch_id", "delimiter", "positions", each_line)
+    lines = each_record(located, "switch_id", "delimiter", "positions").withColumnRenamed("record", "line")
     split = lines.withColumn("values", F.split("line", F.col("delimiter")))
     texts = split.withColumns({name: F.get("values", F.get("positions", at)) for at, name in enumerate(FIELDS)})
     call = F.struct(

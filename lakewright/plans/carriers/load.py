@@ -49,6 +49,10 @@ class CarrierLoad:
         )
         self.watermarks.advance(CARRIER_RESPONSES.name, ceiling)
 
+    def legs_with_shipments(self) -> DataFrame:
+        """Every stored leg with the carrier, status and update time of its shipment."""
+        return self.legs.read().join(self.shipments.read(), "shipment_id")
+
     def flattened(self) -> DataFrame:
         """The three tables rejoined: a row per event, and one for each leg without events or shipment without legs."""
         shipments, legs, events = self.shipments.read().drop("response_id"), self.legs.read(), self.events.read()

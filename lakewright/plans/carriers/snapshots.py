@@ -11,7 +11,8 @@ from lakewright.operators.shaping import computed_once
 from lakewright.sources.datasets import Dataset
 
 CARRIER_RESPONSES = Dataset(
-    "carrier_responses", {"response_id": "bigint", "carrier_name": "string", "fetched_at": "timestamp", "body": "string"}
+    "carrier_responses",
+    {"response_id": "bigint", "carrier_name": "string", "fetched_at": "timestamp", "body": "string"},
 )
 
 _EVENT = "struct<code: string, at: string, note: string>"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.numbers import finite
+from lakewright.operators.joins import narrow_down
 from lakewright.operators.sessions import merge_sessions, session_fragments
 from lakewright.plans.gaming.events import player_events
 from lakewright.sources.warehouse import Warehouse
@@ -51,10 +52,10 @@ class PlayerStats:
         return start_job(events, self.apply_batch, self.warehouse, "player_stats", interval)
 
     def apply_batch(self, events: DataFrame, batch: int) -> None:
-        unseen = land_unseen(player_events(events), self.counted, batch)
+        unseen = land_unseen(player_events(events), self.counted, "ts", batch)
         totals = player_totals(unseen)
         if self.stats.exists():
-            stored = self.stats.read().join(totals, "user_id", "left_semi")
+            stored = narrow_down(self.stats.read(), unseen, ["user_id"])
             totals = combine_totals(stored, totals, ["user_id"], _STAT_COMBINERS)
         self.stats.upsert(totals, batch=batch)
 
@@ -77,7 +78,7 @@ class PlayerSessions:
 
     def apply_batch(self, events: DataFrame, batch: int) -> None:
         """Merge the batch with the stored sessions it could touch, and put the result in their place."""
-        unseen = land_unseen(player_events(events), self.counted, batch)
+        unseen = land_unseen(player_events(events), self.counted, "ts", batch)
         counted = unseen.withColumns({"event_count": F.lit(1), "total_value": finite("value")})
         pieces, touchable = session_fragments(counted, "user_id", "ts", self.gap, _SESSION_SUMS), None
         if self.sessions.exists():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import mean, percentage, total_or_zero
 from lakewright.functions.times import utc_date
 from lakewright.operators.shaping import unite
-from lakewright.operators.summaries import breakdowns, share_of
+from lakewright.operators.summaries import breakdowns, share_of, top, value_counts
 from lakewright.plans.healthcare.appointments import IS_COMPLETED
 
 PATIENT_SPLITS = ("is_active", "insurance_payer", "gender", "insurance_type", "icd10_valid")
@@ -44,6 +44,26 @@ def wait_and_copay_by_type(appointments: DataFrame) -> DataFrame:
     )
 
 
+def facility_operations(appointments: DataFrame) -> DataFrame:
+    """How well each facility runs: its no-show and telemedicine rates, and the wait and efficiency of its visits."""
+    completed = F.expr(IS_COMPLETED)
+    return appointments.groupBy("facility_id").agg(
+        F.count("*").alias("appointments"),
+        F.count_if(completed).alias("completed"),
+        percentage(F.count_if("is_no_show"), F.count("*")).alias("no_show_rate_pct"),
+        percentage(F.count_if("is_telemedicine"), F.count("*")).alias("telemedicine_pct"),
+        mean(F.when(completed, F.col("wait_time_mins")), 1).alias("avg_wait_mins"),
+        mean("efficiency_ratio", 2).alias("avg_efficiency"),
+    )
+
+
+def top_primary_diagnoses(patients: DataFrame, count: int = 5) -> DataFrame:
+    """The primary diagnoses with the most patients."""
+    diagnosis = ("primary_diagnosis", "primary_diagnosis_desc")
+    counts = value_counts(patients, diagnosis, "patients")
+    return top(counts, count, F.desc("patients"), *map(F.asc_nulls_last, diagnosis))
+
+
 def patient_splits(patients: DataFrame) -> DataFrame:
     """Patients counted by activity, payer, gender, insurance type and whether their diagnosis is well formed."""
     return breakdowns(patients, PATIENT_SPLITS, {"patients": F.count("*")})

@@ -1,4 +1,4 @@
-"""Reports on claims. They join on natural keys, so they run on the gold fact and dimensions or directly on silver.
+"""Reports on claims. Most join on natural keys, so they run on the gold fact and dimensions or directly on silver.
 
 Claims are summed per key before any join, so a patient or facility with very many of them costs one row.
 """
@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import mean, or_zero, percentage, total
+from lakewright.loads.dimensions import with_attributes
 from lakewright.operators.calendar import month_name
 from lakewright.operators.shaping import unite
 from lakewright.operators.summaries import top
-from lakewright.plans.healthcare.gold import net_revenue
+from lakewright.plans.healthcare.gold import ClaimsStar, net_revenue
+
+# The amounts of a claim that the revenue reports add up.
+AMOUNTS = ("billed_amount", "approved_amount", "denied_amount", "patient_responsibility")
 
 # Sketches of 4,096 registers: an estimate is within 5% of the truth in over 99% of cases.
 SKETCH_RELATIVE_ERROR = 0.02
@@ -18,20 +22,25 @@ SKETCH_RELATIVE_ERROR = 0.02
 
 def revenue_by_payer(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Billed, approved, net and denied amounts per payer of the patient, and the share of the billed amount denied."""
-    amounts = {
-        "total_billed": F.col("billed_amount"),
-        "total_approved": F.col("approved_amount"),
-        "net_revenue": net_revenue(),
-        "total_denied": F.col("denied_amount"),
-    }
-    per_patient = claims.groupBy("patient_id").agg(
-        F.count("*").alias("total_claims"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    return (
-        per_patient.join(patients.select("patient_id", "insurance_payer"), "patient_id")
-        .groupBy("insurance_payer")
-        .agg(F.sum("total_claims").alias("total_claims"), *(total(name).alias(name) for name in amounts))
-        .withColumn("denial_rate_pct", percentage("total_denied", "total_billed"))
+    payers = patients.select("patient_id", "insurance_payer")
+    return _revenue(_amounts_per(claims, "patient_id").join(payers, "patient_id"), "insurance_payer")
+
+
+def revenue_by_fiscal_quarter(star: ClaimsStar) -> DataFrame:
+    """The same amounts per fiscal quarter and provider specialty, from the stored star by its surrogate keys."""
+    attributes = {star.calendar: ["fiscal_year", "fiscal_quarter"], star.providers: ["provider_specialty"]}
+    groups = ("fiscal_year", "fiscal_quarter", "provider_specialty")
+    return _revenue(_amounts_per(with_attributes(star.fact.read(), attributes), *groups), *groups)
+
+
+def denial_reasons(silver_claims: DataFrame) -> DataFrame:
+    """Why each payer denies claims: their number and amounts per reason."""
+    denied = silver_claims.where("is_denied").groupBy("insurance_payer", "denial_reason")
+    return denied.agg(
+        F.count("*").alias("denied_claims"),
+        total("billed_amount").alias("total_billed"),
+        total("denied_amount").alias("total_denied"),
+        mean("denied_amount", 2).alias("avg_denied"),
     )
 
 
@@ -120,5 +129,21 @@ def approx_patients_per_provider(raw_claims: DataFrame) -> DataFrame:
     return unite([identified.groupBy("provider_id").agg(*figures), identified.agg(*figures)])
 
 
+def _amounts_per(claims: DataFrame, *columns: str) -> DataFrame:
+    return claims.groupBy(*columns).agg(
+        F.count("*").alias("total_claims"),
+        F.sum("billed_amount").alias("total_billed"),
+        F.sum("approved_amount").alias("total_approved"),
+        F.sum(net_revenue()).alias("net_revenue"),
+        F.sum("denied_amount").alias("total_denied"),
+    )
+
+
+def _revenue(amounts: DataFrame, *columns: str) -> DataFrame:
+    totals = (total(name).alias(name) for name in ("total_billed", "total_approved", "net_revenue", "total_denied"))
+    summed = amounts.groupBy(*columns).agg(F.sum("total_claims").alias("total_claims"), *totals)
+    return summed.withColumn("denial_rate_pct", percentage("total_denied", "total_billed"))
+
+
 def _volume(claims: DataFrame, *columns: str) -> DataFrame:
     return claims.groupBy(*columns).agg(F.count("*").alias("claims"), total("billed_amount").alias("total_billed"))

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import utc_date
-from lakewright.operators.calendar import calendar_covering
-from lakewright.operators.dedup import latest_per_key, most_frequent
 from lakewright.loads.dimensions import (
     Dimension,
     IntegrityError,
@@ -16,6 +14,8 @@ from lakewright.loads.dimensions import (
     orphan_report,
     resolve_keys,
 )
+from lakewright.operators.calendar import calendar_covering
+from lakewright.operators.dedup import latest_per_key, most_frequent
 from lakewright.operators.shaping import with_audit
 from lakewright.operators.summaries import measure
 from lakewright.session import checkpointed, run_together
@@ -27,6 +27,11 @@ PATIENT_ATTRIBUTES = """
     insurance_payer_code insurance_type primary_diagnosis primary_diagnosis_desc specialty is_active
 """.split()
 
+# What the dimensions take from claims and from appointments.
+PROVIDER_INPUTS = ("claim_id", "service_date", "provider_id", "provider_name", "provider_specialty")
+FACILITY_INPUTS = ("claim_id", "service_date", "facility_id", "facility_name", "facility_type")
+APPOINTMENT_INPUTS = ("facility_id", "facility_state", "scheduled_date_time")
+
 FACT_COLUMNS = """
     claim_id patient_key provider_key facility_key date_key patient_id provider_id facility_id service_date
     billed_amount approved_amount denied_amount patient_responsibility net_revenue_amount denial_impact_amount
@@ -103,15 +108,14 @@ class ClaimsStar:
         if uncovered:
             raise IntegrityError(f"The calendar lacks {uncovered['full_date']}")
 
-    def fact_rows(self, claims: DataFrame) -> DataFrame:
+    def with_keys(self, claims: DataFrame) -> DataFrame:
         """One row per claim, with the keys of the stored dimensions; a key is null where there is no member."""
-        keyed = resolve_keys(claims.withColumn("full_date", F.col("service_date")), self.dimensions)
-        amounts = {"net_revenue_amount": net_revenue(), "denial_impact_amount": F.col("denied_amount")}
-        return keyed.withColumns(amounts).select(*FACT_COLUMNS)
+        return resolve_keys(claims.withColumn("full_date", F.col("service_date")), self.dimensions)
 
     def rebuild_fact(self, claims: DataFrame, strict: bool = False) -> None:
         """Replace the fact. Orphans are counted first and cause a warning or, if ``strict``, leave the old fact."""
-        rows = self.fact_rows(claims)
+        amounts = {"net_revenue_amount": net_revenue(), "denial_impact_amount": F.col("denied_amount")}
+        rows = self.with_keys(claims).withColumns(amounts).select(*FACT_COLUMNS)
         orphans = measure(rows, orphan_counters(list(FOREIGN_KEYS)))
         judge_orphans(self.fact.name, orphans, strict)
         self.fact.replace(with_audit(rows))

@@ -12,11 +12,13 @@ def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine_patients(PATIENTS.read(spark, data_dir))
 
 
-def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of silver claims, not stored."""
-    return SILVER_CLAIMS.refine(CLAIMS.read(spark, data_dir))
+def clean_claims(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of silver claims, not stored. Naming the export's ``columns`` that are needed spares typing the rest."""
+    raw = CLAIMS.read(spark, data_dir)
+    return SILVER_CLAIMS.pick(raw, columns) if columns else SILVER_CLAIMS.refine(raw)
 
 
-def clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of silver appointments, not stored."""
-    return SILVER_APPOINTMENTS.refine(APPOINTMENTS.read(spark, data_dir))
+def clean_appointments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of silver appointments, not stored; all their columns, or only the export's ``columns``."""
+    raw = APPOINTMENTS.read(spark, data_dir)
+    return SILVER_APPOINTMENTS.pick(raw, columns) if columns else SILVER_APPOINTMENTS.refine(raw)

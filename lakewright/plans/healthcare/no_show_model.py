@@ -18,6 +18,7 @@ from lakewright.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 CATEGORIES = ("appointment_type", "referral_source", "is_telemedicine", "insurance_payer", "provider_id", "facility_id")
+BOOKING_COLUMNS = (*CATEGORIES, "scheduled_date_time", "duration_scheduled_mins", "patient_age")
 FEATURE_SLOTS = 2**14
 UNINFORMED_RISK = 0.5
 

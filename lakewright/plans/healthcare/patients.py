@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lakewright.functions.parsing import to_date, to_flag, to_text, to_timestamp, to_whole_number
 from lakewright.functions.text import code, standardise, title
 from lakewright.functions.times import from_epoch_micros
-from lakewright.operators import rules
 from lakewright.loads.refinement import Refinement
+from lakewright.operators import rules
 from lakewright.operators.shaping import type_columns
 from lakewright.plans.healthcare.diagnoses import looks_like_icd10
 from lakewright.sources.control import INITIAL_WATERMARK
@@ -34,6 +34,7 @@ PATIENT_READERS = {
 
 HAS_ID = rules.required("null_id", "patient_id")
 PLAUSIBLE_AGE = rules.in_range("invalid_age", "age", 0, 120)
+YES_OR_NO = rules.one_of("invalid_is_active", "is_active", "Y", "y", "N", "n")
 PROMOTABLE = rules.RuleSet(HAS_ID, rules.required("null_modified", "last_modified_date"))
 
 
@@ -81,7 +82,7 @@ def staging_profile(staging: DataFrame) -> DataFrame:
         F.count_if(HAS_ID.failed()).alias("null_patient_ids"),
         F.count_if(PLAUSIBLE_AGE.failed()).alias("invalid_ages"),
         F.count_if(F.isnull("last_modified_date")).alias("null_watermarks"),
-        F.count_if(~F.col("is_active").isin("Y", "y", "N", "n")).alias("invalid_is_active"),
+        F.count_if(YES_OR_NO.failed()).alias("invalid_is_active"),
     )
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.functions.parsing import to_timestamp
-from lakewright.operators.calendar import calendar_covering
+from lakewright.operators.calendar import calendar_covering, calendar_years
 from lakewright.operators.profiling import cast_report
 from lakewright.operators.shaping import without_audit
 from lakewright.operators.slicing import earlier_than
@@ -18,9 +18,10 @@ from lakewright.plans.healthcare.bronze import BronzeLayer
 from lakewright.plans.healthcare.claims import CLAIM_READERS, CLAIMS
 from lakewright.plans.healthcare.gold import ClaimsStar
 from lakewright.plans.healthcare.inputs import clean_appointments, clean_claims, clean_patients
-from lakewright.plans.healthcare.no_show_model import NoShowModel
+from lakewright.plans.healthcare.no_show_model import BOOKING_COLUMNS, NoShowModel
 from lakewright.plans.healthcare.patients import CURRENT_PATIENTS, PATIENTS, refine_patients
 from lakewright.plans.healthcare.silver import SilverLayer, account_for_rows
+from lakewright.session import checkpointed, run_together, staged
 from lakewright.sources.warehouse import Warehouse
 
 
@@ -76,7 +77,7 @@ def claims_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar over all services and appointments, with a fiscal year that starts in October."""
     star = ClaimsStar(_scratch(spark))
-    star.rebuild_calendar(clean_claims(spark, data_dir), clean_appointments(spark, data_dir))
+    star.rebuild_calendar(*_dated_rows(spark, data_dir))
     return star.calendar.read()
 
 
@@ -90,14 +91,15 @@ def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider dimension, derived from claims."""
     dimension = ClaimsStar(_scratch(spark)).providers
-    dimension.rebuild(gold.providers_of(clean_claims(spark, data_dir)))
+    dimension.rebuild(gold.providers_of(clean_claims(spark, data_dir, *gold.PROVIDER_INPUTS)))
     return dimension.read()
 
 
 def dim_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility dimension, derived from claims, with the state that appointments name."""
     dimension = ClaimsStar(_scratch(spark)).facilities
-    dimension.rebuild(gold.facilities_of(clean_claims(spark, data_dir), clean_appointments(spark, data_dir)))
+    claims = clean_claims(spark, data_dir, *gold.FACILITY_INPUTS)
+    dimension.rebuild(gold.facilities_of(claims, clean_appointments(spark, data_dir, "facility_id", "facility_state")))
     return dimension.read()
 
 
@@ -113,43 +115,55 @@ def dim_patient_refresh(spark: SparkSession, data_dir: str, first_build: date =
 
 def fact_claims(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The claims fact, with the keys of the four stored dimensions."""
-    star, claims = _star_with_dimensions(spark, data_dir)
-    star.rebuild_fact(claims, strict)
-    return without_audit(star.fact.read())
+    return without_audit(_whole_star(spark, data_dir, strict).fact.read())
 
 
 def fact_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that lack each of the fact's foreign keys."""
-    star, claims = _star_with_dimensions(spark, data_dir)
-    return gold.fact_orphans(star.fact_rows(claims))
+    columns = dict.fromkeys(["patient_id", *gold.PROVIDER_INPUTS, *gold.FACILITY_INPUTS])
+    star, claims = _star_with_dimensions(spark, data_dir, *columns)
+    return gold.fact_orphans(star.with_keys(claims))
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days and claims per fiscal quarter, and the claims that the calendar does not cover."""
-    days = gold.activity_by_day(clean_claims(spark, data_dir), clean_appointments(spark, data_dir))
+    days = checkpointed(gold.activity_by_day(*_dated_rows(spark, data_dir)))
     return finance_reports.calendar_coverage(calendar_covering(days, "full_date"), days)
 
 
+def calendar_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of the stored calendar and its weekdays and weekend days, per year."""
+    return calendar_years(dim_date(spark, data_dir))
+
+
 def revenue_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed, approved, net and denied amounts per payer."""
-    return finance_reports.revenue_by_payer(clean_claims(spark, data_dir), clean_patients(spark, data_dir))
+    claims = clean_claims(spark, data_dir, "patient_id", *finance_reports.AMOUNTS)
+    return finance_reports.revenue_by_payer(claims, clean_patients(spark, data_dir))
+
+
+def revenue_by_fiscal_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed, approved, net and denied amounts per fiscal quarter and specialty, from the stored star schema."""
+    return finance_reports.revenue_by_fiscal_quarter(_whole_star(spark, data_dir))
 
 
 def claims_by_facility_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and billed amount by facility state and type."""
-    claims = clean_claims(spark, data_dir)
-    facilities = gold.facilities_of(claims, clean_appointments(spark, data_dir))
+    claims = clean_claims(spark, data_dir, *gold.FACILITY_INPUTS, "billed_amount")
+    facilities = gold.facilities_of(claims, clean_appointments(spark, data_dir, "facility_id", "facility_state"))
     return finance_reports.claims_by_facility_state(claims, facilities)
 
 
 def monthly_claim_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with billed and denied amounts per month."""
-    return finance_reports.monthly_trend(clean_claims(spark, data_dir))
+    claims = clean_claims(spark, data_dir, "service_date", "billed_amount", "denied_amount")
+    return finance_reports.monthly_trend(claims)
 
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five diagnoses with the most claims."""
-    return finance_reports.top_diagnoses(clean_claims(spark, data_dir))
+    claims = clean_claims(spark, data_dir, "diagnosis_code", "diagnosis_description", "billed_amount")
+    return finance_reports.top_diagnoses(claims)
 
 
 def claim_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +176,11 @@ def denial_rate_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance_reports.denial_rate_by_payer(clean_claims(spark, data_dir))
 
 
+def denial_reasons_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denied claims and their amounts per payer and reason."""
+    return finance_reports.denial_reasons(clean_claims(spark, data_dir))
+
+
 def claim_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between a service and the submission of its claim."""
     return finance_reports.lag_stats(clean_claims(spark, data_dir))
@@ -187,6 +206,16 @@ def wait_and_copay_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinical_reports.wait_and_copay_by_type(clean_appointments(spark, data_dir))
 
 
+def facility_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-shows, telemedicine, waiting time and efficiency per facility."""
+    return clinical_reports.facility_operations(clean_appointments(spark, data_dir))
+
+
+def patients_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five primary diagnoses with the most patients."""
+    return clinical_reports.top_primary_diagnoses(clean_patients(spark, data_dir))
+
+
 def patient_base_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient base counted five ways."""
     return clinical_reports.patient_splits(clean_patients(spark, data_dir))
@@ -199,7 +228,8 @@ def visits_with_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
     """The no-show risk of appointments from ``cutoff`` on, by a model trained on those before, with their outcome."""
-    appointments, model = clean_appointments(spark, data_dir), NoShowModel(_scratch(spark))
+    appointments = staged(clean_appointments(spark, data_dir).select("appointment_id", "is_no_show", *BOOKING_COLUMNS))
+    model = NoShowModel(_scratch(spark))
     is_past = earlier_than("scheduled_date_time", cutoff)
     model.train(appointments.where(is_past))
     return model.score(appointments.where(~is_past), "appointment_id", "is_no_show")
@@ -209,13 +239,24 @@ def _scratch(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark, "healthcare")
 
 
-def _star_with_dimensions(spark: SparkSession, data_dir: str) -> tuple[ClaimsStar, DataFrame]:
-    """A star whose dimensions are stored, and the stored silver claims for its fact."""
+def _dated_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What the calendar needs of claims and of appointments."""
+    return clean_claims(spark, data_dir, "service_date"), clean_appointments(spark, data_dir, "scheduled_date_time")
+
+
+def _star_with_dimensions(spark: SparkSession, data_dir: str, *claim_columns: str) -> tuple[ClaimsStar, DataFrame]:
+    """A star whose dimensions are stored, and the silver claims for its fact."""
     star = ClaimsStar(_scratch(spark))
-    register, claims, appointments = SilverLayer(star.warehouse).rebuild(
-        CURRENT_PATIENTS.refine(PATIENTS.read(spark, data_dir)),
-        CLAIMS.read(spark, data_dir),
-        APPOINTMENTS.read(spark, data_dir),
+    claims, appointments = run_together(
+        spark,
+        lambda: staged(clean_claims(spark, data_dir, *claim_columns)),
+        lambda: staged(clean_appointments(spark, data_dir, *gold.APPOINTMENT_INPUTS)),
     )
-    star.rebuild_dimensions(register, claims, appointments)
+    star.rebuild_dimensions(clean_patients(spark, data_dir), claims, appointments)
     return star, claims
+
+
+def _whole_star(spark: SparkSession, data_dir: str, strict: bool = False) -> ClaimsStar:
+    star, claims = _star_with_dimensions(spark, data_dir)
+    star.rebuild_fact(claims, strict)
+    return star

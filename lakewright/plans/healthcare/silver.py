@@ -1,12 +1,15 @@
 """The silver layer: one typed, checked row per patient, claim and appointment."""
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.loads.refinement import DROPPED_BY, Refinement
+from lakewright.operators.rules import RuleSet
 from lakewright.operators.shaping import literal_rows, without_audit
+from lakewright.operators.skew import has_hot_keys
 from lakewright.plans.healthcare.appointments import SILVER_APPOINTMENTS
 from lakewright.plans.healthcare.claims import SILVER_CLAIMS
 from lakewright.plans.healthcare.patients import CURRENT_PATIENTS, SILVER_PATIENTS
@@ -60,24 +63,25 @@ def account_for_rows(
     patients: DataFrame, claims: DataFrame, appointments: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Store every raw row that does not reach silver with its rule, and return how many enter and leave each rule."""
-    judged_patients = CURRENT_PATIENTS.explain(patients).withColumn(
-        DROPPED_BY, F.coalesce(DROPPED_BY, SILVER_PATIENTS.rules.first_failure())
-    )
-    sources = [
-        ("patients", patients, judged_patients, CURRENT_PATIENTS.drop_reasons + SILVER_PATIENTS.drop_reasons),
-        ("claims", claims, SILVER_CLAIMS.explain(claims), SILVER_CLAIMS.drop_reasons),
-        ("appointments", appointments, SILVER_APPOINTMENTS.explain(appointments), SILVER_APPOINTMENTS.drop_reasons),
-    ]
-    funnels = run_together(warehouse.spark, *(partial(_funnel, warehouse, *source) for source in sources))
-    return literal_rows(warehouse.spark, [step for funnel in funnels for step in funnel], _REPORT_TYPES)
-
-
-def _funnel(warehouse: Warehouse, name: str, raw: DataFrame, judged: DataFrame, reasons: list[str]) -> list[tuple]:
+    sources = {
+        "patients": (patients, CURRENT_PATIENTS, SILVER_PATIENTS.rules),
+        "claims": (claims, SILVER_CLAIMS),
+        "appointments": (appointments, SILVER_APPOINTMENTS),
+    }
+    steps = (partial(_funnel, warehouse.table(f"rejects/{name}"), *source) for name, source in sources.items())
+    return literal_rows(warehouse.spark, chain.from_iterable(run_together(warehouse.spark, *steps)), _REPORT_TYPES)
+
+
+def _funnel(rejects: Table, raw: DataFrame, refinement: Refinement, last_rules: RuleSet | None = None) -> list[tuple]:
+    """Store what a refinement drops, and then ``last_rules`` of the rows it chose; returns a report row per rule."""
+    judged, reasons = refinement.explain(raw, has_hot_keys(raw, [refinement.key])), refinement.drop_reasons
+    if last_rules:
+        judged = judged.withColumn(DROPPED_BY, F.coalesce(DROPPED_BY, last_rules.first_failure()))
+        reasons = reasons + last_rules.names
     counters = {reason: F.count_if(F.col(DROPPED_BY) == reason) for reason in reasons}
-    rejects = warehouse.table(f"rejects/{name}")
     dropped = rejects.replace(judged.where(F.isnotnull(DROPPED_BY)), measures=counters).measures
     steps, rows_in = [], raw.count()
     for rule_no, reason in enumerate(reasons, start=1):
-        steps.append((name, rule_no, reason, rows_in, dropped[reason], rows_in - dropped[reason]))
+        steps.append((rejects.name, rule_no, reason, rows_in, dropped[reason], rows_in - dropped[reason]))
         rows_in -= dropped[reason]
     return steps

@@ -358,3 +358,43 @@ SELECT patient_id, provider_id, encounter_date, coalesce(bookings, 0) AS appoint
             ELSE if(bills > 0, 'claim_without_visit', 'no_visit') END AS finding
 FROM booked FULL JOIN billed USING (patient_id, provider_id, encounter_date)
 """
+
+CALENDAR_YEAR_SUMMARY = f"""
+{_WITH_GOLD}
+SELECT calendar_year, min(full_date) AS first_date, max(full_date) AS last_date, count(*) AS day_count,
+       {count_where("NOT is_weekend")} AS weekdays, day_count - weekdays AS weekend_days
+FROM dim_date GROUP BY calendar_year
+"""
+
+REVENUE_BY_FISCAL_QUARTER = f"""
+{_WITH_GOLD}
+SELECT fiscal_year, fiscal_quarter, provider_specialty, count(*) AS total_claims, sum(billed_amount) AS total_billed,
+       sum(approved_amount) AS total_approved, sum(net_revenue_amount) AS net_revenue,
+       sum(denied_amount) AS total_denied, {percentage("total_denied", "total_billed")} AS denial_rate_pct
+FROM fact_claims LEFT JOIN dim_date USING (date_key) LEFT JOIN dim_provider USING (provider_key)
+GROUP BY fiscal_year, fiscal_quarter, provider_specialty
+"""
+
+DENIAL_REASONS_BY_PAYER = f"""
+{WITH_SILVER}
+SELECT insurance_payer, denial_reason, count(*) AS denied_claims, sum(billed_amount) AS total_billed,
+       sum(denied_amount) AS total_denied, {mean("denied_amount", 2)} AS avg_denied
+FROM silver_claims WHERE claim_status = 'Denied' GROUP BY insurance_payer, denial_reason
+"""
+
+FACILITY_OPERATIONS = f"""
+{WITH_SILVER}
+SELECT facility_id, count(*) AS appointments, {count_where("appointment_status = 'Completed'")} AS completed,
+       {percentage(count_where("is_no_show"), "count(*)")} AS no_show_rate_pct,
+       {percentage(count_where("is_telemedicine"), "count(*)")} AS telemedicine_pct,
+       {mean("if(appointment_status = 'Completed', wait_time_mins, NULL)", 1)} AS avg_wait_mins,
+       {mean("efficiency_ratio", 2)} AS avg_efficiency
+FROM silver_appointments GROUP BY facility_id
+"""
+
+PATIENTS_TOP_DIAGNOSES = f"""
+{WITH_SILVER}
+SELECT (row_number() OVER (ORDER BY count(*) DESC, primary_diagnosis, primary_diagnosis_desc))::INTEGER AS rank_no,
+       primary_diagnosis, primary_diagnosis_desc, count(*) AS patients
+FROM silver_patients GROUP BY primary_diagnosis, primary_diagnosis_desc QUALIFY rank_no <= 5
+"""

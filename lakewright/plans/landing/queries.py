@@ -1,7 +1,9 @@
-"""The router, run from scratch over the ``landing_files`` table of a data folder."""
+"""The jobs on the whole landing area, run from scratch over the ``landing_files`` table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakewright.plans.landing.inventory import file_inventory
 from lakewright.plans.landing.router import QualityRouter
 from lakewright.sources.landing import LANDING_FILES
 from lakewright.sources.warehouse import Warehouse
@@ -10,3 +12,9 @@ from lakewright.sources.warehouse import Warehouse
 def landing_quality_router(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality tier and destination of every landed file."""
     return QualityRouter(Warehouse.scratch(spark, "landing")).route(LANDING_FILES.read(spark, data_dir))
+
+
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and bytes that each department delivered, per extension and month."""
+    size = F.octet_length("file_bytes").cast("bigint")
+    return file_inventory(LANDING_FILES.read(spark, data_dir).withColumn("file_size_bytes", size))

@@ -23,9 +23,7 @@ ACCEPTED_TIERS = {"high": 95, "medium": 80}
 
 
 def _judged_listings(landing: DataFrame) -> DataFrame:
-    records = listing_records(open_files(landing), numbered=True)
-    file_path = F.concat(F.lit(f"{LISTINGS_FOLDER}/"), "source_file")
-    return records.withColumns({"file_path": file_path, "is_valid": LISTING_RULES.passed()})
+    return listing_records(open_files(landing), located=True).withColumn("is_valid", LISTING_RULES.passed())
 
 
 def _judged_calls(landing: DataFrame) -> DataFrame:
@@ -35,7 +33,10 @@ def _judged_calls(landing: DataFrame) -> DataFrame:
 
 # Each department reads its own files and judges the records by its own rules. A reader returns the records with
 # ``file_path``, ``record_no`` and ``is_valid``.
-DEPARTMENTS: dict[str, Callable[[DataFrame], DataFrame]] = {LISTINGS_FOLDER: _judged_listings, CALLS_FOLDER: _judged_calls}
+DEPARTMENTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    LISTINGS_FOLDER: _judged_listings,
+    CALLS_FOLDER: _judged_calls,
+}
 
 
 class QualityRouter:
@@ -48,7 +49,9 @@ class QualityRouter:
         self.warehouse = warehouse
         self.routes = warehouse.table("manifests/landing_routes")
         self.quarantine = warehouse.table("quarantine/landing_file_log", keys=["file_path"])
-        self.tables = {name: warehouse.table(f"departments/{name}", keys=["file_path", "record_no"]) for name in DEPARTMENTS}
+        self.tables = {
+            name: warehouse.table(f"departments/{name}", keys=["file_path", "record_no"]) for name in DEPARTMENTS
+        }
 
     def route(self, landing: DataFrame) -> DataFrame:
         """Route all files and return, per file, its record counts, quality tier and destination."""

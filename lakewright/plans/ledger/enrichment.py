@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.joins import salted_join
 
+ENRICHED_COLUMNS = ("entry_id", "account_id", "booked_at", "amount")
+
 
 def with_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each ledger row with its account's attributes, which are null if ``account_found`` is false.
@@ -20,6 +22,6 @@ def with_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("currency").alias("account_currency"),
         F.lit(True).alias("account_found"),
     )
-    rows = ledger.select("entry_id", "account_id", "booked_at", "amount")
+    rows = ledger.select(*ENRICHED_COLUMNS)
     enriched = salted_join(rows, master, ["account_id"]).fillna({"account_found": False})
     return enriched.select(*rows.columns, *master.drop("account_id").columns)

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.operators.profiling import skew_report
+from lakewright.operators.profiling import shuffle_balance, skew_report
 from lakewright.plans.ledger import balances, ownership, rates, valuation
-from lakewright.plans.ledger.enrichment import with_accounts
+from lakewright.plans.ledger.enrichment import ENRICHED_COLUMNS, with_accounts
 from lakewright.plans.ledger.entries import ACCOUNTS, LEDGER_ENTRIES
 from lakewright.plans.ledger.migration import LedgerMigration
 from lakewright.plans.ledger.rates import FX_RESPONSES
@@ -71,6 +71,11 @@ def ledger_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_report(LEDGER_ENTRIES.read(spark, data_dir), "account_id", count=20)
 
 
+def ledger_join_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full the fullest task of the join with accounts is, with and without salting."""
+    return shuffle_balance(LEDGER_ENTRIES.read(spark, data_dir).select(*ENRICHED_COLUMNS), ["account_id"])
+
+
 def ledger_skewed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row with its account."""
     return with_accounts(LEDGER_ENTRIES.read(spark, data_dir), ACCOUNTS.read(spark, data_dir))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.numbers import or_zero
 from lakewright.operators.shaping import with_audit
 from lakewright.operators.summaries import value_counts
 from lakewright.plans.listings.bronze import replace_regions
@@ -40,8 +39,8 @@ def load_folder(landing: DataFrame, warehouse: Warehouse, folder: str = LISTINGS
         silver = rebuild_silver(warehouse)
 
     in_silver = value_counts(silver.read(), ["source_file"], "silver_rows")
-    per_file = manifest.read_last_batch().join(in_silver, "source_file", "left")
-    return per_file.select("source_file", "file_route", "outcome", "bronze_rows", or_zero("silver_rows").alias("silver_rows"))
+    per_file = manifest.read_last_batch().join(in_silver, "source_file", "left").fillna({"silver_rows": 0})
+    return per_file.select("source_file", "file_route", "outcome", "bronze_rows", "silver_rows")
 
 
 def file_outcomes(files: DataFrame) -> DataFrame:

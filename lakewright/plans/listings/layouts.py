@@ -3,7 +3,7 @@
 Supporting another office means adding one ``Layout`` to ``LAYOUTS``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.parsing import MONEY, to_date, to_money, to_number, to_whole_number
 from lakewright.functions.text import decode, standardise, title
-from lakewright.sources.file_formats import csv_contents, json_contents, workbook_contents
+from lakewright.sources.file_formats import CSV, JSON, XLSX, FileFormat
 
 # The unified layout. Only workbooks have the extra columns, which join the bronze table with their first load.
 COMMON_TYPES = {
@@ -75,13 +75,24 @@ class Layout:
     """
 
     region: str
-    extension: str
-    read_contents: Callable[[Column, Sequence[str]], Column]
+    file_format: FileFormat
     fields: Mapping[str, str | None]
     conversions: Mapping[str, Conversion]
 
+    @property
+    def extension(self) -> str:
+        return self.file_format.extension
+
+    def open(self, content: Column) -> Column:
+        """The ``columns`` and ``records`` in a file's bytes; null if it is unreadable."""
+        return self.file_format.open(content, list(self.fields))
+
+    def split(self, record: Column) -> Column:
+        """The text of each field of a record, in order."""
+        return self.file_format.split(record, list(self.fields))
+
     def values(self, record: Column) -> dict[str, Column]:
-        """The unified columns that this layout fills, from a record's array of field texts."""
+        """The unified columns that this layout fills, from a record that has been split."""
         conversions = {**_COMMON_CONVERSIONS, **self.conversions}
         texts = {name: F.get(record, position) for position, name in enumerate(self.fields.values()) if name}
         typed = {name: conversions[name](text) if name in conversions else text for name, text in texts.items()}
@@ -100,8 +111,7 @@ def _status(active: str, ignore_case: bool = False) -> Conversion:
 
 USA = Layout(
     region="USA",
-    extension="csv",
-    read_contents=csv_contents,
+    file_format=CSV,
     fields={
         "ListingID": "listing_id",
         "AgentName": "agent_name",
@@ -124,8 +134,7 @@ USA = Layout(
 
 EUROPE = Layout(
     region="Europe",
-    extension="json",
-    read_contents=json_contents,
+    file_format=JSON,
     fields={
         "listing_id": "listing_id",
         "agent_name": "agent_name",
@@ -154,8 +163,7 @@ EUROPE = Layout(
 
 APAC = Layout(
     region="APAC",
-    extension="xlsx",
-    read_contents=workbook_contents,
+    file_format=XLSX,
     fields={
         "PropertyRef": "listing_id",
         "ListingAgent": "agent_name",

@@ -35,7 +35,7 @@ class Quarantine:
 
         The copies are made first, so the log never names a file that was not kept.
         """
-        with cached(files.where(F.isnotnull("quarantine_reason")).drop("contents")) as bad_files:
+        with cached(files.where(F.isnotnull("quarantine_reason")).drop("columns", "records")) as bad_files:
             copy_files(bad_files, f"{self.folder}/{run_id}")
             entry_id = F.sha2(F.concat_ws("/", F.lit(run_id), "file_path"), 256)
             entries = with_audit(bad_files, "quarantine_ts", resolved=False, quarantine_id=entry_id, run_id=run_id)

@@ -65,6 +65,16 @@ def listings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.file_summary()
 
 
+def listings_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of price, area and date in each region's records, before any quality rule."""
+    return reports.bronze_profile(_records(spark, data_dir))
+
+
+def listings_bronze_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's records by status, property type and country, before any quality rule."""
+    return reports.bronze_splits(_records(spark, data_dir))
+
+
 def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table: per listing, the latest record that passes the quality rules."""
     warehouse = Warehouse.scratch(spark, "listings")

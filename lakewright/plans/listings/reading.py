@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.operators.layout import spread
 from lakewright.operators.shaping import computed_once
 from lakewright.plans.listings.layouts import COMMON_TYPES, LAYOUTS, UNIFIED_TYPES, Layout
-from lakewright.sources.landing import files_in
+from lakewright.sources.landing import each_record, file_name, files_in
 
 LISTINGS_FOLDER = "listings"
 
@@ -16,35 +16,39 @@ LISTINGS_FOLDER = "listings"
 def open_files(landing: DataFrame, folder: str = LISTINGS_FOLDER, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One row per file in ``folder``, routed by its extension to the reader of its layout.
 
-    A file has either ``contents`` or a ``quarantine_reason``, and only in the second case keeps its ``file_bytes``.
+    A file has either ``columns`` and ``records``, or a ``quarantine_reason`` and its ``file_bytes``.
     """
-    files = spread(files_in(landing, folder))
     # A reader sees only the bytes of its own files, so the others never travel to the Python workbook reader.
-    attempts = (layout.read_contents(_for(layout, F.col("file_bytes")), list(layout.fields)) for layout in layouts)
-    opened = computed_once(files, "contents", F.coalesce(*attempts))
+    attempts = (layout.open(_for(layout, F.col("file_bytes"))).alias(layout.extension) for layout in layouts)
+    opened = computed_once(spread(files_in(landing, folder)), "opened", F.struct(*attempts))
 
-    supported = F.col("file_extension").isin([layout.extension for layout in layouts])
+    extensions = [layout.extension for layout in layouts]
+    columns = F.coalesce(*(f"opened.{extension}.columns" for extension in extensions))
+    records = {extension: F.col(f"opened.{extension}.records") for extension in extensions}
+    supported = F.col("file_extension").isin(extensions)
     unsupported = F.concat(F.lit("Unsupported file format: ."), "file_extension")
     return opened.withColumns(
         {
             "file_route": F.when(supported, F.col("file_extension")).otherwise("unsupported"),
-            "quarantine_reason": F.when(~supported, unsupported).when(F.isnull("contents"), "Unreadable file"),
+            "quarantine_reason": F.when(~supported, unsupported).when(columns.isNull(), "Unreadable file"),
             "file_size_bytes": F.octet_length("file_bytes").cast("bigint"),
-            "file_bytes": F.when(F.isnull("contents"), F.col("file_bytes")),
-            "record_count": F.coalesce(F.array_size("contents.records"), F.lit(0)).cast("bigint"),
+            "file_bytes": F.when(columns.isNull(), F.col("file_bytes")),
+            "columns": columns,
+            "records": F.arrays_zip(*(F.coalesce(each, F.array()).alias(name) for name, each in records.items())),
+            "record_count": F.coalesce(*map(F.array_size, records.values()), F.lit(0)).cast("bigint"),
         }
-    )
+    ).drop("opened")
 
 
-def listing_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, numbered: bool = False) -> DataFrame:
+def listing_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, located: bool = False) -> DataFrame:
     """One typed row per record of the opened files, with the common columns and the extra ones of ``layouts``.
 
-    ``numbered`` adds ``record_no``, the record's position in its file, from 0.
+    ``located`` adds ``file_path`` and ``record_no``, the record's position in that file, from 0.
     """
-    each_record = F.posexplode("contents.records").alias("record_no", "record")
-    records = files.select("file_extension", "file_name", "arrived_at", each_record)
-    by_layout = [(layout, layout.values(F.col("record"))) for layout in layouts]
-    columns = {"source_file": F.col("file_name"), "ingested_at": F.col("arrived_at")}
+    texts = F.coalesce(*(_for(layout, layout.split(F.col("record")[layout.extension])) for layout in layouts))
+    records = computed_once(each_record(files, "file_extension", "arrived_at"), "texts", texts)
+    by_layout = [(layout, layout.values(F.col("texts"))) for layout in layouts]
+    columns = {"source_file": file_name(), "ingested_at": F.col("arrived_at")}
     for name, data_type in UNIFIED_TYPES.items():
         candidates = [_for(layout, values[name]) for layout, values in by_layout if name in values]
         if candidates:
@@ -52,7 +56,7 @@ def listing_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, numbe
         elif name in COMMON_TYPES:
             columns.setdefault(name, F.lit(None).cast(data_type))
     unified = [columns[name].alias(name) for name in UNIFIED_TYPES if name in columns]
-    return records.select(*unified, "record_no") if numbered else records.select(*unified)
+    return records.select(*unified, "file_path", "record_no") if located else records.select(*unified)
 
 
 def schema_conformity(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -61,8 +65,8 @@ def schema_conformity(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     shapes = files.where("record_count > 0").select(
         F.col("file_name").alias("source_file"),
         F.col("file_extension").alias("file_format"),
-        F.sort_array(F.array_except(expected, "contents.columns")).alias("missing_columns"),
-        F.sort_array(F.array_except("contents.columns", expected)).alias("extra_columns"),
+        F.sort_array(F.array_except(expected, "columns")).alias("missing_columns"),
+        F.sort_array(F.array_except("columns", expected)).alias("extra_columns"),
     )
     return shapes.withColumn("conforms", F.size("missing_columns") + F.size("extra_columns") == 0)
 

@@ -1,4 +1,4 @@
-"""Reports over silver listings."""
+"""Reports over silver listings, and the checks that show whether a bronze load is plausible."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +35,25 @@ def column_coverage(listings: DataFrame) -> DataFrame:
         F.min("list_date").alias("earliest_listing"),
         F.max("list_date").alias("latest_listing"),
     )
+
+
+def bronze_profile(records: DataFrame) -> DataFrame:
+    """Per region, the ranges of price, area and date. An area left in square metres or a misread date shows here."""
+    return records.groupBy("source_region").agg(
+        F.count("*").alias("records"),
+        F.min("listing_price").alias("min_price"),
+        F.max("listing_price").alias("max_price"),
+        mean("listing_price", 2).alias("avg_price"),
+        F.min("area_sqft").alias("min_area_sqft"),
+        F.max("area_sqft").alias("max_area_sqft"),
+        F.avg("area_sqft").alias("avg_area_sqft"),
+        F.min("list_date").alias("earliest_listing"),
+        F.max("list_date").alias("latest_listing"),
+        F.count_if(F.isnull("list_date")).alias("null_dates"),
+    )
+
+
+def bronze_splits(records: DataFrame) -> DataFrame:
+    """Per region, the records by status, type and country. A new spelling or an unknown country code shows here."""
+    columns = ["status", "property_type", "country"]
+    return breakdowns(records, columns, {"records": F.count("*")}, within=["source_region"])

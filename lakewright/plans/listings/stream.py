@@ -29,7 +29,7 @@ class ListingStream:
     def apply_batch(self, landing: DataFrame, batch: int) -> None:
         """Load one batch. The manifest is written last, so a file that it lists is completely dealt with."""
         with cached(open_files(landing)) as files:
-            alerts = files.where(F.isnotnull("quarantine_reason")).select("file_path", "arrived_at", "quarantine_reason")
+            alerts = files.select("file_path", "arrived_at", "quarantine_reason").dropna(subset="quarantine_reason")
             run_together(
                 self.warehouse.spark,
                 lambda: self.bronze.append(listing_records(files), batch=batch),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.plans.market.closed_windows import ClosedWindows
 from lakewright.plans.market.stream import LivePrices, PriceAlerts
 from lakewright.plans.market.ticks import MARKET_TICKS, valid_ticks
 from lakewright.plans.market.vwap import priced, window_totals
@@ -21,6 +22,13 @@ def vwap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().drop("low_price", "high_price")
 
 
+def vwap_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-minute VWAP windows that the watermark has closed, each published once across a stop."""
+    job = ClosedWindows(Warehouse.scratch(spark, "market"))
+    replay(MARKET_TICKS.read(spark, data_dir), "received_at", job.start, job.warehouse, deliveries=2)
+    return job.read()
+
+
 def price_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that strayed more than 2% from the recent VWAP, as alerted from the stream."""
     job = PriceAlerts(Warehouse.scratch(spark, "market"))

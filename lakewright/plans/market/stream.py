@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewright.functions.times import bucket_start, from_epoch_micros, micros, utc_date
 from lakewright.operators.joins import lookup
 from lakewright.operators.slicing import changed_since
-from lakewright.plans.market.ticks import too_late, valid_ticks
+from lakewright.plans.market.ticks import VALID_TICK, too_late
 from lakewright.plans.market.vwap import COMBINERS, WINDOW_KEY, WINDOW_MINUTES, priced, vwap, window_totals
 from lakewright.session import run_together
 from lakewright.sources.warehouse import Warehouse
-from lakewright.streaming.batches import combine_totals, land, start_job
+from lakewright.streaming.batches import combine_totals, land_unseen, start_job
 
 REFERENCE_MINUTES = 5
 MAX_DEVIATION = Decimal("0.02")
@@ -35,17 +35,18 @@ class LivePrices:
         self.windows = warehouse.table(f"gold/{name}_windows", keys=WINDOW_KEY, cluster_by=["window_start", "symbol"])
 
     def start(self, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume on a stream of ticks in order of receipt."""
-        return start_job(valid_ticks(ticks), self.apply_batch, self.warehouse, self.name, interval)
+        """Start or resume on a stream of ticks in any order."""
+        return start_job(ticks, self.apply_batch, self.warehouse, self.name, interval)
 
     def read(self) -> DataFrame:
         """The windows so far, with their VWAP."""
         return priced(self.windows.read())
 
-    def apply_batch(self, new_ticks: DataFrame, batch: int) -> datetime | None:
-        """Take a batch of ticks that have not been seen before; returns the earliest trade time that counted."""
+    def apply_batch(self, ticks: DataFrame, batch: int) -> datetime | None:
+        """Take the valid ticks of a batch that have not come before; returns the earliest trade time that counted."""
+        valid = VALID_TICK.keep(ticks).withColumn("trade_date", utc_date("traded_at"))
         earliest = {"earliest": F.min(F.when(~too_late(), F.unix_micros("traded_at")))}
-        landed = land(new_ticks.withColumn("trade_date", utc_date("traded_at")), self.ticks, batch, earliest)
+        landed = land_unseen(valid, self.ticks, "received_at", batch, earliest)
         first_trade = from_epoch_micros(self.ticks.current().measures["earliest"])
         run_together(
             self.warehouse.spark,
@@ -78,11 +79,11 @@ class PriceAlerts:
         self.alerts = warehouse.table("alerts/price_deviations", keys=["tick_id"], cluster_by=["traded_at"])
 
     def start(self, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume on a stream of ticks in order of receipt."""
-        return start_job(valid_ticks(ticks), self.apply_batch, self.warehouse, "price_alerts", interval)
+        """Start or resume on a stream of ticks in any order."""
+        return start_job(ticks, self.apply_batch, self.warehouse, "price_alerts", interval)
 
-    def apply_batch(self, new_ticks: DataFrame, batch: int) -> None:
-        first_trade = self.references.apply_batch(new_ticks, batch)
+    def apply_batch(self, ticks: DataFrame, batch: int) -> None:
+        first_trade = self.references.apply_batch(ticks, batch)
         if first_trade is None and self.alerts.exists():
             return
         # Only trades from the batch's earliest on are new or have a changed reference.

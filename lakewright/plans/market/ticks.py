@@ -30,21 +30,11 @@ VALID_TICK = rules.RuleSet(
 # Live prices leave out a tick that is received later than this after its trade.
 MAX_DELAY = timedelta(minutes=10)
 
-# How far a feed may deliver ticks out of their order of receipt. Ticks are remembered for this long.
-MAX_DISORDER = "1 hour"
-
 
 def too_late() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("traded_at") > micros(MAX_DELAY)
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """Each valid tick once, from a table or a stream.
-
-    A redelivered tick is an exact copy, time of receipt included. In a stream the watermark is on that time, which
-    bounds the state without letting a wrong trade time push sound ticks out.
-    """
-    valid = VALID_TICK.keep(ticks)
-    if not ticks.isStreaming:
-        return valid.distinct()
-    return valid.withWatermark("received_at", MAX_DISORDER).dropDuplicates(["tick_id", "received_at"])
+    """Each valid tick once; a redelivered tick is an exact copy."""
+    return VALID_TICK.keep(ticks).distinct()

@@ -16,18 +16,24 @@ WINDOW_KEY = ("symbol", "window_minutes", "window_start")
 COMBINERS = {"ticks": F.sum, "total_volume": F.sum, "low_price": F.min, "high_price": F.max, "turnover": total}
 
 
-def window_totals(ticks: DataFrame, widths: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
-    """Ticks, volume, price range and turnover per symbol and window.
-
-    Ticks are read once, into minutes; the wider windows are built from those.
-    """
-    minutes = ticks.groupBy("symbol", bucket_start("traded_at", timedelta(minutes=1)).alias("minute")).agg(
+def tick_totals() -> list[Column]:
+    """Aggregates: the figures of a window, from its ticks."""
+    return [
         F.count("*").alias("ticks"),
         F.sum("volume").alias("total_volume"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
         total(F.col("price") * F.col("volume")).alias("turnover"),
-    )
+    ]
+
+
+def window_totals(ticks: DataFrame, widths: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
+    """Ticks, volume, price range and turnover per symbol and window.
+
+    Ticks are read once, into minutes; the wider windows are built from those.
+    """
+    minute = bucket_start("traded_at", timedelta(minutes=1)).alias("minute")
+    minutes = ticks.groupBy("symbol", minute).agg(*tick_totals())
     start = F.timestamp_seconds(floor_to(F.unix_seconds("minute"), F.col("window_minutes") * 60))
     placed = minutes.withColumn("window_minutes", F.explode(F.lit(list(widths)))).withColumn("window_start", start)
     return placed.groupBy(*WINDOW_KEY).agg(*(combine(name).alias(name) for name, combine in COMBINERS.items()))

@@ -13,6 +13,7 @@ from lakewright.plans.meters.readings import settled_readings
 from lakewright.session import cached, run_together
 from lakewright.sources.warehouse import Warehouse
 
+SUSPECTS_TABLE = "alerts/meters_to_investigate"
 WH_PER_KWH = 1000
 
 # The readings of a hot meter are cut into blocks of this many baselines.
@@ -69,7 +70,7 @@ def separate_spikes(deliveries: DataFrame, warehouse: Warehouse, policy: SpikePo
             warehouse.spark,
             lambda: warehouse.store("silver/meter_readings", judged.where("verdict != 'spike'")),
             lambda: warehouse.store("quarantine/meter_spikes", spikes),
-            lambda: warehouse.store("alerts/meters_to_investigate", suspects),
+            lambda: warehouse.store(SUSPECTS_TABLE, suspects),
         )
     return clean.unionByName(quarantined)
 

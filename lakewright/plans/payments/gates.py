@@ -46,6 +46,16 @@ class PaymentGates:
             )
         return counts
 
+    def compliance_report(self) -> DataFrame:
+        """From the stored quarantine: per month, beneficiary country and expectation, the entries that failed it."""
+        failures = self.quarantine.read().withColumn("expectation", F.explode("failed"))
+        return failures.groupBy("batch_month", "beneficiary_country", "expectation").agg(
+            F.count("*").alias("entries"),
+            F.count_distinct("account_id").alias("accounts"),
+            F.min("recorded_at").alias("first_recorded"),
+            F.max("recorded_at").alias("last_recorded"),
+        )
+
     def _count(self, entries: DataFrame) -> DataFrame:
         unmet = F.concat("failed", "warned")
         counts = entries.groupBy("batch_month").agg(

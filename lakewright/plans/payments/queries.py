@@ -13,6 +13,13 @@ def payments_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return PaymentGates(Warehouse.scratch(spark, "payments")).run(LEDGER_ENTRIES.read(spark, data_dir))
 
 
+def payments_compliance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that the gates held back, per month, beneficiary country and failed expectation."""
+    gates = PaymentGates(Warehouse.scratch(spark, "payments"))
+    gates.run(LEDGER_ENTRIES.read(spark, data_dir))
+    return gates.compliance_report()
+
+
 def payments_quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarantined payment after a retry: its first fault, its repaired IBAN and any fault that remains."""
     quarantine = PaymentQuarantine(Warehouse.scratch(spark, "payments"))

@@ -25,6 +25,17 @@ SELECT batch_month, count(*) AS entry_count, {count_where("bad_iban")} AS failed
 FROM checked GROUP BY batch_month
 """
 
+PAYMENTS_COMPLIANCE_REPORT = f"""
+SELECT {utc_month("recorded_at")} AS batch_month, beneficiary_country, expectation, count(*) AS entries,
+       count(DISTINCT account_id) AS accounts, min(recorded_at) AS first_recorded, max(recorded_at) AS last_recorded
+FROM (
+    SELECT *, 'failed_iban' AS expectation FROM ledger_entries
+    WHERE regexp_full_match(beneficiary_iban, {_IBAN}) IS NOT TRUE
+    UNION SELECT *, 'failed_amount' FROM ledger_entries WHERE coalesce(amount, 0) = 0
+)
+GROUP BY ALL
+"""
+
 PAYMENTS_QUARANTINE_RETRY = f"""
 SELECT DISTINCT entry_id, {_fault("beneficiary_iban")} AS first_fault,
        translate(replace(beneficiary_iban, ' ', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')

@@ -32,7 +32,8 @@ FROM silver_claims
 """
 
 _TEXT_CELLS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, * FROM (UNPIVOT (SELECT {columns} FROM {table}) ON * INTO NAME column_name VALUE v)"
+    f"SELECT '{table}' AS table_name, * "
+    f"FROM (UNPIVOT (SELECT {columns} FROM {table}) ON * INTO NAME column_name VALUE v)"
     for table, columns in (
         ("patients", "*"),
         ("claims", "*"),

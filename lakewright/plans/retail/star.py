@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import finite, total_or_zero
+from lakewright.loads.dimensions import Dimension, judge_orphans, orphan_counters, resolve_keys, with_attributes
 from lakewright.operators.calendar import calendar_covering
-from lakewright.loads.dimensions import Dimension, judge_orphans, orphan_counters, resolve_keys
 from lakewright.operators.joins import lookup
 from lakewright.operators.layout import spread
 from lakewright.operators.shaping import unite
@@ -38,17 +38,14 @@ class RetailStar:
         """Lines and amounts sold and returned, by order year, customer region, supplier region and part type."""
         facts = unite([self.sales.read().withColumn("sold", F.lit(True)), self.returns.read()])
         attributes = {
-            "order_year": (self.calendar, "calendar_year"),
-            "customer_region": (self.customers, "region"),
-            "supplier_region": (self.suppliers, "region"),
-            "part_type": (self.parts, "part_type"),
+            self.calendar: ["calendar_year AS order_year"],
+            self.customers: ["region AS customer_region"],
+            self.suppliers: ["region AS supplier_region"],
+            self.parts: ["part_type"],
         }
-        described = facts
-        for name, (dimension, attribute) in attributes.items():
-            members = dimension.read().select(dimension.surrogate_key, F.col(attribute).alias(name))
-            described = lookup(described, members, [dimension.surrogate_key], key_source=facts)
+        described = with_attributes(facts, attributes)
         sold = F.isnotnull("sold")
-        return described.groupBy(*attributes).agg(
+        return described.groupBy("order_year", "customer_region", "supplier_region", "part_type").agg(
             F.count_if(sold).alias("sold_lines"),
             total_or_zero(F.when(sold, F.col("amount")), scale=4).alias("sold_amount"),
             F.count_if(~sold).alias("returned_lines"),

@@ -18,11 +18,8 @@ def compact_shipments(
     Files are sorted by the table's cluster columns in turn or, with ``interleave``, by all of them at once. Returns,
     per status and origin port, the rows, their weight, and how many files a query for them had and has to read.
     """
-    fragmented, stats_before = shipments.read(with_file=True), shipments.stats()
-    shipments.compact(file_bytes, z_order if interleave else cluster)
-    for moment, stats in (("before", stats_before), ("after", shipments.stats())):
-        warehouse.report(shipments, **{f"{name}_{moment}": value for name, value in stats._asdict().items()})
-
+    fragmented = shipments.read(with_file=True)
+    warehouse.compact(shipments, file_bytes, z_order if interleave else cluster)
     both = _per_file(fragmented, compacted=False).unionByName(_per_file(shipments.read(with_file=True), compacted=True))
     compacted = F.col("compacted")
     return both.groupBy(*FILTER_COLUMNS).agg(

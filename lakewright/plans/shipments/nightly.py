@@ -11,11 +11,18 @@ from lakewright.loads.incremental import latest_time
 from lakewright.operators.shaping import with_audit
 from lakewright.operators.slicing import changed_since, periods
 from lakewright.operators.summaries import value_counts
-from lakewright.plans.shipments.records import CURRENT_SHIPMENTS, FILTER_COLUMNS, MODIFIED, SHIPMENT_LOGS, SHIPMENT_RULES
+from lakewright.plans.shipments.records import (
+    CURRENT_SHIPMENTS,
+    FILTER_COLUMNS,
+    MODIFIED,
+    SHIPMENT_LOGS,
+    SHIPMENT_RULES,
+    extract_of,
+)
 from lakewright.session import run_together
 from lakewright.sources.control import INITIAL_WATERMARK, NO_NEW_RECORDS
 from lakewright.sources.journal import Record
-from lakewright.sources.table import Version
+from lakewright.sources.versions import Version
 from lakewright.sources.warehouse import Warehouse
 
 RUN_LOG_TYPES = {
@@ -41,7 +48,7 @@ class NightlyLoad:
     simply started again.
     """
 
-    def __init__(self, warehouse: Warehouse, retained_versions: int = 30):
+    def __init__(self, warehouse: Warehouse, retained_versions: int | None = None):
         self.warehouse = warehouse
         self.shipments = warehouse.table(
             "silver/shipments", keys=["shipment_id"], cluster_by=FILTER_COLUMNS, retained_versions=retained_versions
@@ -60,7 +67,7 @@ class NightlyLoad:
     def run(self, source: DataFrame, extract_date: date) -> Record:
         """Perform the run for one night's extract and return its row of the run log."""
         mark = self.watermark
-        extract = source.where(F.col("extract_date") == extract_date)
+        extract = extract_of(source, extract_date)
         with self.log.run(extract_date=extract_date, watermark_before=mark, watermark_after=mark) as run:
             staged, run["rows_late"], rows_before = run_together(
                 self.warehouse.spark,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lakewright.operators.slicing import periods
 from lakewright.plans.shipments import monitoring, status_history, time_travel
 from lakewright.plans.shipments.nightly import RUN_LOG_TYPES, NightlyLoad
-from lakewright.plans.shipments.records import MODIFIED, SHIPMENT_LOGS
+from lakewright.plans.shipments.records import MODIFIED, SHIPMENT_LOGS, extract_of
 from lakewright.plans.shipments.recovery import rehearse_recovery
 from lakewright.plans.shipments.stream import LiveShipments
+from lakewright.sources.browsing import list_versions
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.replay import replay
 
@@ -35,13 +36,14 @@ def shipments_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
 
 def shipments_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the nightly runs leave, each with its extract's date and its row count."""
-    return time_travel.list_versions(_load_all(spark, data_dir).shipments).where(F.isnotnull("extract_date"))
+    versions = list_versions(_load_all(spark, data_dir).shipments)
+    return versions.where(F.isnotnull("business_date")).withColumnRenamed("business_date", "extract_date")
 
 
 def shipments_table_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 28)) -> DataFrame:
     """The shipment table as it stood on ``day`` next to its final state; the old version is then restored."""
     load = _load_all(spark, data_dir)
-    load.warehouse.table("checks/shipment_versions").replace(time_travel.list_versions(load.shipments))
+    load.warehouse.table("checks/shipment_versions").replace(list_versions(load.shipments))
     earlier = load.shipments.version_as_of(day)
     comparison = time_travel.compare_with_current(load.shipments, earlier)
     if earlier:
@@ -60,7 +62,7 @@ def shipments_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status that each shipment has had, with its validity, after merging the extracts one by one."""
     history = status_history.StatusHistory(Warehouse.scratch(spark, "shipments"))
     source = SHIPMENT_LOGS.read(spark, data_dir)
-    extracts = [source.where(F.col("extract_date") == day) for day in periods(source, "extract_date")]
+    extracts = [extract_of(source, day) for day in periods(source, "extract_date")]
     for extract in extracts or [source]:
         history.merge(extract)
     return history.versions.read()

@@ -1,11 +1,13 @@
 """What a shipment record is, and which records can be trusted."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.text import title
-from lakewright.operators import rules
 from lakewright.loads.refinement import Refinement
+from lakewright.operators import rules
 from lakewright.sources.datasets import Dataset
 
 SHIPMENT_LOGS = Dataset(
@@ -51,6 +53,11 @@ SHIPMENT_RULES = rules.RuleSet(
 )
 
 
+def extract_of(source: DataFrame, extract_date: date) -> DataFrame:
+    """The records that showed up in one night."""
+    return source.where(F.col("extract_date") == extract_date)
+
+
 def standardise(records: DataFrame) -> DataFrame:
     """One spelling per status, and ``N/A`` where no delay reason is given."""
     return records.withColumns({"status": title("status"), "delay_reason": F.coalesce("delay_reason", F.lit("N/A"))})

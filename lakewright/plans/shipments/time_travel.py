@@ -1,33 +1,11 @@
 """Looking back at earlier versions of the shipment table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.shaping import literal_rows
 from lakewright.plans.shipments.records import MODIFIED
-from lakewright.session import run_together
-from lakewright.sources.table import Table, Version
-
-_LISTING_TYPES = {
-    "version_no": "bigint",
-    "operation": "string",
-    "extract_date": "date",
-    "rows_written": "bigint",
-    "table_rows": "bigint",
-}
-
-
-def list_versions(shipments: Table) -> DataFrame:
-    """The readable versions, each with the date of its extract, the rows it wrote and the rows it holds."""
-    versions = shipments.versions()
-    sizes = run_together(shipments.spark, *(partial(shipments.count, version) for version in versions))
-    listing = [
-        (version.number, version.operation, version.business_date, version.rows_written, size)
-        for version, size in zip(versions, sizes)
-    ]
-    return literal_rows(shipments.spark, listing, _LISTING_TYPES)
+from lakewright.sources.table import Table
+from lakewright.sources.versions import Version
 
 
 def compare_with_current(shipments: Table, earlier: Version | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.times import bucket_start, micros, utc_date
-from lakewright.operators.slicing import periods
+from lakewright.operators.slicing import span_of
 from lakewright.plans.trackers.athletes import FEED_STEP, LOAD_WINDOW, coaching_feed
 from lakewright.plans.trackers.readings import choose_readings, known_fields, one_per_moment
 from lakewright.session import checkpointed
@@ -27,7 +27,9 @@ class LiveFeed:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.messages = warehouse.table("bronze/live_tracker_readings", partition_by="sent_date")
-        self.feed = warehouse.table("gold/live_coaching_feed", keys=["tracker_id", "match_id", "window_start"])
+        self.feed = warehouse.table(
+            "gold/live_coaching_feed", keys=["tracker_id", "match_id", "window_start"], cluster_by=["window_start"]
+        )
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of tracker messages in any order."""
@@ -41,14 +43,15 @@ class LiveFeed:
         touched_windows = _steps_around(steps, -_FURTHER_STEPS, 0).withColumnRenamed("step", "window_start")
         needed_steps = _steps_around(steps, -_FURTHER_STEPS, _FURTHER_STEPS)
 
-        on_those_days = self.messages.read(partitions=periods(needed_steps, utc_date("step")))
-        nearby = on_those_days.join(needed_steps, ["tracker_id", "step"], "left_semi")
+        span = span_of(needed_steps, "step", day=utc_date("step"))
+        in_span = self.messages.read(partitions=span.days).where(span.holds("step"))
+        nearby = in_span.join(needed_steps, ["tracker_id", "step"], "left_semi")
         windows = coaching_feed(known_fields(one_per_moment(nearby)))
 
         def touched(feed: DataFrame) -> DataFrame:
             return feed.join(touched_windows, ["tracker_id", "window_start"], "left_semi").select(*feed.columns)
 
-        outdated = touched(self.feed.read()) if self.feed.exists() else None
+        outdated = touched(self.feed.read().where(span.holds("window_start"))) if self.feed.exists() else None
         self.feed.upsert(touched(windows), delete=outdated, batch=batch)
 
 

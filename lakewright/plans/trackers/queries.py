@@ -7,7 +7,7 @@ from lakewright.plans.trackers import athletes
 from lakewright.plans.trackers.ingest import TrackerIngest
 from lakewright.plans.trackers.live_feed import LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES, choose_readings, known_fields
-from lakewright.plans.trackers.schema_history import SchemaHistory
+from lakewright.plans.trackers.schema_history import SchemaHistory, firmware_versions
 from lakewright.plans.trackers.workflow import run_match_workflow
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.replay import replay
@@ -26,6 +26,11 @@ def tracker_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return SchemaHistory(Warehouse.scratch(spark, "trackers")).rebuild(TRACKER_MESSAGES.read(spark, data_dir))
 
 
+def tracker_firmware_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmware that each tracker ran over time, with rollbacks marked."""
+    return firmware_versions(TRACKER_MESSAGES.read(spark, data_dir))
+
+
 def athlete_rolling_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling load and a fatigue score for every reading."""
     return athletes.rolling_fatigue(_readings(spark, data_dir))

@@ -1,11 +1,13 @@
-"""Which fields each tracker sent when, as type 2 versions."""
+"""Which fields each tracker sent when, and which firmware it ran, as type 2 versions."""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions import is_true
+from lakewright.functions.parsing import matches
 from lakewright.operators.drift import classify_drift
 from lakewright.operators.history import build_versions, valid_at
 from lakewright.operators.skew import has_hot_keys
@@ -21,8 +23,7 @@ def schema_versions(messages: DataFrame, renames: Mapping[str, str] = RENAMED_FI
     """One row for each change in a tracker's set of fields, with what was added, renamed and dropped."""
     field_names = F.sort_array(F.json_object_keys("payload")).alias("field_names")
     schemas = choose_readings(messages).select(*READING_KEY, field_names)
-    span = HOT_SPAN if has_hot_keys(messages, ["tracker_id"]) else None
-    versions = build_versions(schemas, ["tracker_id"], "sent_at", "field_names", span)
+    versions = build_versions(schemas, ["tracker_id"], "sent_at", "field_names", _span_for(messages))
     changes = classify_drift(F.coalesce("previous", F.array()), F.col("field_names"), renames)
     readings = F.col("observations").alias("readings")
     return versions.select(
@@ -30,6 +31,21 @@ def schema_versions(messages: DataFrame, renames: Mapping[str, str] = RENAMED_FI
     )
 
 
+def firmware_versions(messages: DataFrame) -> DataFrame:
+    """One row for each change in the firmware that a tracker's readings name; a lower release is a rollback."""
+    releases = choose_readings(messages).select(*READING_KEY, "firmware")
+    versions = build_versions(releases, ["tracker_id"], "sent_at", "firmware", _span_for(messages))
+    return versions.select(
+        "tracker_id",
+        "version_no",
+        "firmware",
+        "valid_from",
+        "valid_to",
+        F.col("observations").alias("readings"),
+        is_true(_release_numbers("firmware") < _release_numbers("previous")).alias("is_rollback"),
+    )
+
+
 class SchemaHistory:
     """The stored versions, so that old readings can be understood by the schema of their time."""
 
@@ -44,3 +60,12 @@ class SchemaHistory:
         """The fields that a tracker was sending at ``moment``; ``None`` before its first reading."""
         version = valid_at(self.versions.read().where(F.col("tracker_id") == tracker_id), moment).first()
         return version["field_names"] if version else None
+
+
+def _span_for(messages: DataFrame) -> timedelta | None:
+    return HOT_SPAN if has_hot_keys(messages, ["tracker_id"]) else None
+
+
+def _release_numbers(firmware: str) -> Column:
+    """The numbers in a release, so that 1.10 comes after 1.9; null for any other label."""
+    return F.when(matches(firmware, r"\d{1,9}(?:\.\d{1,9})*+"), F.split(firmware, r"\.").try_cast("array<int>"))

@@ -58,6 +58,23 @@ SELECT tracker_id, version_no::INTEGER AS version_no, valid_from, valid_to, n AS
 FROM paired
 """
 
+TRACKER_FIRMWARE_HISTORY = f"""
+WITH {_READINGS},
+marked AS (
+    SELECT *, firmware IS DISTINCT FROM lag(firmware) OVER (PARTITION BY tracker_id ORDER BY sent_at) AS opens
+    FROM chosen
+),
+numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY tracker_id ORDER BY sent_at) AS version_no FROM marked),
+versions AS (
+    SELECT tracker_id, version_no, firmware, try_cast(string_split(firmware, '.') AS INTEGER[]) AS release,
+           min(sent_at) AS valid_from, count(*) AS n
+    FROM numbered GROUP BY ALL
+)
+SELECT tracker_id, version_no::INTEGER AS version_no, firmware, valid_from, lead(valid_from) OVER in_order AS valid_to,
+       n AS readings, coalesce(release < lag(release, 1, []) OVER in_order, false) AS is_rollback
+FROM versions WINDOW in_order AS (PARTITION BY tracker_id ORDER BY version_no)
+"""
+
 ATHLETE_ROLLING_FATIGUE = f"""
 WITH {_READINGS}
 SELECT tracker_id, sent_at, match_id, count(*) OVER recent AS window_readings, avg(speed) OVER recent AS avg_speed,

@@ -1,14 +1,11 @@
 """Readers for delivered files, as column expressions over their bytes.
 
-Every reader returns the same struct, or null for a file it cannot read:
-
-* ``columns``: the names that the file itself declares;
-* ``records``: per record, the requested fields as text, null where absent or empty.
-
-Files of all formats can thus be read in one scan, and a bad file is a value instead of a failed task.
+Files of all formats can thus be read in one scan, and a bad file is a value instead of a failed task. Reading has
+two steps, so that only the first needs a whole file in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -18,11 +15,27 @@ from lakewright.functions import ColumnOrName
 from lakewright.functions.documents import JSON_OBJECT, json_text, parse_document
 from lakewright.sources import workbooks
 
-FILE_CONTENTS = "struct<columns: array<string>, records: array<array<string>>>"
-
 # The workbook reader travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(workbooks)
 
+_CSV_DIALECT = {"escape": '"'}
+_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^,]+'
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """How to read the files with one extension. Both steps are told the names of the wanted fields.
+
+    Args:
+        open: from a file's bytes to a struct of the ``columns`` that it declares and its ``records``, still in the
+            format's own form; null if the file is unreadable.
+        split: from a record to an array of the wanted fields as text, null where absent or empty.
+    """
+
+    extension: str
+    open: Callable[[Column, Sequence[str]], Column]
+    split: Callable[[Column, Sequence[str]], Column]
+
 
 def file_text(content: ColumnOrName) -> Column:
     """UTF-8 bytes as text without a byte order mark; null if they are not valid UTF-8."""
@@ -39,45 +52,53 @@ def record_lines(lines: Column) -> Column:
     return F.filter(lines, lambda line, position: (position > 0) & (F.trim(line, F.lit(" \r")) != ""))
 
 
-def csv_contents(content: Column, fields: Sequence[str]) -> Column:
-    """A comma-separated file with a header and one record per line; ``fields`` go by position."""
-
-    def split_line(line: Column) -> Column:
-        schema = ", ".join(f"field_{position} string" for position in range(len(fields)))
-        record = F.from_csv(line, schema, {"escape": '"'})
-        return _given(record, lambda parsed: F.array(*(parsed[f"field_{at}"] for at in range(len(fields)))))
-
+def _open_csv(content: Column, _fields: Sequence[str]) -> Column:
     def contents(lines: Column) -> Column:
-        names = F.regexp_extract_all(F.get(lines, 0), F.lit(r'"(?:[^"]++|"")*+"|[^,]+'), 0)
-        unquoted = F.transform(names, lambda name: F.from_csv(name, "name string", {"escape": '"'})["name"])
-        return F.when(lines.isNotNull(), _contents(unquoted, F.transform(record_lines(lines), split_line)))
+        names = F.regexp_extract_all(F.get(lines, 0), F.lit(_CSV_FIELD), 0)
+        unquoted = F.transform(names, lambda name: F.from_csv(name, "name string", _CSV_DIALECT)["name"])
+        return F.when(lines.isNotNull(), _contents(unquoted, record_lines(lines)))
 
     return _given(text_lines(content), contents)
 
 
-def json_contents(content: Column, fields: Sequence[str]) -> Column:
-    """A file that is one array of objects, on any number of lines; ``fields`` go by key."""
+def _split_line(line: Column, fields: Sequence[str]) -> Column:
+    names = [f"field_{position}" for position in range(len(fields))]
+    record = F.from_csv(line, ", ".join(f"{name} string" for name in names), _CSV_DIALECT)
+    return _given(record, lambda parsed: F.array(*(parsed[name] for name in names)))
 
-    def pick_fields(item: Column) -> Column:
-        texts = F.transform(F.lit(list(fields)), lambda field: json_text(F.try_element_at(item, field)))
-        return F.transform(texts, lambda text: F.when(text != "", text))
 
+def _open_json(content: Column, _fields: Sequence[str]) -> Column:
     def contents(items: Column) -> Column:
-        keys = F.flatten(F.array_distinct(F.transform(items, F.map_keys)))
-        return F.when(F.forall(items, F.isnotnull), _contents(keys, F.transform(items, pick_fields)))
+        keys = F.flatten(F.transform(items, F.map_keys))
+        return F.when(F.forall(items, F.isnotnull), _contents(keys, items))
 
     return _given(parse_document(file_text(content), f"array<{JSON_OBJECT}>"), contents)
 
 
-def workbook_contents(content: Column, fields: Sequence[str]) -> Column:
-    """The first sheet of an xlsx workbook, whose first row is the header; ``fields`` go by header name."""
-    return F.arrow_udf(workbooks.batch_reader(list(fields)), FILE_CONTENTS)(content)
+def _split_object(item: Column, fields: Sequence[str]) -> Column:
+    values = F.transform(F.lit(list(fields)), lambda field: F.try_element_at(item, field))
+    return F.transform(F.transform(values, json_text), lambda text: F.when(text != "", text))
+
+
+def _open_workbook(content: Column, fields: Sequence[str]) -> Column:
+    contents = "struct<columns: array<string>, records: array<array<string>>>"
+    return F.arrow_udf(workbooks.batch_reader(list(fields)), contents)(content)
 
 
 def _contents(columns: Column, records: Column) -> Column:
-    return F.struct(F.array_distinct(F.array_compact(columns)).alias("columns"), records.alias("records"))
+    return F.struct(F.array_compact(F.array_distinct(columns)).alias("columns"), records.alias("records"))
 
 
-def _given(value: Column, use) -> Column:
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
+
+
+# A header and one comma-separated record per line; fields go by position.
+CSV = FileFormat("csv", _open_csv, _split_line)
+
+# One array of objects, on any number of lines; fields go by key.
+JSON = FileFormat("json", _open_json, _split_object)
+
+# The first sheet of a workbook, whose first row is the header; fields go by header name.
+XLSX = FileFormat("xlsx", _open_workbook, lambda cells, _fields: cells)

@@ -16,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -33,6 +33,11 @@ class Folder:
         entries = self._files.listStatus(self._at(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def find(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        matches = self._files.globStatus(self._at(pattern)) or ()
+        return sorted(match.getPath().toString().removeprefix(f"{self.uri()}/") for match in matches)
+
     def usage(self, *names: str) -> Usage:
         """Files and bytes below the named subfolders."""
         summaries = [self._files.getContentSummary(self._at(name)) for name in names]

@@ -10,10 +10,12 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lakewright.functions import ColumnOrName, column
+from lakewright.operators.layout import spread
 from lakewright.sources.datasets import Dataset
 from lakewright.sources.folders import Folder
 
@@ -21,6 +23,12 @@ LANDING_FILES = Dataset("landing_files", {"file_path": "string", "arrived_at": "
 
 NO_EXTENSION = "unknown"
 
+# Spark reads no file of more than 2 GB, which packs to about this. With as much for every core, no file stands out.
+_LARGEST_PACKED_FILE_BYTES = 256 * 1024 * 1024
+_RECORDS_PER_BLOCK = 256
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def department(path: ColumnOrName = "file_path") -> Column:
     """The text before a path's first slash."""
@@ -43,9 +51,19 @@ def files_in(landing: DataFrame, folder: str) -> DataFrame:
     return files.withColumn("file_extension", file_extension("file_name"))
 
 
+def each_record(files: DataFrame, *columns: str) -> DataFrame:
+    """One row per element of the files' ``records``: ``file_path``, ``columns``, ``record_no`` from 0 and ``record``.
+
+    Where one file could hold much of the delivery, records are dealt out to all cores in blocks.
+    """
+    records = files.select("file_path", *columns, F.posexplode("records").alias("record_no", "record"))
+    block = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
+    return spread(records, "file_path", block, bytes_per_core=_LARGEST_PACKED_FILE_BYTES)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``arrived_at`` and ``file_size_bytes`` of the non-empty files below a folder; none is opened."""
-    return _scan(spark, folder).drop("file_bytes")
+    return _scan(spark, folder, spark.read).drop("file_bytes")
 
 
 def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +71,15 @@ def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
 
     Names that start with a dot or an underscore mark unfinished uploads and are passed over.
     """
-    files = _scan(spark, root).select(*LANDING_FILES.columns)
+    files = _scan(spark, root, spark.read).select(*LANDING_FILES.columns)
     return files.unionByName(_empty_files(files, Folder(spark, root).uri()))
 
 
+def watch_landing_area(spark: SparkSession, root: str) -> DataFrame:
+    """The non-empty files that appear below ``root``, as a stream in the shape of a landing area."""
+    return _scan(spark, root, spark.readStream.schema(_BINARY_FILE)).select(*LANDING_FILES.columns)
+
+
 def copy_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``file_bytes`` under its ``file_name`` into ``folder``, from the executors; returns the count.
 
@@ -79,9 +102,9 @@ def copy_files(files: DataFrame, folder: str) -> int:
     return named.mapInArrow(write, "name string").count()
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
+def _scan(spark: SparkSession, root: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
     prefix = Folder(spark, root).uri() + "/"
-    return spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
+    return reader.load(root, format="binaryFile", recursiveFileLookup=True).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("length").alias("file_size_bytes"),

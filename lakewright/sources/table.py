@@ -1,18 +1,16 @@
 """Parquet tables that change atomically: write a new folder, then publish the list of folders to read.
 
 Plain Parquet has no ``MERGE`` and cannot be overwritten while it is read. Here no write touches an existing file,
-so readers and failed jobs always see a complete version, and earlier versions stay readable. A table has one
-writer at a time.
+so readers and failed jobs always see a complete version, and earlier versions stay readable. Spark's own reader
+and writer move all rows. A table has one writer at a time.
 """
 
 import dataclasses
-import json
 import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,66 +20,24 @@ from lakewright.operators.layout import cluster
 from lakewright.operators.shaping import widen_schema
 from lakewright.sources.folders import Folder
 from lakewright.sources.journal import Journal
+from lakewright.sources.versions import VERSION_TYPES, Version, partition_of, write_of, writes_in
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+VERSIONS_FOLDER = "versions"
 
 # Upserts are folded together once there are this many, and into the table once they reach this share of its size.
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_SHARE = 0.25
 
+# After so many appends, those that do not fill one file are packed together, so that a stream leaves no litter.
+APPENDS_PER_PACK = 32
+
 FILE = "_file"
 _WRITE, _DELETED = "_write", "_deleted"
-_VERSION_TYPES = {
-    "number": "bigint",
-    "operation": "string",
-    "committed_at": "timestamp",
-    "business_date": "date",
-    "last_batch": "bigint",
-    "oldest_readable": "bigint",
-    "row_count": "bigint",
-    "rows_written": "bigint",
-    "measures": "map<string,bigint>",
-    "schema_json": "string",
-    "keys": "array<string>",
-    "partition_by": "string",
-    "cluster_by": "array<string>",
-    "folders": "array<string>",
-    "upsert_folders": "array<string>",
-    "batch_folders": "array<string>",
-}
 
 Measures = Mapping[str, Column] | None
 Check = Callable[[DataFrame], None] | None
-
-
-@dataclasses.dataclass(frozen=True)
-class Version:
-    """One published state of a table. Version 0 is the table before its first write."""
-
-    number: int = 0
-    operation: str = "none"
-    committed_at: datetime | None = None
-    business_date: date | None = None
-    last_batch: int | None = None
-    oldest_readable: int = 1
-    row_count: int | None = 0
-    rows_written: int = 0
-    measures: Mapping[str, int | None] = dataclasses.field(default_factory=dict)
-    schema_json: str = StructType().json()
-    keys: Sequence[str] = ()
-    partition_by: str | None = None
-    cluster_by: Sequence[str] = ()
-    folders: Sequence[str] = ()
-    upsert_folders: Sequence[str] = ()
-    batch_folders: Sequence[str] = ()
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema_json))
-
-    def includes(self, batch: int | None) -> bool:
-        """Whether the numbered batch has been applied."""
-        return batch is not None and self.last_batch is not None and batch <= self.last_batch
+Arrangement = Callable[[DataFrame, Sequence[str], int], DataFrame]
 
 
 class TableStats(NamedTuple):
@@ -103,7 +59,7 @@ class Table:
         keys: the columns that identify a row; needed for ``upsert``.
         partition_by: a column with few values, each of which gets its own folder.
         cluster_by: the columns that readers filter on; files are sorted by them.
-        retained_versions: how many of the latest versions stay readable.
+        retained_versions: how many of the latest versions stay readable; at first 30.
 
     Writes take ``measures``, whole-number aggregates of the written rows that are computed during the write and
     returned with the version. A ``check`` sees the written rows before anyone else and may raise to keep the table
@@ -119,21 +75,21 @@ class Table:
         keys: Sequence[str] = (),
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
-        retained_versions: int = 30,
+        retained_versions: int | None = None,
     ):
-        if retained_versions < 1:
+        if retained_versions is not None and retained_versions < 1:
             raise ValueError("A table must retain at least its current version")
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self.retained_versions = retained_versions
         self._data = Folder(spark, f"{self.path}/data")
-        self._versions = Journal(spark, f"{self.path}/versions", _VERSION_TYPES)
+        self._versions = Journal(spark, f"{self.path}/{VERSIONS_FOLDER}", VERSION_TYPES)
         self._own_writes: set[str] = set()
         stored = self.current()
         self.keys = list(keys or stored.keys)
         self.partition_by = partition_by or stored.partition_by
         self.cluster_by = list(cluster_by or stored.cluster_by)
+        self.retained_versions = retained_versions or stored.retained_versions
         if stored.number and (self.keys, self.partition_by) != (stored.keys, stored.partition_by):
             raise ValueError(f"{self.path} has the keys {stored.keys} and the partition column {stored.partition_by}")
 
@@ -158,6 +114,13 @@ class Table:
             earlier = [each for each in self.versions() if each.business_date and each.business_date <= moment]
         return earlier[-1] if earlier else None
 
+    def columns(self) -> list[str]:
+        return self.current().schema.names
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have a folder, as text."""
+        return sorted(set(map(partition_of, self.current().all_folders)))
+
     def read(
         self, version: Version | None = None, *, partitions: Collection | None = None, with_file: bool = False
     ) -> DataFrame:
@@ -169,10 +132,10 @@ class Table:
         version = version or self.current()
         if not version.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        folders = [*version.folders, *version.upsert_folders]
+        folders = version.all_folders
         if partitions is not None:
-            wanted = {f"{self.partition_by}={value}" for value in partitions}
-            folders = [folder for folder in folders if unquote(_partition_of(folder)) in wanted]
+            wanted = set(map(str, partitions))
+            folders = [folder for folder in folders if partition_of(folder) in wanted]
         rows = self._scan_newest(version, folders)
         if version.upsert_folders:
             rows = rows.where(F.isnull(_DELETED))
@@ -189,7 +152,7 @@ class Table:
 
     def stats(self) -> TableStats:
         version = self.current()
-        return TableStats(*self._data.usage(*version.folders, *version.upsert_folders), self.count(version))
+        return TableStats(*self._data.usage(*version.all_folders), self.count(version))
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, if it is absent."""
@@ -208,6 +171,8 @@ class Table:
         if before.includes(batch):
             return before
         schema = widen_schema(before.schema, rows.schema)
+        if before.number % APPENDS_PER_PACK == 0:
+            before = self._pack_appends(before)
         written = self._write(before, self._sorted(rows), measures)
         return self._publish(
             before,
@@ -227,8 +192,8 @@ class Table:
         before = self.current()
         schema = widen_schema(before.schema, rows.schema)
         written = self._write(before, self._sorted(rows), measures)
-        delivered = {_partition_of(folder) for folder in written.folders}
-        kept = [folder for folder in before.folders if _partition_of(folder) not in delivered]
+        delivered = set(map(partition_of, written.folders))
+        kept = [folder for folder in before.folders if partition_of(folder) not in delivered]
         return self._publish(
             before,
             "replace partitions",
@@ -257,7 +222,7 @@ class Table:
         before = self.current()
         if before.includes(batch):
             return before
-        if len({_write_of(folder) for folder in before.upsert_folders}) >= MAX_PENDING_UPSERTS:
+        if len(writes_in(before.upsert_folders)) >= MAX_PENDING_UPSERTS:
             before = self._fold_upserts(before)
         common = {
             "schema_json": widen_schema(before.schema, rows.schema).json(),
@@ -278,16 +243,11 @@ class Table:
         state = {name: getattr(version, name) for name in ("schema_json", "folders", "upsert_folders", "row_count")}
         return self._publish(self.current(), "restore", **state)
 
-    def compact(
-        self,
-        file_bytes: int = DEFAULT_FILE_BYTES,
-        arrange: Callable[[DataFrame, Sequence[str], int], DataFrame] = cluster,
-    ) -> Version:
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES, arrange: Arrangement = cluster) -> Version:
         """Rewrite the table into files of about ``file_bytes``, arranged by its cluster columns or else its keys."""
         before = self.current()
-        size = self._data.usage(*before.folders, *before.upsert_folders).bytes
-        files = max(math.ceil(size / file_bytes), 1)
-        columns = ([self.partition_by] if self.partition_by else []) + (self.cluster_by or self.keys)
+        files = max(math.ceil(self._data.usage(*before.all_folders).bytes / file_bytes), 1)
+        columns = self._partition_columns + (self.cluster_by or self.keys)
         rows = self.read(before)
         written = self._write(before, arrange(rows, columns, files) if columns else rows.repartition(files))
         return self._publish_whole(before, "compact", written, before.schema)
@@ -302,16 +262,16 @@ class Table:
 
         Returns the unused folders of other runs. They are never deleted here; that is for the storage's owner.
         """
-        used = {
-            _write_of(folder)
-            for version in self.versions()
-            for folder in (*version.folders, *version.upsert_folders, *version.batch_folders)
-        }
-        unused = set(self._data.subfolders() if self._data.exists() else ()) - used
+        used = writes_in(folder for each in self.versions() for folder in (*each.all_folders, *each.batch_folders))
+        unused = set(self._data.subfolders() if self._data.exists() else ()).difference(used)
         for folder in self._own_writes & unused:
             self._data.remove(folder)
         return [f"{self._data.path}/{folder}" for folder in sorted(unused - self._own_writes)]
 
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*schema, StructField(_DELETED, BooleanType()), StructField(_WRITE, StringType())])
         reader = self.spark.read.schema(stored)
@@ -319,7 +279,7 @@ class Table:
             reader.option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
         # Spark moves a partition column to the end; naming the columns puts it back.
-        columns = stored.names if any(map(_partition_of, folders)) else ["*"]
+        columns = stored.names if self.partition_by else ["*"]
         return rows.select(*columns, F.col("_metadata.file_path").alias(FILE))
 
     def _scan_newest(self, version: Version, folders: Sequence[str]) -> DataFrame:
@@ -336,12 +296,24 @@ class Table:
         pending_bytes = self._data.usage(*before.upsert_folders).bytes
         if pending_bytes > MAX_PENDING_SHARE * self._data.usage(*before.folders).bytes:
             return self.compact()
-        newest = self._scan_newest(before, before.upsert_folders).drop(_WRITE, FILE)
-        written = self._write(before, self._sorted(newest.hint("rebalance")))
+        written = self._rewrite(before, before.upsert_folders)
         return self._publish(before, "fold upserts", written, upsert_folders=written.folders)
 
+    def _pack_appends(self, before: Version) -> Version:
+        recent = writes_in(before.folders)[-APPENDS_PER_PACK:]
+        small = {write for write in recent if self._data.usage(write).bytes < DEFAULT_FILE_BYTES}
+        if len(small) < 2:
+            return before
+        written = self._rewrite(before, [folder for folder in before.folders if write_of(folder) in small])
+        kept = [folder for folder in before.folders if write_of(folder) not in small]
+        return self._publish(before, "pack appends", written, folders=kept + written.folders)
+
+    def _rewrite(self, before: Version, folders: Sequence[str]) -> _Written:
+        newest = self._scan_newest(before, folders).drop(_WRITE, FILE)
+        return self._write(before, self._sorted(newest.hint("rebalance", *self._partition_columns)))
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+        return rows.sortWithinPartitions(*self._partition_columns, *self.cluster_by) if self.cluster_by else rows
 
     def _write(self, before: Version, rows: DataFrame, measures: Measures = None, check: Check = None) -> _Written:
         """Write rows to a new folder, whose name sorts after all earlier ones. No reader sees it yet."""
@@ -377,6 +349,7 @@ class Table:
             "keys": self.keys,
             "partition_by": self.partition_by,
             "cluster_by": self.cluster_by,
+            "retained_versions": self.retained_versions,
             "oldest_readable": max(before.oldest_readable, number - self.retained_versions + 1),
             "rows_written": written.rows if written else 0,
             "measures": written.measures if written else {},
@@ -384,11 +357,3 @@ class Table:
         version = dataclasses.replace(before, **{**fresh, **changes})
         self._versions.write_entry(number, dataclasses.asdict(version))
         return version
-
-
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]

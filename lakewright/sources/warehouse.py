@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.session import scratch_folder
 from lakewright.sources.control import RunLog, Watermarks
+from lakewright.sources.folders import Folder
 from lakewright.sources.journal import Journal
-from lakewright.sources.table import Table
+from lakewright.sources.table import VERSIONS_FOLDER, Arrangement, Table
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +37,24 @@ class Warehouse:
         """The table ``name``, whether or not it exists yet; see ``Table`` for the layout options."""
         return Table(self.spark, self.path(name), **layout)
 
+    def table_names(self) -> list[str]:
+        """The names of the stored tables, which lie directly below the root or in one folder there."""
+        root = Folder(self.spark, self.root)
+        found = [*root.find(f"*/{VERSIONS_FOLDER}"), *root.find(f"*/*/{VERSIONS_FOLDER}")]
+        return sorted(name.removesuffix(f"/{VERSIONS_FOLDER}") for name in found)
+
     def store(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return them as stored."""
         table = self.table(name, **layout)
         return table.read(table.replace(rows))
 
+    def compact(self, table: Table, file_bytes: int, arrange: Arrangement) -> None:
+        """Compact a table, and report its files, bytes and rows before and after."""
+        before = table.stats()
+        table.compact(file_bytes, arrange)
+        for moment, stats in (("before", before), ("after", table.stats())):
+            self.report(table, **{f"{name}_{moment}": value for name, value in stats._asdict().items()})
+
     def journal(self, name: str, types: dict[str, str]) -> Journal:
         return Journal(self.spark, self.path(f"control/{name}"), types)
 

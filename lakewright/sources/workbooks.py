@@ -30,7 +30,8 @@ def batch_reader(fields: list[str]) -> Callable[[pa.Array], pa.Array]:
     """A function from a batch of workbooks to their contents; null stays null."""
 
     def read_batch(workbooks: pa.Array) -> pa.Array:
-        return pa.array([read_workbook(each.as_py(), fields) if each.is_valid else None for each in workbooks], _CONTENTS)
+        contents = [read_workbook(each.as_py(), fields) if each.is_valid else None for each in workbooks]
+        return pa.array(contents, _CONTENTS)
 
     return read_batch
 

@@ -8,13 +8,25 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakewright.operators.slicing import periods
+from lakewright.operators.joins import narrow_down
+from lakewright.operators.slicing import span_of
 from lakewright.sources.table import Measures, Table
 from lakewright.sources.warehouse import Warehouse
 
 
+def start_writer(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start or resume a streaming query whose progress is kept in the warehouse under ``name``.
+
+    With an ``interval`` such as ``"5 seconds"`` it runs until stopped; without, it catches up and then ends.
+    """
+    writer = writer.option("checkpointLocation", warehouse.path(f"progress/{name}"))
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
 def start_job(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
@@ -22,35 +34,30 @@ def start_job(
     name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume a streaming job whose progress is kept in the warehouse under ``name``.
-
-    With an ``interval`` such as ``"5 seconds"`` it runs until stopped; without, it catches up and then ends.
-    """
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", warehouse.path(f"progress/{name}"))
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    """Start or resume a job that applies each batch of a stream, with its number, to stored tables."""
+    return start_writer(stream.writeStream.foreachBatch(apply_batch), warehouse, name, interval)
 
 
 def land(rows: DataFrame, table: Table, batch: int, measures: Measures = None) -> DataFrame:
     """Append a batch to ``table`` and return it from there, so that later steps need not compute it again."""
-    if table.current().includes(batch):
-        # Stateful operators upstream commit their state only if the batch is consumed.
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.append(rows, batch=batch, measures=measures)
+    table.append(rows, batch=batch, measures=measures)
     return table.read_last_batch()
 
 
-def land_unseen(rows: DataFrame, seen: Table, batch: int) -> DataFrame:
+def land_unseen(rows: DataFrame, seen: Table, time: str, batch: int, measures: Measures = None) -> DataFrame:
     """Land and return the distinct rows of a batch that no earlier batch brought, however late a copy comes.
 
-    Spark's own deduplication must either forget old rows or hold all of them as state. Here they are compared with
-    ``seen``, a table partitioned by a date column of the rows, of which only the batch's days are read.
+    Spark's own deduplication must either forget old rows or hold all of them as state, and sends all copies of a
+    row to one task. Here copies collapse before the shuffle and are compared with ``seen``, a table partitioned by a
+    date column of the rows. A copy has the same ``time``, so only the batch's days and range of times are read.
     """
-    unseen = rows.distinct()
-    if seen.exists():
-        earlier = seen.read().where(F.col(seen.partition_by).isin(periods(rows, seen.partition_by)))
-        unseen = unseen.subtract(earlier.select(*rows.columns))
-    return land(unseen, seen, batch)
+    if not seen.exists():
+        return land(rows.distinct(), seen, batch, measures)
+    span = span_of(rows, time, day=seen.partition_by)
+    earlier = narrow_down(seen.read(partitions=span.days).where(span.holds(time)), rows, [time])
+    both = rows.unionByName(earlier.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+    unseen = both.groupBy(*rows.columns).agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
+    return land(unseen, seen, batch, measures)
 
 
 def combine_totals(
