@@ -1,4 +1,4 @@
-"""Finding queries by name."""
+"""Finding queries and commands by name."""
 
 import inspect
 from collections.abc import Callable
@@ -13,19 +13,29 @@ from lakewright import plans
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def queries_in(module: ModuleType) -> dict[str, Query]:
-    """The public functions of a module that take a session first."""
-    functions = inspect.getmembers(module, inspect.isfunction)
+def functions_in(module: ModuleType, first_parameter: str) -> dict[str, Callable]:
+    """The public functions that a module defines and that start with the given parameter, in their order there."""
     return {
         name: function
-        for name, function in functions
-        if function.__module__ == module.__name__
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters)) == first_parameter
     }
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries of a module: its functions that take a session first."""
+    return functions_in(module, "spark")
+
+
 def queries_by_domain() -> dict[str, dict[str, Query]]:
     """The queries of every domain in ``lakewright.plans``."""
     domains = (module.name for module in iter_modules(plans.__path__))
     return {domain: queries_in(import_module(f"{plans.__name__}.{domain}.queries")) for domain in domains}
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all domains by name."""
+    return {name: query for queries in queries_by_domain().values() for name, query in queries.items()}

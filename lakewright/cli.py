@@ -3,170 +3,83 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from lakewright.catalog import queries_by_domain
-from lakewright.operators.layout import cluster, z_order
-from lakewright.plans.carriers.load import CarrierLoad
-from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES
-from lakewright.plans.gaming.events import EVENTS
-from lakewright.plans.gaming.stream import PlayerSessions, PlayerStats
-from lakewright.plans.healthcare.medallion import LAYERS, Medallion, Sources
-from lakewright.plans.healthcare.patients import PATIENTS, promotable
-from lakewright.plans.listings.folder_load import load_folder
-from lakewright.plans.listings.stream import ListingStream
-from lakewright.plans.market.stream import LivePrices, PriceAlerts
-from lakewright.plans.market.ticks import MARKET_TICKS
-from lakewright.plans.shipments.nightly import NightlyLoad
-from lakewright.plans.shipments.records import SHIPMENT_LOGS
-from lakewright.plans.shipments.stream import LiveShipments
-from lakewright.plans.trackers.live_feed import LiveFeed
-from lakewright.plans.trackers.readings import TRACKER_MESSAGES
-from lakewright.plans.trackers.workflow import run_match_workflow
+from lakewright import commands
+from lakewright.catalog import all_queries, functions_in, queries_by_domain
 from lakewright.session import build_session
-from lakewright.sources.landing import LANDING_FILES, read_landing_area
 from lakewright.sources.warehouse import Warehouse
 
-# Each streaming job, with the table whose rows it takes.
-STREAMS = {
-    "shipments": (LiveShipments, SHIPMENT_LOGS),
-    "listings": (ListingStream, LANDING_FILES),
-    "prices": (LivePrices, MARKET_TICKS),
-    "price-alerts": (PriceAlerts, MARKET_TICKS),
-    "player-stats": (PlayerStats, EVENTS),
-    "player-sessions": (PlayerSessions, EVENTS),
-    "coaching-feed": (LiveFeed, TRACKER_MESSAGES),
-}
+SHOWN_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
+    options = vars(_parser().parse_args(arguments))
+    command = options.pop("command")
+    if command == "list":
         _print_queries()
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lakewright").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"lakewright {options.command}")
-    if options.command == "query":
-        _run_query(spark, options)
+    spark = SparkSession.getActiveSession() or build_session(f"lakewright {command}")
+    output = options.pop("output")
+    if command == "query":
+        result = all_queries()[options["name"]](spark, options["data"])
     else:
-        options.job(Warehouse(spark, options.warehouse), options)
+        run, warehouse = options.pop("run"), Warehouse(spark, options.pop("warehouse"))
+        result = run(warehouse, **options)
+    if result is not None and output:
+        result.write.parquet(output)
+    elif result is not None:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _print_queries() -> None:
     for domain, queries in queries_by_domain().items():
         print(domain)
         for name, query in queries.items():
-            print(f"  {name:30} {inspect.getdoc(query).splitlines()[0]}")
-
-
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = _all_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-
-
-def _all_queries() -> dict:
-    return {name: query for queries in queries_by_domain().values() for name, query in queries.items()}
-
-
-def _load_shipments(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """perform one nightly run of the shipment load"""
-    run = NightlyLoad(warehouse).run(SHIPMENT_LOGS.read(warehouse.spark, options.data), options.extract_date)
-    for name, value in run.items():
-        print(f"{name}: {value}")
-
-
-def _load_listings(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """load the files in the listings folder of a landing area and rebuild silver"""
-    load_folder(read_landing_area(warehouse.spark, options.landing), warehouse).show(truncate=False)
-
-
-def _load_carriers(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """load the carrier responses fetched since the last run"""
-    CarrierLoad(warehouse).run(CARRIER_RESPONSES.read(warehouse.spark, options.data))
-
-
-def _run_medallion(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """build the healthcare bronze, silver and gold layers"""
-    sources = None
-    if options.data and options.claims and options.appointments:
-        register = promotable(PATIENTS.read(warehouse.spark, options.data))
-        sources = Sources(register, options.claims, options.appointments)
-    job = Medallion(warehouse, sources, options.strict)
-    if options.layer:
-        job.run_layer(options.layer)
-    else:
-        job.run(options.resume)
-        job.ledger().show()
-
-
-def _report_matches(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """run the athlete workflow up to the post-match report"""
-    run_match_workflow(TRACKER_MESSAGES.read(warehouse.spark, options.data), warehouse).show()
-
-
-def _run_stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """start or resume a streaming job on the Parquet files that appear in a folder"""
-    job, dataset = STREAMS[options.name]
-    job(warehouse).start(dataset.read_stream(warehouse.spark, options.inbox), options.interval).awaitTermination()
-
-
-def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """rewrite a table into few sorted files, and list the folders that no readable version uses"""
-    table = warehouse.table(options.table, retained_versions=options.retained_versions)
-    print("before:", table.stats())
-    table.compact(options.file_mb * 1024 * 1024, z_order if options.z_order else cluster)
-    print("after:", table.stats())
-    for folder in table.vacuum():
-        print("unused:", folder)
+            print(f"  {name:30} {_summary(query)}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakewright", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    data = {"metavar": "FOLDER", "help": "the folder that holds the input tables as <name>.parquet"}
-
-    def add_job(name: str, job) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the job keeps its tables")
-        command.set_defaults(job=job)
-        return command
-
-    commands.add_parser("list", help="list the queries")
-    query = commands.add_parser("query", help="run a query from scratch and show its result")
-    query.add_argument("name", choices=_all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, **data)
-    query.add_argument("--output", metavar="FOLDER", help="write all rows to this new Parquet folder instead")
-
-    shipments = add_job("load-shipments", _load_shipments)
-    shipments.add_argument("--data", required=True, **data)
-    shipments.add_argument("--extract-date", required=True, type=date.fromisoformat)
-    add_job("load-listings", _load_listings).add_argument("--landing", required=True, metavar="FOLDER")
-    add_job("load-carriers", _load_carriers).add_argument("--data", required=True, **data)
-    add_job("report-matches", _report_matches).add_argument("--data", required=True, **data)
-
-    medallion = add_job("medallion", _run_medallion)
-    medallion.add_argument("--data", **data)
-    medallion.add_argument("--claims", metavar="FOLDER", help="the CSV export of claims")
-    medallion.add_argument("--appointments", metavar="FOLDER", help="the CSV export of appointments")
-    medallion.add_argument("--layer", choices=LAYERS, help="run only this layer")
-    medallion.add_argument("--resume", action="store_true", help="go on from the first layer that is not complete")
-    medallion.add_argument("--strict", action="store_true", help="fail if a claim has no dimension member")
-
-    stream = add_job("stream", _run_stream)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, metavar="FOLDER")
-    stream.add_argument("--interval", help="keep running, with a batch this often (such as '5 seconds')")
-
-    compact = add_job("compact", _compact)
-    compact.add_argument("table", help="its name in the warehouse, such as silver/shipments")
-    compact.add_argument("--file-mb", type=int, default=256)
-    compact.add_argument("--retained-versions", type=int, default=30)
-    compact.add_argument("--z-order", action="store_true", help="interleave the cluster columns")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--output", help="write all rows of the result to this new Parquet folder, not the screen")
+
+    subparsers.add_parser("list", help="List the queries.")
+    query = subparsers.add_parser("query", help="Run a query from scratch.", parents=[common])
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help=commands.OPTION_HELP["data"])
+
+    for name, run in functions_in(commands, "warehouse").items():
+        about = {"help": _summary(run), "description": inspect.getdoc(run)}
+        command = subparsers.add_parser(name.replace("_", "-"), parents=[common], **about)
+        command.set_defaults(run=run)
+        for parameter in inspect.signature(run).parameters.values():
+            _add_option(command, parameter)
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, text = f"--{parameter.name.replace('_', '-')}", commands.OPTION_HELP[parameter.name]
+    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    if kind is bool:
+        command.add_argument(flag, action="store_true", help=text)
+        return
+    command.add_argument(
+        flag,
+        type={date: date.fromisoformat, Warehouse: str}.get(kind, kind),
+        choices=commands.OPTION_CHOICES.get(parameter.name),
+        required=parameter.default is parameter.empty,
+        default=parameter.default,
+        help=text,
+    )
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

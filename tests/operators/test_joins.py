@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.as_of import as_of_join
 from lakewright.operators.joins import lookup, salted_join
+from lakewright.operators.profiling import shuffle_balance
 from lakewright.operators.skew import hot_keys
 from tests.support.frames import assert_same_rows, frame, physical_plan, tuples, utc, values
 
@@ -40,6 +41,15 @@ def test_no_task_gets_a_whole_hot_key(facts, members, as_if_large):
     assert len(sizes) == 8 and max(sizes) < FACT_ROWS / 4
 
 
+def test_the_balance_report_foretells_the_salted_join(facts, members, as_if_large):
+    report = dict(tuples(shuffle_balance(facts, ["key"]), "strategy", "largest_partition_rows"))
+    joins = {"plain": facts.join(members, "key", "left"), "salted": lookup(facts, members, ["key"])}
+    for strategy, joined in joins.items():
+        sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*").alias("rows"))
+        assert report[strategy] == max(values(sizes, "rows"))
+    assert report["salted"] < FACT_ROWS / 3 <= report["plain"]
+
+
 def test_a_small_table_is_broadcast_without_salting(facts, members):
     plan = physical_plan(lookup(facts, members, ["key"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
@@ -50,8 +60,10 @@ def test_an_outer_join_cannot_be_salted(facts, members):
         salted_join(facts, members, ["key"], "full")
 
 
-@pytest.mark.parametrize("span_hours", [1, 1000])
-def test_as_of_join_finds_the_latest_quote(spark, span_hours, as_if_large):
+@pytest.mark.parametrize(("span_hours", "broadcast"), [(1, False), (1000, False), (24, True)])
+def test_as_of_join_finds_the_latest_quote(request, spark, span_hours, broadcast):
+    if not broadcast:
+        request.getfixturevalue("as_if_large")
     chance, start = random.Random(span_hours), utc("1969-12-30")
 
     def moment():
@@ -75,3 +87,4 @@ def test_as_of_join_finds_the_latest_quote(spark, span_hours, as_if_large):
         return max(earlier)[1] if earlier else None
 
     assert_same_rows(tuples(joined, "key", "at", "quote.price"), [(*each, latest_price(*each)) for each in trades])
+    assert ("width_bucket" in physical_plan(joined)) == broadcast

@@ -2,9 +2,9 @@
 
 import pytest
 
+from lakewright.loads.refinement import Refinement
 from lakewright.operators import rules
 from lakewright.operators.dedup import flag_latest, latest_per_key, most_frequent
-from lakewright.loads.refinement import Refinement
 from tests.support.frames import frame, physical_plan, tuples, values
 
 RULES = rules.RuleSet(rules.required("no_id", "id"), rules.positive("bad_size", "size"))
@@ -38,8 +38,9 @@ def test_latest_row_is_preselected_before_the_shuffle(rows):
     assert plan.index("Exchange") < plan.index("Partial")
 
 
-def test_flagging_keeps_all_rows_and_marks_one_of_equal_copies(rows):
-    flagged = flag_latest(rows, ["id"], ["size", "note"], "chosen")
+@pytest.mark.parametrize("may_be_hot", [False, True])
+def test_flagging_keeps_all_rows_and_marks_one_of_equal_copies(rows, may_be_hot):
+    flagged = flag_latest(rows, ["id"], ["size", "note"], "chosen", may_be_hot)
     assert flagged.count() == len(ROWS)
     assert tuples(flagged.where("chosen").drop("chosen")) == tuples(latest_per_key(rows, ["id"], ["size", "note"]))
 
@@ -56,3 +57,10 @@ def test_refinement_accounts_for_every_row(rows, warehouse):
     assert tuples(table.read(), "id", "note", "_quality_flag") == [("a", "x", "passed"), ("c", None, "passed")]
     reasons = values(refinement.explain(rows), "dropped_by")
     assert reasons == [None, None, "bad_size", "bad_size", "duplicate", "duplicate", "no_id"]
+
+
+def test_picking_early_columns_leaves_the_later_ones_out_of_the_shuffle(rows):
+    refinement = Refinement("id", RULES, precedence=["id", "size", "note"])
+    picked = refinement.pick(rows, ["size"])
+    assert tuples(picked) == tuples(refinement.refine(rows), "size")
+    assert "note" not in physical_plan(picked).partition("Exchange")[0]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.operators.history import build_versions, daily_census, valid_at
-from lakewright.operators.rolling import trailing_sums, with_previous
+from lakewright.operators.rolling import preceding_sums, trailing_sums, with_previous
 from lakewright.operators.sessions import merge_sessions, session_fragments
 from lakewright.operators.slicing import time_slices
 from tests.support.frames import assert_same_rows, frame, tuples, utc, values
@@ -27,7 +27,7 @@ def random_series(choices):
     return [*series, ("c", 0, None)]
 
 
-@pytest.mark.parametrize("span_minutes", [1, 10, 10_000])
+@pytest.mark.parametrize("span_minutes", [None, 1, 10, 10_000])
 def test_versions_do_not_depend_on_the_stretches(spark, span_minutes):
     series = [(key, minute(at), state) for key, at, state in random_series(["x"] * 12 + ["y", None])]
     expected = []
@@ -37,7 +37,7 @@ def test_versions_do_not_depend_on_the_stretches(spark, span_minutes):
             previous = runs[number - 1][0][2] if number else None
             expected.append((*run[0], number + 1, following and following[0][1], len(run), previous))
     observations = frame(spark, "key string, at timestamp, state string", series)
-    versions = build_versions(observations, ["key"], "at", "state", timedelta(minutes=span_minutes))
+    versions = build_versions(observations, ["key"], "at", "state", span_minutes and timedelta(minutes=span_minutes))
     assert_same_rows(tuples(versions), expected)
 
 
@@ -64,6 +64,18 @@ def test_trailing_sums(spark, reach):
     assert_same_rows(tuples(sums), [(key, at, value, window_sum(key, at)) for key, at, value in series])
 
 
+@pytest.mark.parametrize("block_rows", [None, 5, 12])
+def test_preceding_sums_do_not_depend_on_the_blocks(spark, block_rows, as_if_large):
+    series = random_series([1, 20, 300, None])
+
+    def window_sum(key, at):
+        return sum([value or 0 for other, time, value in series if other == key and time < at][-5:])
+
+    rows = frame(spark, "key string, at bigint, value bigint", series)
+    sums = preceding_sums(rows, ["key"], "at", 5, {"total": F.col("value")}, block_rows)
+    assert_same_rows(tuples(sums), [(key, at, value, window_sum(key, at)) for key, at, value in series])
+
+
 def test_previous_row_within_reach(spark):
     series = [(key, minute(at), at) for key, at, _ in random_series([0])]
     expected = [

@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from lakewright.loads.dimensions import IntegrityError
 from lakewright.plans.healthcare import finance_reports, queries, sql
@@ -25,11 +24,11 @@ def raw(spark):
     correction = {"claim_id": "C1", "approved_amount": "101", "last_modified_date": "2024-02-01 00:00:00"}
     claims = [{"claim_id": "C1", "denied_amount": "12.35"}, correction, *[{"claim_id": "C2", "patient_id": "P2"}] * 2]
     shared = {"patient_id": "P1", "provider_id": "D1", "facility_id": "F1", "last_modified_date": MODIFIED}
-    appointment = {"appointment_id": "A1", "scheduled_date_time": "2024-01-03 00:30:00", "appointment_status": "NO SHOW"}
+    appointment = {"appointment_id": "A1", "scheduled_date_time": "2024-01-03 00:30:00"}
     return (
         table_of(spark, PATIENTS, patients, last_modified_date=MODIFIED),
         table_of(spark, CLAIMS, claims, billed_amount="100", service_date="2024-01-01", **shared),
-        table_of(spark, APPOINTMENTS, [appointment], **shared),
+        table_of(spark, APPOINTMENTS, [appointment], appointment_status="NO SHOW", **shared),
     )
 
 
@@ -102,7 +101,9 @@ def test_the_model_copes_with_no_history_one_outcome_and_unseen_values(spark, wa
 
     model = NoShowModel(warehouse)
     unseen = {"provider_id": "new", "patient_age": "999"}
-    later = appointments({"appointment_id": "1", **unseen}, {"appointment_id": "2", "appointment_status": "No-show", **unseen})
+    later = appointments(
+        {"appointment_id": "1", **unseen}, {"appointment_id": "2", "appointment_status": "No-show", **unseen}
+    )
     model.train(appointments())
     assert values(model.score(later, "appointment_id"), "no_show_risk") == [0.5, 0.5]
     model.train(appointments({"appointment_id": "0"}))

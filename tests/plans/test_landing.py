@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.plans.calls.gate import gate_call_files
 from lakewright.plans.calls.normalise import normalise_calls
+from lakewright.plans.calls.records import call_records, open_call_files
 from lakewright.plans.landing.router import QualityRouter
 from lakewright.plans.listings import folder_load
 from lakewright.plans.listings.bronze import bronze_listings, replace_regions
@@ -91,6 +93,13 @@ def test_calls_are_stored_by_utc_day_and_rejects_with_their_reason(warehouse, la
     assert tuples(warehouse.table("rejects/calls").read()) == [("calls/sw01_a.csv", "x,112", "invalid_caller")]
 
 
+def test_the_records_of_one_large_file_are_shared_among_tasks(spark, landing):
+    files = landing({"calls/s_a": call_file("a", 20_000, 0), "listings/a.csv": usa_file(*ids("u", 20_000))})
+    for records in (call_records(open_call_files(files)), listing_records(open_files(files))):
+        sizes = values(records.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(sizes) == 20_000 and max(sizes) <= 3 * 20_000 / min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_only_sound_files_reach_billing(warehouse, landing):
     files = {"calls/s_a": call_file("a", 9, 1), "calls/s_b": call_file("b", 8, 1), "calls/s_c": b"call_id;caller"}
     gate_call_files(landing(files), warehouse)
@@ -101,7 +110,11 @@ def test_only_sound_files_reach_billing(warehouse, landing):
 
 def test_a_repaired_file_is_reprocessed_once_it_is_marked_resolved(spark, warehouse, landing):
     router = QualityRouter(warehouse)
-    files = {"calls/s_a": call_file("a", 4, 1), "calls/s_b": call_file("b", 1, 1), "listings/c.csv": usa_file("c", price=0)}
+    files = {
+        "calls/s_a": call_file("a", 4, 1),
+        "calls/s_b": call_file("b", 1, 1),
+        "listings/c.csv": usa_file("c", price=0),
+    }
     assert values(router.route(landing(files)), "quality_tier") == ["low", "low", "medium"]
     assert values(router.tables["calls"].read(), "call_id") == ids("a", 4)
 

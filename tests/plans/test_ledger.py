@@ -53,7 +53,8 @@ def test_unusable_rate_responses_are_set_aside_with_their_reason(spark, warehous
 
 
 def test_gates_warn_drop_and_fail(warehouse, ledger):
-    passing = [entry(1, currency="usd"), entry(2), entry(3), entry(4), entry(4), entry(5, beneficiary_iban=None, amount=None)]
+    twice_faulty = entry(5, beneficiary_iban=None, amount=None)
+    passing = [entry(1, currency="usd"), entry(2), entry(3), entry(4), entry(4), twice_faulty]
     failing = [entry(6, recorded=2), entry(7, recorded=2, amount=Decimal(0))]
     gates = PaymentGates(warehouse)
     for _ in range(2):

@@ -98,6 +98,22 @@ def test_rule_report_accounts_for_every_record(spark, rough_dir):
     assert_same_rows(tuples(queries.listings_rule_report(spark, rough_dir)), expected)
 
 
+def test_bronze_profile(spark, rough_dir):
+    expected = []
+    for region, rows in grouped(plain.bronze(rough_dir), "source_region"):
+        prices, areas, dates = (filled(rows, column) for column in ("listing_price", "area_sqft", "list_date"))
+        of_prices = min(prices), max(prices), plain.half_up(sum(prices) / len(prices), "0.01")
+        of_areas = min(areas), max(areas), sum(areas) / len(areas)
+        expected.append((region, len(rows), *of_prices, *of_areas, min(dates), max(dates), len(rows) - len(dates)))
+    assert_same_rows(tuples(queries.listings_bronze_profile(spark, rough_dir)), expected)
+
+
+def test_bronze_splits(spark, rough_dir):
+    columns = ("status", "property_type", "country")
+    counts = Counter((row["source_region"], name, row[name]) for row in plain.bronze(rough_dir) for name in columns)
+    assert_same_rows(tuples(queries.listings_bronze_splits(spark, rough_dir)), [(*key, counts[key]) for key in counts])
+
+
 def test_price_stats(spark, rough_dir):
     expected = []
     for column in ("source_region", "property_type", "status"):

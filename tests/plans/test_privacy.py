@@ -92,7 +92,12 @@ def test_users_see_only_granted_facilities_and_each_patient_once(spark, warehous
     attendance = {"big": "abcd", "mid": "cde", "small": "ef", None: "g"}
     rows = [(facility, patient, Decimal(1)) for facility, seen in attendance.items() for patient in seen]
     claims = frame(spark, "facility_id string, patient_id string, billed_amount decimal(18,2)", rows)
-    granted = {"all": ["big", "mid", "small", "big"], "twin": ["small", "mid", "big"], "new": ["x", "y"], "none": [None]}
+    granted = {
+        "all": ["big", "mid", "small", "big"],
+        "twin": ["small", "mid", "big"],
+        "new": ["x", "y"],
+        "none": [None],
+    }
     access = FacilityAccess(warehouse)
     pairs = [(user, facility) for user, facilities in granted.items() for facility in facilities]
     access.set_grants(frame(spark, "user_id string, facility_id string", pairs))

@@ -26,7 +26,12 @@ def second(number):
 def messages(spark, *rows):
     """Messages of tracker 1, each given as seconds, payload and match; a null payload ends the match."""
     sent = [
-        {"sent_at": second(at), "payload": payload, "match_id": match, "message_kind": "reading" if payload else "match_end"}
+        {
+            "sent_at": second(at),
+            "payload": payload,
+            "match_id": match,
+            "message_kind": "reading" if payload else "match_end",
+        }
         for at, payload, match in rows
     ]
     return table_of(spark, TRACKER_MESSAGES, sent, tracker_id=1, firmware="1.0")

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lakewright.plans.gaming.events import EVENTS
 from lakewright.plans.gaming.queries import tournament_brackets
 from lakewright.plans.gaming.stream import PlayerSessions, PlayerStats
+from lakewright.plans.market.closed_windows import ClosedWindows
 from lakewright.plans.market.stream import LivePrices, PriceAlerts
 from lakewright.plans.market.ticks import MARKET_TICKS
 from lakewright.streaming.replay import deliver
@@ -49,6 +50,21 @@ def test_prices_survive_a_crash_between_two_tables(spark, warehouse):
     assert values(job.late_ticks.read(), "tick_id") == [3]
 
 
+def test_ticks_far_out_of_order_count_once(spark, warehouse):
+    job, early = LivePrices(warehouse, widths=[15]), ticks(spark, (1, 0, 0, "10"))
+    days_later = ticks(spark, (2, 5000, 5000, "10"))
+    deliver([early, days_later, early.union(ticks(spark, (3, 1, 1, "30")))], job.start, warehouse)
+    assert tuples(job.read(), "ticks", "vwap") == [(1, 10), (2, 20)]
+
+
+def test_a_window_is_archived_once_when_no_tick_on_time_can_reach_it(spark, warehouse):
+    job, wrong_clock = ClosedWindows(warehouse), (9, 500, 1, "1")
+    deliver([ticks(spark, (1, 0, 0, "10"), wrong_clock, (2, 10.5, 10.5, "50"))], job.start, warehouse)
+    assert job.read().isEmpty()
+    deliver([ticks(spark, (1, 0, 0, "10"), (3, 0.75, 10.75, "20"), (4, 11, 11, "50"))], job.start, warehouse)
+    assert tuples(job.read(), "window_start", "ticks", "vwap") == [(OPENING, 2, 15)]
+
+
 def test_alerts_are_raised_at_once_and_revised_when_the_reference_changes(spark, warehouse):
     job = PriceAlerts(warehouse)
     deliver([ticks(spark, (1, 0, 0, "100"), (2, 5, 5, "102"), (3, 6, 6, "105"))], job.start, warehouse)

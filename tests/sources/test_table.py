@@ -57,6 +57,24 @@ def test_a_batch_is_applied_once(warehouse, rows):
     assert values(warehouse.table("t").read_last_batch(), "value") == ["b"]
 
 
+def test_small_appends_are_packed_and_the_last_batch_stays_apart(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "APPENDS_PER_PACK", 4)
+    table = warehouse.table("t", partition_by="value")
+    for batch in range(11):
+        table.append(rows((batch, "ab"[batch % 2])), batch=batch)
+        assert values(table.read_last_batch(), "id") == [batch]
+    assert values(table.read(), "id") == list(range(11)) and table.count() == 11
+    assert table.stats().files <= 5
+
+
+def test_reading_some_partitions_lists_no_others(warehouse, rows):
+    table = warehouse.table("t", partition_by="value")
+    table.append(rows((1, "a"), (2, "a b/c"), (3, None)))
+    chosen = table.read(partitions=["a b/c", "absent"])
+    assert tuples(chosen) == [(2, "a b/c")] and len(chosen.inputFiles()) == 1
+    assert table.read(partitions=[]).isEmpty()
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(warehouse, rows):
     table = warehouse.table("t", partition_by="value")
     table.replace_partitions(rows((1, "a"), (2, "a b/c[1]"), (3, None)))
@@ -108,6 +126,7 @@ def test_time_travel_restore_and_retention(warehouse, rows):
     assert tuples(table.read()) == tuples(table.read(second)) == [(0, "day 2"), (1, "x"), (2, "x")]
     assert [version.number for version in table.versions()] == [2, 3, 4]
     assert table.version_as_of(date(2025, 1, 1)) is None
+    assert warehouse.table("t").retained_versions == 3
 
 
 def test_vacuum_deletes_only_its_own_unused_folders(warehouse, rows):

@@ -39,7 +39,11 @@ def workbook(rows: Sequence[Sequence], shared_strings: bool = False) -> bytes:
         body = "".join(row(number, cells) for number, cells in enumerate(content, start=1))
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
-    targets = {"worksheets/sheet1.xml": "worksheet", "/xl/worksheets/sheet2.xml": "worksheet", "text.xml": "sharedStrings"}
+    targets = {
+        "worksheets/sheet1.xml": "worksheet",
+        "/xl/worksheets/sheet2.xml": "worksheet",
+        "text.xml": "sharedStrings",
+    }
     links = (
         f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
         for number, (target, kind) in enumerate(targets.items(), start=1)

@@ -8,6 +8,9 @@ import pytest
 from lakewright import Warehouse, build_session
 from tests.support.rough_tables import write_empty_tables, write_rough_tables
 
+# With these settings Spark plans as for tables too large to broadcast or to fit one partition.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Tests run many short queries, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("lakewright-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -55,10 +61,8 @@ def empty_dir(data_dir, tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for tables too large to broadcast or to fit one partition."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)
