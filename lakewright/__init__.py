@@ -1,7 +1,7 @@
 """Layered lakehouse jobs on plain Apache Spark.
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations, ``sources`` readers and stored
-tables, ``streaming`` what streaming jobs share, and ``plans`` the jobs of each business domain.
+tables, ``loads`` and ``streaming`` what batch and streaming jobs share, and ``plans`` the jobs of each domain.
 """
 
 from lakewright.session import build_session

@@ -1,5 +1,7 @@
 """Column expressions. All run inside the JVM and give the same result in any session time zone and ANSI mode."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def column(value: ColumnOrName) -> Column:
 def is_true(condition: Column) -> Column:
     """A two-valued flag: null counts as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lakewright.functions import ColumnOrName
+from lakewright.functions import ColumnOrName, given
 
 JSON_OBJECT = "map<string,variant>"
 
@@ -43,7 +43,10 @@ def json_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
 
 def json_text(value: Column) -> Column:
     """A variant as text, with numbers in plain notation (``1e3`` as ``1000``) so that the text readers take them."""
-    text = value.try_cast("string")
-    in_exponent_notation = (text.contains("E") | text.endswith(".0")) & (F.schema_of_variant(value) == "DOUBLE")
-    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_NOTATION))
-    return F.when(in_exponent_notation, plain).otherwise(text)
+
+    def in_plain_notation(text: Column) -> Column:
+        is_float = (text.contains("E") | text.endswith(".0")) & (F.schema_of_variant(value) == "DOUBLE")
+        plain = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_NOTATION))
+        return F.when(is_float, plain).otherwise(text)
+
+    return given(value.try_cast("string"), in_plain_notation)

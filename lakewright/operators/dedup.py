@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.operators.skew import piece_of, shuffle_partitions
+
+_HEATS_PER_PARTITION = 16
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by the ``precedence`` columns, with nulls lowest.
@@ -20,16 +24,22 @@ def flag_latest(
 ) -> DataFrame:
     """All rows, with ``flag`` true on the one that ``latest_per_key`` chooses.
 
-    Here the losers must come through as well. If a key ``may_be_hot``, its rows first compete with those from the
-    same input partition, and only the winners of these heats meet in one task. That takes a second shuffle.
+    Here the losers must come through as well. If a key ``may_be_hot``, its rows are first dealt into heats,
+    and only the winners of these meet in one task. That takes a second shuffle.
     """
     if not may_be_hot:
         return rows.withColumn(flag, _rank(keys, precedence) == 1)
-    heats = rows.withColumn("_heat", F.spark_partition_id())
+    heats = rows.withColumn("_heat", piece_of(rows, F.lit(_HEATS_PER_PARTITION * shuffle_partitions(rows))))
     heats = heats.withColumn("_heat", F.when(_rank([*keys, "_heat"], precedence) > 1, F.col("_heat")))
     return heats.withColumn(flag, F.isnull("_heat") & (_rank([*keys, "_heat"], precedence) == 1)).drop("_heat")
 
 
+def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that ``known`` lacks. Unlike ``subtract``, this collapses copies before the shuffle."""
+    both = rows.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    return both.groupBy(*rows.columns).agg(F.count("_known").alias("_known")).where("_known = 0").drop("_known")
+
+
 def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the most frequent non-null ``value``; ties go to the smallest."""
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_count"))
@@ -38,5 +48,6 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def _rank(keys: Sequence[str], precedence: Sequence[str]) -> Column:
-    order = [F.desc(name) for name in dict.fromkeys(precedence) if name not in keys]
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    partition = ", ".join(f"`{name}`" for name in keys)
+    order = ", ".join(f"`{name}` DESC" for name in dict.fromkeys(precedence) if name not in keys)
+    return F.expr(f"row_number() OVER (PARTITION BY {partition} ORDER BY {order})")

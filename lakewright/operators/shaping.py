@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.functions.parsing import to_text
-
 Reader = Callable[[str], Column]
 
 LOADED_AT = "_loaded_at"
@@ -18,7 +16,8 @@ LOADED_AT = "_loaded_at"
 
 def type_columns(text_rows: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     """Type an all-text table: the named columns through their readers, and in the others empty text as null."""
-    return text_rows.select(*(readers.get(name, to_text)(name).alias(name) for name in text_rows.columns))
+    texts = (f"`{name}`" if name in readers else f"nullif(`{name}`, '') AS `{name}`" for name in text_rows.columns)
+    return text_rows.selectExpr(*texts).withColumns({name: read(name) for name, read in readers.items()})
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

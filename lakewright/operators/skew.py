@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +32,15 @@ def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     """
     if input_bytes(rows) <= TRIVIAL_BYTES:
         return False
-    largest, all_rows = _key_sizes(rows, keys).agg(F.max("_rows"), F.sum("_rows")).first()
-    return bool(all_rows) and largest > max(TRIVIAL_ROWS, all_rows / _all_shares(rows))
+    return any(size > TRIVIAL_ROWS for size in _find_hot_keys(rows, keys)["_rows"].to_pylist())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would unbalance a shuffle, with the number of ``_pieces`` to cut each into.
 
-    Fewer than n keys can each hold more than an n-th of the rows, so the limit loses none of them and bounds the
-    result by the number of shuffle partitions, whatever the size of the data.
+    They are found now and become part of the plan, so all its uses and retries salt alike.
     """
-    sizes, all_shares = _key_sizes(rows, keys), _all_shares(rows)
-    shares = F.col("_rows") * all_shares / sizes.agg(F.sum("_rows")).scalar()
-    largest = sizes.orderBy(F.desc("_rows")).limit(all_shares).withColumn("_shares", shares)
-    return largest.where("_shares > 1").select(*keys, F.ceil(F.col("_shares") * _PIECES_PER_SHARE).alias("_pieces"))
+    return rows.sparkSession.createDataFrame(_find_hot_keys(rows, keys).drop_columns("_rows"))
 
 
 def salt_hot_keys(
@@ -58,18 +54,30 @@ def salt_hot_keys(
 
 def deal_into_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``SALT``: the row's piece if its key is one of the ``hot_keys``, else 0."""
-    # The salt is the same when a task is retried; the input partition in it separates rows that are exact copies.
-    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_pieces")
-    return _with_salt(rows, hot, keys, F.when(F.isnotnull("_pieces"), piece).otherwise(0))
+    return _with_salt(rows, hot, keys, F.when(F.isnotnull("_pieces"), piece_of(rows, F.col("_pieces"))).otherwise(0))
+
+
+def piece_of(rows: DataFrame, pieces: Column) -> Column:
+    """One of ``pieces`` numbers for each row, the same when a task is retried.
 
+    It is a hash of the row and of its input partition, which separates rows that are exact copies.
+    """
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces)
 
-def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
 
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The hot keys with their ``_rows`` and ``_pieces``.
 
-def _all_shares(rows: DataFrame) -> int:
-    return _SHARES_PER_PARTITION * shuffle_partitions(rows)
+    Fewer than n keys can each hold more than an n-th of the rows, so the limit loses none of them and bounds the
+    result by the number of shuffle partitions, whatever the size of the data.
+    """
+    all_shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    shares = F.col("_rows") * all_shares / sizes.agg(F.sum("_rows")).scalar()
+    largest = sizes.orderBy(F.desc("_rows")).limit(all_shares).withColumn("_shares", shares)
+    pieces = F.ceil(F.col("_shares") * _PIECES_PER_SHARE)
+    return largest.where("_shares > 1").select(*keys, "_rows", pieces.alias("_pieces")).toArrow()
 
 
 def _with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import utc_date
+from lakewright.operators.layout import gather
 from lakewright.plans.calls.records import CALL_COLUMNS, call_records, open_call_files
 from lakewright.session import cached, run_together
 from lakewright.sources.warehouse import Warehouse
@@ -20,8 +21,7 @@ def normalise_calls(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the call table, partitioned by day, keep invalid records with file and reason, and return the calls."""
     calls, rejects = warehouse.table("silver/calls", partition_by="call_date"), warehouse.table("rejects/calls")
     with cached(call_records(open_call_files(landing))) as records:
-        # Rebalancing gives each day few files, and still splits a very busy day over several tasks.
-        by_day = distinct_calls(records).withColumn("call_date", utc_date("started_at")).hint("rebalance", "call_date")
+        by_day = gather(distinct_calls(records).withColumn("call_date", utc_date("started_at")), "call_date")
         invalid = records.where(F.isnotnull("reason")).select("file_path", "line", "reason")
         run_together(warehouse.spark, lambda: calls.replace(by_day), lambda: rejects.replace(invalid))
     return calls.read().drop("call_date")

@@ -1,5 +1,7 @@
 """Exchange rates: from hourly JSON responses to quotes, and from quotes to versions with validity intervals."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lakewright.functions.parsing import to_number, to_timestamp
 from lakewright.operators import rules
 from lakewright.operators.dedup import latest_per_key
 from lakewright.operators.history import build_versions
-from lakewright.operators.layout import spread
+from lakewright.operators.layout import input_bytes, spread
 from lakewright.operators.shaping import computed_once
 from lakewright.session import run_together
 from lakewright.sources.datasets import Dataset
@@ -19,6 +21,10 @@ FX_RESPONSES = Dataset("fx_responses", {"response_id": "bigint", "fetched_at": "
 BASE_CURRENCY = "USD"
 RATE = "decimal(18,6)"
 
+# There are few currencies, so a long history is cut into stretches to give many tasks a share.
+LONG_HISTORY_BYTES = 16 * 1024 * 1024
+LONG_HISTORY_SPAN = timedelta(days=7)
+
 USABLE = rules.RuleSet(
     rules.required("not_json", "answer"),
     rules.Rule("wrong_base", f"answer.base = '{BASE_CURRENCY}'"),
@@ -35,12 +41,10 @@ def quotes(responses: DataFrame) -> DataFrame:
 
 
 def rate_versions(all_quotes: DataFrame) -> DataFrame:
-    """One row for each change of a currency's rate, valid until the next. A later fetch corrects an earlier one.
-
-    After corrections a currency has one quote an hour, so the calendar bounds its history and one task can take it.
-    """
+    """One row for each change of a currency's rate, valid until the next. A later fetch corrects an earlier one."""
     corrected = latest_per_key(all_quotes, ["currency", "as_of"], ["fetched_at", "response_id"]).drop("response_id")
-    versions = build_versions(corrected, ["currency"], "as_of", "rate")
+    span = LONG_HISTORY_SPAN if input_bytes(all_quotes) > LONG_HISTORY_BYTES else None
+    versions = build_versions(corrected, ["currency"], "as_of", "rate", span)
     return versions.select("currency", "valid_from", "valid_to", "rate", F.col("fetched_at").alias("known_since"))
 
 
@@ -57,4 +61,5 @@ def publish_rates(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _parse(responses: DataFrame) -> DataFrame:
     answer = parse_document("body", f"struct<base: string, as_of: string, rates: {JSON_OBJECT}>")
-    return computed_once(spread(responses), "answer", answer).withColumn("as_of", to_timestamp("answer.as_of"))
+    parsed = computed_once(spread(responses, "response_id"), "answer", answer)
+    return parsed.withColumn("as_of", to_timestamp("answer.as_of"))

@@ -20,7 +20,7 @@ def open_files(landing: DataFrame, folder: str = LISTINGS_FOLDER, layouts: Seque
     """
     # A reader sees only the bytes of its own files, so the others never travel to the Python workbook reader.
     attempts = (layout.open(_for(layout, F.col("file_bytes"))).alias(layout.extension) for layout in layouts)
-    opened = computed_once(spread(files_in(landing, folder)), "opened", F.struct(*attempts))
+    opened = computed_once(spread(files_in(landing, folder), "file_path"), "opened", F.struct(*attempts))
 
     extensions = [layout.extension for layout in layouts]
     columns = F.coalesce(*(f"opened.{extension}.columns" for extension in extensions))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.operators.slicing import periods
 from lakewright.plans.shipments import monitoring, status_history, time_travel
 from lakewright.plans.shipments.nightly import RUN_LOG_TYPES, NightlyLoad
-from lakewright.plans.shipments.records import MODIFIED, SHIPMENT_LOGS, extract_of
+from lakewright.plans.shipments.records import SHIPMENT_LOGS, extract_of
 from lakewright.plans.shipments.recovery import rehearse_recovery
 from lakewright.plans.shipments.stream import LiveShipments
 from lakewright.sources.browsing import list_versions
@@ -54,7 +54,7 @@ def shipments_table_as_of(spark: SparkSession, data_dir: str, day: date = date(2
 def shipments_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest clean record of each shipment, kept current from a stream that is stopped and resumed."""
     job = LiveShipments(Warehouse.scratch(spark, "shipments"))
-    replay(SHIPMENT_LOGS.read(spark, data_dir), MODIFIED, job.start, job.warehouse)
+    replay(SHIPMENT_LOGS.read(spark, data_dir), "extract_date", job.start, job.warehouse)
     return job.shipments.read()
 
 

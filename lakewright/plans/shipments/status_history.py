@@ -22,9 +22,14 @@ def status_reports(records: DataFrame) -> DataFrame:
     return standardise(SHIPMENT_RULES.keep(records)).select(*_KEY, MODIFIED, "status")
 
 
-def status_versions(reports: DataFrame) -> DataFrame:
-    """One version for each change of status. Where reports of one time disagree, the greatest status counts."""
+def status_versions(reports: DataFrame, shipments: DataFrame | None = None) -> DataFrame:
+    """One version for each change of status, of all shipments or of the given ones.
+
+    Where reports of one time disagree, the greatest status counts.
+    """
     span = HOT_SPAN if has_hot_keys(reports, _KEY) else None
+    if shipments is not None:
+        reports = lookup(reports, shipments, _KEY, "left_semi")
     versions = build_versions(_one_per_time(reports), _KEY, MODIFIED, "status", span)
     is_current = F.isnull("valid_to").alias("is_current")
     return versions.select(*_KEY, "version_no", "status", "valid_from", "valid_to", is_current)
@@ -54,10 +59,8 @@ class StatusHistory:
             self.versions.upsert(status_versions(self.reports.read()))
             return
         touched = self.reports.read_last_batch().select(*_KEY).distinct()
-        self.versions.upsert(
-            status_versions(lookup(self.reports.read(), touched, _KEY, "left_semi")),
-            delete=lookup(self.versions.read(), touched, _KEY, "left_semi"),
-        )
+        outdated = lookup(self.versions.read(), touched, _KEY, "left_semi")
+        self.versions.upsert(status_versions(self.reports.read(), touched), delete=outdated)
 
 
 def _one_per_time(reports: DataFrame) -> DataFrame:

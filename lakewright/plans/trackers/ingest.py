@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import from_epoch_micros
+from lakewright.operators.dedup import not_among
 from lakewright.operators.drift import field_names, fields_to_columns
 from lakewright.operators.shaping import conform
 from lakewright.plans.trackers.readings import (
@@ -43,19 +44,26 @@ class TrackerIngest:
         """
         preferred = [*KNOWN_FIELDS, *self.renames, *self.renames.values()]
         sent = F.unix_micros("sent_at")
-        names, stretch, _ = run_together(
+        names, stretch = run_together(
             messages.sparkSession,
             partial(field_names, messages, "payload", preferred),
             messages.agg(F.min(sent), F.max(sent)).first,
-            partial(self.unusable.append, unusable_readings(messages)),
         )
         first, last = map(from_epoch_micros, stretch)
         loaded_until = self.watermarks.get(TRACKER_MESSAGES.name)
-        # The mark moves before the write, so that a load which is repeated after a stop counts as a reload.
-        self.watermarks.advance(TRACKER_MESSAGES.name, last)
         is_reload = first is not None and loaded_until is not None and first <= loaded_until
-        store = self.readings.upsert if is_reload else self.readings.append
-        store(fields_to_columns(choose_readings(messages), "payload", names, self.renames))
+        # The mark moves before the writes, so that a load which is repeated after a stop counts as a reload.
+        self.watermarks.advance(TRACKER_MESSAGES.name, last)
+
+        readings = fields_to_columns(choose_readings(messages), "payload", names, self.renames)
+        unusable = unusable_readings(messages)
+        if is_reload and self.unusable.exists():
+            unusable = not_among(unusable, self.unusable.read())
+        run_together(
+            messages.sparkSession,
+            partial(self.readings.upsert if is_reload else self.readings.append, readings),
+            partial(self.unusable.append, unusable),
+        )
 
     def read_known(self) -> DataFrame:
         """The stored readings with exactly the known fields, whether or not any firmware has sent them yet."""

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakewright.functions import ColumnOrName
+from lakewright.functions import ColumnOrName, given
 from lakewright.functions.documents import JSON_OBJECT, json_text, parse_document
 from lakewright.sources import workbooks
 
@@ -58,13 +58,13 @@ def _open_csv(content: Column, _fields: Sequence[str]) -> Column:
         unquoted = F.transform(names, lambda name: F.from_csv(name, "name string", _CSV_DIALECT)["name"])
         return F.when(lines.isNotNull(), _contents(unquoted, record_lines(lines)))
 
-    return _given(text_lines(content), contents)
+    return given(text_lines(content), contents)
 
 
 def _split_line(line: Column, fields: Sequence[str]) -> Column:
     names = [f"field_{position}" for position in range(len(fields))]
     record = F.from_csv(line, ", ".join(f"{name} string" for name in names), _CSV_DIALECT)
-    return _given(record, lambda parsed: F.array(*(parsed[name] for name in names)))
+    return given(record, lambda parsed: F.array(*(parsed[name] for name in names)))
 
 
 def _open_json(content: Column, _fields: Sequence[str]) -> Column:
@@ -72,7 +72,7 @@ def _open_json(content: Column, _fields: Sequence[str]) -> Column:
         keys = F.flatten(F.transform(items, F.map_keys))
         return F.when(F.forall(items, F.isnotnull), _contents(keys, items))
 
-    return _given(parse_document(file_text(content), f"array<{JSON_OBJECT}>"), contents)
+    return given(parse_document(file_text(content), f"array<{JSON_OBJECT}>"), contents)
 
 
 def _split_object(item: Column, fields: Sequence[str]) -> Column:
@@ -89,11 +89,6 @@ def _contents(columns: Column, records: Column) -> Column:
     return F.struct(F.array_compact(F.array_distinct(columns)).alias("columns"), records.alias("records"))
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 # A header and one comma-separated record per line; fields go by position.
 CSV = FileFormat("csv", _open_csv, _split_line)
 

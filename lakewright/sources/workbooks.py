@@ -82,10 +82,9 @@ def _stored_value(cell: ElementTree.Element, shared: list[str]) -> str | None:
     """A cell's value as text; for a formula, the result that was saved with it."""
     kind = cell.get("t", "n")
     for part in cell:
-        name = _local_name(part.tag)
-        if name == "is":
+        if part.tag.endswith("is"):
             return _text(part)
-        if name == "v" and part.text and kind != "e":
+        if part.tag.endswith("v") and part.text and kind != "e":
             if kind == "s":
                 return shared[int(part.text)]
             if kind == "b":
@@ -96,8 +95,14 @@ def _stored_value(cell: ElementTree.Element, shared: list[str]) -> str | None:
 
 def _text(item: ElementTree.Element) -> str:
     """A string item's text, joined over its formatted runs and without phonetic hints."""
-    parts = ((_local_name(part.tag), part) for part in item)
-    return "".join((part.text or "") if name == "t" else _text(part) for name, part in parts if name in ("t", "r"))
+    text = ""
+    for part in item:
+        name = _local_name(part.tag)
+        if name == "t":
+            text += part.text or ""
+        elif name == "r":
+            text += _text(part)
+    return text
 
 
 def _plain_number(text: str) -> str:
@@ -114,7 +119,10 @@ def _plain_number(text: str) -> str:
 
 
 def _column_number(letters: str) -> int:
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _part_name(link: ElementTree.Element) -> str:

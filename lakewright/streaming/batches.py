@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakewright.operators.dedup import not_among
 from lakewright.operators.joins import narrow_down
 from lakewright.operators.slicing import span_of
 from lakewright.sources.table import Measures, Table
@@ -55,9 +56,7 @@ def land_unseen(rows: DataFrame, seen: Table, time: str, batch: int, measures: M
         return land(rows.distinct(), seen, batch, measures)
     span = span_of(rows, time, day=seen.partition_by)
     earlier = narrow_down(seen.read(partitions=span.days).where(span.holds(time)), rows, [time])
-    both = rows.unionByName(earlier.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
-    unseen = both.groupBy(*rows.columns).agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
-    return land(unseen, seen, batch, measures)
+    return land(not_among(rows, earlier), seen, batch, measures)
 
 
 def combine_totals(

@@ -11,7 +11,7 @@ from lakewright.plans.trackers.athletes import rolling_fatigue
 from lakewright.plans.trackers.ingest import TrackerIngest
 from lakewright.plans.trackers.live_feed import LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES
-from lakewright.plans.trackers.schema_history import SchemaHistory
+from lakewright.plans.trackers.schema_history import SchemaHistory, firmware_versions
 from lakewright.plans.trackers.workflow import run_match_workflow
 from lakewright.streaming.replay import deliver
 from tests.support.frames import frame, records, table_of, tuples, utc, values
@@ -84,6 +84,20 @@ def test_new_fields_become_columns_and_dropped_ones_stay(spark, warehouse):
     assert values(ingest.unusable.read(), "payload") == ['{"spd":']
 
 
+def test_loading_a_stretch_again_doubles_nothing(spark, warehouse):
+    ingest, first = TrackerIngest(warehouse), [(0, '{"spd":1}', 1), (1, '{"spd":', 1)]
+    ingest.load(messages(spark, *first))
+    ingest.load(messages(spark, *first, (0, '{"spd":2}', 1), (2, "[]", 1)))
+    assert values(ingest.readings.read(), "speed") == [2]
+    assert values(ingest.unusable.read(), "payload") == ["[]", '{"spd":']
+
+
+def test_firmware_releases_compare_by_their_numbers(spark):
+    sent = [{"sent_at": second(at), "firmware": label} for at, label in enumerate(["1.9", "1.10", "1.9", "beta"])]
+    readings = table_of(spark, TRACKER_MESSAGES, sent, tracker_id=1, message_kind="reading", payload="{}")
+    assert values(firmware_versions(readings).where("is_rollback"), "version_no") == [3]
+
+
 def test_schema_at_a_time(spark, warehouse):
     history = SchemaHistory(warehouse)
     history.rebuild(messages(spark, (0, '{"hr":1}', 1), (90, '{"heart_rate":null}', 1)))
