@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lakewright.functions import ColumnOrName, given
+from lakewright.functions import ColumnOrName, column, given
 
 JSON_OBJECT = "map<string,variant>"
 
@@ -29,6 +29,12 @@ def is_json_object(text: ColumnOrName) -> Column:
     return F.isnotnull(parse_document(text, "struct<>"))
 
 
+def has_key(text: ColumnOrName, key: str) -> Column:
+    """Whether a JSON object has a key. It is parsed only if the key occurs in it, or could hide behind an escape."""
+    may_occur = column(text).contains(key) | column(text).contains("\\")
+    return may_occur & F.array_contains(F.json_object_keys(text), key)
+
+
 def json_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """The values of a JSON object's ``keys`` as a struct of doubles; null for whatever is not a JSON number.
 

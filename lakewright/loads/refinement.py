@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.operators.dedup import flag_latest, latest_per_key
 from lakewright.operators.rules import RuleSet
 from lakewright.operators.shaping import with_audit
+from lakewright.operators.skew import any_piece
 from lakewright.operators.summaries import measure
 from lakewright.session import run_together
 from lakewright.sources.table import Table
@@ -63,9 +64,13 @@ class Refinement:
         judged = self.prepare(raw).withColumn(DROPPED_BY, self.rules.first_failure())
         if not self.precedence:
             return judged
-        ranked = flag_latest(judged, [self.key, DROPPED_BY], self.precedence, "_chosen", may_be_hot)
+        # Rows that fail a rule do not compete. Scattering them keeps those without a key from meeting in one task.
+        aside = F.when(F.isnotnull(DROPPED_BY), any_piece(judged))
+        ranked = flag_latest(
+            judged.withColumn("_aside", aside), [self.key, "_aside"], self.precedence, "_chosen", may_be_hot
+        )
         reason = F.coalesce(DROPPED_BY, F.when(~F.col("_chosen"), DUPLICATE))
-        return ranked.withColumn(DROPPED_BY, reason).drop("_chosen")
+        return ranked.withColumn(DROPPED_BY, reason).drop("_aside", "_chosen")
 
     def rebuild(self, raw: DataFrame, table: Table) -> dict[str, int]:
         """Replace ``table`` with the refined rows and their audit columns; returns what each rule dropped.

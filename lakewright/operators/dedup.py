@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.skew import piece_of, shuffle_partitions
-
-_HEATS_PER_PARTITION = 16
+from lakewright.operators.skew import any_piece
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -29,7 +27,7 @@ def flag_latest(
     """
     if not may_be_hot:
         return rows.withColumn(flag, _rank(keys, precedence) == 1)
-    heats = rows.withColumn("_heat", piece_of(rows, F.lit(_HEATS_PER_PARTITION * shuffle_partitions(rows))))
+    heats = rows.withColumn("_heat", any_piece(rows))
     heats = heats.withColumn("_heat", F.when(_rank([*keys, "_heat"], precedence) > 1, F.col("_heat")))
     return heats.withColumn(flag, F.isnull("_heat") & (_rank([*keys, "_heat"], precedence) == 1)).drop("_heat")
 

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.documents import json_numbers
+from lakewright.functions.documents import has_key, json_numbers
 from lakewright.operators.shaping import computed_once
 
 MAX_FIELD_COLUMNS = 500
@@ -36,7 +36,7 @@ def fields_to_columns(rows: DataFrame, payload: str, names: Sequence[str], renam
 
     def value(name: str) -> Column:
         former = [number_of[old] for old, new in renames.items() if new == name]
-        is_absent = ~F.array_contains(F.json_object_keys(payload), name)
+        is_absent = ~has_key(payload, name)
         return F.coalesce(number_of[name], *(F.when(is_absent, number) for number in former))
 
     columns = {column_name(name, taken): value(name) for name in current}

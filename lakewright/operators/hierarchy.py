@@ -42,7 +42,9 @@ def _climb(paths: DataFrame) -> DataFrame:
         upper = paths.selectExpr("node AS above", "above AS next_above", "path AS upper_path")
         progress = Observation()
         figures = F.count("above").alias("unfinished"), F.max(finished_length).alias("longest_finished")
-        paths, reach = staged(_extend(_extend(paths, upper), upper).observe(progress, *figures)), reach * 3
+        extended = _extend(_extend(paths.where(F.isnotnull("above")), upper), upper)
+        paths = staged(extended.unionByName(paths.where(F.isnull("above"))).observe(progress, *figures))
+        reach *= 3
         if not progress.get["unfinished"] or progress.get["longest_finished"] < reach - 1:
             return paths
 

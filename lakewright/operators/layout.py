@@ -37,12 +37,14 @@ def spread(rows: DataFrame, *by: ColumnOrName, bytes_per_core: int = SMALLEST_SP
     return rows.repartition(cores, *by) if input_bytes(rows) < cores * bytes_per_core else rows
 
 
-def gather(rows: DataFrame, column: str) -> DataFrame:
-    """Bring equal values of a column together, so that a write partitioned by it makes few files.
+def gather(rows: DataFrame, *columns: str) -> DataFrame:
+    """Collect rows into full files: the few that a filter has left, or those of a write partitioned by ``columns``.
 
     Rebalancing splits a very common value over several tasks, but would leave all of a small input to one.
     """
-    return spread(rows, column) if input_bytes(rows) < SMALLEST_SPLIT_BYTES else rows.hint("rebalance", column)
+    if input_bytes(rows) >= SMALLEST_SPLIT_BYTES:
+        return rows.hint("rebalance", *columns)
+    return spread(rows, *columns) if columns else rows
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:

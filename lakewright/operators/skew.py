@@ -54,16 +54,19 @@ def salt_hot_keys(
 
 def deal_into_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``SALT``: the row's piece if its key is one of the ``hot_keys``, else 0."""
-    return _with_salt(rows, hot, keys, F.when(F.isnotnull("_pieces"), piece_of(rows, F.col("_pieces"))).otherwise(0))
+    piece = F.when(F.isnotnull("_pieces"), F.pmod(_row_hash(rows), "_pieces"))
+    return _with_salt(rows, hot, keys, piece.otherwise(0))
 
 
-def piece_of(rows: DataFrame, pieces: Column) -> Column:
-    """One of ``pieces`` numbers for each row, the same when a task is retried.
+def any_piece(rows: DataFrame) -> Column:
+    """A piece for each row, whatever its key, out of enough to fill all shuffle partitions evenly."""
+    return F.pmod(_row_hash(rows), F.lit(_PIECES_PER_SHARE * _SHARES_PER_PARTITION * shuffle_partitions(rows)))
 
-    It is a hash of the row and of its input partition, which separates rows that are exact copies.
-    """
+
+def _row_hash(rows: DataFrame) -> Column:
+    """The same when a task is retried; the input partition in it separates rows that are exact copies."""
     hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces)
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:

@@ -22,6 +22,6 @@ def normalise_calls(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     calls, rejects = warehouse.table("silver/calls", partition_by="call_date"), warehouse.table("rejects/calls")
     with cached(call_records(open_call_files(landing))) as records:
         by_day = gather(distinct_calls(records).withColumn("call_date", utc_date("started_at")), "call_date")
-        invalid = records.where(F.isnotnull("reason")).select("file_path", "line", "reason")
+        invalid = gather(records.where(F.isnotnull("reason")).select("file_path", "line", "reason"))
         run_together(warehouse.spark, lambda: calls.replace(by_day), lambda: rejects.replace(invalid))
     return calls.read().drop("call_date")

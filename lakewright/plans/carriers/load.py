@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.loads.incremental import append_until, latest_time
+from lakewright.operators.layout import gather
 from lakewright.operators.slicing import changed_since
 from lakewright.plans.carriers import snapshots
-from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES, PRECEDENCE, USABLE
-from lakewright.session import checkpointed, run_together
+from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES, PRECEDENCE
+from lakewright.session import cached, checkpointed, run_together
 from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
 
@@ -35,18 +36,18 @@ class CarrierLoad:
         mark = self.watermarks.get(CARRIER_RESPONSES.name)
         ceiling = latest_time(changed_since(responses, "fetched_at", mark), "fetched_at")
         fresh = changed_since(responses, "fetched_at", mark, ceiling)
-        parsed = snapshots.parse_responses(fresh)
         if ceiling is None:
             if not self.shipments.exists():
-                self._apply(snapshots.newest_snapshots(parsed))
+                self._apply(snapshots.newest_snapshots(snapshots.parse_responses(fresh.limit(0))))
             return
-        unusable = parsed.select(*fresh.columns, USABLE.first_failure().alias("reason")).where(F.isnotnull("reason"))
-        run_together(
-            self.warehouse.spark,
-            partial(append_until, self.bronze, fresh, "fetched_at", ceiling),
-            partial(append_until, self.unusable, unusable, "fetched_at", ceiling),
-            partial(self._apply, snapshots.newest_snapshots(parsed)),
-        )
+        with cached(snapshots.parse_responses(fresh)) as parsed:
+            unusable = gather(parsed.where(F.isnotnull("reason")).select(*fresh.columns, "reason"))
+            run_together(
+                self.warehouse.spark,
+                partial(append_until, self.bronze, fresh, "fetched_at", ceiling),
+                partial(append_until, self.unusable, unusable, "fetched_at", ceiling),
+                partial(self._apply, snapshots.newest_snapshots(parsed)),
+            )
         self.watermarks.advance(CARRIER_RESPONSES.name, ceiling)
 
     def legs_with_shipments(self) -> DataFrame:

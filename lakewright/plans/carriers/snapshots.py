@@ -28,23 +28,27 @@ PRECEDENCE = ("updated_at", "response_id")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """The responses with their shipment's id, update time, status and legs; null where the body has none."""
-    parsed = computed_once(responses, "shipment", parse_document("body", _BODY)["shipment"])
-    return parsed.select(
+    """The responses with their shipment's id, update time, status and legs.
+
+    An unusable response has a ``reason``, and only such a one keeps its ``body``.
+    """
+    parsed = computed_once(responses, "shipment", parse_document("body", _BODY)["shipment"]).select(
         *responses.columns,
         to_text("shipment.id").alias("shipment_id"),
         to_timestamp("shipment.updated_at").alias("updated_at"),
         to_text("shipment.status").alias("shipment_status"),
         "shipment.legs",
     )
+    return parsed.withColumns({"reason": USABLE.first_failure(), "body": F.when(~USABLE.passed(), F.col("body"))})
 
 
 def newest_snapshots(parsed: DataFrame) -> DataFrame:
     """Each shipment's newest usable response."""
-    return latest_per_key(USABLE.keep(parsed).drop("body"), ["shipment_id"], PRECEDENCE)
+    return latest_per_key(USABLE.keep(parsed).drop("body", "reason"), ["shipment_id"], PRECEDENCE)
 
 
 def shipments_of(snapshots: DataFrame) -> DataFrame:
+    """One row per shipment, without its legs."""
     return snapshots.select("shipment_id", "response_id", "carrier_name", "updated_at", "shipment_status")
 
 

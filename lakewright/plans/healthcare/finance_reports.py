@@ -16,8 +16,8 @@ from lakewright.plans.healthcare.gold import ClaimsStar, net_revenue
 # The amounts of a claim that the revenue reports add up.
 AMOUNTS = ("billed_amount", "approved_amount", "denied_amount", "patient_responsibility")
 
-# Sketches of 4,096 registers: an estimate is within 5% of the truth in over 99% of cases.
-SKETCH_RELATIVE_ERROR = 0.02
+# Sketches have up to 2**14 registers, which gives a standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def revenue_by_payer(claims: DataFrame, patients: DataFrame) -> DataFrame:
@@ -119,14 +119,17 @@ def calendar_coverage(calendar: DataFrame, claims_per_day: DataFrame) -> DataFra
 def approx_patients_per_provider(raw_claims: DataFrame) -> DataFrame:
     """Claim rows and an estimate of distinct patients per provider, and overall in a row without a provider.
 
-    A HyperLogLog sketch has a fixed size and merges across partitions, so no patient id is shuffled.
+    HyperLogLog sketches merge across partitions and providers, so no patient id is shuffled. These start at a few
+    bytes, whereas ``approx_count_distinct`` would shuffle kilobytes for each provider in each partition.
     """
     identified = raw_claims.where("provider_id != '' AND patient_id != ''")
-    figures = (
-        F.count("*").alias("claim_rows"),
-        F.approx_count_distinct("patient_id", SKETCH_RELATIVE_ERROR).alias("approx_patients"),
+    providers = identified.groupBy("provider_id").agg(
+        F.count("*").alias("claim_rows"), F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("sketch")
     )
-    return unite([identified.groupBy("provider_id").agg(*figures), identified.agg(*figures)])
+    overall = providers.agg(or_zero(F.sum("claim_rows")).alias("claim_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    # A sketch that was never merged estimates from the order of its updates; merged, only its content counts.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return unite([providers, overall]).select("provider_id", "claim_rows", estimate.alias("approx_patients"))
 
 
 def _amounts_per(claims: DataFrame, *columns: str) -> DataFrame:

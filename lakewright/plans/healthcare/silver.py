@@ -74,7 +74,8 @@ def account_for_rows(
 
 def _funnel(rejects: Table, raw: DataFrame, refinement: Refinement, last_rules: RuleSet | None = None) -> list[tuple]:
     """Store what a refinement drops, and then ``last_rules`` of the rows it chose; returns a report row per rule."""
-    judged, reasons = refinement.explain(raw, has_hot_keys(raw, [refinement.key])), refinement.drop_reasons
+    is_skewed = has_hot_keys(raw.where(F.col(refinement.key) != ""), [refinement.key])
+    judged, reasons = refinement.explain(raw, is_skewed), refinement.drop_reasons
     if last_rules:
         judged = judged.withColumn(DROPPED_BY, F.coalesce(DROPPED_BY, last_rules.first_failure()))
         reasons = reasons + last_rules.names

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.operators.layout import gather
 from lakewright.operators.shaping import conform, with_audit
 from lakewright.session import cached
 from lakewright.sources.datasets import schema_of
@@ -39,4 +40,4 @@ class Quarantine:
             copy_files(bad_files, f"{self.folder}/{run_id}")
             entry_id = F.sha2(F.concat_ws("/", F.lit(run_id), "file_path"), 256)
             entries = with_audit(bad_files, "quarantine_ts", resolved=False, quarantine_id=entry_id, run_id=run_id)
-            return self.log.append(conform(entries, LOG_TYPES)).rows_written
+            return self.log.append(gather(conform(entries, LOG_TYPES))).rows_written

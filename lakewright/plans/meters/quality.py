@@ -1,11 +1,13 @@
 """Rules as data: every meter is checked against its own limits, which lie in a table and not in code."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import percentage
 from lakewright.operators import rules
 from lakewright.operators.joins import lookup
+from lakewright.operators.layout import gather
+from lakewright.session import cached, run_together
 from lakewright.sources.warehouse import Warehouse
 
 LIMIT_COLUMNS = ("meter_id", "min_kwh", "max_kwh", "null_tolerance_pct", "freshness_minutes")
@@ -23,23 +25,38 @@ class MeterQuality:
     def __init__(self, warehouse: Warehouse):
         self.limits = warehouse.table("governance/meter_limits", keys=["meter_id"])
         self.failures = warehouse.table("checks/meter_reading_failures")
+        self.scores = warehouse.table("checks/meter_scores")
 
     def set_limits(self, limits: DataFrame) -> None:
         """Add or change the limits of the given meters."""
         self.limits.upsert(limits.select(*LIMIT_COLUMNS))
 
     def score(self, deliveries: DataFrame) -> DataFrame:
-        """Store the readings that break a rule, with all they break, and return each meter's counts and score."""
-        checked = lookup(deliveries.distinct(), self.limits.read(), ["meter_id"], key_source=deliveries)
-        self.failures.replace(checked.where(~CHECKS.passed()).withColumn("broken_rules", CHECKS.failures()))
-        counts = checked.groupBy("meter_id", "null_tolerance_pct").agg(
-            F.count("*").alias("readings"),
-            *(F.count_if(rule.failed()).alias(rule.name) for rule in CHECKS),
-            F.count_if(~CHECKS.passed()).alias("failed_readings"),
-        )
-        return counts.withColumns(
-            {
-                "quality_score": percentage(F.col("readings") - F.col("failed_readings"), "readings"),
-                "null_tolerance_met": F.col("null_readings") * 100 <= F.col("readings") * F.col("null_tolerance_pct"),
-            }
-        ).drop("null_tolerance_pct")
+        """Store the readings that break a rule, with all they break, and store and return each meter's score."""
+        limited = lookup(deliveries.distinct(), self.limits.read(), ["meter_id"], key_source=deliveries)
+        verdicts = limited.select(*deliveries.columns, "null_tolerance_pct", CHECKS.failures().alias("broken_rules"))
+        with cached(verdicts) as checked:
+            run_together(
+                deliveries.sparkSession,
+                lambda: self.failures.replace(gather(checked.where(_has_failed()).drop("null_tolerance_pct"))),
+                lambda: self.scores.replace(_scores(checked)),
+            )
+        return self.scores.read()
+
+
+def _has_failed() -> Column:
+    return F.size("broken_rules") > 0
+
+
+def _scores(checked: DataFrame) -> DataFrame:
+    counts = checked.groupBy("meter_id", "null_tolerance_pct").agg(
+        F.count("*").alias("readings"),
+        *(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in CHECKS.names),
+        F.count_if(_has_failed()).alias("failed_readings"),
+    )
+    return counts.withColumns(
+        {
+            "quality_score": percentage(F.col("readings") - F.col("failed_readings"), "readings"),
+            "null_tolerance_met": F.col("null_readings") * 100 <= F.col("readings") * F.col("null_tolerance_pct"),
+        }
+    ).drop("null_tolerance_pct")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import total_or_zero
 from lakewright.functions.times import utc_date
+from lakewright.operators.layout import gather
 from lakewright.operators.rolling import preceding_sums
 from lakewright.operators.skew import has_hot_keys
 from lakewright.plans.meters.readings import settled_readings
@@ -69,7 +70,7 @@ def separate_spikes(deliveries: DataFrame, warehouse: Warehouse, policy: SpikePo
         clean, quarantined, _ = run_together(
             warehouse.spark,
             lambda: warehouse.store("silver/meter_readings", judged.where("verdict != 'spike'")),
-            lambda: warehouse.store("quarantine/meter_spikes", spikes),
+            lambda: warehouse.store("quarantine/meter_spikes", gather(spikes)),
             lambda: warehouse.store(SUSPECTS_TABLE, suspects),
         )
     return clean.unionByName(quarantined)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.times import from_epoch_micros
 from lakewright.operators.dedup import not_among
 from lakewright.operators.drift import field_names, fields_to_columns
+from lakewright.operators.layout import gather
 from lakewright.operators.shaping import conform
 from lakewright.plans.trackers.readings import (
     KNOWN_FIELDS,
@@ -62,7 +63,7 @@ class TrackerIngest:
         run_together(
             messages.sparkSession,
             partial(self.readings.upsert if is_reload else self.readings.append, readings),
-            partial(self.unusable.append, unusable),
+            partial(self.unusable.append, gather(unusable)),
         )
 
     def read_known(self) -> DataFrame:

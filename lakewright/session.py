@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{64}",
     # Recording the Python call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run or batch compiles more than the default of 100 classes, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

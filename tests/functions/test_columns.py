@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.functions import masking, parsing, text, times
-from lakewright.functions.documents import JSON_OBJECT, is_json_object, json_numbers, json_text, parse_document
+from lakewright.functions.documents import JSON_OBJECT, has_key, is_json_object, json_numbers, json_text, parse_document
 from lakewright.functions.numbers import finite, mean, ratio
 from tests.support.frames import frame, records, utc, values
 
@@ -77,6 +77,10 @@ TEXT_CASES = {
         lambda document: F.when(is_json_object(document), json_numbers(document, ["a"])["n0"]),
         {'{"a":1.5e1}': 15.0, '{"a":"1"}': None, '{"a":true}': None, '{"a":1} 2': None, '{"a":1': None, "[1]": None},
     ),
+    "json key": (
+        partial(has_key, key="a"),
+        {'{"a":null}': True, r'{"\u0061":1}': True, '{"b":"a"}': False, '{"b":{"a":1}}': False, "{}": False},
+    ),
     "json text": (
         member(json_text),
         {'{"a":1.2e7}': "12000000", '{"a":3.0}': "3", '{"a":"1E3"}': "1E3", '{"a":5e-7}': "0.0000005", "{}": None},

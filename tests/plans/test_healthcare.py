@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.loads.dimensions import IntegrityError
 from lakewright.plans.healthcare import finance_reports, queries, sql
@@ -85,6 +86,15 @@ def test_patient_estimates_are_close_and_ignore_repeats(spark, rough_dir):
     assert all(estimates[row["provider_id"]]["approx_patients"] == row["approx_patients"] for row in records(doubled))
 
 
+def test_estimates_of_many_patients_depend_on_neither_order_nor_partitions(spark):
+    claims = spark.range(60_000).selectExpr("string(ceil(log2(id + 1))) AS provider_id", "string(id) AS patient_id")
+    arrangements = [claims.coalesce(1), claims.orderBy(F.desc("patient_id")), claims.union(claims).repartition(50)]
+    first, *others = (tuples(finance_reports.approx_patients_per_provider(rows)) for rows in arrangements)
+    assert all(estimate == pytest.approx(rows, rel=0.05, abs=2) for _, rows, estimate in first)
+    assert all([row[2] for row in other] == [row[2] for row in first] for other in others)
+    assert tuples(finance_reports.approx_patients_per_provider(claims.limit(0))) == [(None, 0, 0)]
+
+
 def test_no_show_risk_ranks_and_calibrates_held_out_appointments(spark, larger_dir):
     scored = pd.DataFrame(records(queries.no_show_risk_model(spark, larger_dir)))
     absent, present = scored["is_no_show"].sum(), (~scored["is_no_show"]).sum()

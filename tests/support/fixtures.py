@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tests run many short queries, for which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("lakewright-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
