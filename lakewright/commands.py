@@ -3,9 +3,11 @@
 Each function is a command of the command line, and each of its parameters an option.
 """
 
+import json
 import logging
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from lakewright.plans.carriers.load import CarrierLoad
 from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES
 from lakewright.plans.gaming.events import EVENTS
 from lakewright.plans.gaming.stream import PlayerSessions, PlayerStats
+from lakewright.plans.healthcare.bronze import BronzeLayer
 from lakewright.plans.healthcare.medallion import LAYERS, Medallion, Sources
 from lakewright.plans.healthcare.no_show_model import NoShowModel
 from lakewright.plans.healthcare.patients import PATIENTS, promotable
@@ -53,6 +56,7 @@ from lakewright.plans.trackers.live_feed import LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES
 from lakewright.plans.trackers.workflow import run_match_workflow
 from lakewright.sources.browsing import list_tables, list_versions, run_sql
+from lakewright.sources.jdbc import DatabaseTable
 from lakewright.sources.landing import LANDING_FILES, read_landing_area, watch_landing_area
 from lakewright.sources.warehouse import Warehouse
 
@@ -74,8 +78,10 @@ OPTION_CHOICES = {"job": STREAMS, "layer": LAYERS}
 OPTION_HELP = {
     "appointments": "the folder with the CSV export of appointments",
     "claims": "the folder with the CSV export of claims",
+    "connections": "how many connections read at once",
     "cutoff": "the first day to score; the model learns from the days before",
     "data": "the folder that holds the input tables as <name>.parquet",
+    "database": "a JSON file with the JDBC url, the table and any properties, such as user and password",
     "extract_date": "the night of the extract",
     "file_mb": "the size of the new files",
     "history_until": "rows recorded before this day are copied in batches, later ones are synced",
@@ -163,6 +169,14 @@ def gate_calls(warehouse: Warehouse, landing: str, max_invalid_pct: int = MAX_IN
     return gate_call_files(read_landing_area(warehouse.spark, landing), warehouse, max_invalid_pct)
 
 
+def load_patients(warehouse: Warehouse, database: str, connections: int = 8) -> DataFrame:
+    """Extract the patients that changed in the live register, and upsert them into bronze."""
+    source = DatabaseTable(watermark_column="last_modified_date", **json.loads(Path(database).read_text()))
+    bronze = BronzeLayer(warehouse)
+    bronze.load_patients(bronze.extract_patients(source, connections))
+    return bronze.patient_runs.read()
+
+
 def medallion(
     warehouse: Warehouse,
     data: str | None = None,

@@ -23,7 +23,8 @@ SKETCH_BITS = 14
 def revenue_by_payer(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Billed, approved, net and denied amounts per payer of the patient, and the share of the billed amount denied."""
     payers = patients.select("patient_id", "insurance_payer")
-    return _revenue(_amounts_per(claims, "patient_id").join(payers, "patient_id"), "insurance_payer")
+    per_patient = _amounts_per(claims, "patient_id").join(payers, "patient_id")
+    return _revenue(per_patient, "insurance_payer").orderBy(F.desc("total_billed"), "insurance_payer")
 
 
 def revenue_by_fiscal_quarter(star: ClaimsStar) -> DataFrame:
@@ -65,7 +66,7 @@ def monthly_trend(claims: DataFrame) -> DataFrame:
         total("billed_amount").alias("total_billed"),
         total("denied_amount").alias("total_denied"),
     )
-    return monthly.drop("month")
+    return monthly.orderBy("month").drop("month")
 
 
 def top_diagnoses(claims: DataFrame, count: int = 5) -> DataFrame:

@@ -250,7 +250,7 @@ class Table:
         columns = self._partition_columns + (self.cluster_by or self.keys)
         rows = self.read(before)
         written = self._write(before, arrange(rows, columns, files) if columns else rows.repartition(files))
-        return self._publish_whole(before, "compact", written, before.schema)
+        return self._publish_whole(before, "compact", written._replace(measures=before.measures), before.schema)
 
     def forget_history(self) -> Version:
         """Make every earlier version unreadable, whatever the retention."""

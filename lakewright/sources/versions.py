@@ -35,6 +35,7 @@ class Version:
 
     Attributes:
         row_count: the rows of the table, or ``None`` if only a scan can tell.
+        measures: the aggregates of the rows that were written last; a compaction keeps them.
         folders: what the table consists of, each as ``<write>`` or ``<write>/<column>=<value>``.
         upsert_folders: further folders, whose rows supersede those of earlier writes with the same key.
         batch_folders: the folders that the latest append added.

@@ -52,7 +52,9 @@ def test_a_night_moves_only_its_changes_and_can_be_repeated(warehouse, logs):
     assert tuples(load.validations.read_last_batch(), "status", "shipments") == [("Booked", 465), ("In Transit", 115)]
 
     before = tuples(load.shipments.read())
-    assert load.run(source, night(2))["run_status"] == "No new records"
+    load.validations.compact()
+    repeated = load.run(source, night(2))
+    assert (repeated["run_status"], repeated["table_rows"]) == ("No new records", 580)
     assert tuples(load.shipments.read()) == before and load.watermark == noon(2)
 
 

@@ -72,8 +72,10 @@ def test_database_changes_are_read_once_each_over_balanced_connections(spark):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url, mark = f"jdbc:derby:memory:test{uuid.uuid4().hex}", utc("2025-03-09 02:30:00.000001")
     times = [mark + timedelta(microseconds=number**5) for number in range(-20, 401)]
-    stored = [(number, time.replace(tzinfo=None)) for number, time in enumerate(times)]
-    frame(spark, "id int, modified timestamp_ntz", stored).write.jdbc(f"{url};create=true", "source")
+    frame(spark, "modified timestamp_ntz", []).write.jdbc(f"{url};create=true", "source")
+    stored = ", ".join(f"TIMESTAMP('{time.replace(tzinfo=None)}')" for time in times)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    connection.createStatement().execute(f"INSERT INTO source VALUES {stored}")
     source = DatabaseTable(url, "source", "modified")
 
     changes = source.read_changes(spark, mark, connections=4)

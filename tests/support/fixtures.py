@@ -8,21 +8,23 @@ import pytest
 from lakewright import Warehouse, build_session
 from tests.support.rough_tables import write_empty_tables, write_rough_tables
 
+# Tests run many short queries, for which the optimising compiler never pays off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # With these settings Spark plans as for tables too large to broadcast or to fit one partition.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is hours and a half off UTC, so that any dependence on it shows."""
+    """A session and a JVM in two odd time zones, so that any dependence on either shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        # Tests run many short queries, for which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=Asia/Kathmandu {_QUICK_JVM}",
     }
     session = build_session("lakewright-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
