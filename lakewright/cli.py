@@ -18,6 +18,7 @@ SHOWN_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the ``arguments``, by default those of the process, name."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if command == "list":

@@ -43,6 +43,8 @@ from lakewright.plans.meters.spikes import SUSPECTS_TABLE, separate_spikes
 from lakewright.plans.payments.gates import MAX_QUARANTINED_PCT, PaymentGates
 from lakewright.plans.payments.quarantine import PaymentQuarantine
 from lakewright.plans.privacy import erasure
+from lakewright.plans.privacy.access import FacilityAccess
+from lakewright.plans.privacy.masking import view_for
 from lakewright.plans.privacy.pseudonyms import SaltVault, export_claims
 from lakewright.plans.privacy.research import LEAST_GROUP_SIZE, share_aggregate
 from lakewright.plans.privacy.scan import publish_classification
@@ -56,6 +58,7 @@ from lakewright.plans.trackers.live_feed import LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES
 from lakewright.plans.trackers.workflow import run_match_workflow
 from lakewright.sources.browsing import list_tables, list_versions, run_sql
+from lakewright.sources.control import FAILED
 from lakewright.sources.jdbc import DatabaseTable
 from lakewright.sources.landing import LANDING_FILES, read_landing_area, watch_landing_area
 from lakewright.sources.warehouse import Warehouse
@@ -83,7 +86,9 @@ OPTION_HELP = {
     "data": "the folder that holds the input tables as <name>.parquet",
     "database": "a JSON file with the JDBC url, the table and any properties, such as user and password",
     "extract_date": "the night of the extract",
+    "failed": "only the runs that failed",
     "file_mb": "the size of the new files",
+    "grants": "a Parquet table with a user_id and a facility_id for each grant",
     "history_until": "rows recorded before this day are copied in batches, later ones are synced",
     "inbox": "the folder in which Parquet files appear",
     "interval": "keep running, with a batch this often (such as '5 seconds'); otherwise catch up and end",
@@ -99,10 +104,12 @@ OPTION_HELP = {
     "resolved": "a Parquet table with the file_path of each repaired file; only those are routed again",
     "resume": "go on from the first layer that is not complete",
     "retained_versions": "how many versions of the table stay readable from now on",
+    "role": "the reader's role in the masking policy",
     "statement": "Spark SQL that names tables in braces, such as {gold/fact_claims} or {silver/shipments@2025-03-28}",
     "strict": "fail if a claim has no dimension member",
     "table": "the table's name in the warehouse, such as silver/shipments",
     "threshold_pct": "a greater share of delayed legs raises an alert",
+    "user": "the reader's user_id in the grants",
     "vault": "where the secret salts are kept, apart from the warehouse",
     "warehouse": "the folder in which the jobs keep their tables",
     "z_order": "interleave the cluster columns",
@@ -206,6 +213,23 @@ def score_no_shows(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return warehouse.store("gold/no_show_risks", model.score(appointments.where(~is_past), "appointment_id"))
 
 
+def masked_patients(warehouse: Warehouse, role: str) -> DataFrame:
+    """Serve the silver patients as one role may see them."""
+    return view_for(SilverLayer(warehouse).patients.read(), role)
+
+
+def grant_facilities(warehouse: Warehouse, grants: str) -> DataFrame:
+    """Replace the grants on claims, and list how much each user can now see."""
+    access = FacilityAccess(warehouse)
+    access.set_grants(warehouse.spark.read.parquet(grants))
+    return access.review(SilverLayer(warehouse).claims.read())
+
+
+def visible_claims(warehouse: Warehouse, user: str) -> DataFrame:
+    """Serve the silver claims of the facilities that are granted to one user."""
+    return FacilityAccess(warehouse).visible_claims(SilverLayer(warehouse).claims.read(), user)
+
+
 def export_pseudonymised_claims(warehouse: Warehouse, vault: str) -> DataFrame:
     """Export the silver claims with a salted hash in place of the patient."""
     return export_claims(SilverLayer(warehouse).claims.read(), SaltVault(Warehouse(warehouse.spark, vault)), warehouse)
@@ -296,6 +320,22 @@ def stream(warehouse: Warehouse, job: str, inbox: str, interval: str | None = No
     streaming_job(warehouse).start(dataset.read_stream(warehouse.spark, inbox), interval).awaitTermination()
 
 
+def runs(warehouse: Warehouse, failed: bool = False) -> DataFrame:
+    """List the runs of all jobs, latest first."""
+    logged = warehouse.runs().orderBy(F.desc("run_timestamp"))
+    return logged.where(F.col("run_status") == FAILED) if failed else logged
+
+
+def watermarks(warehouse: Warehouse) -> DataFrame:
+    """List how the watermark of each source has moved, latest first."""
+    return warehouse.watermarks().history().orderBy(F.desc("set_at"))
+
+
+def measurements(warehouse: Warehouse) -> DataFrame:
+    """List the figures that jobs have reported, such as rows dropped per rule, latest first."""
+    return warehouse.measurements().orderBy(F.desc("measured_at"), "measure")
+
+
 def tables(warehouse: Warehouse) -> DataFrame:
     """List the stored tables with their files, bytes, rows and columns."""
     return list_tables(warehouse)

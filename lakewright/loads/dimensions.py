@@ -32,9 +32,11 @@ class Dimension:
 
     @classmethod
     def at(cls, warehouse: Warehouse, name: str, natural_key: str, surrogate_key: str) -> "Dimension":
+        """The dimension kept in the table ``name``, whether or not it exists yet."""
         return cls(warehouse.table(name, keys=[natural_key]), natural_key, surrogate_key)
 
     def read(self) -> DataFrame:
+        """The stored members with their keys."""
         return without_audit(self.table.read())
 
     def rebuild(self, members: DataFrame) -> None:

@@ -15,14 +15,17 @@ class Rule:
     condition: str
 
     def failed(self) -> Column:
+        """Whether a row fails the rule; never null."""
         return F.expr(f"({self.condition}) IS NOT TRUE")
 
 
 def required(name: str, column: str) -> Rule:
+    """There is a value."""
     return Rule(name, f"{column} IS NOT NULL")
 
 
 def positive(name: str, column: str) -> Rule:
+    """Above zero."""
     return Rule(name, f"{column} > 0")
 
 
@@ -38,6 +41,7 @@ def in_range(name: str, column: str, low: float | str, high: float | str, allow_
 
 
 def before(name: str, earlier: str, later: str) -> Rule:
+    """One column is strictly below another."""
     return Rule(name, f"{earlier} < {later}")
 
 
@@ -74,6 +78,7 @@ class RuleSet:
         return rows.where(" AND ".join(f"({rule.condition})" for rule in self))
 
     def passed(self) -> Column:
+        """Whether a row passes every rule; never null."""
         return F.isnull(self.first_failure())
 
     def first_failure(self) -> Column:

@@ -20,6 +20,7 @@ class Span(NamedTuple):
     last: Column
 
     def holds(self, column: str) -> Column:
+        """Whether a time lies from the first to the last, inclusive."""
         return F.col(column).between(self.first, self.last)
 
 

@@ -49,9 +49,11 @@ class PlayerStats:
         self.stats = warehouse.table("gold/player_stats", keys=["user_id"], cluster_by=["user_id"])
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of events in any order."""
         return start_job(events, self.apply_batch, self.warehouse, "player_stats", interval)
 
     def apply_batch(self, events: DataFrame, batch: int) -> None:
+        """Add the batch's new events to the totals of their players."""
         unseen = land_unseen(player_events(events), self.counted, "ts", batch)
         totals = player_totals(unseen)
         if self.stats.exists():
@@ -60,6 +62,7 @@ class PlayerStats:
         self.stats.upsert(totals, batch=batch)
 
     def of_player(self, user_id: int) -> DataFrame:
+        """One player's row; none for an unknown player."""
         return self.stats.read().where(F.col("user_id") == user_id)
 
 
@@ -74,6 +77,7 @@ class PlayerSessions:
         )
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of events in any order."""
         return start_job(events, self.apply_batch, self.warehouse, "player_sessions", interval)
 
     def apply_batch(self, events: DataFrame, batch: int) -> None:

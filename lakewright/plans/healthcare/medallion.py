@@ -56,6 +56,7 @@ class Medallion:
         return LAYERS[completed:] or LAYERS
 
     def run_layer(self, layer: str) -> None:
+        """Run and log one of the ``LAYERS``."""
         build = {"bronze": self._load_bronze, "silver": self._rebuild_silver, "gold": self._rebuild_gold}[layer]
         with self.log.run(layer=layer):
             build()

@@ -3,8 +3,7 @@
 import logging
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -23,17 +22,19 @@ FEATURE_SLOTS = 2**14
 UNINFORMED_RISK = 0.5
 
 
-def _booking_features() -> dict[str, Column]:
-    """What is known when an appointment is booked. Text is a category; numbers are scaled to about one."""
+def _with_features(appointments: DataFrame, kept: Column, slots: int) -> DataFrame:
+    """``kept`` and the ``features`` known at booking. Text is a category; numbers are scaled to about one."""
     clock = utc_clock("scheduled_date_time")
     age = F.when(F.col("patient_age").between(0, 120), F.col("patient_age"))
-    return {
+    inputs = {
         **{name: F.col(name) for name in CATEGORIES},
         "hour": F.hour(clock).cast("string"),
         "weekday": F.dayname(clock),
         "duration": F.col("duration_scheduled_mins").cast("string"),
         "age": (age - 45) / 50,
     }
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=slots)
+    return hasher.transform(appointments.select(kept, *named(inputs))).drop(*inputs)
 
 
 class NoShowModel:
@@ -49,16 +50,15 @@ class NoShowModel:
 
     def train(self, past_appointments: DataFrame) -> None:
         """Fit and store a new model. Without any appointments nothing is stored."""
-        features, label = _booking_features(), F.col("is_no_show").cast("double").alias("label")
-        examples = checkpointed(past_appointments.select(*named(features), label))
+        label = F.col("is_no_show").cast("double").alias("label")
+        examples = checkpointed(_with_features(past_appointments, label, FEATURE_SLOTS))
         training_rows = examples.count()
         if not training_rows:
             return
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
         # Without standardisation the penalty falls hardest on rare categories, such as a provider with few bookings.
         regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=25, tol=1e-4, family="binomial")
         name = f"models/no_show/{uuid.uuid4().hex}"
-        Pipeline(stages=[hasher, regression]).fit(examples).save(self.warehouse.path(name))
+        regression.fit(examples).save(self.warehouse.path(name))
         self.registry.append({"model": name, "training_rows": training_rows})
 
     def score(self, appointments: DataFrame, *kept_columns: str) -> DataFrame:
@@ -67,6 +67,6 @@ class NoShowModel:
         if not latest:
             logger.warning("No model has been trained; every appointment gets the risk %s", UNINFORMED_RISK)
             return appointments.select(*kept_columns, F.lit(UNINFORMED_RISK).alias("no_show_risk"))
-        model = PipelineModel.load(self.warehouse.path(latest[0]["model"]))
-        bookings = appointments.select(F.struct(*kept_columns).alias("kept"), *named(_booking_features()))
+        model = LogisticRegressionModel.load(self.warehouse.path(latest[0]["model"]))
+        bookings = _with_features(appointments, F.struct(*kept_columns).alias("kept"), model.numFeatures)
         return model.transform(bookings).select("kept.*", vector_to_array("probability")[1].alias("no_show_risk"))

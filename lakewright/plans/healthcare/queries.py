@@ -168,7 +168,8 @@ def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per status, with total and mean amounts."""
-    return finance_reports.status_summary(clean_claims(spark, data_dir))
+    claims = clean_claims(spark, data_dir, "claim_status", "billed_amount", "approved_amount")
+    return finance_reports.status_summary(claims)
 
 
 def denial_rate_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +194,8 @@ def approx_patients_per_provider(spark: SparkSession, data_dir: str) -> DataFram
 
 def appointment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of appointments by status and by telemedicine."""
-    return clinical_reports.appointment_shares(clean_appointments(spark, data_dir))
+    appointments = clean_appointments(spark, data_dir, "appointment_status", "is_telemedicine")
+    return clinical_reports.appointment_shares(appointments)
 
 
 def appointment_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +205,8 @@ def appointment_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_and_copay_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wait and copay of completed appointments, per type."""
-    return clinical_reports.wait_and_copay_by_type(clean_appointments(spark, data_dir))
+    columns = ("appointment_type", "appointment_status", "wait_time_mins", "copay_amount")
+    return clinical_reports.wait_and_copay_by_type(clean_appointments(spark, data_dir, *columns))
 
 
 def facility_operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +226,11 @@ def patient_base_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits_with_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encounter, marked where a visit was never billed or a claim has no visit."""
-    return clinical_reports.visits_with_claims(clean_appointments(spark, data_dir), clean_claims(spark, data_dir))
+    parties = ("patient_id", "provider_id")
+    return clinical_reports.visits_with_claims(
+        clean_appointments(spark, data_dir, "appointment_id", *parties, "scheduled_date_time", "appointment_status"),
+        clean_claims(spark, data_dir, "claim_id", *parties, "service_date", "billed_amount"),
+    )
 
 
 def no_show_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:

@@ -46,12 +46,15 @@ class SilverLayer:
         )
 
     def rebuild_patients(self, bronze: DataFrame) -> DataFrame:
+        """Replace and return silver patients, from typed rows that hold each patient once."""
         return self._rebuild(SILVER_PATIENTS, bronze, self.patients)
 
     def rebuild_claims(self, bronze: DataFrame) -> DataFrame:
+        """Replace and return silver claims, from the all-text export."""
         return self._rebuild(SILVER_CLAIMS, bronze, self.claims)
 
     def rebuild_appointments(self, bronze: DataFrame) -> DataFrame:
+        """Replace and return silver appointments, from the all-text export."""
         return self._rebuild(SILVER_APPOINTMENTS, bronze, self.appointments)
 
     def _rebuild(self, refinement: Refinement, bronze: DataFrame, table: Table) -> DataFrame:

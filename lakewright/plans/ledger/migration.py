@@ -73,6 +73,7 @@ class LedgerMigration:
         return report.read(version)
 
     def is_cut_over(self) -> bool:
+        """Whether readers may switch to the target."""
         return bool(self._finished("cutover"))
 
     def _figures(self, side: str) -> list[Column]:

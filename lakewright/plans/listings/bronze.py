@@ -8,6 +8,7 @@ from lakewright.sources.warehouse import Warehouse
 
 
 def bronze_listings(warehouse: Warehouse) -> Table:
+    """The bronze table, with a folder per region."""
     return warehouse.table("bronze/listings", partition_by="source_region")
 
 

@@ -52,6 +52,7 @@ SILVER_LISTINGS = Refinement(
 
 
 def silver_table(warehouse: Warehouse) -> Table:
+    """The silver table, sorted by what reports filter on."""
     return warehouse.table("silver/listings", cluster_by=["country", "status", "property_type"])
 
 

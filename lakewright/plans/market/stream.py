@@ -83,6 +83,7 @@ class PriceAlerts:
         return start_job(ticks, self.apply_batch, self.warehouse, "price_alerts", interval)
 
     def apply_batch(self, ticks: DataFrame, batch: int) -> None:
+        """Update the reference windows, then judge the trades that are new or whose reference may have changed."""
         first_trade = self.references.apply_batch(ticks, batch)
         if first_trade is None and self.alerts.exists():
             return

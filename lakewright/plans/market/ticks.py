@@ -32,6 +32,7 @@ MAX_DELAY = timedelta(minutes=10)
 
 
 def too_late() -> Column:
+    """Whether a tick was received too long after its trade to count in live prices."""
     return F.unix_micros("received_at") - F.unix_micros("traded_at") > micros(MAX_DELAY)
 
 

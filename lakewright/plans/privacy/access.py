@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import or_zero, total
 from lakewright.operators.joins import lookup
+from lakewright.session import staged
 from lakewright.sources.warehouse import Warehouse
 
 
@@ -12,7 +13,6 @@ class FacilityAccess:
     """The stored grants, and the views of claims that follow from them."""
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
         self.grants = warehouse.table("governance/facility_grants")
 
     def set_grants(self, grants: DataFrame) -> None:
@@ -30,14 +30,13 @@ class FacilityAccess:
         Joining claims with grants would copy a facility's claims for each of its users. Claims and amounts add up
         over facilities instead, so only facility totals are joined.
         """
-        work, grants = Warehouse.scratch(self.warehouse.spark, "access-review"), self.grants.read()
-        attendance = work.store("attendance", _attendance(claims))
+        grants, attendance = self.grants.read(), staged(_attendance(claims))
         facilities = attendance.groupBy("facility_id").agg(
             F.count("*").alias("patients"), F.sum("claims").alias("claims"), F.sum("billed").alias("billed")
         )
-        users = work.store("users", _totals_per_user(lookup(grants, facilities, ["facility_id"])))
+        users = staged(_totals_per_user(lookup(grants, facilities, ["facility_id"])))
         further = _patients_beyond_largest(users, grants, attendance.select("facility_id", "patient_id"))
-        return lookup(users, work.store("further", further), ["grant_set"]).select(
+        return lookup(users, staged(further), ["grant_set"]).select(
             "user_id",
             "granted_facilities",
             or_zero("claims").alias("visible_claims"),

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.numbers import or_zero
 from lakewright.operators.joins import lookup
 from lakewright.operators.shaping import literal_rows
-from lakewright.operators.summaries import measure
+from lakewright.operators.summaries import measure, value_counts
 from lakewright.session import cached, run_together
 from lakewright.sources.journal import Journal, Record
 from lakewright.sources.table import Table
@@ -79,11 +80,12 @@ def _erase(table: Table, requested: DataFrame) -> Record:
 
 
 def _census(table: Table, requested: DataFrame) -> dict[str, int]:
-    marks = requested.withColumn("requested_id", F.col("patient_id"))
-    marked = lookup(table.read().select("patient_id"), marks, ["patient_id"])
+    """Rows are counted per patient before they meet the requests, so a patient with very many is one row."""
+    per_patient = value_counts(table.read(), ["patient_id"], "row_count")
+    marked = per_patient.join(requested.withColumn("is_requested", F.lit(True)), "patient_id", "left")
     counters = {
-        "rows": F.count("*"),
-        "requested_rows": F.count("requested_id"),
-        "requested_patients": F.count_distinct("requested_id"),
+        "rows": or_zero(F.sum("row_count")),
+        "requested_rows": or_zero(F.sum(F.when(F.col("is_requested"), F.col("row_count")))),
+        "requested_patients": F.count("is_requested"),
     }
     return measure(marked, counters)

@@ -23,6 +23,7 @@ PATIENT_POLICY: Policy = {
 
 
 def roles_of(policy: Policy) -> list[str]:
+    """The roles that a policy knows."""
     return list(dict.fromkeys(role for masks in policy.values() for role in masks))
 
 

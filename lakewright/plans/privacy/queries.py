@@ -11,7 +11,7 @@ from lakewright.plans.healthcare.patients import PATIENTS
 from lakewright.plans.ledger.entries import LEDGER_ENTRIES
 from lakewright.plans.privacy.encryption import KEY_BYTES, PROTECTED_PATIENT_COLUMNS, EncryptedTable
 from lakewright.plans.privacy.masking import PATIENT_POLICY, roles_of, views_for
-from lakewright.plans.privacy.pseudonyms import SaltVault, export_claims
+from lakewright.plans.privacy.pseudonyms import EXPORTED_FACTS, SaltVault, export_claims
 from lakewright.plans.privacy.research import share_aggregate
 from lakewright.plans.privacy.scan import publish_classification
 from lakewright.sources.warehouse import Warehouse
@@ -39,7 +39,8 @@ def patient_role_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of claims in which a salted hash stands for the patient."""
-    return export_claims(clean_claims(spark, data_dir), SaltVault(Warehouse.scratch(spark, "vault")), _scratch(spark))
+    claims = clean_claims(spark, data_dir, "claim_id", "patient_id", *EXPORTED_FACTS)
+    return export_claims(claims, SaltVault(Warehouse.scratch(spark, "vault")), _scratch(spark))
 
 
 def pii_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def pii_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def research_anonymous_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims by coarse patient traits, for groups of at least five patients."""
-    return share_aggregate(clean_claims(spark, data_dir), clean_patients(spark, data_dir), _scratch(spark))
+    claims = clean_claims(spark, data_dir, "patient_id", "billed_amount")
+    return share_aggregate(claims, clean_patients(spark, data_dir), _scratch(spark))
 
 
 def _scratch(spark: SparkSession) -> Warehouse:

@@ -30,6 +30,8 @@ DATASETS = (
 
 
 class OrderDatabase(NamedTuple):
+    """The source tables of the star schema."""
+
     lineitem: DataFrame
     orders: DataFrame
     customer: DataFrame

@@ -31,6 +31,7 @@ class RetailStar:
         self.returns = warehouse.table("gold/fact_returns")
 
     def rebuild(self, source: OrderDatabase) -> None:
+        """Replace the dimensions and then both facts, and report the orphans of each."""
         self._rebuild_dimensions(source)
         self._rebuild_facts(source)
 

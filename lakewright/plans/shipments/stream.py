@@ -22,9 +22,11 @@ class LiveShipments:
         self.shipments = warehouse.table("silver/live_shipments", keys=["shipment_id"], cluster_by=FILTER_COLUMNS)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of shipment records in any order."""
         return start_job(changes, self.apply_batch, self.warehouse, "live_shipments", interval)
 
     def apply_batch(self, changes: DataFrame, batch: int) -> None:
+        """Store the newest clean record of each shipment in the batch."""
         newest = CURRENT_SHIPMENTS.refine(changes)
         if self.shipments.exists():
             # A stored row older than the whole batch cannot win, so file statistics spare most of the table.

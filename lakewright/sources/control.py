@@ -18,7 +18,7 @@ SUCCESS, NO_NEW_RECORDS, FAILED = "Success", "No new records", "Failed"
 MAX_ERROR_CHARACTERS = 500
 
 _WATERMARK_TYPES = {"table_name": "string", "load_pattern": "string", "watermark": "timestamp", "set_at": "timestamp"}
-_RUN_TYPES = {
+RUN_TYPES = {
     "run_id": "string",
     "run_timestamp": "timestamp",
     "run_status": "string",
@@ -45,6 +45,7 @@ class Watermarks:
             self._journal.append(*marks.values(), *new)
 
     def get(self, table_name: str) -> datetime | None:
+        """The mark of a table that has been seeded."""
         return self._marks()[table_name]["watermark"]
 
     def advance(self, table_name: str, watermark: datetime | None) -> datetime | None:
@@ -61,6 +62,10 @@ class Watermarks:
         marks[table_name].update(watermark=watermark, set_at=datetime.now(UTC))
         self._journal.append(*marks.values())
 
+    def history(self) -> DataFrame:
+        """Every mark that has been set, with its table and the time at which it was."""
+        return self._journal.read().distinct()
+
     def _marks(self) -> dict[str, Record]:
         return {record["table_name"]: record for record in self._journal.last_entry()}
 
@@ -69,7 +74,7 @@ class RunLog:
     """One row per run of a job: the common columns and those the job declares in ``types``."""
 
     def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str]):
-        self._journal = Journal(spark, path, {**_RUN_TYPES, **types})
+        self._journal = Journal(spark, path, {**RUN_TYPES, **types})
         self._journal.create()
 
     @contextmanager
@@ -87,6 +92,7 @@ class RunLog:
             self._journal.append(row)
 
     def last_run(self) -> Record | None:
+        """The row of the run that ended last, if there was any."""
         entry = self._journal.last_entry()
         return entry[0] if entry else None
 

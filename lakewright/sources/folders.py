@@ -63,6 +63,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def remove(self, name: str) -> None:
+        """Delete a subfolder with all it holds. Only for folders that the caller made."""
         self._files.delete(self._at(name), True)
 
     def _at(self, name: str):

@@ -97,6 +97,7 @@ class Table:
         return self._versions.last_number() > 0
 
     def current(self) -> Version:
+        """The latest published version."""
         entry = self._versions.last_entry()
         return Version(**entry[0]) if entry else Version()
 
@@ -147,10 +148,12 @@ class Table:
         return self._scan(version.schema, version.batch_folders).drop(_WRITE, _DELETED, FILE)
 
     def count(self, version: Version | None = None) -> int:
+        """The rows of a version; they are scanned only if no write has counted them."""
         version = version or self.current()
         return self.read(version).count() if version.row_count is None else version.row_count
 
     def stats(self) -> TableStats:
+        """The files, bytes and rows of the current version."""
         version = self.current()
         return TableStats(*self._data.usage(*version.all_folders), self.count(version))
 

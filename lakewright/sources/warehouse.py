@@ -6,9 +6,11 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewright.session import scratch_folder
-from lakewright.sources.control import RunLog, Watermarks
+from lakewright.sources.control import RUN_TYPES, RunLog, Watermarks
+from lakewright.sources.datasets import schema_of
 from lakewright.sources.folders import Folder
 from lakewright.sources.journal import Journal
 from lakewright.sources.table import VERSIONS_FOLDER, Arrangement, Table
@@ -56,12 +58,21 @@ class Warehouse:
             self.report(table, **{f"{name}_{moment}": value for name, value in stats._asdict().items()})
 
     def journal(self, name: str, types: dict[str, str]) -> Journal:
+        """The control table ``name``, with the given columns."""
         return Journal(self.spark, self.path(f"control/{name}"), types)
 
     def run_log(self, job: str, types: Mapping[str, str]) -> RunLog:
+        """The log of a job's runs, which is created if it is absent."""
         return RunLog(self.spark, self.path(f"control/{job}_runs"), types)
 
+    def runs(self) -> DataFrame:
+        """The runs of all jobs that have logged here, with the columns that every log has."""
+        names = Folder(self.spark, self.path("control")).find("*_runs")
+        logs = self.spark.read.schema(schema_of(RUN_TYPES)).json([self.path(f"control/{name}") for name in names])
+        return logs.select(F.regexp_extract("_metadata.file_path", r"(\w+)_runs/[^/]*\z", 1).alias("job"), "*")
+
     def watermarks(self) -> Watermarks:
+        """The marks of all sources that are loaded into this warehouse."""
         return Watermarks(self.spark, self.path("control/watermarks"))
 
     def report(self, table: Table, **measures: Any) -> None:

@@ -17,8 +17,8 @@ def prices(spark, warehouse):
     return table
 
 
-def test_an_unused_warehouse_has_no_tables(warehouse):
-    assert list_tables(warehouse).isEmpty()
+def test_an_unused_warehouse_has_neither_tables_nor_runs(warehouse):
+    assert list_tables(warehouse).isEmpty() and warehouse.runs().isEmpty()
 
 
 def test_tables_and_versions_are_listed_with_their_sizes(warehouse, prices):

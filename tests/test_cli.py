@@ -73,6 +73,9 @@ def test_shipments_are_loaded_compacted_queried_and_restored(run, data):
     assert tuples(run("history", table="silver/shipments"), "version_no", "table_rows") == list(enumerate(sizes, 1))
     assert values(run("sql", statement="SELECT count(*) AS n FROM {silver/shipments@2025-03-26}"), "n") == sizes[:1]
     assert sum(values(run("restore-shipments", extract_date="2025-03-26"), "shipments")) == sizes[0]
+    assert tuples(run("runs"), "job", "run_status") == [("shipments", "Success")] * 2
+    assert run("runs", "--failed").isEmpty() and run("watermarks").count() == 4
+    assert "files_after" in values(run("measurements"), "measure")
     run("merge-status-history", data=data, extract_date="2025-03-26")
     assert "silver/shipment_status_history" in values(run("tables"), "table_name")
 
@@ -104,6 +107,10 @@ def test_the_medallion_feeds_the_exports_and_an_erasure(run, spark, data, tmp_pa
     assert_equals_query(run("export-research-data"), "research_anonymous_aggregate")
     assert "patient_id" not in run("export-pseudonymised-claims", vault=tmp_path / "vault").columns
     assert all(0 < risk < 1 for risk in values(run("score-no-shows", cutoff="2025-01-01"), "no_show_risk"))
+    assert set(values(run("masked-patients", role="analyst"), "ssn")) == {None}
+    grants = run("sql", statement="SELECT 'clerk' AS user_id, min(facility_id) AS facility_id FROM {gold/dim_facility}")
+    (visible,) = values(run("grant-facilities", grants=grants.inputFiles()[0]), "visible_claims")
+    assert run("visible-claims", user="clerk").count() == visible > 0
 
     first_patient = "SELECT min(patient_id) AS patient_id FROM {gold/fact_claims}"
     request = run("sql", statement=first_patient)
