@@ -56,8 +56,9 @@ def _join_intervals(
     in_order = Window.partitionBy(*keys).orderBy("_time")
     best_so_far = {value: F.max(value).over(in_order) for value in values}
     intervals = quotes.withColumns({**best_so_far, "_until": F.lead("_time").over(in_order)})
+    lasting = intervals.where("_until IS NULL OR _until > _time")
     touched = F.sequence(_slot("_time"), F.coalesce(_slot("_until"), F.col("_slots") + 1))
-    slotted = intervals.join(F.broadcast(grids), keys).select(
+    slotted = lasting.join(F.broadcast(grids), keys).select(
         *(F.col(key).alias(f"_{key}") for key in keys), F.explode(touched).alias("_slot"), "_time", "_until", *values
     )
     time = F.col(fact_time)

@@ -39,7 +39,7 @@ def narrow_down(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 
     This only spares a later step work: it must give the same result on all rows, which it gets otherwise.
     """
-    wanted_keys = wanted.select(*keys)
+    wanted_keys = wanted.select(*keys).distinct()
     if not fits_broadcast(wanted_keys):
         return rows
     return rows.join(F.broadcast(wanted_keys), list(keys), "left_semi").select(*rows.columns)

@@ -20,7 +20,6 @@ def number_rows(rows: DataFrame, number: str, *order: ColumnOrName, start: int =
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ranged = checkpointed(rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position}))
-    ranges = ranged.rdd.getNumPartitions()
-    sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
-    firsts = F.lit(list(accumulate((sizes.get(index, 0) for index in range(ranges - 1)), initial=start)))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    firsts = F.lit(list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)))
     return ranged.select((F.get(firsts, "_range") + F.col("_position")).alias(number), *rows.columns)

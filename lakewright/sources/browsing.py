@@ -1,8 +1,8 @@
 """Looking into a warehouse: what tables it has, how they came about, and ad hoc SQL over them."""
 
+import re
 from datetime import UTC, date, datetime
 from functools import partial
-from string import Formatter
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,8 @@ from lakewright.session import run_together
 from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
 
+_QUOTED_TEXT_OR_TABLE = re.compile(r"""(['"])(?:\\.|[^\\])*?\1|\{(?P<name>[^{}@]+)(?:@(?P<as_of>[^{}]+))?\}""")
+
 _TABLE_TYPES = {
     "table_name": "string",
     "version_no": "bigint",
@@ -44,6 +46,8 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
 def list_versions(table: Table) -> DataFrame:
     """The readable versions, each with its business date, the rows it wrote and the rows it holds."""
     versions = table.versions()
+    if not versions:
+        raise FileNotFoundError(f"No table has been written at {table.path}")
     sizes = run_together(table.spark, *(partial(table.count, version) for version in versions))
     listing = [
         (version.number, version.operation, version.business_date, version.rows_written, size, version.committed_at)
@@ -55,14 +59,23 @@ def list_versions(table: Table) -> DataFrame:
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL that names stored tables in braces, as in ``SELECT * FROM {gold/fact_claims}``.
 
-    ``{silver/shipments@2025-03-28}`` is the table as of a business date, and ``{silver/shipments@20250328T0600}``
-    the table as it had been committed by a UTC time.
+    ``{silver/shipments@2025-03-28}`` is the table as of a business date, and ``{silver/shipments@2025-03-28T06:00}``
+    the table as it had been committed by a UTC time. Braces within quotes are left alone.
     """
-    references = {name for _, name, _, _ in Formatter().parse(statement) if name}
-    return warehouse.spark.sql(statement, **{name: _read(warehouse, *name.split("@")) for name in references})
+    tables: dict[str, DataFrame] = {}
+
+    def as_template(match: re.Match) -> str:
+        if not match["name"]:
+            return match[0].replace("{", "{{").replace("}", "}}")
+        placeholder = f"table_{len(tables)}"
+        tables[placeholder] = _read(warehouse, match["name"], match["as_of"])
+        return f"{{{placeholder}}}"
+
+    template = _QUOTED_TEXT_OR_TABLE.sub(as_template, statement)
+    return warehouse.spark.sql(template if tables else statement, **tables)
 
 
-def _read(warehouse: Warehouse, name: str, as_of: str | None = None) -> DataFrame:
+def _read(warehouse: Warehouse, name: str, as_of: str | None) -> DataFrame:
     table = warehouse.table(name)
     if as_of is None:
         return table.read()

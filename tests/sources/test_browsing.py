@@ -34,9 +34,22 @@ def test_tables_and_versions_are_listed_with_their_sizes(warehouse, prices):
 def test_sql_joins_tables_and_their_earlier_versions(spark, warehouse, prices):
     statement = """
         SELECT name, now.price - earlier.price AS rise
-        FROM {silver/prices@99990101T0000} now JOIN {silver/prices@2025-01-02} earlier USING (id)
+        FROM {silver/prices@9999-01-01T00:00} now JOIN {silver/prices@2025-01-02} earlier USING (id)
              JOIN {names} USING (id)
     """
     assert tuples(run_sql(warehouse, statement)) == [("one", 1)]
     with pytest.raises(LookupError):
         run_sql(warehouse, "SELECT * FROM {silver/prices@2024-12-31}")
+
+
+@pytest.mark.parametrize("source", ["{names}", "VALUES ('one') AS names(name)"])
+def test_braces_in_quoted_text_name_no_table(warehouse, prices, source):
+    columns = r"""name RLIKE '^[a-z]{3}$' AS short, get_json_object('{"a": "it\'s"}', "$.a") AS text"""
+    assert tuples(run_sql(warehouse, f"SELECT {columns} FROM {source}")) == [(True, "it's")]
+
+
+def test_an_unknown_table_is_an_error(warehouse):
+    with pytest.raises(FileNotFoundError):
+        run_sql(warehouse, "SELECT * FROM {silver/absent}")
+    with pytest.raises(FileNotFoundError):
+        list_versions(warehouse.table("silver/absent"))
