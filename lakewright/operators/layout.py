@@ -12,6 +12,10 @@ from lakewright.functions import ColumnOrName
 # Spark cuts files into splits of no less than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# A small delivery on a large cluster gets a few tasks, not one per core.
+_LEAST_SHARES = 8
+_SMALLEST_SHARE_BYTES = 128 * 1024
+
 _Z_BITS = 6
 _Z_SAMPLE_ROWS = 4096
 
@@ -29,12 +33,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *by: ColumnOrName, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
-    """Give every core a share of an input that is costly to parse but too small for Spark to split evenly.
+    """Share out among the cores an input that is costly to parse but too small for Spark to split evenly.
 
     An input of ``bytes_per_core`` or more already keeps all cores busy and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if input_bytes(rows) < cores * bytes_per_core else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if size >= cores * bytes_per_core:
+        return rows
+    return rows.repartition(min(cores, max(_LEAST_SHARES, size // _SMALLEST_SHARE_BYTES)), *by)
 
 
 def gather(rows: DataFrame, *columns: str) -> DataFrame:

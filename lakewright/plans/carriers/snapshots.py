@@ -7,6 +7,7 @@ from lakewright.functions.documents import parse_document
 from lakewright.functions.parsing import to_text, to_timestamp
 from lakewright.operators import rules
 from lakewright.operators.dedup import latest_per_key
+from lakewright.operators.layout import spread
 from lakewright.operators.shaping import computed_once
 from lakewright.sources.datasets import Dataset
 
@@ -32,7 +33,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     An unusable response has a ``reason``, and only such a one keeps its ``body``.
     """
-    parsed = computed_once(responses, "shipment", parse_document("body", _BODY)["shipment"]).select(
+    shipment = parse_document("body", _BODY)["shipment"]
+    parsed = computed_once(spread(responses, "response_id"), "shipment", shipment).select(
         *responses.columns,
         to_text("shipment.id").alias("shipment_id"),
         to_timestamp("shipment.updated_at").alias("updated_at"),

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewright.functions.numbers import total
 from lakewright.operators.shaping import with_audit
 from lakewright.plans.listings.folder_load import file_outcomes
-from lakewright.plans.listings.reading import listing_records, open_files
+from lakewright.plans.listings.reading import LISTINGS_FOLDER, listing_records, open_files
 from lakewright.session import cached, run_together
+from lakewright.sources.landing import files_in
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.batches import start_job
 
@@ -24,7 +25,8 @@ class ListingStream:
 
     def start(self, landing: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of landing files; those taken before a stop are not read again."""
-        return start_job(landing, self.apply_batch, self.warehouse, "listing_arrivals", interval)
+        own_files = files_in(landing, LISTINGS_FOLDER)
+        return start_job(own_files, self.apply_batch, self.warehouse, "listing_arrivals", interval)
 
     def apply_batch(self, landing: DataFrame, batch: int) -> None:
         """Load one batch. The manifest is written last, so a file that it lists is completely dealt with."""

@@ -13,7 +13,7 @@ from lakewright.plans.shipments.recovery import rehearse_recovery
 from lakewright.plans.shipments.stream import LiveShipments
 from lakewright.sources.browsing import list_versions
 from lakewright.sources.warehouse import Warehouse
-from lakewright.streaming.replay import replay
+from lakewright.streaming.replay import deliver
 
 
 def shipments_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,11 @@ def shipments_table_as_of(spark: SparkSession, data_dir: str, day: date = date(2
     return comparison
 
 
-def shipments_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest clean record of each shipment, kept current from a stream that is stopped and resumed."""
-    job = LiveShipments(Warehouse.scratch(spark, "shipments"))
-    replay(SHIPMENT_LOGS.read(spark, data_dir), "extract_date", job.start, job.warehouse)
+def shipments_stream_upsert(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """The latest clean record of each shipment, from a resumed stream that brings the nights out of order."""
+    job, source = LiveShipments(Warehouse.scratch(spark, "shipments")), SHIPMENT_LOGS.read(spark, data_dir)
+    turn = F.pmod(F.unix_date("extract_date"), F.lit(deliveries))
+    deliver((source.where(turn == number) for number in range(deliveries)), job.start, job.warehouse)
     return job.shipments.read()
 
 

@@ -104,8 +104,10 @@ def copy_files(files: DataFrame, folder: str) -> int:
 
 def _scan(spark: SparkSession, root: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
     prefix = Folder(spark, root).uri() + "/"
+    # A filter on this path, unlike one on the column ``path``, keeps Spark from opening the other files.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return reader.load(root, format="binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.substr(path, F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("length").alias("file_size_bytes"),
         F.col("content").alias("file_bytes"),
@@ -118,14 +120,14 @@ def _empty_files(files: DataFrame, root_uri: str) -> DataFrame:
     paths = [_arrow_uri(unquote(uri)).removeprefix(f"{root}/") for uri in files.inputFiles()]
     listed = files.sparkSession.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = pyarrow.fs.FileSystem.from_uri(root)
         for batch in batches:
             found = storage.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
-            yield batch.append_column("arrived_at", pa.array([each.mtime for each in found], pa.timestamp("us", "UTC")))
+            times = pa.array([each.mtime for each in found], pa.timestamp("us", "UTC"))
+            yield batch.append_column("arrived_at", times).filter(pa.array([each.size == 0 for each in found], "bool"))
 
-    empty = listed.join(files.select("file_path"), "file_path", "left_anti")
-    return empty.mapInArrow(describe, "file_path string, arrived_at timestamp").withColumn("file_bytes", F.lit(b""))
+    return listed.mapInArrow(keep_empty, "file_path string, arrived_at timestamp").withColumn("file_bytes", F.lit(b""))
 
 
 def _arrow_uri(hadoop_uri: str) -> str:

@@ -28,7 +28,7 @@ def test_every_value_survives_the_csv_round_trip(spark, tmp_path):
 
 def test_a_folder_tree_reads_as_a_landing_area(spark, tmp_path):
     root, arrival = tmp_path / "landing area", utc("2025-01-02 03:04:05")
-    contents = {"listings/a 100%.b.CSV": b"x", "listings/née vide": b"", "calls/sw01.csv": b"\xff"}
+    contents = {"listings/a 100%.b.CSV": b"x", "listings/née vide": b"", "calls/sw+é.csv": b"\xff"}
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
@@ -38,6 +38,19 @@ def test_a_folder_tree_reads_as_a_landing_area(spark, tmp_path):
     assert values(files_in(landing, "listings"), "file_extension") == ["csv", "unknown"]
 
 
+def test_the_files_of_other_departments_are_not_opened(spark, tmp_path):
+    for name in ("listings", "calls"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_bytes(name.encode())
+    landing = read_landing_area(spark, str(tmp_path))
+    (tmp_path / "calls" / "a.csv").unlink()
+    assert values(files_in(landing, "listings"), "file_bytes") == [b"listings"]
+
+
+def test_a_folder_without_files_is_an_empty_landing_area(spark, tmp_path):
+    assert read_landing_area(spark, str(tmp_path)).count() == 0
+
+
 def test_copied_files_cannot_leave_their_folder(spark, tmp_path):
     named = [("a.csv.gz", b"1"), ("../escape", b"2"), ("..", b"3"), ("", b"")]
     assert copy_files(frame(spark, "file_name string, file_bytes binary", named), str(tmp_path / "kept")) == 4
