@@ -40,12 +40,20 @@ class Dimension:
         return without_audit(self.table.read())
 
     def rebuild(self, members: DataFrame) -> None:
-        """Replace the dimension. Keys count from 1 in order of the natural key, so equal input gives equal keys."""
-        self.store(number_rows(members, self.surrogate_key, self.natural_key))
+        """Replace the dimension. New members are numbered by their natural key, so equal input gives equal keys.
+
+        Members that it had keep their keys, so a stored fact stays right until it is rebuilt in turn.
+        """
+        if not self.table.exists():
+            self.store(number_rows(members, self.surrogate_key, self.natural_key))
+            return
+        matched = members.join(self.read().select(self.natural_key, self.surrogate_key), self.natural_key, "left")
+        self.store(self._number_arrivals(checkpointed(matched.select(self.surrogate_key, *members.columns))))
 
     def store(self, keyed_members: DataFrame) -> None:
         """Replace the dimension with rows that bring their own keys, unless a key is null or repeated."""
-        self.table.replace(with_audit(keyed_members), check=self._check_keys)
+        greatest_ever = F.greatest(F.max(self.surrogate_key), F.lit(self._greatest_key()))
+        self.table.replace(with_audit(keyed_members), measures={"greatest_key": greatest_ever}, check=self._check_keys)
 
     def refresh(self, members: DataFrame) -> DataFrame:
         """Merge current members into the stored dimension (type 1) and return all rows with their ``change_kind``.
@@ -54,8 +62,7 @@ class Dimension:
         that are missing stay as they are. Only inserted and updated rows are written.
         """
         tracked = [name for name in members.columns if name != self.natural_key]
-        stored = self.read()
-        old = stored.select(self.surrogate_key, self.natural_key, F.struct(*tracked).alias("_old"))
+        old = self.read().select(self.surrogate_key, self.natural_key, F.struct(*tracked).alias("_old"))
         new = members.select(self.natural_key, F.struct(*tracked).alias("_new"))
         kind = (
             F.when(F.isnull("_old"), "inserted")
@@ -67,14 +74,23 @@ class Dimension:
         compared = checkpointed(
             merged.select(self.surrogate_key, self.natural_key, "_values.*", kind.alias("change_kind"))
         )
-
-        greatest_key = stored.agg(F.max(self.surrogate_key)).first()[0] or 0
-        arrivals = compared.where("change_kind = 'inserted'").drop(self.surrogate_key)
-        numbered = number_rows(arrivals, self.surrogate_key, self.natural_key, start=greatest_key + 1)
-        refreshed = compared.where("change_kind != 'inserted'").unionByName(numbered)
+        refreshed = self._number_arrivals(compared)
         self.table.upsert(with_audit(refreshed.where("change_kind IN ('inserted', 'updated')").drop("change_kind")))
         return refreshed
 
+    def _number_arrivals(self, rows: DataFrame) -> DataFrame:
+        """Give the next free keys to the rows that have none."""
+        arrivals = rows.where(F.isnull(self.surrogate_key)).drop(self.surrogate_key)
+        numbered = number_rows(arrivals, self.surrogate_key, self.natural_key, start=self._greatest_key() + 1)
+        return rows.where(F.isnotnull(self.surrogate_key)).unionByName(numbered)
+
+    def _greatest_key(self) -> int:
+        """The greatest key given out, also if its member has gone since; 0 for none."""
+        if not self.table.exists():
+            return 0
+        stored = self.read().agg(F.max(self.surrogate_key)).first()[0]
+        return max(stored or 0, self.table.current().measures.get("greatest_key", 0))
+
     def _check_keys(self, written: DataFrame) -> None:
         keys = {key: F.count_distinct(key) for key in (self.natural_key, self.surrogate_key)}
         counts = measure(written, {"rows": F.count("*"), **keys})

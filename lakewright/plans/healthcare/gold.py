@@ -92,7 +92,7 @@ class ClaimsStar:
         return [self.patients, self.providers, self.facilities, self.calendar]
 
     def rebuild_dimensions(self, patients: DataFrame, claims: DataFrame, appointments: DataFrame) -> None:
-        """Replace the four dimensions side by side. Their keys may change, so the fact must be rebuilt next."""
+        """Replace the four dimensions side by side."""
         run_together(
             self.warehouse.spark,
             partial(self.patients.rebuild, patients.select(*PATIENT_ATTRIBUTES)),

@@ -1,6 +1,6 @@
 """How each regional office lays out its listing files, and how that maps to the unified layout.
 
-Supporting another office means adding one ``Layout`` to ``LAYOUTS``.
+Files are routed by their extension, so supporting another format means adding one ``Layout`` to ``LAYOUTS``.
 """
 
 from collections.abc import Callable, Mapping

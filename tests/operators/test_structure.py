@@ -34,6 +34,17 @@ def test_numbers_are_dense_across_partitions(spark, as_if_large):
     assert tuples(numbered) == [(10 + position, 4999 - position) for position in range(5000)]
 
 
+def test_a_rebuild_never_gives_a_key_to_another_member(spark, warehouse):
+    def rebuilt(ids):
+        dimension = Dimension.at(warehouse, "dimension", "id", "key")
+        dimension.rebuild(frame(spark, "id string", zip(ids)))
+        return tuples(dimension.read())
+
+    assert rebuilt("zm") == [(1, "m"), (2, "z")]
+    assert rebuilt("m") == [(1, "m")]
+    assert rebuilt("bma") == [(1, "m"), (3, "a"), (4, "b")]
+
+
 def test_refresh_keeps_keys_and_changes_nothing_the_second_time(spark, warehouse):
     dimension = Dimension.at(warehouse, "dimension", "id", "key")
     dimension.rebuild(frame(spark, "id string, city string", [("m", "old"), ("k", None), ("z", "gone")]))

@@ -2,7 +2,6 @@
 
 import os
 import random
-import uuid
 from datetime import timedelta
 
 import pytest
@@ -80,16 +79,14 @@ def test_a_damaged_workbook_is_unreadable_and_never_raises():
         assert read_workbook(damaged, ["a"]) in (None, {"columns": ["a"], "records": [["x"]]})
 
 
-def test_database_changes_are_read_once_each_over_balanced_connections(spark):
-    # Derby ships with Spark and runs inside its process, so no server is involved.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url, mark = f"jdbc:derby:memory:test{uuid.uuid4().hex}", utc("2025-03-09 02:30:00.000001")
+def test_database_changes_are_read_once_each_over_balanced_connections(spark, database_url):
+    mark = utc("2025-03-09 02:30:00.000001")
     times = [mark + timedelta(microseconds=number**5) for number in range(-20, 401)]
-    frame(spark, "modified timestamp_ntz", []).write.jdbc(f"{url};create=true", "source")
+    frame(spark, "modified timestamp_ntz", []).write.jdbc(database_url, "source")
     stored = ", ".join(f"TIMESTAMP('{time.replace(tzinfo=None)}')" for time in times)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database_url)
     connection.createStatement().execute(f"INSERT INTO source VALUES {stored}")
-    source = DatabaseTable(url, "source", "modified")
+    source = DatabaseTable(database_url, "source", "modified")
 
     changes = source.read_changes(spark, mark, connections=4)
     assert values(changes, "modified") == [time for time in times if time > mark]

@@ -1,6 +1,7 @@
 """The fixtures that all tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database_url(spark):
+    """A new, empty database. Derby ships with Spark and runs inside its process, so no server is involved."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables."""

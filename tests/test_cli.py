@@ -1,5 +1,6 @@
 """The command line, with one call per step as a scheduler makes them, on the smallest sample tables."""
 
+import json
 import os
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from lakewright.catalog import all_queries
 from lakewright.cli import main
 from lakewright.plans.healthcare.appointments import APPOINTMENTS
 from lakewright.plans.healthcare.claims import CLAIMS
+from lakewright.plans.healthcare.patients import PATIENTS, promotable
 from lakewright.plans.privacy.erasure import ErasureIncomplete
 from lakewright.sources.csv_exports import write_csv_export
 from tests.support.frames import assert_same_rows, frame, tuples, values
@@ -120,12 +122,48 @@ def test_the_medallion_feeds_the_exports_and_an_erasure(run, spark, data, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("command", "query"), [("reconcile-ledger", "ledger_reconciliation"), ("value-ledger", "ledger_usd_valuation")]
+    ("command", "query"),
+    [
+        ("reconcile-ledger", "ledger_reconciliation"),
+        ("value-ledger", "ledger_usd_valuation"),
+        ("gate-payments", "payments_quality_gates"),
+        ("report-matches", "match_report_workflow"),
+    ],
 )
-def test_ledger_jobs(run, data, assert_equals_query, command, query):
+def test_a_command_gives_the_rows_of_its_query(run, data, assert_equals_query, command, query):
     assert_equals_query(run(command, data=data), query)
 
 
+def test_a_second_retry_of_payments_releases_nothing(run, data):
+    run("retry-payments", data=data)
+    run("retry-payments")
+    second, first = map(int, values(run("measurements"), "value"))
+    assert first > second == 0
+
+
+def test_meters_are_listed_for_spikes_and_scored_by_given_limits(run, data):
+    assert min(values(run("filter-spikes", data=data), "spikes")) > 0
+    lenient = "-9 AS min_kwh, 9999 AS max_kwh, 100 AS null_tolerance_pct, 99999 AS freshness_minutes"
+    limits = run("sql", statement=f"SELECT DISTINCT meter_id, {lenient} FROM {{silver/meter_readings}}")
+    scores = run("score-meters", data=data, limits=limits.inputFiles()[0])
+    assert values(scores, "failed_readings") == values(scores, "null_readings")
+
+
+def test_the_retail_star_has_a_sale_per_order_line(run, spark, data, warehouse):
+    run("build-retail-star", data=data)
+    assert warehouse.table("gold/fact_sales").count() == spark.read.parquet(f"{data}/lineitem.parquet").count()
+
+
+def test_patients_come_from_a_database_once(run, spark, data, tmp_path, database_url):
+    register = promotable(PATIENTS.read(spark, data))
+    register.write.jdbc(database_url, "register")
+    settings = tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": database_url, "table": "register"}))
+    run("load-patients", database=settings)
+    patients = register.select("patient_id").distinct().count()
+    assert tuples(run("load-patients", database=settings), "load_run", "rows_loaded") == [(1, patients), (2, 0)]
+
+
 def test_a_migration_goes_on_in_a_later_call(run, data):
     assert run("migrate-ledger", data=data, history_until="2025-03-01", max_batches=1) is None
     assert all(values(run("migrate-ledger", data=data, history_until="2025-03-01"), "is_match"))
