@@ -35,18 +35,16 @@ class Watermarks:
 
     def seed(self, load_patterns: Mapping[str, str], watermark: datetime | None = INITIAL_WATERMARK) -> None:
         """Give a first mark to those of the tables that have none; stored marks are never reset."""
-        marks = self._marks()
-        new = [
+        first_marks = [
             {"table_name": name, "load_pattern": pattern, "watermark": watermark, "set_at": datetime.now(UTC)}
             for name, pattern in load_patterns.items()
-            if name not in marks
         ]
-        if new:
-            self._journal.append(*marks.values(), *new)
+        if load_patterns.keys() - _by_table(self._journal.last_entry()).keys():
+            self._journal.revise(lambda marks: _by_table([*first_marks, *marks]).values())
 
     def get(self, table_name: str) -> datetime | None:
         """The mark of a table that has been seeded."""
-        return self._marks()[table_name]["watermark"]
+        return _by_table(self._journal.last_entry())[table_name]["watermark"]
 
     def advance(self, table_name: str, watermark: datetime | None) -> datetime | None:
         """Raise the mark and return it. It never falls, and a run that loaded nothing (``None``) leaves it alone."""
@@ -58,17 +56,15 @@ class Watermarks:
 
     def reset(self, table_name: str, watermark: datetime) -> None:
         """Set the mark, also backwards, as is needed after its table has been restored to an earlier version."""
-        marks = self._marks()
-        marks[table_name].update(watermark=watermark, set_at=datetime.now(UTC))
-        self._journal.append(*marks.values())
+        change = {"watermark": watermark, "set_at": datetime.now(UTC)}
+        self._journal.revise(
+            lambda marks: [mark | change if mark["table_name"] == table_name else mark for mark in marks]
+        )
 
     def history(self) -> DataFrame:
         """Every mark that has been set, with its table and the time at which it was."""
         return self._journal.read().distinct()
 
-    def _marks(self) -> dict[str, Record]:
-        return {record["table_name"]: record for record in self._journal.last_entry()}
-
 
 class RunLog:
     """One row per run of a job: the common columns and those the job declares in ``types``."""
@@ -98,3 +94,8 @@ class RunLog:
 
     def read(self) -> DataFrame:
         return self._journal.read()
+
+
+def _by_table(marks: list[Record]) -> dict[str, Record]:
+    """The last of the marks of each table."""
+    return {mark["table_name"]: mark for mark in marks}

@@ -60,7 +60,8 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             self._files.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            error = FileExistsError if self.exists(name) else OSError
+            raise error(f"Cannot publish {self.path}/{name}")
 
     def remove(self, name: str) -> None:
         """Delete a subfolder with all it holds. Only for folders that the caller made."""

@@ -2,6 +2,8 @@
 
 import json
 import threading
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -35,8 +37,16 @@ class Journal:
 
     def append(self, *records: Record) -> None:
         """Add the records as one entry; columns left out are null."""
+        self.revise(lambda _latest: records)
+
+    def revise(self, derive: Callable[[list[Record]], Iterable[Record]]) -> None:
+        """Add an entry that is derived from the latest. If another job adds one first, it is derived from that."""
         with _APPEND_LOCK:
-            self.write_entry(self.last_number() + 1, *records)
+            while True:
+                number = self.last_number()
+                records = derive(self.entry(number) if number else [])
+                with suppress(FileExistsError):
+                    return self.write_entry(number + 1, *records)
 
     def write_entry(self, number: int, *records: Record) -> None:
         """Write entry ``number``. Raises ``FileExistsError`` if another writer got there first."""

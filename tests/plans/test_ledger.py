@@ -1,4 +1,4 @@
-"""Migration, payment gates and the payment quarantine across runs. All IBANs are made up for the tests."""
+"""Migration, payment gates and quarantine across runs. All IBANs and broken responses are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal
@@ -7,10 +7,11 @@ import pytest
 
 from lakewright.plans.ledger.entries import LEDGER_ENTRIES
 from lakewright.plans.ledger.migration import LedgerMigration
+from lakewright.plans.ledger.queries import ledger_join_balance
 from lakewright.plans.ledger.rates import FX_RESPONSES, publish_rates
 from lakewright.plans.payments.gates import PaymentGates
 from lakewright.plans.payments.quarantine import PaymentQuarantine
-from tests.support.frames import frame, table_of, tuples, utc, values
+from tests.support.frames import frame, records, table_of, tuples, utc, values
 
 IBAN = "ZZ00TEST000000000001"
 MARCH = date(2025, 3, 1)
@@ -52,6 +53,12 @@ def test_unusable_rate_responses_are_set_aside_with_their_reason(spark, warehous
     assert reasons == [(1, "not_json"), (2, "wrong_base"), (3, "no_time")]
 
 
+def test_salting_evens_out_the_hot_account(spark, rough_dir):
+    plain, salted = sorted(records(ledger_join_balance(spark, rough_dir)), key=lambda row: row["strategy"])
+    assert plain["row_count"] == salted["row_count"] == LEDGER_ENTRIES.read(spark, rough_dir).count()
+    assert 1 <= salted["times_even"] < 2 < plain["times_even"]
+
+
 def test_gates_warn_drop_and_fail(warehouse, ledger):
     twice_faulty = entry(5, beneficiary_iban=None, amount=None)
     passing = [entry(1, currency="usd"), entry(2), entry(3), entry(4), entry(4), twice_faulty]

@@ -4,12 +4,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lakewright.plans.calls.sql import CALL_FORMAT_GATE
 from lakewright.plans.landing.queries import landing_quality_router
 from lakewright.plans.listings import queries
 from lakewright.plans.listings.layouts import COMMON_TYPES, UNIFIED_TYPES
 from lakewright.plans.listings.reports import REGIONAL_COLUMNS
 from tests.support import plain_listings as plain
-from tests.support.frames import assert_same_rows, records, tuples
+from tests.support.frames import assert_same_rows, records, run_sql, tuples
 
 
 def grouped(rows, key):
@@ -163,3 +164,8 @@ def test_router_grades_files_of_every_department(spark, rough_dir):
         assert route["destination"] == (path.split("/")[0] if tier in ("high", "medium") else "quarantine")
     assert tuple(routes["calls/sw01_odd.csv"].values()) == ("calls", 7, 2, "low", "quarantine")
     assert tuple(routes["elsewhere/file.csv"].values()) == ("elsewhere", 0, 0, "empty", "quarantine")
+
+    calls = [route for route in routes.values() if route["department"] == "calls"]
+    gate = run_sql(CALL_FORMAT_GATE, rough_dir).to_pydict()
+    assert sum(filled(calls, "record_count")) == sum(gate["record_count"])
+    assert sum(filled(calls, "valid_records")) == sum(gate["record_count"]) - sum(gate["invalid_records"])

@@ -1,6 +1,7 @@
 """What the privacy jobs store, refuse and delete. All keys, people and numbers are made up for the tests."""
 
 import hashlib
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,11 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakewright import Warehouse
+from lakewright.plans.healthcare.inputs import clean_claims
 from lakewright.plans.privacy.access import FacilityAccess
 from lakewright.plans.privacy.encryption import EncryptedTable
 from lakewright.plans.privacy.erasure import ErasureIncomplete, erase_patients, erasure_log
 from lakewright.plans.privacy.masking import view_for
 from lakewright.plans.privacy.pseudonyms import SaltVault
+from lakewright.plans.privacy.queries import claims_pseudonymise
 from lakewright.plans.privacy.scan import classify_columns
 from tests.support.frames import frame, physical_plan, tuples, values
 
@@ -64,6 +67,14 @@ def test_pseudonyms_stay_the_same_with_the_same_vault(spark, patients, tmp_path)
     assert len(set(salts.values())) == 3 and all(len(salt) >= 16 for salt in salts.values())
 
 
+def test_exported_claims_share_a_pseudonym_exactly_when_they_share_a_patient(spark, rough_dir):
+    linked = claims_pseudonymise(spark, rough_dir).join(clean_claims(spark, rough_dir), "claim_id")
+    patients, pseudonyms = zip(*set(tuples(linked, "patient_id", "patient_pseudonym")))
+    assert len(patients) == len(set(patients)) == len(set(pseudonyms))
+    assert all(re.fullmatch("[0-9a-f]{64}", pseudonym) for pseudonym in pseudonyms)
+    assert set(pseudonyms).isdisjoint(hashlib.sha256(patient.encode()).hexdigest() for patient in patients)
+
+
 def test_the_scan_takes_its_columns_from_the_schema(spark):
     notes = frame(spark, "n int, note string, blank string", [(1, "x" * 9000 + " call (555) 010-0199", "")])
     found = classify_columns({"notes": notes, "numbers": spark.range(3)})

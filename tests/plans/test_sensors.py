@@ -1,4 +1,4 @@
-"""Meters and trackers at the edges of their rules."""
+"""Meters and trackers at the edges of their rules. The cut-off payloads are made up for the tests."""
 
 from datetime import timedelta
 from decimal import Decimal

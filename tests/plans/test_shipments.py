@@ -1,4 +1,4 @@
-"""The shipment and carrier jobs across runs, stops and replays."""
+"""The shipment and carrier jobs across runs, stops and replays. Broken responses are made up for the tests."""
 
 import json
 from datetime import date, timedelta

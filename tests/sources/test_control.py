@@ -1,5 +1,6 @@
 """Watermarks, run logs, and the session's shared folder."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +20,16 @@ def test_watermark_never_falls_and_is_seeded_once(warehouse):
     assert (marks.get("a"), marks.get("b")) == (later, INITIAL_WATERMARK)
 
 
+def test_jobs_that_share_a_warehouse_do_not_undo_each_others_marks(spark, warehouse):
+    def load(name):
+        marks = warehouse.watermarks()
+        marks.seed({name: "Incremental"})
+        marks.advance(name, utc("2025-01-01"))
+
+    run_together(spark, *(partial(load, name) for name in "abcdefgh"))
+    assert {warehouse.watermarks().get(name) for name in "abcdefgh"} == {utc("2025-01-01")}
+
+
 def test_a_failed_run_is_logged_with_a_shortened_message(warehouse):
     log = warehouse.run_log("job", {"rows": "bigint"})
     assert log.read().isEmpty()
@@ -39,6 +50,18 @@ def test_journal_keeps_its_schema_and_every_concurrent_entry(spark, warehouse):
         journal.append({"misspelt": 1})
 
 
+def test_an_entry_is_derived_anew_if_another_process_was_quicker(warehouse):
+    journal, other_process = (warehouse.journal("j", {"n": "int"}) for _ in range(2))
+
+    def add_one(latest):
+        if not latest:
+            other_process.write_entry(1, {"n": 10})
+        return [{"n": sum(record["n"] for record in latest) + 1}]
+
+    journal.revise(add_one)
+    assert journal.records() == [{"n": 10}, {"n": 11}]
+
+
 def test_reported_figures_are_kept(warehouse):
     warehouse.report(warehouse.table("silver/t"), rows=3, latest=None)
     assert tuples(warehouse.measurements().drop("measured_at")) == [("t", "latest", None), ("t", "rows", "3")]
