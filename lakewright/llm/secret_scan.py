@@ -7,6 +7,7 @@ has seen both needs few more bytes for it. A generated credential repeats nothin
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from lakewright.llm.texts import text_struct, texts_of
 from lakewright.operators.layout import spread
 
 NOVEL = "novel"
-MIN_NOVELTY = 0.7
+MIN_NOVELTY = 0.9
 
 # Kinds that are reported whether or not they compress: the pattern, whose group is the secret, and its least length.
 RULES = {
@@ -64,8 +65,11 @@ IDENTIFIER_WORDS = tuple(
     temporary test this timeout token true type undefined unknown update user valid value variable version with your
     """.split()
 )
-_CONTEXT_CHARS = 512
+_USE_AS_NAME = r" *=(?!=)|[(\[]|\.[A-Za-z_]"
+_CONTEXT_CHARS = 1024
 _LEVEL = 19
+# In pieces this short only repeats compress, so a random string counts as new even if its alphabet is small.
+_PIECE_BYTES = 24
 
 
 class Span(NamedTuple):
@@ -83,9 +87,7 @@ class Scanner:
         self._places = [re.compile(pattern, re.ASCII) for pattern in _PLACES]
         styles = (("_", str.lower), ("-", str.lower), (".", str.lower), ("_", str.upper), ("", str.capitalize))
         identifiers = [separator.join(map(case, identifier_words)) for separator, case in styles]
-        content = "\n".join([string.ascii_letters, string.digits * 2, string.hexdigits, *identifiers]).encode()
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False).compress
+        self._identifiers = "\n".join([string.ascii_letters, string.digits * 2, string.hexdigits, *identifiers])
 
     def scan(self, texts: Sequence[bytes]) -> Iterator[tuple[int, str, list[Span]]]:
         """The position, the characters and the spans of each text that holds a secret."""
@@ -114,14 +116,21 @@ class Scanner:
         return sorted(spans, key=lambda span: span.start)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that a candidate adds to its surroundings, per byte of its own.
+        """The compressed bytes that a candidate adds, per byte of its own, given identifiers and its surroundings.
 
-        Its own copies are taken out of the surroundings, since a secret that is pasted twice is still a secret.
+        Its own copies are taken out of the surroundings, since a secret that is pasted twice is still a secret. Only
+        those stay that the code assigns to, calls or indexes, which shows the candidate to be a name.
         """
         candidate = text[start:end]
-        around = text[end : end + _CONTEXT_CHARS] + "\n" + text[max(start - _CONTEXT_CHARS, 0) : start]
-        context, added = around.replace(candidate, "").encode(), candidate.encode()
-        return (len(self._compress(context + added)) - len(self._compress(context))) / len(added)
+        before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
+        first, *rest = f"{before}\n{after}".split(candidate)
+        context = first + "".join(candidate + part if re.match(_USE_AS_NAME, part) else part for part in rest)
+        known = zstandard.ZstdCompressionDict((self._identifiers + context).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=known, write_content_size=False).compress
+        # Known text goes first, so that the fixed cost of a compressed block is not charged to the candidate.
+        opening, added = string.ascii_letters.encode(), candidate.encode()
+        pieces, fixed_cost = map(bytes, batched(added, _PIECE_BYTES)), len(compress(opening))
+        return sum(len(compress(opening + piece)) - fixed_cost for piece in pieces) / len(added)
 
 
 def find_secrets(
