@@ -6,12 +6,13 @@ an exact copy, which hashes settle. Words are fetched only for the different con
 are sorted, compared with their neighbours and extended to both sides. See ``suffixes`` for the terms.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.llm.arrays import bounds_of, merge_spans, owners, places
@@ -33,6 +34,7 @@ _WORD_BYTES = 4
 _CONTEXTS_PER_SORT = 20_000
 # Hot keys only shape the joins, so a sample of the suffixes is enough to find them.
 _HOT_KEY_SAMPLE = 0.02
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeated_passages(
@@ -52,7 +54,8 @@ def remove_repeated_passages(
     if not 0 < anchor_words <= min_words:
         raise ValueError("An anchor needs from 1 to min_words words")
     texts = texts_of(docs).withColumn("text_hash", F.hash("text"))
-    spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), min_words, anchor_words, max_anchor_contexts)
+    with _discarding_shuffles(docs.sparkSession):
+        spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), min_words, anchor_words, max_anchor_contexts)
     listed = spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "length", "removed")).alias("spans"))
     cut = text_struct(_cut, _RESULT, F.when(F.isnotnull("spans"), F.col("text")), spans=F.col("spans"))
     results = texts.join(listed, _DOCUMENT, "left").select("doc_id", "text", cut.alias("cut"))
@@ -60,6 +63,17 @@ def remove_repeated_passages(
     return results.select("doc_id", *measures, F.coalesce("cut.text", "text").alias("text"))
 
 
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step as it ends; its result is stored, so nothing needs them."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int, max_anchor_contexts: int) -> DataFrame:
     """Overlapping spans of words that together cover every repeated window."""
     chosen = staged(_suffixes(texts, min_words, anchor_words))
