@@ -2,7 +2,7 @@
 
 A document is cut only where it outgrows a sequence. Which lengths share a sequence is planned on the histogram of all
 piece lengths, which has at most ``capacity`` entries however large the corpus is. Spark then deals the pieces of each
-length into the planned slots.
+length into the planned slots. Padding remains only where long pieces outnumber the short ones that could join them.
 """
 
 from collections import Counter
