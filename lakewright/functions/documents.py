@@ -4,29 +4,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, MapType, StructField, StructType
 
-from lakewright.functions import ColumnOrName, column, given
+from lakewright.functions import ColumnOrName, column, given, is_true
 
 JSON_OBJECT = "map<string,variant>"
 
 _PLAIN_NOTATION = "0." + "#" * 30
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_complete(text: ColumnOrName) -> Column:
+    """Whether the text is one JSON value, neither cut off nor malformed nor followed by anything; never null.
+
+    Spark stops reading after the first value, so the text is read as the first of two elements of an array. The
+    second is the text's own digest. A text that closes the array early cannot supply that itself.
+    """
+    digest = F.md5(text)
+    envelope = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    return is_true(F.slice(F.from_json(envelope, "array<string>", _STANDARD_JSON), 2, 2) == F.array(digest))
 
 
 def parse_document(text: ColumnOrName, data_type: str) -> Column:
-    """One complete JSON document as ``data_type``; null if it is cut off, malformed or followed by anything else.
+    """One complete JSON document as ``data_type``, or null. Parts that do not have the requested type become null.
 
-    Parts that do not have the requested type become null. An object that repeats a key counts as malformed unless
-    the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    Where an object repeats a key, the last value counts.
     """
-    # Spark stops reading after the first value. Inside an envelope, whatever trails the value is a syntax error.
-    envelope = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(envelope, "$[0].document", data_type)
+    wanted = DataType.fromDDL(data_type)
+
+    def typed(variant: Column) -> Column:
+        # A variant copes best with parts of the wrong type, but may refuse repeated keys and very large documents.
+        plain = _last_per_key(F.from_json(text, wanted), wanted)
+        return F.when(variant.isNotNull(), F.try_variant_get(variant, "$", data_type)).otherwise(plain)
+
+    return F.when(is_complete(text), given(F.try_parse_json(text), typed))
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is one complete JSON object; never null."""
-    return F.isnotnull(parse_document(text, "struct<>"))
+    return is_complete(text) & opens_with(text, "{")
+
+
+def opens_with(text: ColumnOrName, bracket: str) -> Column:
+    """Whether ``bracket`` comes first in a JSON text."""
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
 def has_key(text: ColumnOrName, key: str) -> Column:
@@ -40,11 +61,15 @@ def json_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
 
     Keys may be any text and may differ only in case, so the struct's fields are named by position: ``n0``, ``n1``, ...
     """
-    by_key = StructType([StructField(key, DoubleType()) for key in keys])
-    by_position = StructType([StructField(f"n{position}", DoubleType()) for position in range(len(keys))])
+    by_key, by_position = member_types(keys, DoubleType())
     unused_key = "".join(keys) + "_"
-    options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": unused_key}
-    return F.from_json(text, by_key, options).cast(by_position)
+    return F.from_json(text, by_key, {**_STANDARD_JSON, "columnNameOfCorruptRecord": unused_key}).cast(by_position)
+
+
+def member_types(keys: Sequence[str], member: DataType) -> tuple[StructType, StructType]:
+    """A struct to read an object's ``keys`` with, and the same struct with fields named by position."""
+    by_key = StructType([StructField(key, member) for key in keys])
+    return by_key, StructType([StructField(f"n{position}", member) for position in range(len(keys))])
 
 
 def json_text(value: Column) -> Column:
@@ -56,3 +81,20 @@ def json_text(value: Column) -> Column:
         return F.when(is_float, plain).otherwise(text)
 
     return given(value.try_cast("string"), in_plain_notation)
+
+
+def _last_per_key(value: Column, data_type: DataType) -> Column:
+    """Spark's JSON parser overwrites a struct's repeated field, but gives a map an entry for every mention of a key."""
+
+    def last_entries(entries: Column) -> Column:
+        def is_last(entry: Column, position: Column) -> Column:
+            return F.array_position(F.reverse(entries["key"]), entry["key"]) == F.size(entries) - position
+
+        return F.map_from_entries(F.filter(entries, is_last))
+
+    if isinstance(data_type, MapType):
+        return given(F.map_entries(value), last_entries)
+    for field in data_type if isinstance(data_type, StructType) else ():
+        if "map<" in field.simpleString():
+            value = value.withField(f"`{field.name}`", _last_per_key(value[field.name], field.dataType))
+    return value

@@ -11,7 +11,7 @@ from lakewright.operators.joins import lookup
 from lakewright.operators.numbering import number_rows
 from lakewright.operators.shaping import with_audit, without_audit
 from lakewright.operators.summaries import measure
-from lakewright.session import checkpointed
+from lakewright.session import run_together, staged
 from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
 
@@ -26,6 +26,7 @@ class IntegrityError(ValueError):
 class Dimension:
     """A stored table with one row per ``natural_key``, numbered by ``surrogate_key``."""
 
+    warehouse: Warehouse
     table: Table
     natural_key: str
     surrogate_key: str
@@ -33,7 +34,7 @@ class Dimension:
     @classmethod
     def at(cls, warehouse: Warehouse, name: str, natural_key: str, surrogate_key: str) -> "Dimension":
         """The dimension kept in the table ``name``, whether or not it exists yet."""
-        return cls(warehouse.table(name, keys=[natural_key]), natural_key, surrogate_key)
+        return cls(warehouse, warehouse.table(name, keys=[natural_key], buckets=1), natural_key, surrogate_key)
 
     def read(self) -> DataFrame:
         """The stored members with their keys."""
@@ -44,11 +45,12 @@ class Dimension:
 
         Members that it had keep their keys, so a stored fact stays right until it is rebuilt in turn.
         """
-        if not self.table.exists():
-            self.store(number_rows(members, self.surrogate_key, self.natural_key))
-            return
-        matched = members.join(self.read().select(self.natural_key, self.surrogate_key), self.natural_key, "left")
-        self.store(self._number_arrivals(checkpointed(matched.select(self.surrogate_key, *members.columns))))
+        with self.warehouse.working():
+            if not self.table.exists():
+                self.store(number_rows(members, self.surrogate_key, self.natural_key))
+                return
+            matched = members.join(self.read().select(self.natural_key, self.surrogate_key), self.natural_key, "left")
+            self.store(self._number_arrivals(staged(matched.select(self.surrogate_key, *members.columns))))
 
     def store(self, keyed_members: DataFrame) -> None:
         """Replace the dimension with rows that bring their own keys, unless a key is null or repeated."""
@@ -59,7 +61,7 @@ class Dimension:
         """Merge current members into the stored dimension (type 1) and return all rows with their ``change_kind``.
 
         Known members keep their key and take the new values, new ones continue after the greatest key, and those
-        that are missing stay as they are. Only inserted and updated rows are written.
+        that are missing stay as they are. What happened to each surrogate key is kept in a table of checks.
         """
         tracked = [name for name in members.columns if name != self.natural_key]
         old = self.read().select(self.surrogate_key, self.natural_key, F.struct(*tracked).alias("_old"))
@@ -71,12 +73,17 @@ class Dimension:
             .otherwise("updated")
         )
         merged = old.join(new, self.natural_key, "full").withColumn("_values", F.coalesce("_new", "_old"))
-        compared = checkpointed(
-            merged.select(self.surrogate_key, self.natural_key, "_values.*", kind.alias("change_kind"))
-        )
-        refreshed = self._number_arrivals(compared)
-        self.table.upsert(with_audit(refreshed.where("change_kind IN ('inserted', 'updated')").drop("change_kind")))
-        return refreshed
+        compared = merged.select(self.surrogate_key, self.natural_key, "_values.*", kind.alias("change_kind"))
+        with self.warehouse.working():
+            refreshed = self._number_arrivals(staged(compared))
+            changed = with_audit(refreshed.where("change_kind IN ('inserted', 'updated')").drop("change_kind"))
+            kinds = refreshed.select(self.surrogate_key, "change_kind")
+            _, kinds = run_together(
+                self.warehouse.spark,
+                lambda: self.table.upsert(changed),
+                lambda: self.warehouse.store(f"checks/{self.table.name}_changes", kinds),
+            )
+        return self.read().join(kinds, self.surrogate_key)
 
     def _number_arrivals(self, rows: DataFrame) -> DataFrame:
         """Give the next free keys to the rows that have none."""

@@ -9,40 +9,35 @@ from pyspark.sql import functions as F
 from lakewright.functions.documents import has_key, json_numbers
 from lakewright.operators.shaping import computed_once
 
-MAX_FIELD_COLUMNS = 500
-OTHER_FIELDS = "other_fields"
+# No table can be planned with many more columns; so many names come from a sender that invents them without end.
+RUNAWAY_FIELDS = 10_000
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 
 
-def field_names(rows: DataFrame, payload: str, preferred: Sequence[str] = ()) -> list[str]:
-    """The keys that occur in JSON objects, ``preferred`` and then frequent ones first, up to ``MAX_FIELD_COLUMNS``."""
-    counts = rows.select(F.explode(F.json_object_keys(payload)).alias("name")).groupBy("name").count()
-    ranked = counts.orderBy(F.desc(F.col("name").isin(*preferred)), F.desc("count"), "name")
-    return [row["name"] for row in ranked.take(MAX_FIELD_COLUMNS)]
+def field_names(rows: DataFrame, payload: str) -> list[str]:
+    """All keys that occur in JSON objects, sorted. Raises ``ValueError`` if they are ``RUNAWAY_FIELDS`` or more."""
+    names = rows.select(F.explode(F.json_object_keys(payload))).distinct().take(RUNAWAY_FIELDS)
+    if len(names) == RUNAWAY_FIELDS:
+        raise ValueError(f"{payload} has {RUNAWAY_FIELDS} or more different fields, too many to give each a column")
+    return sorted(name for (name,) in names)
 
 
 def fields_to_columns(rows: DataFrame, payload: str, names: Sequence[str], renames: Mapping[str, str]) -> DataFrame:
     """Replace JSON objects with a numeric column for each of the fields ``names``, under its current name.
 
     ``renames`` maps former names to current ones; a former name counts only where the current one is absent.
-    A faulty sender could invent names without end. When the list is full, all further fields stay together as text
-    in the map ``other_fields``, so nothing is lost.
     """
-    taken = {*rows.columns, OTHER_FIELDS}
+    taken = set(rows.columns)
     current = list(dict.fromkeys(renames.get(name, name) for name in names))
     read = current + [old for old, new in renames.items() if new in current]
     number_of = {name: F.col("_numbers")[f"n{position}"] for position, name in enumerate(read)}
 
     def value(name: str) -> Column:
         former = [number_of[old] for old, new in renames.items() if new == name]
-        is_absent = ~has_key(payload, name)
-        return F.coalesce(number_of[name], *(F.when(is_absent, number) for number in former))
+        return F.coalesce(number_of[name], *(F.when(~has_key(payload, name), number) for number in former))
 
     columns = {column_name(name, taken): value(name) for name in current}
-    if len(names) >= MAX_FIELD_COLUMNS:
-        all_fields = F.from_json(payload, "map<string,string>")
-        columns[OTHER_FIELDS] = F.map_filter(all_fields, lambda name, _: ~name.isin(*read))
     return computed_once(rows, "_numbers", json_numbers(payload, read)).withColumns(columns).drop(payload, "_numbers")
 
 

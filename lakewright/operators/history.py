@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.times import bucket_start, instant, utc_date
+from lakewright.functions.times import bucket_start, floor_to, instant, utc_date
+from lakewright.operators.numbering import number_rows
 
 
 def build_versions(
-    observations: DataFrame, keys: Sequence[str], time: str, tracked: str, span: timedelta | None = None
+    observations: DataFrame, keys: Sequence[str], time: str, tracked: str, span: timedelta | int | None = None
 ) -> DataFrame:
     """Turn observations, one per key and time, into versions: one for each change of the ``tracked`` column.
 
@@ -18,8 +19,9 @@ def build_versions(
     ``valid_to`` (exclusive; null for the last), ``observations`` (how many it covers) and ``previous`` (the tracked
     value of the version before).
 
-    Give a ``span`` if a key may be hot. Each history is then cut into stretches of that length, which are worked on
-    in separate tasks and stitched together from one summary row each. The result is the same.
+    Give a ``span`` if a key may be hot. Each history is then cut into stretches of that time or number of rows, which
+    are worked on in separate tasks and stitched together from one summary row each. The result is the same. Rows
+    cost a further sort, but also split a burst.
     """
     timed = observations.withColumnRenamed(time, "valid_from")
     if span:
@@ -34,9 +36,12 @@ def build_versions(
     )
 
 
-def _stitched_versions(timed: DataFrame, keys: Sequence[str], tracked: str, span: timedelta) -> DataFrame:
+def _stitched_versions(timed: DataFrame, keys: Sequence[str], tracked: str, span: timedelta | int) -> DataFrame:
     stretch = [*keys, "_stretch"]
-    placed = timed.withColumn("_stretch", bucket_start("valid_from", span))
+    if isinstance(span, timedelta):
+        placed = timed.withColumn("_stretch", bucket_start("valid_from", span))
+    else:
+        placed = number_rows(timed, "_stretch", *keys, "valid_from").withColumn("_stretch", floor_to("_stretch", span))
     runs = _runs_within(placed, stretch, tracked)
     opened = runs.join(_seams(runs, keys, tracked), stretch).where("_run_no > _carried_over")
     run_end = F.coalesce(F.col("_rows_before") + F.col("_next.position"), "_following.position", "_key_end")

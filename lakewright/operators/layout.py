@@ -26,6 +26,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(position).stats().sizeInBytes()) for position in range(sources.size()))
 
 
+def has_known_size(rows: DataFrame) -> bool:
+    """Whether ``input_bytes`` is a true size and not Spark's stand-in for a source that it cannot size."""
+    return input_bytes(rows) < rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+
+
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows, planned for as if they were huge. For small rows that stand for much, such as names of files."""
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size, which filters do not lower, is within ``autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions import ColumnOrName
-from lakewright.session import checkpointed
+from lakewright.session import staged
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -16,10 +16,10 @@ def number_rows(rows: DataFrame, number: str, *order: ColumnOrName, start: int =
     """Put consecutive numbers from ``start``, in ``order``, before the other columns.
 
     Rows are sorted into ranges, and each range counts on from the sizes of those before it. Range bounds come from
-    a sample and could differ on recomputation, so the sorted rows are checkpointed before they are counted.
+    a sample and could differ on recomputation, so the sorted rows are stored before they are counted.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    ranged = checkpointed(rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position}))
+    ranged = staged(rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position}))
     sizes = dict(ranged.groupBy("_range").count().collect())
     firsts = F.lit(list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)))
     return ranged.select((F.get(firsts, "_range") + F.col("_position")).alias(number), *rows.columns)

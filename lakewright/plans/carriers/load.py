@@ -10,8 +10,7 @@ from lakewright.operators.layout import gather
 from lakewright.operators.slicing import changed_since
 from lakewright.plans.carriers import snapshots
 from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES, PRECEDENCE
-from lakewright.session import cached, checkpointed, run_together
-from lakewright.sources.table import Table
+from lakewright.session import cached, run_together
 from lakewright.sources.warehouse import Warehouse
 
 
@@ -66,16 +65,11 @@ class CarrierLoad:
             stored = self.shipments.read().select("shipment_id", F.struct(*PRECEDENCE).alias("stored"))
             compared = candidates.join(stored, "shipment_id", "left")
             candidates = compared.where(F.isnull("stored") | (F.struct(*PRECEDENCE) >= F.col("stored"))).drop("stored")
-        newer = checkpointed(candidates)
-        run_together(
-            self.warehouse.spark,
-            partial(self.shipments.upsert, snapshots.shipments_of(newer)),
-            partial(_replace_children, self.legs, snapshots.legs_of(newer), newer),
-            partial(_replace_children, self.events, snapshots.events_of(newer), newer),
-        )
-
-
-def _replace_children(table: Table, children: DataFrame, shipments: DataFrame) -> None:
-    """Replace all rows that ``table`` has for the shipments, also where the new snapshot has fewer or none."""
-    outdated = table.read().join(shipments, "shipment_id", "left_semi") if table.exists() else None
-    table.upsert(children, delete=outdated)
+        with cached(candidates) as newer:
+            # A snapshot replaces all legs and events of its shipment, also where it has fewer or none.
+            run_together(
+                self.warehouse.spark,
+                partial(self.shipments.upsert, snapshots.shipments_of(newer)),
+                partial(self.legs.upsert, snapshots.legs_of(newer), delete=newer),
+                partial(self.events.upsert, snapshots.events_of(newer), delete=newer),
+            )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewright.functions.numbers import finite
 from lakewright.operators.joins import narrow_down
 from lakewright.operators.sessions import merge_sessions, session_fragments
+from lakewright.operators.shaping import literal_rows
 from lakewright.plans.gaming.events import player_events
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.batches import combine_totals, land_unseen, start_job
@@ -41,7 +42,7 @@ def player_totals(events: DataFrame) -> DataFrame:
 
 
 class PlayerStats:
-    """One row per player. Files are sorted by player, so a lookup reads a page or so of each instead of the table."""
+    """One row per player, in buckets that are sorted by player. A batch reads and writes only its players' buckets."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -57,13 +58,14 @@ class PlayerStats:
         unseen = land_unseen(player_events(events), self.counted, "ts", batch)
         totals = player_totals(unseen)
         if self.stats.exists():
-            stored = narrow_down(self.stats.read(), unseen, ["user_id"])
+            stored = narrow_down(self.stats.read_near(unseen), unseen, ["user_id"])
             totals = combine_totals(stored, totals, ["user_id"], _STAT_COMBINERS)
         self.stats.upsert(totals, batch=batch)
 
     def of_player(self, user_id: int) -> DataFrame:
-        """One player's row; none for an unknown player."""
-        return self.stats.read().where(F.col("user_id") == user_id)
+        """One player's row, from the one bucket that can hold it; none for an unknown player."""
+        player = literal_rows(self.warehouse.spark, [(user_id,)], {"user_id": "bigint"})
+        return self.stats.read_near(player).where(F.col("user_id") == user_id)
 
 
 class PlayerSessions:
@@ -87,7 +89,7 @@ class PlayerSessions:
         pieces, touchable = session_fragments(counted, "user_id", "ts", self.gap, _SESSION_SUMS), None
         if self.sessions.exists():
             reach = unseen.agg(F.min("ts") - F.lit(self.gap)).scalar()
-            recent = self.sessions.read().where(F.col("session_end") >= reach)
+            recent = self.sessions.read_near(unseen).where(F.col("session_end") >= reach)
             touchable = recent.join(unseen.select("user_id").distinct(), "user_id", "left_semi")
             pieces = pieces.unionByName(touchable)
         self.sessions.upsert(merge_sessions(pieces, "user_id", self.gap, _SESSION_SUMS), delete=touchable, batch=batch)

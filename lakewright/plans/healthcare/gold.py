@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import utc_date
@@ -17,8 +17,7 @@ from lakewright.loads.dimensions import (
 from lakewright.operators.calendar import calendar_covering
 from lakewright.operators.dedup import latest_per_key, most_frequent
 from lakewright.operators.shaping import with_audit
-from lakewright.operators.summaries import measure
-from lakewright.session import checkpointed, run_together
+from lakewright.session import cached, run_together, staged
 from lakewright.sources.warehouse import Warehouse
 
 # Contact data and the social security number stay in silver.
@@ -103,9 +102,9 @@ class ClaimsStar:
 
     def rebuild_calendar(self, claims: DataFrame, appointments: DataFrame) -> None:
         """Store a calendar over all services and appointments, and verify that no service date is missing."""
-        days = checkpointed(activity_by_day(claims, appointments))
-        self.calendar.store(calendar_covering(days, "full_date"))
-        uncovered = days.dropna().join(self.calendar.read(), "full_date", "left_anti").first()
+        with cached(activity_by_day(claims, appointments)) as days:
+            self.calendar.store(calendar_covering(days, "full_date"))
+            uncovered = days.dropna().join(self.calendar.read(), "full_date", "left_anti").first()
         if uncovered:
             raise IntegrityError(f"The calendar lacks {uncovered['full_date']}")
 
@@ -114,13 +113,18 @@ class ClaimsStar:
         return resolve_keys(claims.withColumn("full_date", F.col("service_date")), self.dimensions)
 
     def rebuild_fact(self, claims: DataFrame, strict: bool = False) -> None:
-        """Replace the fact. Orphans are counted first and cause a warning or, if ``strict``, leave the old fact."""
+        """Replace the fact. Orphans cause a warning or, if ``strict``, leave the old fact.
+
+        The dimensions are joined once, into a staged copy. Orphans are counted on the way, and sorting reads the copy.
+        """
         amounts = {"net_revenue_amount": net_revenue(), "denial_impact_amount": F.col("denied_amount")}
         rows = self.with_keys(claims).withColumns(amounts).select(*FACT_COLUMNS)
-        orphans = measure(rows, orphan_counters(list(FOREIGN_KEYS)))
-        judge_orphans(self.fact.name, orphans, strict)
-        self.fact.replace(with_audit(rows))
-        self.warehouse.report(self.fact, **orphans, **self.fact.stats()._asdict())
+        orphans, counters = Observation(), orphan_counters(list(FOREIGN_KEYS))
+        with self.warehouse.working():
+            keyed = staged(rows.observe(orphans, *(counter.alias(name) for name, counter in counters.items())))
+            judge_orphans(self.fact.name, orphans.get, strict)
+            self.fact.replace(with_audit(keyed))
+        self.warehouse.report(self.fact, **orphans.get, **self.fact.stats()._asdict())
 
 
 def _as_last_seen(claims: DataFrame, key: str, *attributes: str) -> DataFrame:

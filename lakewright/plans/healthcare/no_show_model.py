@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.times import utc_clock
 from lakewright.operators.summaries import named
-from lakewright.session import checkpointed
+from lakewright.session import staged
 from lakewright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,10 @@ class NoShowModel:
     def train(self, past_appointments: DataFrame) -> None:
         """Fit and store a new model. Without any appointments nothing is stored."""
         label = F.col("is_no_show").cast("double").alias("label")
-        examples = checkpointed(_with_features(past_appointments, label, FEATURE_SLOTS))
+        with self.warehouse.working():
+            self._fit(staged(_with_features(past_appointments, label, FEATURE_SLOTS)))
+
+    def _fit(self, examples: DataFrame) -> None:
         training_rows = examples.count()
         if not training_rows:
             return

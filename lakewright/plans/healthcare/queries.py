@@ -21,7 +21,7 @@ from lakewright.plans.healthcare.inputs import clean_appointments, clean_claims,
 from lakewright.plans.healthcare.no_show_model import BOOKING_COLUMNS, NoShowModel
 from lakewright.plans.healthcare.patients import CURRENT_PATIENTS, PATIENTS, refine_patients
 from lakewright.plans.healthcare.silver import SilverLayer, account_for_rows
-from lakewright.session import checkpointed, run_together, staged
+from lakewright.session import run_together, staged
 from lakewright.sources.warehouse import Warehouse
 
 
@@ -127,7 +127,7 @@ def fact_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days and claims per fiscal quarter, and the claims that the calendar does not cover."""
-    days = checkpointed(gold.activity_by_day(*_dated_rows(spark, data_dir)))
+    days = staged(gold.activity_by_day(*_dated_rows(spark, data_dir)))
     return finance_reports.calendar_coverage(calendar_covering(days, "full_date"), days)
 
 
@@ -254,10 +254,11 @@ def _dated_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def _star_with_dimensions(spark: SparkSession, data_dir: str, *claim_columns: str) -> tuple[ClaimsStar, DataFrame]:
     """A star whose dimensions are stored, and the silver claims for its fact."""
     star = ClaimsStar(_scratch(spark))
+    store = star.warehouse.store
     claims, appointments = run_together(
         spark,
-        lambda: staged(clean_claims(spark, data_dir, *claim_columns)),
-        lambda: staged(clean_appointments(spark, data_dir, *gold.APPOINTMENT_INPUTS)),
+        lambda: store("silver/claims", clean_claims(spark, data_dir, *claim_columns)),
+        lambda: store("silver/appointments", clean_appointments(spark, data_dir, *gold.APPOINTMENT_INPUTS)),
     )
     star.rebuild_dimensions(clean_patients(spark, data_dir), claims, appointments)
     return star, claims

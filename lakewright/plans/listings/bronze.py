@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lakewright.operators.merge import matching
 from lakewright.operators.profiling import null_counters
 from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
@@ -22,3 +23,9 @@ def replace_regions(records: DataFrame, warehouse: Warehouse) -> int:
     version = bronze.replace_partitions(records, measures=null_counters(records.columns))
     warehouse.report(bronze, rows_loaded=version.rows_written, **version.measures)
     return version.rows_written
+
+
+def add_files(records: DataFrame, warehouse: Warehouse) -> int:
+    """Add the records of those files that the table does not hold yet, replacing nothing; returns their number."""
+    bronze = bronze_listings(warehouse)
+    return bronze.append(matching(records, bronze.read(), ["source_file", "ingested_at"], "left_anti")).rows_written

@@ -1,17 +1,24 @@
-"""The whole listing job: load whatever lies in the incoming folder."""
+"""The whole listing job: load what is new in the incoming folder. Files stay where they are; a manifest tracks them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.shaping import with_audit
-from lakewright.operators.summaries import value_counts
-from lakewright.plans.listings.bronze import replace_regions
+from lakewright.operators.shaping import unite, with_audit
+from lakewright.operators.summaries import measure, value_counts
+from lakewright.plans.listings.bronze import add_files, bronze_listings, replace_regions
+from lakewright.plans.listings.layouts import Layout
+from lakewright.plans.listings.mappings import ListingMappings
 from lakewright.plans.listings.quarantine import Quarantine
 from lakewright.plans.listings.reading import LISTINGS_FOLDER, listing_records, open_files
-from lakewright.plans.listings.silver import rebuild_silver
+from lakewright.plans.listings.silver import rebuild_silver, silver_table
 from lakewright.session import cached, run_together
+from lakewright.sources.control import NO_NEW_RECORDS
+from lakewright.sources.landing import pending_files, select_files
 from lakewright.sources.warehouse import Warehouse
 
+MANIFEST = "manifests/listing_files"
 RUN_LOG_TYPES = {
     "files_found": "bigint",
     "files_processed": "bigint",
@@ -20,35 +27,91 @@ RUN_LOG_TYPES = {
 }
 
 
-def load_folder(landing: DataFrame, warehouse: Warehouse, folder: str = LISTINGS_FOLDER) -> DataFrame:
-    """Discover the files in one folder of a landing area, load bronze, quarantine bad files and rebuild silver.
+def load_folder(
+    landing: DataFrame, warehouse: Warehouse, folder: str = LISTINGS_FOLDER, reload: bool = False
+) -> DataFrame:
+    """Handle the pending files in one folder of a landing area: load bronze, quarantine bad files, rebuild silver.
+
+    New files replace the regions that they deliver. Quarantined files that have been resolved add their records and
+    replace nothing. With ``reload``, as after a change of the mappings, all files count as new.
 
-    The run is logged, also if it fails. Returns one row per file: its route, its outcome, and the rows it
-    contributed to bronze and to silver. Running the job again leaves both tables with the same rows.
+    The run is logged, also if it fails. The manifest is written after both tables, so a failed run is repeated whole.
+    Returns one row per file handled: its route, its outcome, and the rows it contributed to bronze and to silver.
     """
-    quarantine, manifest = Quarantine(warehouse), warehouse.table("manifests/listing_files")
-    with warehouse.run_log("listings", RUN_LOG_TYPES).run() as run:
-        with cached(open_files(landing, folder)) as files:
-            run["rows_loaded"], run["files_quarantined"] = run_together(
-                warehouse.spark,
-                lambda: replace_regions(listing_records(files), warehouse),
-                lambda: quarantine.set_aside(files, run["run_id"]),
-            )
-            run["files_found"] = manifest.append(with_audit(file_outcomes(files), run_id=run["run_id"])).rows_written
-        run["files_processed"] = run["files_found"] - run["files_quarantined"]
-        silver = rebuild_silver(warehouse)
-
-    in_silver = value_counts(silver.read(), ["source_file"], "silver_rows")
+    quarantine, manifest = Quarantine(warehouse), warehouse.table(MANIFEST)
+    with warehouse.run_log("listings", RUN_LOG_TYPES).run(**dict.fromkeys(RUN_LOG_TYPES, 0)) as run:
+        layouts, resolved = ListingMappings(warehouse).layouts(), quarantine.awaiting_reload()
+        due = _with_resolved(landing if reload else pending_files(landing, manifest), landing, resolved)
+        with cached(open_files(due, folder, layouts)) as files:
+            run.update(measure(files, {"files_found": F.count("*"), "files_quarantined": F.count("quarantine_reason")}))
+            run["files_processed"] = run["files_found"] - run["files_quarantined"]
+            if run["files_found"] or not silver_table(warehouse).exists():
+                run["rows_loaded"], _ = run_together(
+                    warehouse.spark,
+                    lambda: _load_tables(files, layouts, warehouse, any_resolved=resolved is not None),
+                    lambda: quarantine.set_aside(files, run["run_id"]),
+                )
+            else:
+                run["run_status"] = NO_NEW_RECORDS
+            manifest.append(with_audit(file_outcomes(files), run_id=run["run_id"]))
+            if resolved is not None:
+                quarantine.mark_reloaded(files.where("is_resolved"))
+
+    in_silver = value_counts(silver_table(warehouse).read(), ["source_file"], "silver_rows")
     per_file = manifest.read_last_batch().join(in_silver, "source_file", "left").fillna({"silver_rows": 0})
     return per_file.select("source_file", "file_route", "outcome", "bronze_rows", "silver_rows")
 
 
 def file_outcomes(files: DataFrame) -> DataFrame:
-    """The manifest rows of opened files: each is processed or quarantined."""
+    """The manifest rows of opened files: each is processed, quarantined, or loaded after it was resolved."""
+    outcome = F.when(F.isnotnull("quarantine_reason"), "quarantined")
+    if "is_resolved" in files.columns:
+        outcome = outcome.when(F.col("is_resolved"), "resolved")
     return files.select(
         F.col("file_name").alias("source_file"),
+        "file_path",
         "arrived_at",
         "file_route",
-        F.when(F.isnull("quarantine_reason"), "processed").otherwise("quarantined").alias("outcome"),
+        outcome.otherwise("processed").alias("outcome"),
         F.col("record_count").alias("bronze_rows"),
     )
+
+
+def file_history(warehouse: Warehouse) -> DataFrame:
+    """What all runs have done with each file: its first arrival, its last outcome, and the rows that it gave."""
+    handled = (
+        warehouse.table(MANIFEST)
+        .read()
+        .groupBy("source_file")
+        .agg(
+            F.min("arrived_at").alias("arrived_at"),
+            F.max_by("outcome", "_loaded_at").alias("outcome"),
+            F.sum("bronze_rows").alias("rows_loaded"),
+        )
+    )
+    log = Quarantine(warehouse).log.read()
+    cases = log.groupBy(F.col("file_name").alias("source_file")).agg(
+        F.count("*").alias("quarantine_entries"),
+        F.max_by("resolved_by", "resolved_ts").alias("resolved_by"),
+        F.max("resolved_ts").alias("resolved_ts"),
+    )
+    in_bronze = value_counts(bronze_listings(warehouse).read(), ["source_file"], "bronze_rows")
+    joined = handled.join(cases, "source_file", "left").join(in_bronze, "source_file", "left")
+    return joined.fillna(0, ["quarantine_entries", "bronze_rows"])
+
+
+def _with_resolved(new: DataFrame, landing: DataFrame, resolved: DataFrame | None) -> DataFrame:
+    """The new and the resolved files. A file that was repaired in place is resolved, not new."""
+    if resolved is None:
+        return new.withColumn("is_resolved", F.lit(False))
+    others = select_files(new, resolved, "left_anti").withColumn("is_resolved", F.lit(False))
+    cleared = select_files(landing, resolved).join(resolved, "file_path", "left")
+    return unite([others, cleared.withColumn("is_resolved", F.lit(True))])
+
+
+def _load_tables(files: DataFrame, layouts: Sequence[Layout], warehouse: Warehouse, any_resolved: bool) -> int:
+    rows_loaded = replace_regions(listing_records(files.where("NOT is_resolved"), layouts), warehouse)
+    if any_resolved:
+        rows_loaded += add_files(listing_records(files.where("is_resolved"), layouts), warehouse)
+    rebuild_silver(warehouse)
+    return rows_loaded

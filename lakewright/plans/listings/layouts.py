@@ -1,10 +1,11 @@
 """How each regional office lays out its listing files, and how that maps to the unified layout.
 
-Files are routed by their extension, so supporting another format means adding one ``Layout`` to ``LAYOUTS``.
+Files are routed by their extension, so supporting another format means adding one ``Layout`` to ``LAYOUTS``. The
+fields and country names given here seed the stored mapping tables, from which loads take them.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import partial
 
@@ -72,12 +73,14 @@ class Layout:
     Args:
         fields: the file's fields in order, each with the unified column it fills, or ``None`` if it is dropped.
         conversions: how a field's text becomes the unified value, where the office differs from the others.
+        country_names: the name for each code that the office gives as a country; other values stay as they are.
     """
 
     region: str
     file_format: FileFormat
     fields: Mapping[str, str | None]
     conversions: Mapping[str, Conversion]
+    country_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def extension(self) -> str:
@@ -92,9 +95,17 @@ class Layout:
         return self.file_format.split(record, list(self.fields))
 
     def values(self, record: Column) -> dict[str, Column]:
-        """The unified columns that this layout fills, from a record that has been split."""
-        conversions = {**_COMMON_CONVERSIONS, **self.conversions}
-        texts = {name: F.get(record, position) for position, name in enumerate(self.fields.values()) if name}
+        """The unified columns that this layout fills, from a record that has been split.
+
+        Where several fields fill one column, the first that has a value counts.
+        """
+        conversions, texts = {**_COMMON_CONVERSIONS, **self.conversions}, {}
+        if self.country_names:
+            conversions["country"] = partial(decode, names=self.country_names)
+        for position, name in enumerate(self.fields.values()):
+            if name:
+                text = F.get(record, position)
+                texts[name] = F.coalesce(texts[name], text) if name in texts else text
         typed = {name: conversions[name](text) if name in conversions else text for name, text in texts.items()}
         return {**typed, "source_region": F.lit(self.region)}
 
@@ -154,11 +165,11 @@ EUROPE = Layout(
     },
     conversions={
         "property_type": title,
-        "country": partial(decode, names=COUNTRY_NAMES),
         "area_sqft": _square_feet,
         "list_date": partial(to_date, pattern="dd-MM-yyyy"),
         "status": lambda text: _status("Active", ignore_case=True)(F.trim(text)),
     },
+    country_names=COUNTRY_NAMES,
 )
 
 APAC = Layout(

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.operators.dedup import latest_per_key
 from lakewright.operators.layout import gather
+from lakewright.operators.merge import matching
 from lakewright.operators.shaping import conform, with_audit
 from lakewright.session import cached
 from lakewright.sources.datasets import schema_of
 from lakewright.sources.landing import copy_files
 from lakewright.sources.warehouse import Warehouse
 
+RESOLUTION_TYPES = {"resolved_by": "string", "resolved_ts": "timestamp", "read_as": "string", "reloaded": "boolean"}
 LOG_TYPES = {
     "file_name": "string",
     "file_extension": "string",
@@ -20,24 +23,59 @@ LOG_TYPES = {
     "quarantine_id": "string",
     "run_id": "string",
     "quarantine_ts": "timestamp",
+    "file_path": "string",
+    "arrived_at": "timestamp",
+    **RESOLUTION_TYPES,
 }
 
 
 class Quarantine:
-    """A folder with the unchanged bytes of each bad file, per run, and a log of why each is there."""
+    """A folder with the unchanged bytes of each bad file, and a log of why each is there and who resolved it.
+
+    A delivery's path and arrival time decide its id and the place of its copy, so it is kept and logged only once.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.folder = warehouse.path("quarantine/listing_files")
-        self.log = warehouse.table("quarantine/listing_file_log")
+        self.log = warehouse.table(
+            "quarantine/listing_file_log",
+            keys=["quarantine_id"],
+            buckets=1,
+            required=["quarantine_id", "run_id", "file_name", "file_path", "quarantine_reason", "quarantine_ts"],
+            defaults={"resolved": "false", "reloaded": "false"},
+        )
         self.log.create(StructType.fromDDL(schema_of(LOG_TYPES)))
 
     def set_aside(self, files: DataFrame, run_id: str) -> int:
         """Keep and log those of the opened files that have a ``quarantine_reason``; returns their number.
 
-        The copies are made first, so the log never names a file that was not kept.
+        The copies are made first, so the log never names a file that was not kept. A resolved file that fails again
+        goes back to unresolved.
+        """
+        entry_id = F.sha2(F.concat_ws("/", F.unix_micros("arrived_at"), "file_path"), 256)
+        with cached(files.where(F.isnotnull("quarantine_reason")).drop("columns", "records", "read_as")) as bad_files:
+            copy_files(bad_files, self.folder, subfolder=entry_id)
+            entries = with_audit(bad_files, "quarantine_ts", quarantine_id=entry_id, run_id=run_id)
+            return self.log.upsert(gather(conform(entries, LOG_TYPES))).rows_written
+
+    def resolve(self, file_paths: DataFrame, user: str, read_as: str | None = None) -> int:
+        """Record that ``user`` has cleared the files in ``file_paths`` for the next run; returns how many entries.
+
+        That run reads each as it then lies in the landing area, in the format ``read_as`` whatever its extension.
         """
-        with cached(files.where(F.isnotnull("quarantine_reason")).drop("columns", "records")) as bad_files:
-            copy_files(bad_files, f"{self.folder}/{run_id}")
-            entry_id = F.sha2(F.concat_ws("/", F.lit(run_id), "file_path"), 256)
-            entries = with_audit(bad_files, "quarantine_ts", resolved=False, quarantine_id=entry_id, run_id=run_id)
-            return self.log.append(gather(conform(entries, LOG_TYPES))).rows_written
+        if not user:
+            raise ValueError("A resolution must name its user")
+        entries = matching(self.log.read().where("NOT resolved"), file_paths, ["file_path"])
+        resolution = {"resolved": True, "resolved_by": user, "read_as": F.lit(read_as).cast("string")}
+        return self.log.upsert(with_audit(entries, "resolved_ts", **resolution)).rows_written
+
+    def awaiting_reload(self) -> DataFrame | None:
+        """``file_path`` and ``read_as`` of the resolved files that no run has loaded yet, if there are any."""
+        waiting = self.log.read().where("resolved AND NOT reloaded")
+        if not self.log.current().folders or waiting.isEmpty():
+            return None
+        return latest_per_key(waiting, ["file_path"], ["resolved_ts", "read_as"]).select("file_path", "read_as")
+
+    def mark_reloaded(self, file_paths: DataFrame) -> None:
+        entries = matching(self.log.read().where("resolved AND NOT reloaded"), file_paths, ["file_path"])
+        self.log.upsert(entries.withColumn("reloaded", F.lit(True)))

@@ -11,11 +11,11 @@ from lakewright.plans.listings import reports
 from lakewright.plans.listings.bronze import bronze_listings, replace_regions
 from lakewright.plans.listings.folder_load import load_folder
 from lakewright.plans.listings.layouts import APAC, EUROPE, USA, Layout
-from lakewright.plans.listings.quarantine import Quarantine
+from lakewright.plans.listings.quarantine import RESOLUTION_TYPES, Quarantine
 from lakewright.plans.listings.reading import listing_records, open_files, schema_conformity
 from lakewright.plans.listings.silver import SILVER_LISTINGS, account_for_listings, rebuild_silver
 from lakewright.plans.listings.stream import ListingStream
-from lakewright.sources.landing import LANDING_FILES
+from lakewright.sources.landing import DELIVERY, LANDING_FILES
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.replay import replay
 
@@ -44,7 +44,7 @@ def listings_quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the files that were set aside as unsupported or unreadable."""
     quarantine = Quarantine(Warehouse.scratch(spark, "listings"))
     quarantine.set_aside(open_files(LANDING_FILES.read(spark, data_dir)), run_id=str(uuid.uuid4()))
-    return quarantine.log.read()
+    return quarantine.log.read().drop(*RESOLUTION_TYPES, *DELIVERY)
 
 
 def listings_replace_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

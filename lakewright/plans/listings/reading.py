@@ -16,11 +16,15 @@ LISTINGS_FOLDER = "listings"
 def open_files(landing: DataFrame, folder: str = LISTINGS_FOLDER, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One row per file in ``folder``, routed by its extension to the reader of its layout.
 
-    A file has either ``columns`` and ``records``, or a ``quarantine_reason`` and its ``file_bytes``.
+    A file has either ``columns`` and ``records``, or a ``quarantine_reason`` and its ``file_bytes``. Where
+    ``landing`` has a column ``read_as``, a value in it takes the place of the extension.
     """
+    files = files_in(landing, folder)
+    if "read_as" in files.columns:
+        files = files.withColumn("file_extension", F.coalesce("read_as", "file_extension"))
     # A reader sees only the bytes of its own files, so the others never travel to the Python workbook reader.
     attempts = (layout.open(_for(layout, F.col("file_bytes"))).alias(layout.extension) for layout in layouts)
-    opened = computed_once(spread(files_in(landing, folder), "file_path"), "opened", F.struct(*attempts))
+    opened = computed_once(spread(files, "file_path"), "opened", F.struct(*attempts))
 
     extensions = [layout.extension for layout in layouts]
     columns = F.coalesce(*(f"opened.{extension}.columns" for extension in extensions))
@@ -49,13 +53,14 @@ def listing_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, locat
     records = computed_once(each_record(files, "file_extension", "arrived_at"), "texts", texts)
     by_layout = [(layout, layout.values(F.col("texts"))) for layout in layouts]
     columns = {"source_file": file_name(), "ingested_at": F.col("arrived_at")}
-    for name, data_type in UNIFIED_TYPES.items():
+    names = dict.fromkeys([*UNIFIED_TYPES, *(name for _, values in by_layout for name in values)])
+    for name in names:
         candidates = [_for(layout, values[name]) for layout, values in by_layout if name in values]
         if candidates:
             columns[name] = F.coalesce(*candidates)
         elif name in COMMON_TYPES:
-            columns.setdefault(name, F.lit(None).cast(data_type))
-    unified = [columns[name].alias(name) for name in UNIFIED_TYPES if name in columns]
+            columns.setdefault(name, F.lit(None).cast(COMMON_TYPES[name]))
+    unified = [columns[name].alias(name) for name in names if name in columns]
     return records.select(*unified, "file_path", "record_no") if located else records.select(*unified)
 
 

@@ -1,5 +1,7 @@
 """Silver listings: one trusted row per listing across all regions."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,25 +12,11 @@ from lakewright.operators.shaping import conform
 from lakewright.operators.summaries import value_counts
 from lakewright.plans.listings.bronze import bronze_listings
 from lakewright.plans.listings.layouts import UNIFIED_TYPES
-from lakewright.session import checkpointed
+from lakewright.plans.listings.mappings import PROPERTY_TYPES, ListingMappings
+from lakewright.session import staged
 from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
 
-# What the offices call each property type; anything else is "Other".
-PROPERTY_TYPES = {
-    "Apartment": "Apartment",
-    "Flat": "Apartment",
-    "Studio": "Apartment",
-    "Condo": "Apartment",
-    "House": "House",
-    "Single Family": "House",
-    "Bungalow": "House",
-    "Villa": "Villa",
-    "Townhouse": "Townhouse",
-    "Penthouse": "Penthouse",
-    "Multi-Family": "Multi-Family",
-}
-
 LISTING_RULES = rules.RuleSet(
     rules.required("null_id", "listing_id"),
     rules.positive("invalid_price", "listing_price"),
@@ -40,15 +28,20 @@ LISTING_RULES = rules.RuleSet(
 )
 
 
-def _standardise(records: DataFrame) -> DataFrame:
-    property_type = standardise("property_type", PROPERTY_TYPES, default="Other", ignore_case=True)
-    unified = conform(records, UNIFIED_TYPES)
-    return unified.withColumns({"property_type": property_type, "country": title("country"), "city": title("city")})
+def listing_refinement(property_types: Mapping[str, str], added_columns: Sequence[str] = ()) -> Refinement:
+    """The step from bronze to silver. ``added_columns`` are text beyond the unified layout and settle ties last."""
+    types = UNIFIED_TYPES | dict.fromkeys(added_columns, "string")
 
+    def prepare(records: DataFrame) -> DataFrame:
+        property_type = standardise("property_type", property_types, default="Other", ignore_case=True)
+        standard = {"property_type": property_type, "country": title("country"), "city": title("city")}
+        return conform(records, types).withColumns(standard)
 
-SILVER_LISTINGS = Refinement(
-    key="listing_id", rules=LISTING_RULES, precedence=("ingested_at", *sorted(UNIFIED_TYPES)), prepare=_standardise
-)
+    precedence = ("ingested_at", *sorted(UNIFIED_TYPES), *sorted(added_columns))
+    return Refinement(key="listing_id", rules=LISTING_RULES, precedence=precedence, prepare=prepare)
+
+
+SILVER_LISTINGS = listing_refinement(PROPERTY_TYPES)
 
 
 def silver_table(warehouse: Warehouse) -> Table:
@@ -58,8 +51,9 @@ def silver_table(warehouse: Warehouse) -> Table:
 
 def rebuild_silver(warehouse: Warehouse) -> Table:
     """Replace the silver table from the stored bronze table, reporting the drops per rule and the table's size."""
-    silver = silver_table(warehouse)
-    drops = SILVER_LISTINGS.rebuild(bronze_listings(warehouse).read(), silver)
+    silver, bronze = silver_table(warehouse), bronze_listings(warehouse).read()
+    added_columns = [name for name in bronze.columns if name not in UNIFIED_TYPES]
+    drops = listing_refinement(ListingMappings(warehouse).property_types(), added_columns).rebuild(bronze, silver)
     warehouse.report(silver, **drops, **silver.stats()._asdict())
     return silver
 
@@ -67,6 +61,6 @@ def rebuild_silver(warehouse: Warehouse) -> Table:
 def account_for_listings(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every record that does not reach silver with its ``outcome``, and count the outcomes per region."""
     explained = SILVER_LISTINGS.explain(records)
-    outcomes = checkpointed(explained.withColumn("outcome", F.coalesce(DROPPED_BY, F.lit("kept"))).drop(DROPPED_BY))
+    outcomes = staged(explained.withColumn("outcome", F.coalesce(DROPPED_BY, F.lit("kept"))).drop(DROPPED_BY))
     warehouse.table("rejects/listings").replace(outcomes.where("outcome != 'kept'"))
     return value_counts(outcomes, ["source_region", "outcome"], "row_count")

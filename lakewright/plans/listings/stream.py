@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.numbers import total
-from lakewright.operators.shaping import with_audit
+from lakewright.operators.shaping import unite, with_audit
 from lakewright.plans.listings.folder_load import file_outcomes
+from lakewright.plans.listings.mappings import ListingMappings
 from lakewright.plans.listings.reading import LISTINGS_FOLDER, listing_records, open_files
 from lakewright.session import cached, run_together
-from lakewright.sources.landing import files_in
+from lakewright.sources.landing import DELIVERY, files_in, list_files, pending_files, watch_filled_files
 from lakewright.sources.warehouse import Warehouse
-from lakewright.streaming.batches import start_job
+from lakewright.streaming.batches import land, start_job
 
 
 class ListingStream:
@@ -28,13 +29,28 @@ class ListingStream:
         own_files = files_in(landing, LISTINGS_FOLDER)
         return start_job(own_files, self.apply_batch, self.warehouse, "listing_arrivals", interval)
 
+    def watch(self, root: str, interval: str | None = None, batch_bytes: int | None = None) -> StreamingQuery:
+        """Start or resume on the files that appear in a folder tree, empty ones included."""
+        spark, empty_files = self.warehouse.spark, self.warehouse.table("manifests/empty_listing_arrivals")
+
+        def apply_with_empty_files(files: DataFrame, batch: int) -> None:
+            with self.warehouse.working():
+                empty = files_in(list_files(spark, root), LISTINGS_FOLDER).where("file_size_bytes = 0")
+                # Storing them under the batch's number gives a repeated batch the same ones.
+                empty = land(pending_files(empty.select(*DELIVERY), empty_files), empty_files, batch)
+            self.apply_batch(unite([files, empty.withColumn("file_bytes", F.lit(b""))]), batch)
+
+        own_files = files_in(watch_filled_files(spark, root, batch_bytes), LISTINGS_FOLDER)
+        return start_job(own_files, apply_with_empty_files, self.warehouse, "listing_arrivals", interval)
+
     def apply_batch(self, landing: DataFrame, batch: int) -> None:
         """Load one batch. The manifest is written last, so a file that it lists is completely dealt with."""
-        with cached(open_files(landing)) as files:
+        layouts = ListingMappings(self.warehouse).layouts()
+        with cached(open_files(landing, layouts=layouts)) as files:
             alerts = files.select("file_path", "arrived_at", "quarantine_reason").dropna(subset="quarantine_reason")
             run_together(
                 self.warehouse.spark,
-                lambda: self.bronze.append(listing_records(files), batch=batch),
+                lambda: self.bronze.append(listing_records(files, layouts), batch=batch),
                 lambda: self.alerts.append(with_audit(alerts), batch=batch),
             )
             self.manifest.append(with_audit(file_outcomes(files)), batch=batch)

@@ -1,47 +1,66 @@
 """An archive of one-minute VWAP windows, each published once, when it is final."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewright.plans.market.ticks import MAX_DELAY, VALID_TICK, too_late
-from lakewright.plans.market.vwap import priced, tick_totals
+from lakewright.functions.times import from_epoch_micros, instant, micros, to_epoch_micros, utc_date
+from lakewright.loads.incremental import appended_until
+from lakewright.operators.slicing import changed_since
+from lakewright.plans.market.ticks import MAX_DELAY, VALID_TICK, too_late, traded_after
+from lakewright.plans.market.vwap import priced, window_totals
 from lakewright.sources.warehouse import Warehouse
-from lakewright.streaming.batches import start_writer
+from lakewright.streaming.batches import land_unseen, start_job
 
-_ARCHIVE_SCHEMA = """
-    symbol string, window_start timestamp, ticks bigint, total_volume bigint, low_price decimal(12,2),
-    high_price decimal(12,2), vwap double
-"""
+_WIDTH = timedelta(minutes=1)
 
 
 class ClosedWindows:
     """For consumers that cannot take a correction, unlike those of the live prices.
 
-    The event-time watermark trails the latest trade by the delay that a tick may have. If ticks come in order of
-    receipt, a window that the watermark has passed can get no more that are on time: Spark writes it out and forgets
-    it, which bounds the state.
+    The event-time watermark trails the latest trade by the delay that a tick may have, and closes the windows that
+    it has passed. A trade dated after its own receipt counts in its window, but moves the watermark only as far as
+    its receipt, so a venue whose clock runs ahead closes nothing early. If ticks come in order of receipt, none that
+    is on time finds its window closed. Every valid tick that does not count is kept in ``excluded`` with the reason.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.folder = warehouse.path("archive/closed_price_windows")
+        self.ticks = warehouse.table("silver/closed_price_ticks", partition_by="trade_date")
+        self.excluded = warehouse.table("quarantine/closed_price_ticks")
+        self.archive = warehouse.table("archive/closed_price_windows")
 
     def start(self, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of ticks in order of receipt."""
-        writer = _minute_windows(ticks).writeStream.format("parquet").option("path", self.folder)
-        return start_writer(writer, self.warehouse, "closed_price_windows", interval)
+        return start_job(ticks, self.apply_batch, self.warehouse, "closed_price_windows", interval)
 
     def read(self) -> DataFrame:
         """The windows that have closed so far."""
-        return self.warehouse.spark.read.schema(_ARCHIVE_SCHEMA).parquet(self.folder)
+        return self.archive.read()
+
+    def apply_batch(self, ticks: DataFrame, batch: int) -> None:
+        """Keep the batch's new ticks, and archive the windows that they close.
+
+        The last moment of the archived windows is the archive's batch number, so both are stored in one step.
+        """
+        valid = VALID_TICK.keep(ticks).withColumn("trade_date", utc_date("traded_at"))
+        latest = F.max(F.when(~too_late(), F.unix_micros(F.least("traded_at", "received_at"))))
+        landed = land_unseen(valid, self.ticks, "received_at", batch, {"latest": latest})
+        self.archive.create(_minute_windows(landed).schema)
+
+        archived = appended_until(self.archive)
+        is_closed = F.col("traded_at") <= instant(archived) if archived else F.lit(False)
+        reason = F.when(too_late(), "too late").when(is_closed, "window closed")
+        self.excluded.append(landed.withColumn("reason", reason).where(F.isnotnull("reason")), batch=batch)
+
+        if (reached := self.ticks.current().measures["latest"]) is not None:
+            watermark = reached - micros(MAX_DELAY)
+            closed = from_epoch_micros(watermark - watermark % micros(_WIDTH) - 1)
+            final = changed_since(traded_after(self.ticks, archived), "traded_at", None, closed)
+            self.archive.append(_minute_windows(final), batch=to_epoch_micros(closed))
 
 
 def _minute_windows(ticks: DataFrame) -> DataFrame:
-    # A trade dated after its own receipt has a wrong clock, and would push the watermark past open windows.
-    counted = VALID_TICK.keep(ticks).where(~too_late() & (F.col("traded_at") <= F.col("received_at")))
-    timed = counted.withWatermark("traded_at", f"{MAX_DELAY.seconds} seconds")
-    # Unlike dropDuplicates, an aggregation collapses the copies of a tick before the shuffle.
-    once_each = timed.groupBy(F.window("traded_at", "1 minute"), "symbol", "tick_id", "price", "volume").count()
-    totals = once_each.groupBy("symbol", "window").agg(*tick_totals())
-    return priced(totals).withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    return priced(window_totals(ticks.where(~too_late()), [_WIDTH // timedelta(minutes=1)])).drop("window_minutes")

@@ -22,9 +22,10 @@ VWAP_WINDOWS = f"WITH {_windows('true')} SELECT * EXCLUDE (turnover) FROM window
 VWAP_STREAM = f"WITH {_windows(_ON_TIME)} SELECT * EXCLUDE (low_price, high_price, turnover) FROM windows"
 
 VWAP_CLOSED_WINDOWS = f"""
-WITH {_windows(f"{_ON_TIME} AND traded_at <= received_at")}
+WITH {_windows(_ON_TIME)}
 SELECT * EXCLUDE (window_minutes, turnover) FROM windows
-WHERE window_minutes = 1 AND window_start + INTERVAL 11 MINUTE <= (SELECT max(traded_at) FROM counted)
+WHERE window_minutes = 1
+      AND window_start + INTERVAL 11 MINUTE <= (SELECT max(least(traded_at, received_at)) FROM counted)
 """
 
 PRICE_DEVIATION_ALERTS = f"""

@@ -11,15 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewright.functions.times import bucket_start, from_epoch_micros, micros, utc_date
 from lakewright.operators.joins import lookup
 from lakewright.operators.slicing import changed_since
-from lakewright.plans.market.ticks import VALID_TICK, too_late
+from lakewright.plans.market.ticks import VALID_TICK, too_late, traded_after
 from lakewright.plans.market.vwap import COMBINERS, WINDOW_KEY, WINDOW_MINUTES, priced, vwap, window_totals
 from lakewright.session import run_together
+from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.batches import combine_totals, land_unseen, start_job
 
 REFERENCE_MINUTES = 5
 MAX_DEVIATION = Decimal("0.02")
 
+# Windows and alerts are stored by this stretch of time, so a batch rewrites only the most recent of them.
+STORED_PERIOD = timedelta(hours=1)
+
 
 class LivePrices:
     """Adds each batch of ticks to a stored table of windows, and keeps too-late ticks in a side table.
@@ -32,7 +36,8 @@ class LivePrices:
         self.warehouse, self.widths, self.name = warehouse, widths, name
         self.ticks = warehouse.table(f"silver/{name}_ticks", partition_by="trade_date")
         self.late_ticks = warehouse.table(f"quarantine/{name}_late_ticks")
-        self.windows = warehouse.table(f"gold/{name}_windows", keys=WINDOW_KEY, cluster_by=["window_start", "symbol"])
+        by_time = ["window_start", "symbol", "window_minutes"]
+        self.windows = warehouse.table(f"gold/{name}_windows", keys=by_time, period=STORED_PERIOD, cluster_by=by_time)
 
     def start(self, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of ticks in any order."""
@@ -45,13 +50,16 @@ class LivePrices:
     def apply_batch(self, ticks: DataFrame, batch: int) -> datetime | None:
         """Take the valid ticks of a batch that have not come before; returns the earliest trade time that counted."""
         valid = VALID_TICK.keep(ticks).withColumn("trade_date", utc_date("traded_at"))
-        earliest = {"earliest": F.min(F.when(~too_late(), F.unix_micros("traded_at")))}
-        landed = land_unseen(valid, self.ticks, "received_at", batch, earliest)
-        first_trade = from_epoch_micros(self.ticks.current().measures["earliest"])
+        earliest = F.min(F.when(~too_late(), F.unix_micros("traded_at")))
+        measures = {"earliest": earliest, "late": F.count(F.when(too_late(), 1))}
+        landed = land_unseen(valid, self.ticks, "received_at", batch, measures)
+        measured = self.ticks.current().measures
+        first_trade = from_epoch_micros(measured["earliest"])
+        self.late_ticks.create(landed.schema)
         run_together(
             self.warehouse.spark,
             lambda: self._add_to_windows(landed.where(~too_late()), first_trade, batch),
-            lambda: self.late_ticks.append(landed.where(too_late()), batch=batch),
+            lambda: self.late_ticks.append(landed.where(too_late()), batch=batch) if measured["late"] else None,
         )
         return first_trade
 
@@ -60,8 +68,7 @@ class LivePrices:
         if self.windows.exists():
             if first_trade is None:
                 return
-            widest = timedelta(minutes=max(self.widths))
-            recent = changed_since(self.windows.read(), "window_start", first_trade - widest)
+            recent = _after(self.windows, first_trade - timedelta(minutes=max(self.widths)))
             totals = combine_totals(recent, totals, WINDOW_KEY, COMBINERS)
         self.windows.upsert(totals, batch=batch)
 
@@ -76,7 +83,7 @@ class PriceAlerts:
     def __init__(self, warehouse: Warehouse, max_deviation: Decimal = MAX_DEVIATION):
         self.warehouse, self.max_deviation = warehouse, max_deviation
         self.references = LivePrices(warehouse, widths=[REFERENCE_MINUTES], name="reference_prices")
-        self.alerts = warehouse.table("alerts/price_deviations", keys=["tick_id"], cluster_by=["traded_at"])
+        self.alerts = warehouse.table("alerts/price_deviations", keys=["traded_at", "tick_id"], period=STORED_PERIOD)
 
     def start(self, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of ticks in any order."""
@@ -89,12 +96,9 @@ class PriceAlerts:
             return
         # Only trades from the batch's earliest on are new or have a changed reference.
         since = first_trade and first_trade - timedelta(microseconds=1)
-        trades = changed_since(self.references.ticks.read(), "traded_at", since).where(~too_late())
-        windows = self.references.windows.read()
-        if since:
-            trades = trades.where(F.col("trade_date") >= since.date())
-            windows = changed_since(windows, "window_start", since - timedelta(minutes=2 * REFERENCE_MINUTES))
-        outdated = changed_since(self.alerts.read(), "traded_at", since) if self.alerts.exists() else None
+        trades = traded_after(self.references.ticks, since).where(~too_late())
+        windows = _after(self.references.windows, since and since - timedelta(minutes=2 * REFERENCE_MINUTES))
+        outdated = _after(self.alerts, since) if self.alerts.exists() else None
         self.alerts.upsert(deviations(trades, windows, self.max_deviation), delete=outdated, batch=batch)
 
 
@@ -114,3 +118,8 @@ def deviations(trades: DataFrame, windows: DataFrame, max_deviation: Decimal = M
         vwap().alias("reference_vwap"),
         (excess.cast("double") / F.col("turnover").cast("double")).alias("deviation"),
     )
+
+
+def _after(table: Table, moment: datetime | None) -> DataFrame:
+    """The rows of a table kept by period whose time lies after ``moment``; all of them without one."""
+    return changed_since(table.read(since=moment), table.keys[0], moment)

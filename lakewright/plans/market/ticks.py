@@ -1,13 +1,15 @@
 """Ticks, and which of them count."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.times import micros
 from lakewright.operators import rules
+from lakewright.operators.slicing import changed_since
 from lakewright.sources.datasets import Dataset
+from lakewright.sources.table import Table
 
 MARKET_TICKS = Dataset(
     "market_ticks",
@@ -39,3 +41,9 @@ def too_late() -> Column:
 def valid_ticks(ticks: DataFrame) -> DataFrame:
     """Each valid tick once; a redelivered tick is an exact copy."""
     return VALID_TICK.keep(ticks).distinct()
+
+
+def traded_after(ticks: Table, moment: datetime | None) -> DataFrame:
+    """The ticks, stored by ``trade_date``, that were traded after a UTC time. Earlier days are not even listed."""
+    days = moment and [day for day in ticks.partitions() if day >= moment.date().isoformat()]
+    return changed_since(ticks.read(partitions=days), "traded_at", moment)

@@ -1,6 +1,6 @@
 """Row-level security: a user sees the claims of the facilities granted to them, and no others."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import or_zero, total
@@ -13,6 +13,7 @@ class FacilityAccess:
     """The stored grants, and the views of claims that follow from them."""
 
     def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
         self.grants = warehouse.table("governance/facility_grants")
 
     def set_grants(self, grants: DataFrame) -> None:
@@ -25,53 +26,66 @@ class FacilityAccess:
         return lookup(claims, granted, ["facility_id"], "left_semi").select(*claims.columns)
 
     def review(self, claims: DataFrame) -> DataFrame:
-        """What every user can see: facilities, claims, distinct patients and billed amount.
+        """Store and return what every user can see: facilities, claims, distinct patients and billed amount.
 
         Joining claims with grants would copy a facility's claims for each of its users. Claims and amounts add up
         over facilities instead, so only facility totals are joined.
         """
-        grants, attendance = self.grants.read(), staged(_attendance(claims))
-        facilities = attendance.groupBy("facility_id").agg(
-            F.count("*").alias("patients"), F.sum("claims").alias("claims"), F.sum("billed").alias("billed")
-        )
-        users = staged(_totals_per_user(lookup(grants, facilities, ["facility_id"])))
-        further = _patients_beyond_largest(users, grants, attendance.select("facility_id", "patient_id"))
-        return lookup(users, staged(further), ["grant_set"]).select(
-            "user_id",
-            "granted_facilities",
-            or_zero("claims").alias("visible_claims"),
-            (or_zero("largest.patients") + or_zero("further_patients")).alias("visible_patients"),
-            or_zero("billed").alias("visible_billed"),
-        )
-
-
-def _attendance(claims: DataFrame) -> DataFrame:
+        with self.warehouse.working():
+            return self.warehouse.store("governance/access_review", _visible_totals(self.grants.read(), claims))
+
+
+def _visible_totals(grants: DataFrame, claims: DataFrame) -> DataFrame:
     per_patient = claims.where(F.isnotnull("facility_id")).groupBy("facility_id", "patient_id")
-    return per_patient.agg(F.count("*").alias("claims"), total("billed_amount").alias("billed"))
+    attendance = staged(per_patient.agg(F.count("*").alias("claims"), total("billed_amount").alias("billed")))
+    facilities = attendance.groupBy("facility_id").agg(
+        F.count("*").alias("patients"), F.sum("claims").alias("claims"), F.sum("billed").alias("billed")
+    )
+    users = staged(_totals_per_user(lookup(grants, facilities, ["facility_id"])))
+    further = _patients_beyond_largest(users, grants, staged(_cohorts(attendance)))
+    return lookup(users, staged(further), ["grant_set"]).select(
+        "user_id",
+        "granted_facilities",
+        or_zero("claims").alias("visible_claims"),
+        (or_zero("largest.patients") + or_zero("further_patients")).alias("visible_patients"),
+        or_zero("billed").alias("visible_billed"),
+    )
 
 
-def _totals_per_user(granted: DataFrame) -> DataFrame:
-    """Each user's sums, their ``largest`` facility, and ``grant_set``, a 128-bit fingerprint of their facilities."""
+def _facility_set() -> Column:
+    """Aggregate: a 128-bit fingerprint of distinct facilities, whatever their order and number."""
     hashes = (F.when(F.isnotnull("facility_id"), F.xxhash64(F.lit(seed), "facility_id")) for seed in (1, 2))
+    return F.concat_ws("/", *(F.sum(each.cast("decimal(20,0)")) for each in hashes))
+
+
+def _totals_per_user(granted: DataFrame) -> DataFrame:
+    """Each user's sums, their ``largest`` facility, and their ``grant_set``."""
     return granted.groupBy("user_id").agg(
         F.count("facility_id").alias("granted_facilities"),
         F.sum("claims").alias("claims"),
         total("billed").alias("billed"),
         F.max(F.struct("patients", "facility_id")).alias("largest"),
-        F.concat_ws("/", *(F.sum(each.cast("decimal(20,0)")) for each in hashes)).alias("grant_set"),
+        _facility_set().alias("grant_set"),
     )
 
 
-def _patients_beyond_largest(users: DataFrame, grants: DataFrame, attendance: DataFrame) -> DataFrame:
+def _cohorts(attendance: DataFrame) -> DataFrame:
+    """A ``cohort`` is the ``patients`` who attend the same set of facilities; it has a row for each of those."""
+    sets = attendance.groupBy("patient_id").agg(_facility_set().alias("cohort"))
+    cohorts = sets.groupBy("cohort").agg(F.count("*").alias("patients"), F.min("patient_id").alias("patient_id"))
+    return attendance.join(cohorts, "patient_id").select("facility_id", "cohort", "patients")
+
+
+def _patients_beyond_largest(users: DataFrame, grants: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Per set of grants, the distinct patients of its other facilities whom its largest facility does not have.
 
-    Patients do not add up over facilities, so some must be listed. The largest facility's never are, a user with
-    one facility lists none, and users with the same grants share the work.
+    Patients do not add up over facilities, but cohorts are either seen whole or not at all. So sets of grants are
+    matched with cohorts, never with patients, and a user with one facility needs no match.
     """
     several = users.where("granted_facilities > 1").withColumn("largest_id", F.col("largest.facility_id"))
     one_user_per_set = several.groupBy("grant_set", "largest_id").agg(F.min("user_id").alias("user_id"))
     others = grants.join(one_user_per_set, "user_id").where("facility_id != largest_id").drop("user_id")
-    candidates = lookup(attendance, others, ["facility_id"], "inner")
-    known = attendance.withColumnRenamed("facility_id", "largest_id")
-    further = candidates.join(known, ["largest_id", "patient_id"], "left_anti")
-    return further.groupBy("grant_set").agg(F.count_distinct("patient_id").alias("further_patients"))
+    candidates = lookup(cohorts, others, ["facility_id"], "inner")
+    known = cohorts.select(F.col("facility_id").alias("largest_id"), "cohort")
+    further = lookup(candidates, known, ["largest_id", "cohort"], "left_anti").select("grant_set", "cohort", "patients")
+    return further.distinct().groupBy("grant_set").agg(F.sum("patients").alias("further_patients"))

@@ -31,7 +31,7 @@ class ErasureIncomplete(RuntimeError):
     """No reader sees the erased rows any more, but ``folders`` written by other runs may still hold them."""
 
     def __init__(self, folders: list[str]):
-        super().__init__(f"Delete these superseded folders, then run the erasure again: {', '.join(folders)}")
+        super().__init__(f"Delete these folders, then run the erasure again: {', '.join(folders)}")
         self.folders = folders
 
 
@@ -44,7 +44,8 @@ def erase_patients(tables: Sequence[Table], requests: DataFrame, warehouse: Ware
     """Erase every row whose ``patient_id`` is in ``requests``, log it, and return a certificate per table.
 
     Each table is rewritten without the rows, and its earlier versions are dropped. The job deletes only files that
-    were written in the same run, so it certifies nothing, and raises ``ErasureIncomplete``, while others remain.
+    were written in the same run, so it certifies nothing, and raises ``ErasureIncomplete``, while others remain:
+    superseded folders of the tables, or the working folder of a job on this warehouse that has not cleaned up.
     """
     with cached(requests.select("patient_id").distinct()) as requested:
         # Filling the cache gives the lookups the true size of the requests to choose their join by.
@@ -54,7 +55,8 @@ def erase_patients(tables: Sequence[Table], requests: DataFrame, warehouse: Ware
     for table, outcome in zip(tables, outcomes):
         outcome["folders_left"] = table.vacuum()
     erasure_log(warehouse).append(*outcomes)
-    if folders_left := [folder for outcome in outcomes for folder in outcome["folders_left"]]:
+    superseded = [folder for outcome in outcomes for folder in outcome["folders_left"]]
+    if folders_left := superseded + warehouse.abandoned_work():
         raise ErasureIncomplete(folders_left)
     certificate = [[outcome[name] for name in CERTIFICATE_TYPES] for outcome in outcomes]
     return literal_rows(warehouse.spark, certificate, CERTIFICATE_TYPES)
@@ -62,8 +64,7 @@ def erase_patients(tables: Sequence[Table], requests: DataFrame, warehouse: Ware
 
 def _erase(table: Table, requested: DataFrame) -> Record:
     before = _census(table, requested)
-    # Rows that upserts have superseded are invisible but still stored, so such a table is always rewritten.
-    if before["requested_rows"] or table.current().upsert_folders:
+    if before["requested_rows"]:
         rows = table.read()
         table.replace(lookup(rows, requested, ["patient_id"], "left_anti").select(*rows.columns))
     table.forget_history()

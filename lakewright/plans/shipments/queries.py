@@ -34,12 +34,6 @@ def shipments_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     return rehearse_recovery(SHIPMENT_LOGS.read(spark, data_dir), warehouse).status_summary()
 
 
-def shipments_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that the nightly runs leave, each with its extract's date and its row count."""
-    versions = list_versions(_load_all(spark, data_dir).shipments)
-    return versions.where(F.isnotnull("business_date")).withColumnRenamed("business_date", "extract_date")
-
-
 def shipments_table_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 28)) -> DataFrame:
     """The shipment table as it stood on ``day`` next to its final state; the old version is then restored."""
     load = _load_all(spark, data_dir)

@@ -62,12 +62,6 @@ SELECT counts.*, coalesce(inserted, 0) AS rows_inserted, coalesce(updated, 0) AS
 FROM counts JOIN marks USING (extract_date) LEFT JOIN writes USING (extract_date)
 """
 
-SHIPMENTS_TABLE_VERSIONS = f"""
-SELECT row_number() OVER (ORDER BY extract_date) AS version_no, 'upsert' AS operation, extract_date,
-       rows_inserted + rows_updated AS rows_written, table_rows
-FROM ({SHIPMENTS_RUN_LOG}) WHERE rows_clean > 0
-"""
-
 SHIPMENTS_RESTART_AFTER_STOP = f"""
 WITH {_NIGHTS}
 SELECT status, count(*) AS shipments, count(DISTINCT shipment_id) AS distinct_shipments,

@@ -1,7 +1,5 @@
 """A type 2 history of shipment status, for audits of where shipments stood on any day."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,11 @@ from lakewright.operators.history import build_versions, daily_census
 from lakewright.operators.joins import lookup
 from lakewright.operators.skew import has_hot_keys
 from lakewright.plans.shipments.records import MODIFIED, SHIPMENT_RULES, standardise
+from lakewright.session import cached
 from lakewright.sources.warehouse import Warehouse
 
-# The stretches into which the reports of a hot shipment are cut.
-HOT_SPAN = timedelta(days=1)
+# The reports of a hot shipment are cut into stretches of this many, however close in time they are.
+HOT_STRETCH_ROWS = 5000
 
 _KEY = ["shipment_id"]
 
@@ -22,14 +21,9 @@ def status_reports(records: DataFrame) -> DataFrame:
     return standardise(SHIPMENT_RULES.keep(records)).select(*_KEY, MODIFIED, "status")
 
 
-def status_versions(reports: DataFrame, shipments: DataFrame | None = None) -> DataFrame:
-    """One version for each change of status, of all shipments or of the given ones.
-
-    Where reports of one time disagree, the greatest status counts.
-    """
-    span = HOT_SPAN if has_hot_keys(reports, _KEY) else None
-    if shipments is not None:
-        reports = lookup(reports, shipments, _KEY, "left_semi")
+def status_versions(reports: DataFrame) -> DataFrame:
+    """One version for each change of status. Where reports of one time disagree, the greatest status counts."""
+    span = HOT_STRETCH_ROWS if has_hot_keys(reports, _KEY) else None
     versions = build_versions(_one_per_time(reports), _KEY, MODIFIED, "status", span)
     is_current = F.isnull("valid_to").alias("is_current")
     return versions.select(*_KEY, "version_no", "status", "valid_from", "valid_to", is_current)
@@ -49,18 +43,23 @@ class StatusHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.reports = warehouse.table("silver/shipment_status_reports", cluster_by=_KEY)
+        self.warehouse = warehouse
+        self.reports = warehouse.table("silver/shipment_status_reports", keys=[*_KEY, MODIFIED, "status"])
         self.versions = warehouse.table("silver/shipment_status_history", keys=[*_KEY, "version_no"])
 
     def merge(self, extract: DataFrame) -> None:
-        """Merge one extract. The history changes in a single step at the end, and a replay changes nothing."""
-        self.reports.append(_one_per_time(status_reports(extract)))
-        if not self.versions.exists():
-            self.versions.upsert(status_versions(self.reports.read()))
-            return
-        touched = self.reports.read_last_batch().select(*_KEY).distinct()
-        outdated = lookup(self.versions.read(), touched, _KEY, "left_semi")
-        self.versions.upsert(status_versions(self.reports.read(), touched), delete=outdated)
+        """Merge one extract. The history changes in a single step at the end, and a replay changes no row.
+
+        The history names the version of the reports that it was derived from. Any later one is that of a merge
+        which failed, and is taken back first.
+        """
+        completed = self.versions.current().last_batch or 0
+        if self.reports.current().number != completed:
+            self.reports.restore(self.reports.version(completed))
+        with self.warehouse.working(), cached(_one_per_time(status_reports(extract))) as arrived:
+            stored, touched = self.reports.upsert(arrived), arrived.select(*_KEY).distinct()
+            reports = lookup(self.reports.read_near(arrived), touched, _KEY, "left_semi")
+            self.versions.upsert(status_versions(reports), delete=touched, batch=stored.number)
 
 
 def _one_per_time(reports: DataFrame) -> DataFrame:

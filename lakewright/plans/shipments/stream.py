@@ -29,8 +29,8 @@ class LiveShipments:
         """Store the newest clean record of each shipment in the batch."""
         newest = CURRENT_SHIPMENTS.refine(changes)
         if self.shipments.exists():
-            # A stored row older than the whole batch cannot win, so file statistics spare most of the table.
-            rivals = self.shipments.read().where(F.col(MODIFIED) >= changes.agg(F.min(MODIFIED)).scalar())
+            # A stored row older than the whole batch cannot win.
+            rivals = self.shipments.read_near(changes).where(F.col(MODIFIED) >= changes.agg(F.min(MODIFIED)).scalar())
             stored = rivals.join(changes.select("shipment_id").distinct(), "shipment_id", "left_semi")
             newest = latest_per_key(stored.unionByName(newest), ["shipment_id"], CURRENT_SHIPMENTS.precedence)
         self.shipments.upsert(newest, batch=batch)

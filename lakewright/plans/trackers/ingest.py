@@ -1,6 +1,7 @@
 """The stored reading table, which gains a column whenever firmware adds a field."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,17 +11,17 @@ from lakewright.functions.times import from_epoch_micros
 from lakewright.operators.dedup import not_among
 from lakewright.operators.drift import field_names, fields_to_columns
 from lakewright.operators.layout import gather
+from lakewright.operators.merge import matching
 from lakewright.operators.shaping import conform
 from lakewright.plans.trackers.readings import (
-    KNOWN_FIELDS,
-    READING_KEY,
     READING_TYPES,
     RENAMED_FIELDS,
     TRACKER_MESSAGES,
     choose_readings,
+    one_per_moment,
     unusable_readings,
 )
-from lakewright.session import run_together
+from lakewright.session import cached, run_together
 from lakewright.sources.warehouse import Warehouse
 
 
@@ -28,12 +29,15 @@ class TrackerIngest:
     """Adds loads of messages to the reading table.
 
     Stored files are never rewritten for a schema change: older rows read as null in new columns and keep their
-    values in columns that later firmware no longer fills.
+    values in columns that later firmware no longer fills. A reading keeps its ``payload``, which decides between
+    it and any other for the same moment.
     """
 
     def __init__(self, warehouse: Warehouse, renames: Mapping[str, str] = RENAMED_FIELDS):
         self.renames = renames
-        self.readings = warehouse.table("silver/tracker_readings", keys=READING_KEY)
+        self.readings = warehouse.table(
+            "silver/tracker_readings", keys=["sent_at", "tracker_id"], period=timedelta(days=1)
+        )
         self.unusable = warehouse.table("quarantine/tracker_messages")
         self.watermarks = warehouse.watermarks()
         self.watermarks.seed({TRACKER_MESSAGES.name: "Incremental"}, watermark=None)
@@ -41,31 +45,34 @@ class TrackerIngest:
     def load(self, messages: DataFrame) -> None:
         """Add all messages of a stretch of time, and set the unusable ones aside.
 
-        A stretch that follows all earlier ones is appended. One that is loaded again replaces its readings.
+        A stretch that follows all earlier ones is appended. Where loads overlap, new and stored readings compete
+        by the same rule as within a load, so their order makes no difference.
         """
-        preferred = [*KNOWN_FIELDS, *self.renames, *self.renames.values()]
         sent = F.unix_micros("sent_at")
-        names, stretch = run_together(
-            messages.sparkSession,
-            partial(field_names, messages, "payload", preferred),
-            messages.agg(F.min(sent), F.max(sent)).first,
-        )
-        first, last = map(from_epoch_micros, stretch)
+        first, last = map(from_epoch_micros, messages.agg(F.min(sent), F.max(sent)).first())
         loaded_until = self.watermarks.get(TRACKER_MESSAGES.name)
         is_reload = first is not None and loaded_until is not None and first <= loaded_until
         # The mark moves before the writes, so that a load which is repeated after a stop counts as a reload.
         self.watermarks.advance(TRACKER_MESSAGES.name, last)
 
-        readings = fields_to_columns(choose_readings(messages), "payload", names, self.renames)
         unusable = unusable_readings(messages)
         if is_reload and self.unusable.exists():
             unusable = not_among(unusable, self.unusable.read())
         run_together(
             messages.sparkSession,
-            partial(self.readings.upsert if is_reload else self.readings.append, readings),
+            partial(self._store, choose_readings(messages), is_reload and self.readings.exists()),
             partial(self.unusable.append, gather(unusable)),
         )
 
     def read_known(self) -> DataFrame:
         """The stored readings with exactly the known fields, whether or not any firmware has sent them yet."""
         return conform(self.readings.read(), READING_TYPES)
+
+    def _store(self, arrived: DataFrame, may_overlap: bool) -> None:
+        if may_overlap:
+            rivals = matching(self.readings.read_near(arrived), arrived, self.readings.keys)
+            arrived = one_per_moment(arrived.unionByName(rivals.select(*arrived.columns)))
+        with cached(arrived) as chosen:
+            names = field_names(chosen, "payload")
+            readings = fields_to_columns(chosen.withColumn("_fields", F.col("payload")), "_fields", names, self.renames)
+            (self.readings.upsert if may_overlap else self.readings.append)(readings)

@@ -1,35 +1,47 @@
-"""The coaching feed, kept current from the stream of tracker messages."""
+"""The coaching feed and the fatigue scores, kept current from the stream of tracker messages.
+
+A late message can displace a reading that is already counted, and a maximum cannot be taken back, so running totals
+would not do. Readings are kept by day instead, and what a batch touches is computed anew from the seconds around it.
+No message is too late, and the streams hold no state.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.times import bucket_start, micros, utc_date
+from lakewright.operators.dedup import latest_per_key
+from lakewright.operators.joins import lookup
+from lakewright.operators.merge import matching
+from lakewright.operators.shaping import unite
 from lakewright.operators.slicing import span_of
-from lakewright.plans.trackers.athletes import FEED_STEP, LOAD_WINDOW, coaching_feed
-from lakewright.plans.trackers.readings import choose_readings, known_fields, one_per_moment
-from lakewright.session import checkpointed
+from lakewright.plans.trackers.athletes import FEED_STEP, LOAD_WINDOW, coaching_feed, rolling_fatigue
+from lakewright.plans.trackers.readings import READING_KEY, choose_readings, known_fields, one_per_moment
+from lakewright.session import cached
+from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.batches import land, start_job
 
-# A window covers its own step of time and this many further ones.
+# Results are stored by this stretch of time, so a batch rewrites only those around it.
+STORED_PERIOD = timedelta(hours=1)
+
+# A window of the feed covers its own step of time and this many further ones.
 _FURTHER_STEPS = LOAD_WINDOW // FEED_STEP - 1
+_ATHLETE = ["tracker_id", "match_id"]
 
 
 class LiveFeed:
-    """Recomputes the windows that each batch touches.
-
-    A late message can displace a reading that is already counted, and a maximum cannot be taken back, so running
-    totals would not do. Messages are kept by day instead, and only the days and seconds around a batch are read.
-    No message is too late, and the stream holds no state.
-    """
+    """Each athlete's load in sliding windows."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.messages = warehouse.table("bronze/live_tracker_readings", partition_by="sent_date")
-        self.feed = warehouse.table(
-            "gold/live_coaching_feed", keys=["tracker_id", "match_id", "window_start"], cluster_by=["window_start"]
-        )
+        self.feed = warehouse.table("gold/live_coaching_feed", keys=["window_start", *_ATHLETE], period=STORED_PERIOD)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of tracker messages in any order."""
@@ -37,26 +49,75 @@ class LiveFeed:
 
     def apply_batch(self, messages: DataFrame, batch: int) -> None:
         """Keep the batch's readings, and replace the windows that hold any of them."""
-        place = {"step": bucket_start("sent_at", FEED_STEP), "sent_date": utc_date("sent_at")}
-        arrived = land(choose_readings(messages).withColumns(place), self.messages, batch)
-        steps = checkpointed(arrived.select("tracker_id", "step").distinct())
-        touched_windows = _steps_around(steps, -_FURTHER_STEPS, 0).withColumnRenamed("step", "window_start")
-        needed_steps = _steps_around(steps, -_FURTHER_STEPS, _FURTHER_STEPS)
+        with _arrival(messages, self.messages, batch, FEED_STEP) as arrival:
+            touched = arrival.steps_around(-_FURTHER_STEPS, 0).withColumnRenamed("step", "window_start")
+            windows = coaching_feed(arrival.readings_around(_FURTHER_STEPS))
+            self.feed.upsert(matching(windows, touched, self.feed.keys), delete=touched, batch=batch)
+
+
+class LiveFatigue:
+    """The fatigue score of every reading, and a ``board`` with each athlete's latest score in each match."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.messages = warehouse.table("bronze/live_fatigue_readings", partition_by="sent_date")
+        self.scores = warehouse.table("gold/live_fatigue", keys=["sent_at", "tracker_id"], period=STORED_PERIOD)
+        self.board = warehouse.table("gold/fatigue_board", keys=["match_id", "tracker_id"])
+
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of tracker messages in any order."""
+        return start_job(messages, self.apply_batch, self.warehouse, "live_fatigue", interval)
+
+    def read(self) -> DataFrame:
+        """All scores; ``is_current`` marks those that the board shows."""
+        shown = self.board.read().select(*READING_KEY, F.lit(True).alias("is_current"))
+        return self.scores.read().join(shown, list(READING_KEY), "left").fillna({"is_current": False})
+
+    def apply_batch(self, messages: DataFrame, batch: int) -> None:
+        """Keep the batch's readings, score them and those whose windows hold them, and bring the board up to date."""
+        with _arrival(messages, self.messages, batch, LOAD_WINDOW) as arrival:
+            scores = rolling_fatigue(arrival.readings_around(1))
+            placed = scores.withColumn("step", bucket_start("sent_at", LOAD_WINDOW))
+            with cached(matching(placed, arrival.steps_around(0, 1), ["tracker_id", "step"]).drop("step")) as rescored:
+                self.scores.upsert(rescored, batch=batch)
+                self._update_board(rescored, batch)
+
+    def _update_board(self, rescored: DataFrame, batch: int) -> None:
+        contenders, moved = [rescored], None
+        if self.board.exists():
+            shown = self.board.read()
+            contenders.append(matching(matching(shown, rescored, _ATHLETE), rescored, READING_KEY, "left_anti"))
+            # A reading that displaces a shown one may belong to another match; what was before can be any age.
+            moved = matching(matching(shown, rescored, READING_KEY), rescored, [*READING_KEY, "match_id"], "left_anti")
+            if not moved.isEmpty():
+                contenders.append(lookup(self.scores.read(), moved.select(*_ATHLETE), _ATHLETE, "left_semi"))
+        self.board.upsert(latest_per_key(unite(contenders), _ATHLETE, ["sent_at"]), delete=moved, batch=batch)
+
+
+class _Arrival(NamedTuple):
+    """Where a batch lies among the stored ``readings``: its ``steps`` of time, each of ``width``, per tracker."""
 
-        span = span_of(needed_steps, "step", day=utc_date("step"))
-        in_span = self.messages.read(partitions=span.days).where(span.holds("step"))
-        nearby = in_span.join(needed_steps, ["tracker_id", "step"], "left_semi")
-        windows = coaching_feed(known_fields(one_per_moment(nearby)))
+    readings: Table
+    steps: DataFrame
+    width: timedelta
 
-        def touched(feed: DataFrame) -> DataFrame:
-            return feed.join(touched_windows, ["tracker_id", "window_start"], "left_semi").select(*feed.columns)
+    def steps_around(self, first: int, last: int) -> DataFrame:
+        """Each tracker's steps from ``first`` to ``last`` steps after those of the batch; some come more than once."""
+        offsets = self.steps.withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        shifted = F.timestamp_micros(F.unix_micros("step") + F.col("offset").cast("bigint") * micros(self.width))
+        return offsets.select("tracker_id", shifted.alias("step"))
 
-        outdated = touched(self.feed.read().where(span.holds("window_start"))) if self.feed.exists() else None
-        self.feed.upsert(touched(windows), delete=outdated, batch=batch)
+    def readings_around(self, reach: int) -> DataFrame:
+        """The readings that count, within ``reach`` steps of the batch. Only their days are read."""
+        needed = self.steps_around(-reach, reach)
+        span = span_of(needed, "step", day=utc_date("step"))
+        in_span = self.readings.read(partitions=span.days).where(span.holds("step"))
+        return known_fields(one_per_moment(in_span.join(needed, ["tracker_id", "step"], "left_semi")))
 
 
-def _steps_around(steps: DataFrame, first: int, last: int) -> DataFrame:
-    """Each tracker's steps of time from ``first`` to ``last`` steps after the given ones; some come more than once."""
-    offsets = steps.withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    shifted = F.timestamp_micros(F.unix_micros("step") + F.col("offset").cast("bigint") * micros(FEED_STEP))
-    return offsets.select("tracker_id", shifted.alias("step"))
+@contextmanager
+def _arrival(messages: DataFrame, readings: Table, batch: int, width: timedelta) -> Iterator[_Arrival]:
+    place = {"step": bucket_start("sent_at", width), "sent_date": utc_date("sent_at")}
+    arrived = land(choose_readings(messages).withColumns(place), readings, batch)
+    with cached(arrived.select("tracker_id", "step").distinct()) as steps:
+        yield _Arrival(readings, steps, width)

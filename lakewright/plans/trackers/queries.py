@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewright.operators.slicing import time_slices
 from lakewright.plans.trackers import athletes
 from lakewright.plans.trackers.ingest import TrackerIngest
-from lakewright.plans.trackers.live_feed import LiveFeed
+from lakewright.plans.trackers.live_feed import LiveFatigue, LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES, choose_readings, known_fields
 from lakewright.plans.trackers.schema_history import SchemaHistory, firmware_versions
 from lakewright.plans.trackers.workflow import run_match_workflow
@@ -48,6 +48,13 @@ def athlete_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.feed.read()
 
 
+def athlete_live_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fatigue score of every reading, kept current from a stream that is stopped and resumed."""
+    job = LiveFatigue(Warehouse.scratch(spark, "trackers"))
+    replay(TRACKER_MESSAGES.read(spark, data_dir), "sent_at", job.start, job.warehouse)
+    return job.read()
+
+
 def match_report_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post-match report that the whole athlete job ends with."""
     return run_match_workflow(TRACKER_MESSAGES.read(spark, data_dir), Warehouse.scratch(spark, "trackers"))

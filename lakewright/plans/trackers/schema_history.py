@@ -21,7 +21,7 @@ HOT_SPAN = timedelta(minutes=1)
 
 def schema_versions(messages: DataFrame, renames: Mapping[str, str] = RENAMED_FIELDS) -> DataFrame:
     """One row for each change in a tracker's set of fields, with what was added, renamed and dropped."""
-    field_names = F.sort_array(F.json_object_keys("payload")).alias("field_names")
+    field_names = F.sort_array(F.array_distinct(F.json_object_keys("payload"))).alias("field_names")
     schemas = choose_readings(messages).select(*READING_KEY, field_names)
     versions = build_versions(schemas, ["tracker_id"], "sent_at", "field_names", _span_for(messages))
     changes = classify_drift(F.coalesce("previous", F.array()), F.col("field_names"), renames)

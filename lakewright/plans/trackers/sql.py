@@ -116,3 +116,7 @@ SELECT match_id, tracker_id, ended_at, count(*) AS readings, max(speed) AS max_s
        coalesce(any_value(metres), 0) AS distance_m
 FROM played LEFT JOIN distances USING (match_id, tracker_id) GROUP BY ALL
 """
+
+ATHLETE_LIVE_FATIGUE = f"""
+SELECT *, sent_at = max(sent_at) OVER (PARTITION BY tracker_id, match_id) AS is_current FROM ({ATHLETE_ROLLING_FATIGUE})
+"""

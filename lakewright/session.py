@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 16
 
+_STAGING_FOLDERS: ContextVar[tuple[str, ...]] = ContextVar("staging_folders", default=())
+
 # No result depends on these settings; they serve speed and safety.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,25 +65,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and return them from there.
 
-    Unlike a checkpoint, this lets later steps read single columns and choose their joins by the true size.
+    This cuts their lineage and lets them outlive any executor. Unlike a checkpoint, it also lets later steps read
+    single columns and choose their joins by the true size.
     """
-    folder = scratch_folder(rows.sparkSession, "staged")
+    open_folders = _STAGING_FOLDERS.get()
+    folder = f"{open_folders[-1]}/{uuid.uuid4().hex}" if open_folders else scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
-    folder = shared_folder(rows.sparkSession)
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+@contextmanager
+def staging_in(folder: str) -> Iterator[None]:
+    """Have ``staged`` write below ``folder`` in the enclosed steps."""
+    token = _STAGING_FOLDERS.set((*_STAGING_FOLDERS.get(), folder))
+    try:
+        yield
+    finally:
+        _STAGING_FOLDERS.reset(token)
+
+
+def open_staging_folders() -> tuple[str, ...]:
+    """The folders of all ``staging_in`` blocks around the caller."""
+    return _STAGING_FOLDERS.get()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed from lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -94,5 +108,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     All steps have ended when this returns or raises, so a failure leaves no write running in the background.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

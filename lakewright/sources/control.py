@@ -31,7 +31,7 @@ class Watermarks:
     """The high-water mark of each source table. Every change stores all marks anew, so their history is kept."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._journal = Journal(spark, path, _WATERMARK_TYPES)
+        self._journal = Journal(spark, path, _WATERMARK_TYPES, required=("table_name", "load_pattern", "set_at"))
 
     def seed(self, load_patterns: Mapping[str, str], watermark: datetime | None = INITIAL_WATERMARK) -> None:
         """Give a first mark to those of the tables that have none; stored marks are never reset."""
@@ -70,7 +70,7 @@ class RunLog:
     """One row per run of a job: the common columns and those the job declares in ``types``."""
 
     def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str]):
-        self._journal = Journal(spark, path, {**RUN_TYPES, **types})
+        self._journal = Journal(spark, path, {**RUN_TYPES, **types}, required=("run_id", "run_timestamp", "run_status"))
         self._journal.create()
 
     @contextmanager

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,14 @@ class Dataset:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def read_stream(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read_stream(self, spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
         """Rows of this table as a stream of the Parquet files that appear in ``folder``."""
-        return spark.readStream.schema(self.schema).parquet(folder)
+        return paced_reader(spark, batch_bytes).schema(self.schema).parquet(folder)
+
+
+def paced_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of about ``batch_bytes``. It leaves none out."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
 
 
 def schema_of(types: dict[str, str]) -> str:

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
 from lakewright.functions import ColumnOrName, given
-from lakewright.functions.documents import JSON_OBJECT, json_text, parse_document
+from lakewright.functions.documents import is_complete, json_text, member_types, opens_with
 from lakewright.sources import workbooks
 
 # The workbook reader travels with the task, so executors need no copy of this package.
@@ -67,16 +68,23 @@ def _split_line(line: Column, fields: Sequence[str]) -> Column:
     return given(record, lambda parsed: F.array(*(parsed[name] for name in names)))
 
 
-def _open_json(content: Column, _fields: Sequence[str]) -> Column:
-    def contents(items: Column) -> Column:
-        keys = F.flatten(F.transform(items, F.map_keys))
-        return F.when(F.forall(items, F.isnotnull), _contents(keys, items))
+def _open_json(content: Column, fields: Sequence[str]) -> Column:
+    """Only single values become variants, so a file is not held to their limit on size."""
+    by_key, by_position = map(ArrayType, member_types(fields, VariantType()))
 
-    return given(parse_document(file_text(content), f"array<{JSON_OBJECT}>"), contents)
+    def contents(text: Column) -> Column:
+        def of_objects(objects: Column) -> Column:
+            keys, records = F.flatten(F.transform(objects, F.map_keys)), F.from_json(text, by_key).cast(by_position)
+            return F.when(F.forall(objects, F.isnotnull), _contents(keys, records))
+
+        is_array = opens_with(text, "[") & is_complete(text)
+        return F.when(is_array, given(F.from_json(text, "array<map<string,string>>"), of_objects))
+
+    return given(file_text(content), contents)
 
 
 def _split_object(item: Column, fields: Sequence[str]) -> Column:
-    values = F.transform(F.lit(list(fields)), lambda field: F.try_element_at(item, field))
+    values = F.array(*(item[f"n{position}"] for position in range(len(fields))))
     return F.transform(F.transform(values, json_text), lambda text: F.when(text != "", text))
 
 

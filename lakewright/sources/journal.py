@@ -2,7 +2,7 @@
 
 import json
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from datetime import UTC, date, datetime
 from typing import Any
@@ -22,13 +22,13 @@ class Journal:
     """A table with a fixed schema that grows by a few rows per run.
 
     Each entry is one numbered file of JSON lines. Writing it or reading the latest one needs no Spark job, and
-    the folder as a whole reads as a DataFrame.
+    the folder as a whole reads as a DataFrame. A record without a value in a ``required`` column is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, types: dict[str, str]):
+    def __init__(self, spark: SparkSession, path: str, types: dict[str, str], required: Sequence[str] = ()):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._types = types
+        self._types, self._required = types, required
         self._last_seen = 0
 
     def create(self) -> None:
@@ -53,6 +53,8 @@ class Journal:
         unknown = {name for record in records for name in record} - self._types.keys()
         if unknown:
             raise ValueError(f"{self._folder.path} has no columns {sorted(unknown)}")
+        if incomplete := [name for name in self._required if any(record.get(name) is None for record in records)]:
+            raise ValueError(f"{self._folder.path} takes no null in {incomplete}")
         lines = (json.dumps(record, default=_encode) + "\n" for record in records)
         self._folder.publish_text(_file_name(number), "".join(lines))
 

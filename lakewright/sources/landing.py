@@ -6,27 +6,35 @@ folder tree and on a table into which many small files were packed.
 
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from lakewright.functions import ColumnOrName, column
-from lakewright.operators.layout import spread
-from lakewright.sources.datasets import Dataset
+from lakewright.operators.layout import has_known_size, of_unknown_size, spread
+from lakewright.operators.merge import matching
+from lakewright.session import staged
+from lakewright.sources.datasets import Dataset, paced_reader
 from lakewright.sources.folders import Folder
+from lakewright.sources.table import Table
 
 LANDING_FILES = Dataset("landing_files", {"file_path": "string", "arrived_at": "timestamp", "file_bytes": "binary"})
 
 NO_EXTENSION = "unknown"
 
+# A file that is delivered again under the same path is another delivery.
+DELIVERY = ["file_path", "arrived_at"]
+
 # Spark reads no file of more than 2 GB, which packs to about this. With as much for every core, no file stands out.
 _LARGEST_PACKED_FILE_BYTES = 256 * 1024 * 1024
 _RECORDS_PER_BLOCK = 256
+_FILES_PER_LISTING_BATCH, _BYTES_PER_READ_BATCH = 10_000, 16 * 1024 * 1024
 
+# The entry in the metadata of ``file_path`` that names the folder which the paths lie below.
+_ROOT = "landing_root"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -58,76 +66,125 @@ def each_record(files: DataFrame, *columns: str) -> DataFrame:
     """
     records = files.select("file_path", *columns, F.posexplode("records").alias("record_no", "record"))
     block = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
+    if not has_known_size(records):
+        return records.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", block)
     return spread(records, "file_path", block, bytes_per_core=_LARGEST_PACKED_FILE_BYTES)
 
 
+def select_files(landing: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The files that ``listed`` names by path and, if it has one, arrival time; with ``left_anti``, the others.
+
+    In a folder tree only the selected files are opened. Spark would not move a join below the reading by itself.
+    """
+    selected = matching(landing, listed, DELIVERY, how)
+    root = landing.schema["file_path"].metadata.get(_ROOT)
+    return selected.withColumn("file_bytes", _bytes_below(root)) if root else selected
+
+
+def pending_files(landing: DataFrame, manifest: Table) -> DataFrame:
+    """The deliveries that a manifest does not list."""
+    return select_files(landing, manifest.read(), "left_anti") if manifest.exists() else landing
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``arrived_at`` and ``file_size_bytes`` of the non-empty files below a folder; none is opened."""
-    return _scan(spark, folder, spark.read).drop("file_bytes")
+    """``file_path``, ``arrived_at`` and ``file_size_bytes`` of all files below a folder, empty ones included.
+
+    Executors list the subfolders, and the result is stored, so that all steps of a job see the same files. A file
+    arrived when it was last modified. Names that start with a dot or an underscore mark unfinished uploads and are
+    passed over.
+    """
+    root = _arrow_uri(Folder(spark, folder).uri())
+
+    def entries_of(folders: DataFrame, recursive: bool) -> DataFrame:
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, base = pyarrow.fs.FileSystem.from_uri(root)
+            for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+                selector = pyarrow.fs.FileSelector(f"{base}/{name}".rstrip("/"), recursive=recursive)
+                for found in batched(storage.get_file_info(selector), _FILES_PER_LISTING_BATCH):
+                    yield pa.record_batch(
+                        {
+                            "file_path": [each.path.removeprefix(f"{base}/") for each in found],
+                            "arrived_at": pa.array([each.mtime for each in found], pa.timestamp("us", "UTC")),
+                            "file_size_bytes": pa.array([each.size for each in found], pa.int64()),
+                        }
+                    )
+
+        entries = folders.mapInArrow(walk, "file_path string, arrived_at timestamp, file_size_bytes bigint")
+        return entries.where(~F.col("file_path").rlike(r"(\A|/)[._]"))
+
+    is_file = F.isnotnull("file_size_bytes")
+    top = entries_of(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), recursive=False)
+    below = entries_of(top.where(~is_file).repartition(spark.sparkContext.defaultParallelism), recursive=True)
+    # Spark's own file sources know times to the millisecond.
+    arrival = F.timestamp_millis(F.unix_millis("arrived_at"))
+    return staged(top.union(below).where(is_file).withColumn("arrived_at", arrival))
 
 
 def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as a landing area. A file arrived when it was last modified.
+    """The files that ``list_files`` finds below ``root``, as a landing area.
 
-    Names that start with a dot or an underscore mark unfinished uploads and are passed over.
+    A file is opened only where its bytes are used, after any filter on its path or arrival and after ``select_files``.
     """
-    files = _scan(spark, root, spark.read).select(*LANDING_FILES.columns)
-    return files.unionByName(_empty_files(files, Folder(spark, root).uri()))
+    location = _arrow_uri(Folder(spark, root).uri())
+    files = of_unknown_size(list_files(spark, root)).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    opened = files.select(*DELIVERY, _bytes_below(location).alias("file_bytes"))
+    return opened.withMetadata("file_path", {_ROOT: location})
 
 
-def watch_landing_area(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files that appear below ``root``, as a stream in the shape of a landing area."""
-    return _scan(spark, root, spark.readStream.schema(_BINARY_FILE)).select(*LANDING_FILES.columns)
+def watch_filled_files(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
+    """The files that appear below ``root``, as a stream in the shape of a landing area.
 
+    A file of no bytes sets off a batch but has no row in it, since Spark scans none. ``list_files`` finds those.
+    """
+    prefix = Folder(spark, root).uri() + "/"
+    # A filter on this path, unlike one on the column ``path``, keeps Spark from opening the other files.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    reader = paced_reader(spark, batch_bytes).schema(_BINARY_FILE)
+    return reader.load(root, format="binaryFile", recursiveFileLookup=True).select(
+        F.substr(path, F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.col("content").alias("file_bytes"),
+    )
 
-def copy_files(files: DataFrame, folder: str) -> int:
+
+def copy_files(files: DataFrame, folder: str, subfolder: Column | None = None) -> int:
     """Write each row's ``file_bytes`` under its ``file_name`` into ``folder``, from the executors; returns the count.
 
-    A name is escaped to a single path segment, so that none can point outside the folder. A repeated task writes
-    the same bytes again.
+    A name is escaped to a single path segment, so that none can point outside the folder. ``subfolder`` puts each
+    copy one level deeper. A repeated task writes the same bytes again.
     """
     target = _arrow_uri(Folder(files.sparkSession, folder).uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = pyarrow.fs.FileSystem.from_uri(target)
         for batch in batches:
-            storage.create_dir(base)
-            for name, content in zip(batch["name"], batch["file_bytes"]):
-                with storage.open_output_stream(f"{base}/{name.as_py()}", compression=None) as copy:
+            for name, content in zip(batch["name"].to_pylist(), batch["file_bytes"]):
+                storage.create_dir(f"{base}/{name}".rpartition("/")[0])
+                with storage.open_output_stream(f"{base}/{name}", compression=None) as copy:
                     copy.write(content.as_buffer())
             yield batch.select(["name"])
 
     escaped = F.regexp_replace(F.regexp_replace("file_name", "%", "%25"), "/", "%2F")
-    named = files.select(F.regexp_replace(escaped, r"\A(\.*)\z", "%$1").alias("name"), "file_bytes")
-    return named.mapInArrow(write, "name string").count()
+    name = F.concat_ws("/", F.lit(subfolder), F.regexp_replace(escaped, r"\A(\.*)\z", "%$1"))
+    return files.select(name.alias("name"), "file_bytes").mapInArrow(write, "name string").count()
 
 
-def _scan(spark: SparkSession, root: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-    prefix = Folder(spark, root).uri() + "/"
-    # A filter on this path, unlike one on the column ``path``, keeps Spark from opening the other files.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return reader.load(root, format="binaryFile", recursiveFileLookup=True).select(
-        F.substr(path, F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("length").alias("file_size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
-
+def _bytes_below(root: str) -> Column:
+    """The content of each row's ``file_path``, handed on a few megabytes at a time."""
 
-def _empty_files(files: DataFrame, root_uri: str) -> DataFrame:
-    """Rows for the files of no bytes, which Spark lists but does not scan."""
-    root = _arrow_uri(root_uri)
-    paths = [_arrow_uri(unquote(uri)).removeprefix(f"{root}/") for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-
-    def keep_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         storage, base = pyarrow.fs.FileSystem.from_uri(root)
-        for batch in batches:
-            found = storage.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
-            times = pa.array([each.mtime for each in found], pa.timestamp("us", "UTC"))
-            yield batch.append_column("arrived_at", times).filter(pa.array([each.size == 0 for each in found], "bool"))
-
-    return listed.mapInArrow(keep_empty, "file_path string, arrived_at timestamp").withColumn("file_bytes", F.lit(b""))
+        for paths in batches:
+            contents, size = [], 0
+            for count, path in enumerate(paths.to_pylist(), start=1):
+                with storage.open_input_stream(f"{base}/{path}", compression=None) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BYTES_PER_READ_BATCH or count == len(paths):
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+
+    return F.arrow_udf(read, "binary")("file_path")
 
 
 def _arrow_uri(hadoop_uri: str) -> str:

@@ -1,39 +1,39 @@
 """Parquet tables that change atomically: write a new folder, then publish the list of folders to read.
 
 Plain Parquet has no ``MERGE`` and cannot be overwritten while it is read. Here no write touches an existing file,
-so readers and failed jobs always see a complete version, and earlier versions stay readable. Spark's own reader
-and writer move all rows. A table has one writer at a time.
+so readers and failed jobs always see a complete version, and earlier versions stay readable. The folders of a version
+hold exactly its rows, so reading it is a bare scan. A table has one writer at a time.
 """
 
 import dataclasses
 import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from datetime import UTC, date, datetime
+from contextlib import nullcontext
+from datetime import UTC, date, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from lakewright.operators.layout import cluster
-from lakewright.operators.shaping import widen_schema
+from lakewright.functions.times import floor_to
+from lakewright.operators import merge
+from lakewright.operators.layout import cluster, gather
+from lakewright.operators.shaping import unite, widen_schema
+from lakewright.session import cached
 from lakewright.sources.folders import Folder
 from lakewright.sources.journal import Journal
-from lakewright.sources.versions import VERSION_TYPES, Version, partition_of, write_of, writes_in
+from lakewright.sources.versions import VERSION_TYPES, Version, partition_names, partition_of, write_of
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 VERSIONS_FOLDER = "versions"
 
-# Upserts are folded together once there are this many, and into the table once they reach this share of its size.
-MAX_PENDING_UPSERTS = 16
-MAX_PENDING_SHARE = 0.25
-
-# After so many appends, those that do not fill one file are packed together, so that a stream leaves no litter.
-APPENDS_PER_PACK = 32
+# The buckets that a new keyed table gets unless it says otherwise.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.lakewright.table.buckets", 8
 
 FILE = "_file"
-_WRITE, _DELETED = "_write", "_deleted"
+_WRITE, _KEY_PART = "_write", "_key_part"
 
 Measures = Mapping[str, Column] | None
 Check = Callable[[DataFrame], None] | None
@@ -58,7 +58,12 @@ class Table:
     Args:
         keys: the columns that identify a row; needed for ``upsert``.
         partition_by: a column with few values, each of which gets its own folder.
+        period: instead, partition by stretches of the first key, which must be a timestamp.
+        buckets: without either, a keyed table is partitioned by the hash of its first key into so many. This applies
+            to a new table; ``compact`` adds buckets as it grows.
         cluster_by: the columns that readers filter on; files are sorted by them.
+        required: the columns in which a null fails the write.
+        defaults: a SQL expression for each column that is filled in where it is null or missing.
         retained_versions: how many of the latest versions stay readable; at first 30.
 
     Writes take ``measures``, whole-number aggregates of the written rows that are computed during the write and
@@ -74,7 +79,11 @@ class Table:
         *,
         keys: Sequence[str] = (),
         partition_by: str | None = None,
+        period: timedelta | None = None,
+        buckets: int | None = None,
         cluster_by: Sequence[str] = (),
+        required: Sequence[str] = (),
+        defaults: Mapping[str, str] | None = None,
         retained_versions: int | None = None,
     ):
         if retained_versions is not None and retained_versions < 1:
@@ -88,24 +97,31 @@ class Table:
         stored = self.current()
         self.keys = list(keys or stored.keys)
         self.partition_by = partition_by or stored.partition_by
+        self.period_seconds = period // timedelta(seconds=1) if period else stored.period_seconds
         self.cluster_by = list(cluster_by or stored.cluster_by)
+        self.required, self.defaults = list(required or stored.required), dict(defaults or stored.defaults)
         self.retained_versions = retained_versions or stored.retained_versions
-        if stored.number and (self.keys, self.partition_by) != (stored.keys, stored.partition_by):
-            raise ValueError(f"{self.path} has the keys {stored.keys} and the partition column {stored.partition_by}")
+        self._first_buckets = None
+        if self.keys and not self.partition_by and not self.period_seconds:
+            self._first_buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        fixed = {name: getattr(stored, name) for name in ("keys", "partition_by", "period_seconds")}
+        if stored.number and any(getattr(self, name) != value for name, value in fixed.items()):
+            raise ValueError(f"{self.path} is laid out as {fixed}")
 
     def exists(self) -> bool:
         return self._versions.last_number() > 0
 
     def current(self) -> Version:
         """The latest published version."""
-        entry = self._versions.last_entry()
-        return Version(**entry[0]) if entry else Version()
+        return self.version(self._versions.last_number())
+
+    def version(self, number: int) -> Version:
+        return Version(**self._versions.entry(number)[0]) if number else Version()
 
     def versions(self) -> list[Version]:
         """The readable versions, oldest first."""
         current = self.current()
-        numbers = range(current.oldest_readable, current.number + 1)
-        return [Version(**self._versions.entry(number)[0]) for number in numbers]
+        return [self.version(number) for number in range(current.oldest_readable, current.number + 1)]
 
     def version_as_of(self, moment: date | datetime) -> Version | None:
         """The latest readable version committed by a time, or with a business date up to a day."""
@@ -120,32 +136,42 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have a folder, as text."""
-        return sorted(set(map(partition_of, self.current().all_folders)))
+        return sorted(set(map(partition_of, self.current().folders)))
 
     def read(
-        self, version: Version | None = None, *, partitions: Collection | None = None, with_file: bool = False
+        self,
+        version: Version | None = None,
+        *,
+        partitions: Collection | None = None,
+        since: datetime | None = None,
+        with_file: bool = False,
     ) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not change the DataFrame.
 
-        ``partitions`` names the values of the partition column to read; the folders of others are not even listed.
-        ``with_file`` adds the column ``FILE``: the file that holds the row.
+        ``partitions`` names the values of the partition column to read, and ``since`` the earliest time whose period
+        is read; other folders are not even listed. ``with_file`` adds the column ``FILE``: the file of each row.
         """
         version = version or self.current()
         if not version.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        folders = version.all_folders
+        folders = version.folders
         if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if partition_of(folder) in wanted]
-        rows = self._scan_newest(version, folders)
-        if version.upsert_folders:
-            rows = rows.where(F.isnull(_DELETED))
-        return rows.drop(_WRITE, _DELETED) if with_file else rows.drop(_WRITE, _DELETED, FILE)
+            folders = _within(folders, partition_names(partitions))
+        if since is not None:
+            folders = [each for each in folders if int(partition_of(each)) + self.period_seconds > since.timestamp()]
+        return self._scan(version.schema, folders, with_file)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The whole partitions that ``rows`` would fall into. They need only the first key or the partition column."""
+        version = self.current()
+        if not version.folders:
+            return self.read(version)
+        return self._scan(version.schema, _within(version.folders, self._sizes_by_partition(version, rows)))
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the latest ``append`` added."""
         version = self.current()
-        return self._scan(version.schema, version.batch_folders).drop(_WRITE, _DELETED, FILE)
+        return self._scan(version.schema, version.batch_folders)
 
     def count(self, version: Version | None = None) -> int:
         """The rows of a version; they are scanned only if no write has counted them."""
@@ -155,7 +181,7 @@ class Table:
     def stats(self) -> TableStats:
         """The files, bytes and rows of the current version."""
         version = self.current()
-        return TableStats(*self._data.usage(*version.all_folders), self.count(version))
+        return TableStats(*self._data.usage(*version.folders), self.count(version))
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, if it is absent."""
@@ -164,19 +190,20 @@ class Table:
 
     def replace(self, rows: DataFrame, *, measures: Measures = None, check: Check = None) -> Version:
         """Replace all rows and the schema."""
-        before = self.current()
-        written = self._write(before, cluster(rows, self.cluster_by) if self.cluster_by else rows, measures, check)
-        return self._publish_whole(before, "replace", written, rows.schema)
+        before, rows = self.current(), self._with_defaults(rows)
+        if self.cluster_by:
+            arranged = cluster(self._placed(before, rows), self._partition_columns(before) + self.cluster_by)
+        else:
+            arranged = self._arranged(before, rows)
+        return self._publish_whole(before, "replace", self._write(before, arranged, measures, check), rows.schema)
 
     def append(self, rows: DataFrame, *, batch: int | None = None, measures: Measures = None) -> Version:
         """Add rows, whose keys must be new if the table has any. New columns are null in older rows."""
-        before = self.current()
+        before, rows = self.current(), self._with_defaults(rows)
         if before.includes(batch):
             return before
         schema = widen_schema(before.schema, rows.schema)
-        if before.number % APPENDS_PER_PACK == 0:
-            before = self._pack_appends(before)
-        written = self._write(before, self._sorted(rows), measures)
+        written = self._write(before, self._arranged(before, rows), measures)
         return self._publish(
             before,
             "append",
@@ -192,19 +219,11 @@ class Table:
         """Replace each partition that occurs in ``rows`` and leave the files of the others alone."""
         if self.keys or not self.partition_by:
             raise ValueError(f"{self.path} must be partitioned and without keys to replace partitions")
-        before = self.current()
+        before, rows = self.current(), self._with_defaults(rows)
         schema = widen_schema(before.schema, rows.schema)
-        written = self._write(before, self._sorted(rows), measures)
-        delivered = set(map(partition_of, written.folders))
-        kept = [folder for folder in before.folders if partition_of(folder) not in delivered]
-        return self._publish(
-            before,
-            "replace partitions",
-            written,
-            schema_json=schema.json(),
-            folders=kept + written.folders,
-            row_count=None if kept else written.rows,
-        )
+        written = self._write(before, self._arranged(before, rows), measures)
+        swap = _swapped(before, set(map(partition_of, written.folders)), written)
+        return self._publish(before, "replace partitions", written, schema_json=schema.json(), **swap)
 
     def upsert(
         self,
@@ -215,44 +234,50 @@ class Table:
         business_date: date | None = None,
         check: Check = None,
     ) -> Version:
-        """Remove the stored rows whose keys are in ``delete``, then add or replace ``rows``, one per key.
+        """Remove the stored rows that match ``delete``, then add or replace ``rows``, one per key.
 
-        Only the change is written; readers leave out the rows it supersedes. A small change to a large table
-        therefore costs as much as the change, until enough have piled up to be folded in.
+        ``delete`` needs the first key and matches on all that it has. Only the partitions that the change touches are
+        read and written again; the others keep their files.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        before = self.current()
+        before, rows = self.current(), self._with_defaults(rows)
         if before.includes(batch):
             return before
-        if len(writes_in(before.upsert_folders)) >= MAX_PENDING_UPSERTS:
-            before = self._fold_upserts(before)
-        common = {
-            "schema_json": widen_schema(before.schema, rows.schema).json(),
-            "business_date": business_date,
-            "last_batch": before.last_batch if batch is None else batch,
-        }
-        if before.row_count == 0:
-            written = self._write(before, self._sorted(rows), check=check)
-            return self._publish(before, "upsert", written, folders=written.folders, row_count=written.rows, **common)
-        if delete is not None:
-            rows = rows.unionByName(delete.select(*self.keys, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        written = self._write(before, self._sorted(rows), check=check)
-        pending = [*before.upsert_folders, *written.folders]
-        return self._publish(before, "upsert", written, upsert_folders=pending, row_count=None, **common)
+        schema = widen_schema(before.schema, rows.schema)
+        if before.folders:
+            delete = delete and delete.select(*(key for key in self.keys if key in delete.columns))
+            with cached(rows), cached(delete) if delete else nullcontext():
+                touched, written = self._merge(before, rows, delete, check)
+        else:
+            written = self._write(before, self._arranged(before, rows), check=check)
+            touched = {"": written.rows}
+        return self._publish(
+            before,
+            "upsert",
+            schema_json=schema.json(),
+            rows_written=sum(touched.values()),
+            measures=before.measures,
+            business_date=business_date,
+            last_batch=before.last_batch if batch is None else batch,
+            **_swapped(before, touched, written),
+        )
 
     def restore(self, version: Version) -> Version:
         """Publish an earlier version again as the newest. No data is copied."""
-        state = {name: getattr(version, name) for name in ("schema_json", "folders", "upsert_folders", "row_count")}
-        return self._publish(self.current(), "restore", **state)
+        state = {name: getattr(version, name) for name in ("schema_json", "folders", "row_count")}
+        return self._publish(self.current(), "restore", buckets=self._buckets(version), **state)
 
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES, arrange: Arrangement = cluster) -> Version:
-        """Rewrite the table into files of about ``file_bytes``, arranged by its cluster columns or else its keys."""
+        """Rewrite the table into files of about ``file_bytes``, arranged by its cluster columns or else its keys.
+
+        A bucketed table gets at least a bucket per file, so that an upsert never rewrites much more than it hits.
+        """
         before = self.current()
-        files = max(math.ceil(self._data.usage(*before.all_folders).bytes / file_bytes), 1)
-        columns = self._partition_columns + (self.cluster_by or self.keys)
-        rows = self.read(before)
-        written = self._write(before, arrange(rows, columns, files) if columns else rows.repartition(files))
+        rows, files = self.read(before), max(math.ceil(self._data.usage(*before.folders).bytes / file_bytes), 1)
+        before = dataclasses.replace(before, buckets=before.buckets and max(before.buckets, files))
+        placed, columns = self._placed(before, rows), self._partition_columns(before) + (self.cluster_by or self.keys)
+        written = self._write(before, arrange(placed, columns, files) if columns else placed.repartition(files))
         return self._publish_whole(before, "compact", written._replace(measures=before.measures), before.schema)
 
     def forget_history(self) -> Version:
@@ -265,94 +290,121 @@ class Table:
 
         Returns the unused folders of other runs. They are never deleted here; that is for the storage's owner.
         """
-        used = writes_in(folder for each in self.versions() for folder in (*each.all_folders, *each.batch_folders))
-        unused = set(self._data.subfolders() if self._data.exists() else ()).difference(used)
-        for folder in self._own_writes & unused:
-            self._data.remove(folder)
-        return [f"{self._data.path}/{folder}" for folder in sorted(unused - self._own_writes)]
-
-    @property
-    def _partition_columns(self) -> list[str]:
-        return [self.partition_by] if self.partition_by else []
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        stored = StructType([*schema, StructField(_DELETED, BooleanType()), StructField(_WRITE, StringType())])
-        reader = self.spark.read.schema(stored)
+        used = {folder for each in self.versions() for folder in (*each.folders, *each.batch_folders)}
+        partly_used, unused = set(map(write_of, used)), []
+        for write in self._data.subfolders() if self._data.exists() else ():
+            parts = [f"{write}/{part}" for part in self._data.subfolders(write)] if write in partly_used else [write]
+            unused += [folder for folder in parts if folder not in used]
+        for folder in unused:
+            if write_of(folder) in self._own_writes:
+                self._data.remove(folder)
+        return [f"{self._data.path}/{folder}" for folder in unused if write_of(folder) not in self._own_writes]
+
+    def _buckets(self, version: Version) -> int | None:
+        return version.buckets or self._first_buckets
+
+    def _key_part(self, version: Version) -> Column | None:
+        """The partition that a row's first key decides, if the table is partitioned that way."""
+        if self.period_seconds:
+            return floor_to(F.coalesce(F.unix_seconds(self.keys[0]), F.lit(0)), self.period_seconds)
+        buckets = self._buckets(version) or 1
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)) if buckets > 1 else None
+
+    def _partition_columns(self, version: Version) -> list[str]:
+        if self.partition_by:
+            return [self.partition_by]
+        return [_KEY_PART] if self.period_seconds or (self._buckets(version) or 1) > 1 else []
+
+    def _placed(self, version: Version, rows: DataFrame) -> DataFrame:
+        key_part = self._key_part(version)
+        return rows if key_part is None else rows.withColumn(_KEY_PART, key_part)
+
+    def _arranged(self, version: Version, rows: DataFrame) -> DataFrame:
+        """Rows as they are written. Every task has some of every bucket, so those are brought together first."""
+        partition, placed = self._partition_columns(version), self._placed(version, rows)
+        if self._buckets(version) and partition:
+            placed = gather(placed, *partition)
+        return placed.sortWithinPartitions(*partition, *self.cluster_by) if self.cluster_by else placed
+
+    def _with_defaults(self, rows: DataFrame) -> DataFrame:
+        for name, default in self.defaults.items():
+            rows = rows.withColumn(name, F.expr(f"coalesce(`{name}`, {default})" if name in rows.columns else default))
+        return rows
+
+    def _sizes_by_partition(self, version: Version, rows: DataFrame, *further: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` fall into each partition; 0 for those that only ``further`` rows fall into."""
+        partition = self._partition_columns(version)
+        name = f"CAST(`{partition[0]}` AS STRING) AS name" if partition else "'' AS name"
+        frames = enumerate(self._placed(version, frame) for frame in (rows, *further))
+        placed = unite(frame.selectExpr(name, f"{int(not position)} AS size") for position, frame in frames)
+        sizes: dict[str, int] = {}
+        for value, size in placed.groupBy("name").sum("size").collect():
+            (folder_name,) = partition_names([value]) if partition else [""]
+            sizes[folder_name] = sizes.get(folder_name, 0) + size
+        return sizes
+
+    def _merge(
+        self, before: Version, rows: DataFrame, delete: DataFrame | None, check: Check
+    ) -> tuple[dict[str, int], _Written]:
+        """Write the partitions that a change touches; returns how many of its rows each has, and the write."""
+        displaced = [delete] if delete else []
+        if self.partition_by and self.partition_by not in self.keys:
+            # The key does not tell where its stored row lies, so the key columns of all partitions are searched.
+            displaced = [merge.matching(self.read(before), frame, self.keys) for frame in (rows, *displaced)]
+        touched = self._sizes_by_partition(before, rows, *displaced)
+        if not touched:
+            return touched, _Written([], 0, {})
+        merged = merge.upsert(self._scan(before.schema, _within(before.folders, touched)), rows, self.keys, delete)
+        if (self._buckets(before) or 1) == 1:
+            # Without this, every merge would add the files of its change to those that the partition had.
+            merged = merged.hint("rebalance", *([self.partition_by] if self.partition_by else []))
+        return touched, self._write(before, self._arranged(before, merged), check=check)
+
+    def _scan(self, schema: StructType, folders: Sequence[str], with_file: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(schema)
         if folders:
             reader.option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
-        # Spark moves a partition column to the end; naming the columns puts it back.
-        columns = stored.names if self.partition_by else ["*"]
-        return rows.select(*columns, F.col("_metadata.file_path").alias(FILE))
-
-    def _scan_newest(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """The rows and deletion marks in ``folders`` that no later upsert supersedes."""
-        rows = self._scan(version.schema, folders)
-        if not version.upsert_folders:
-            return rows
-        upserts = self._scan(version.schema, version.upsert_folders).select(*version.keys, _WRITE)
-        same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in version.keys)
-        superseded = F.expr(f"{same_key} AND stored.{_WRITE} < later.{_WRITE}")
-        return rows.alias("stored").join(upserts.alias("later"), superseded, "left_anti")
-
-    def _fold_upserts(self, before: Version) -> Version:
-        pending_bytes = self._data.usage(*before.upsert_folders).bytes
-        if pending_bytes > MAX_PENDING_SHARE * self._data.usage(*before.folders).bytes:
-            return self.compact()
-        written = self._rewrite(before, before.upsert_folders)
-        return self._publish(before, "fold upserts", written, upsert_folders=written.folders)
-
-    def _pack_appends(self, before: Version) -> Version:
-        recent = writes_in(before.folders)[-APPENDS_PER_PACK:]
-        small = {write for write in recent if self._data.usage(write).bytes < DEFAULT_FILE_BYTES}
-        if len(small) < 2:
-            return before
-        written = self._rewrite(before, [folder for folder in before.folders if write_of(folder) in small])
-        kept = [folder for folder in before.folders if write_of(folder) not in small]
-        return self._publish(before, "pack appends", written, folders=kept + written.folders)
-
-    def _rewrite(self, before: Version, folders: Sequence[str]) -> _Written:
-        newest = self._scan_newest(before, folders).drop(_WRITE, FILE)
-        return self._write(before, self._sorted(newest.hint("rebalance", *self._partition_columns)))
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self._partition_columns, *self.cluster_by) if self.cluster_by else rows
+        # Spark adds a column for each level of folders at the end; naming the stored ones puts them in order.
+        names = [f"`{name.replace('`', '``')}`" for name in schema.names]
+        return rows.selectExpr(*names, *([f"_metadata.file_path AS {FILE}"] if with_file else []))
 
     def _write(self, before: Version, rows: DataFrame, measures: Measures = None, check: Check = None) -> _Written:
-        """Write rows to a new folder, whose name sorts after all earlier ones. No reader sees it yet."""
+        """Write placed rows to a new folder. No reader sees it yet."""
         folder = f"{_WRITE}=v{before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        partition = self._partition_columns(before)
         self._own_writes.add(folder)
-        observation = Observation()
-        aggregates = (measure.alias(name) for name, measure in (measures or {}).items())
+        observation, nulls = Observation(), {f"_null_{name}": F.count_if(F.isnull(name)) for name in self.required}
+        aggregates = (measure.alias(name) for name, measure in {**nulls, **(measures or {})}.items())
         writer = rows.observe(observation, F.count("*").alias("_rows"), *aggregates).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)
+        writer.parquet(f"{self._data.path}/{folder}", partitionBy=partition)
         observed = dict(observation.get)
+        if incomplete := [name for name in self.required if observed.pop(f"_null_{name}")]:
+            raise ValueError(f"{self.path} takes no null in {incomplete}")
         row_count = observed.pop("_rows")
-        if self.partition_by:
-            folders = [f"{folder}/{partition}" for partition in self._data.subfolders(folder)]
+        if partition:
+            folders = [f"{folder}/{name}" for name in self._data.subfolders(folder)]
         else:
             folders = [folder] if row_count else []
         if check:
-            unpublished = self._scan(rows.drop(_DELETED).schema, folders)
-            check(unpublished.where(F.isnull(_DELETED)).drop(_WRITE, _DELETED, FILE))
+            check(self._scan(rows.drop(_KEY_PART).schema, folders))
         return _Written(folders, row_count, observed)
 
     def _publish_whole(self, before: Version, operation: str, written: _Written, schema: StructType) -> Version:
-        state = {"folders": written.folders, "upsert_folders": (), "row_count": written.rows}
+        state = {"folders": written.folders, "row_count": written.rows}
         return self._publish(before, operation, written, schema_json=schema.json(), **state)
 
     def _publish(self, before: Version, operation: str, written: _Written | None = None, **changes: Any) -> Version:
         number = before.number + 1
+        layout = ("keys", "partition_by", "period_seconds", "cluster_by", "required", "defaults", "retained_versions")
         fresh = {
+            **{name: getattr(self, name) for name in layout},
             "number": number,
             "operation": operation,
             "committed_at": datetime.now(UTC),
             "business_date": None,
-            "keys": self.keys,
-            "partition_by": self.partition_by,
-            "cluster_by": self.cluster_by,
-            "retained_versions": self.retained_versions,
+            "buckets": self._buckets(before),
             "oldest_readable": max(before.oldest_readable, number - self.retained_versions + 1),
             "rows_written": written.rows if written else 0,
             "measures": written.measures if written else {},
@@ -360,3 +412,13 @@ class Table:
         version = dataclasses.replace(before, **{**fresh, **changes})
         self._versions.write_entry(number, dataclasses.asdict(version))
         return version
+
+
+def _within(folders: Sequence[str], partitions: Collection[str]) -> list[str]:
+    return [folder for folder in folders if partition_of(folder) in partitions]
+
+
+def _swapped(before: Version, partitions: Collection[str], written: _Written) -> dict[str, Any]:
+    """The state of a table in which the written folders take the place of some partitions."""
+    kept = [folder for folder in before.folders if partition_of(folder) not in partitions]
+    return {"folders": kept + written.folders, "row_count": None if kept else written.rows}

@@ -1,4 +1,4 @@
-"""The versions of a stored table. Each is a list of folders, with the schema and layout to read them by."""
+"""The versions of a stored table. Each is a list of plain Parquet folders, with the schema and layout they have."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,14 +20,20 @@ VERSION_TYPES = {
     "rows_written": "bigint",
     "measures": "map<string,bigint>",
     "schema_json": "string",
+    "required": "array<string>",
+    "defaults": "map<string,string>",
     "keys": "array<string>",
     "partition_by": "string",
+    "buckets": "bigint",
+    "period_seconds": "bigint",
     "cluster_by": "array<string>",
     "folders": "array<string>",
-    "upsert_folders": "array<string>",
     "batch_folders": "array<string>",
 }
 
+# The name that Spark gives the partition of null and empty values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -35,9 +41,9 @@ class Version:
 
     Attributes:
         row_count: the rows of the table, or ``None`` if only a scan can tell.
+        rows_written: the rows that the operation was given, not counting those an upsert carried over.
         measures: the aggregates of the rows that were written last; a compaction keeps them.
         folders: what the table consists of, each as ``<write>`` or ``<write>/<column>=<value>``.
-        upsert_folders: further folders, whose rows supersede those of earlier writes with the same key.
         batch_folders: the folders that the latest append added.
     """
 
@@ -52,21 +58,20 @@ class Version:
     rows_written: int = 0
     measures: Mapping[str, int | None] = field(default_factory=dict)
     schema_json: str = StructType().json()
+    required: Sequence[str] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
     keys: Sequence[str] = ()
     partition_by: str | None = None
+    buckets: int | None = None
+    period_seconds: int | None = None
     cluster_by: Sequence[str] = ()
     folders: Sequence[str] = ()
-    upsert_folders: Sequence[str] = ()
     batch_folders: Sequence[str] = ()
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
-    @property
-    def all_folders(self) -> list[str]:
-        return [*self.folders, *self.upsert_folders]
-
     def includes(self, batch: int | None) -> bool:
         """Whether the numbered batch has been applied."""
         return batch is not None and self.last_batch is not None and batch <= self.last_batch
@@ -77,11 +82,11 @@ def write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def writes_in(folders: Iterable[str]) -> list[str]:
-    """The writes that made the folders, oldest first."""
-    return sorted(set(map(write_of, folders)))
-
-
 def partition_of(folder: str) -> str:
     """The value of the partition column in a folder, as text; empty if the table has no partitions."""
     return unquote(folder.partition("/")[2].partition("=")[2])
+
+
+def partition_names(values: Iterable) -> set[str]:
+    """What ``partition_of`` gives for the folders of these values."""
+    return {_NULL_PARTITION if value in (None, "") else str(value) for value in values}

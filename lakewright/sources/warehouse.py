@@ -1,14 +1,16 @@
 """The root folder under which a job keeps its tables."""
 
+import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.session import scratch_folder
+from lakewright.session import open_staging_folders, scratch_folder, shared_folder, staging_in
 from lakewright.sources.control import RUN_TYPES, RunLog, Watermarks
 from lakewright.sources.datasets import schema_of
 from lakewright.sources.folders import Folder
@@ -35,6 +37,25 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @contextmanager
+    def working(self) -> Iterator[None]:
+        """Give the enclosed job a new folder for what it stages, and remove that when it ends, however it ends.
+
+        Staged rows may be personal data. Whatever is to be read afterwards must be stored in a table by then.
+        """
+        folder = scratch_folder(self.spark, self._work_prefix())
+        try:
+            with staging_in(folder):
+                yield
+        finally:
+            Folder(self.spark, folder).remove("")
+
+    def abandoned_work(self) -> list[str]:
+        """The working folders of other jobs on this warehouse, which are either still running or were killed."""
+        shared = Folder(self.spark, shared_folder(self.spark))
+        folders = (f"{shared.path}/{name}" for name in shared.find(f"{self._work_prefix()}-*"))
+        return [folder for folder in folders if folder not in open_staging_folders()]
+
     def table(self, name: str, **layout: Any) -> Table:
         """The table ``name``, whether or not it exists yet; see ``Table`` for the layout options."""
         return Table(self.spark, self.path(name), **layout)
@@ -57,9 +78,9 @@ class Warehouse:
         for moment, stats in (("before", before), ("after", table.stats())):
             self.report(table, **{f"{name}_{moment}": value for name, value in stats._asdict().items()})
 
-    def journal(self, name: str, types: dict[str, str]) -> Journal:
+    def journal(self, name: str, types: dict[str, str], required: Sequence[str] = ()) -> Journal:
         """The control table ``name``, with the given columns."""
-        return Journal(self.spark, self.path(f"control/{name}"), types)
+        return Journal(self.spark, self.path(f"control/{name}"), types, required)
 
     def run_log(self, job: str, types: Mapping[str, str]) -> RunLog:
         """The log of a job's runs, which is created if it is absent."""
@@ -85,3 +106,6 @@ class Warehouse:
     def measurements(self) -> DataFrame:
         """Every figure that jobs have reported here, with its value as text."""
         return self.journal("measurements", _MEASUREMENT_TYPES).read()
+
+    def _work_prefix(self) -> str:
+        return f"work-{hashlib.sha256(Folder(self.spark, self.root).uri().encode()).hexdigest()[:16]}"

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.operators.dedup import not_among
 from lakewright.operators.joins import narrow_down
@@ -17,17 +17,6 @@ from lakewright.sources.table import Measures, Table
 from lakewright.sources.warehouse import Warehouse
 
 
-def start_writer(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start or resume a streaming query whose progress is kept in the warehouse under ``name``.
-
-    With an ``interval`` such as ``"5 seconds"`` it runs until stopped; without, it catches up and then ends.
-    """
-    writer = writer.option("checkpointLocation", warehouse.path(f"progress/{name}"))
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
-
-
 def start_job(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
@@ -35,8 +24,14 @@ def start_job(
     name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume a job that applies each batch of a stream, with its number, to stored tables."""
-    return start_writer(stream.writeStream.foreachBatch(apply_batch), warehouse, name, interval)
+    """Start or resume a job that applies each batch of a stream, with its number, to stored tables.
+
+    Its progress is kept in the warehouse under ``name``. With an ``interval`` such as ``"5 seconds"`` it runs until
+    stopped; without, it catches up and then ends.
+    """
+    progress = warehouse.path(f"progress/{name}")
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def land(rows: DataFrame, table: Table, batch: int, measures: Measures = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.operators.slicing import time_slices
+from lakewright.sources.datasets import paced_reader
 from lakewright.sources.warehouse import Warehouse
 
 Start = Callable[[DataFrame], StreamingQuery]
@@ -16,12 +17,14 @@ def replay(history: DataFrame, arrival_column: str, start: Start, warehouse: War
     deliver(time_slices(history, arrival_column, deliveries), start, warehouse)
 
 
-def deliver(deliveries: Iterable[DataFrame], start: Start, warehouse: Warehouse) -> None:
-    """Put each delivery into the warehouse's inbox and let the job catch up with it.
+def deliver(
+    deliveries: Iterable[DataFrame], start: Start, warehouse: Warehouse, batch_bytes: int | None = None
+) -> None:
+    """Put each delivery into the warehouse's inbox and let the job catch up with it, ``batch_bytes`` at a time.
 
     The job stops after each delivery and resumes from its stored progress, as it does when run on a schedule.
     """
     inbox = warehouse.path("inbox")
     for rows in deliveries:
         rows.write.mode("append").parquet(inbox)
-        start(warehouse.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        start(paced_reader(warehouse.spark, batch_bytes).schema(rows.schema).parquet(inbox)).awaitTermination()

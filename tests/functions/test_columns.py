@@ -77,6 +77,18 @@ TEXT_CASES = {
         lambda document: F.when(is_json_object(document), json_numbers(document, ["a"])["n0"]),
         {'{"a":1.5e1}': 15.0, '{"a":"1"}': None, '{"a":true}': None, '{"a":1} 2': None, '{"a":1': None, "[1]": None},
     ),
+    "json object": (
+        is_json_object,
+        {
+            **dict.fromkeys(['\n {"a":1,"a":2} ', "{}"], True),
+            **dict.fromkeys(['{"x":1},"y":2', '{"x":1}]', '{"x":1},"y"]', '{"x":1},{}', '{"x":"1', "{'x':1}"], False),
+            **dict.fromkeys(['{"x":NaN}', '{"x":[1,]}', '"{}"', "", None], False),
+        },
+    ),
+    "repeated json key": (
+        member(json_text),
+        {'{"a":1,"b":2,"a":"x"}': "x", '{"a":1,"a":null}': None, '{"a":1,"a":2}}]garbage': None},
+    ),
     "json key": (
         partial(has_key, key="a"),
         {'{"a":null}': True, r'{"\u0061":1}': True, '{"b":"a"}': False, '{"b":{"a":1}}': False, "{}": False},

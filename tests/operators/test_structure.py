@@ -89,15 +89,20 @@ def test_z_order_confines_both_columns_to_few_files(spark):
     assert max(files_per_value(interleaved, column) for column in "ab") < 8
 
 
-def test_drifting_fields_get_distinct_columns_and_the_rest_a_map(spark, monkeypatch):
-    monkeypatch.setattr(drift, "MAX_FIELD_COLUMNS", 4)
-    fields = {"spd": 1, "x": 2, "X": 3, "id": 4}
-    rows = frame(spark, "id int, fields string", [(1, json.dumps(fields)), (2, json.dumps({**fields, "rare": 5}))])
+def test_every_drifting_field_gets_a_column_of_its_own(spark):
+    fields, rare = {"spd": 1, "x": 2, "X": 3, "id": 4}, {f"rare{number}": number for number in range(600)}
+    rows = frame(spark, "id int, fields string", [(1, json.dumps(fields)), (2, json.dumps(fields | rare))])
     widened = drift.fields_to_columns(rows, "fields", drift.field_names(rows, "fields"), {"spd": "speed"})
-    expected = {"id": 2, "speed": 1, "x": 2, "field_x__58": 3, "field_id__6964": 4, "other_fields": [("rare", "5")]}
+    expected = {"id": 2, "speed": 1, "x": 2, "field_x__58": 3, "field_id__6964": 4, **rare}
     assert records(widened.where("id = 2")) == [expected]
 
 
+def test_runaway_field_names_fail_the_load(spark):
+    rows = spark.range(drift.RUNAWAY_FIELDS).selectExpr("to_json(map(id, 1)) AS fields")
+    with pytest.raises(ValueError):
+        drift.field_names(rows, "fields")
+
+
 def test_checksum_ignores_order_and_notices_everything_else(spark):
     def of(*rows):
         return frame(spark, "a string, b string", rows).agg(checksum(["a", "b"])).first()[0]

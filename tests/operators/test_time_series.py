@@ -39,6 +39,8 @@ def test_versions_do_not_depend_on_the_stretches(spark, span_minutes):
     observations = frame(spark, "key string, at timestamp, state string", series)
     versions = build_versions(observations, ["key"], "at", "state", span_minutes and timedelta(minutes=span_minutes))
     assert_same_rows(tuples(versions), expected)
+    if span_minutes:
+        assert_same_rows(tuples(build_versions(observations, ["key"], "at", "state", span=span_minutes)), expected)
 
 
 def test_a_boundary_belongs_to_the_newer_version_and_the_next_day(spark):

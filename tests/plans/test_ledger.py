@@ -7,11 +7,10 @@ import pytest
 
 from lakewright.plans.ledger.entries import LEDGER_ENTRIES
 from lakewright.plans.ledger.migration import LedgerMigration
-from lakewright.plans.ledger.queries import ledger_join_balance
 from lakewright.plans.ledger.rates import FX_RESPONSES, publish_rates
 from lakewright.plans.payments.gates import PaymentGates
 from lakewright.plans.payments.quarantine import PaymentQuarantine
-from tests.support.frames import frame, records, table_of, tuples, utc, values
+from tests.support.frames import frame, table_of, tuples, utc, values
 
 IBAN = "ZZ00TEST000000000001"
 MARCH = date(2025, 3, 1)
@@ -53,10 +52,11 @@ def test_unusable_rate_responses_are_set_aside_with_their_reason(spark, warehous
     assert reasons == [(1, "not_json"), (2, "wrong_base"), (3, "no_time")]
 
 
-def test_salting_evens_out_the_hot_account(spark, rough_dir):
-    plain, salted = sorted(records(ledger_join_balance(spark, rough_dir)), key=lambda row: row["strategy"])
-    assert plain["row_count"] == salted["row_count"] == LEDGER_ENTRIES.read(spark, rough_dir).count()
-    assert 1 <= salted["times_even"] < 2 < plain["times_even"]
+def test_the_last_mention_of_a_rate_counts_and_no_text_may_follow(spark, warehouse):
+    body = '{"base":"EUR","base":"USD","as_of":"2025-01-01T00:00:00Z","rates":{"ABC":1,"XYZ":3,"ABC":2}}'
+    responses = frame(spark, FX_RESPONSES.schema, [(1, utc("2025-01-01"), body), (2, utc("2025-01-02"), body + "}]x")])
+    assert tuples(publish_rates(responses, warehouse), "currency", "rate") == [("ABC", 2), ("XYZ", 3)]
+    assert tuples(warehouse.table("quarantine/fx_responses").read(), "response_id", "reason") == [(2, "not_json")]
 
 
 def test_gates_warn_drop_and_fail(warehouse, ledger):

@@ -2,14 +2,17 @@
 
 import hashlib
 import re
+from contextvars import Context
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lakewright import Warehouse
+from lakewright.loads.dimensions import Dimension
 from lakewright.plans.healthcare.inputs import clean_claims
 from lakewright.plans.privacy.access import FacilityAccess
 from lakewright.plans.privacy.encryption import EncryptedTable
@@ -18,6 +21,7 @@ from lakewright.plans.privacy.masking import view_for
 from lakewright.plans.privacy.pseudonyms import SaltVault
 from lakewright.plans.privacy.queries import claims_pseudonymise
 from lakewright.plans.privacy.scan import classify_columns
+from lakewright.session import shared_folder, staged
 from tests.support.frames import frame, physical_plan, tuples, values
 
 KEY = bytes(range(32))
@@ -99,6 +103,37 @@ def test_erasure_is_not_certified_while_files_of_other_runs_remain(warehouse, pa
     assert [Path(folder).exists() for folder in incomplete.value.folders] == [True]
 
 
+def test_building_a_dimension_leaves_nothing_that_an_erasure_misses(spark, warehouse, patients):
+    shared = Path(shared_folder(spark))
+    before, dimension = set(shared.iterdir()), Dimension.at(warehouse, "dim_patient", "patient_id", "patient_key")
+    for load in (dimension.rebuild, dimension.rebuild, dimension.refresh):
+        load(patients("P1", "P2").withColumn("city", F.lit(load.__name__)))
+    erase_patients([dimension.table], patients("P1"), warehouse)
+    stored = (pq.ParquetFile(file).read().to_pylist() for file in Path(warehouse.root).rglob("*.parquet"))
+    assert {row.get("patient_id") for rows in stored for row in rows} == {"P2", None}
+    assert set(shared.iterdir()) == before
+
+
+def test_erasure_is_not_certified_while_another_job_has_staged_rows(warehouse, patients):
+    table = warehouse.table("visits")
+    table.append(patients("P1", "P2"))
+    with warehouse.working():
+        staged(table.read())
+        with pytest.raises(ErasureIncomplete):
+            Context().run(erase_patients, [table], patients("P1"), warehouse)
+    assert values(erase_patients([table], patients("P1"), warehouse), "rows_after") == [1]
+
+
+def test_users_are_matched_with_sets_of_facilities_and_not_with_patients(spark, warehouse):
+    """Pairing these users with these patients would make ten billion rows."""
+    people = spark.range(100_000).selectExpr("string(id) AS id")
+    claims = people.selectExpr("explode(array('a', 'b')) AS facility_id", "id AS patient_id", "1BD AS billed_amount")
+    access = FacilityAccess(warehouse)
+    access.set_grants(people.selectExpr("id AS user_id", "explode(array('a', 'b', id)) AS facility_id"))
+    seen = access.review(claims).groupBy("visible_claims", "visible_patients").count()
+    assert tuples(seen) == [(200_000, 100_000, 100_000)]
+
+
 def test_users_see_only_granted_facilities_and_each_patient_once(spark, warehouse):
     attendance = {"big": "abcd", "mid": "cde", "small": "ef", None: "g"}
     rows = [(facility, patient, Decimal(1)) for facility, seen in attendance.items() for patient in seen]

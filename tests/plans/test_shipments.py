@@ -8,7 +8,7 @@ import pytest
 
 from lakewright.plans.carriers.delays import publish_delay_alerts
 from lakewright.plans.carriers.load import CarrierLoad
-from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES
+from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES, parse_responses
 from lakewright.plans.shipments.compaction import compact_shipments
 from lakewright.plans.shipments.nightly import NightlyLoad
 from lakewright.plans.shipments.records import FILTER_COLUMNS, SHIPMENT_LOGS
@@ -96,6 +96,24 @@ def test_late_changes_split_and_rejoin_versions(warehouse, logs):
     assert after(record(1, 5, "held", modified=2)) == [(1, "Held", None)]
 
 
+def test_a_failed_merge_leaves_no_trace_and_a_replay_no_further_report(warehouse, logs, monkeypatch):
+    history, failing = StatusHistory(warehouse), StatusHistory(warehouse)
+    history.merge(logs(record(1, 1), record(2, 1)))
+    monkeypatch.setattr(failing.versions, "upsert", None)
+    with pytest.raises(TypeError):
+        failing.merge(logs(record(1, 2, "lost"), record(2, 2, "lost")))
+    for _ in range(2):
+        history.merge(logs(record(1, 3)))
+    assert tuples(history.versions.read(), "shipment_id", "status") == [("S1", "Booked"), ("S2", "Booked")]
+    assert history.reports.count() == 3
+
+
+def test_a_response_may_repeat_a_key_but_not_go_on_after_its_end(spark):
+    body = '{"shipment":{"id":"old","id":"S1","updated_at":"2025-03-01T00:00:00Z","legs":[{"to":"A","to":"B"}]}}'
+    responses = table_of(spark, CARRIER_RESPONSES, [{"body": body}, {"body": body + "}]garbage"}], response_id=1)
+    assert tuples(parse_responses(responses), "shipment_id", "legs.to") == [(None, None), ("S1", ["B"])]
+
+
 @pytest.mark.parametrize("interleave", [False, True])
 def test_compaction_keeps_every_row_in_fewer_files(spark, warehouse, data_dir, interleave):
     source, table = SHIPMENT_LOGS.read(spark, data_dir), warehouse.table("records", cluster_by=FILTER_COLUMNS)

@@ -18,7 +18,6 @@ from lakewright.plans.trackers import sql as trackers_sql
 from lakewright.plans.trackers.live_feed import LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES
 from lakewright.session import run_together
-from lakewright.sources import table
 from lakewright.streaming.replay import deliver
 from tests.support.frames import assert_matches_sql
 
@@ -35,10 +34,7 @@ STREAMS = [
 DELIVERIES = [(0, 1, 2, 3, 4), (5,), (), (6, 0), (7, 8), (9,)]
 
 
-def test_shuffled_deliveries_across_folds_and_packs(spark, rough_dir, monkeypatch):
-    monkeypatch.setattr(table, "MAX_PENDING_UPSERTS", 2)
-    monkeypatch.setattr(table, "APPENDS_PER_PACK", 4)
-
+def test_shuffled_deliveries(spark, rough_dir):
     def check(streaming_job, dataset, result, statement):
         job, rows = streaming_job(Warehouse.scratch(spark, "disorder")), dataset.read(spark, rough_dir)
         lot = F.pmod(F.hash(*rows.columns), F.lit(10))

@@ -1,8 +1,11 @@
 """Market and gaming streams under late data, redelivery and a crash in the middle of a batch; and tournaments."""
 
+import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,6 +68,42 @@ def test_a_window_is_archived_once_when_no_tick_on_time_can_reach_it(spark, ware
     assert tuples(job.read(), "window_start", "ticks", "vwap") == [(OPENING, 2, 15)]
 
 
+def test_a_clock_that_runs_ahead_loses_no_tick_and_excluded_ones_are_kept(spark, warehouse):
+    job, millisecond = ClosedWindows(warehouse), 1 / 60_000
+    first = ticks(spark, (1, millisecond, 0, "10"), (2, 0, 10.5, "99"), (3, 11, 11, "50"))
+    for batch, rows in [(0, first), (0, first), (1, ticks(spark, (4, 0.5, 0.5, "99")))]:
+        job.apply_batch(rows, batch)
+    assert tuples(job.read(), "window_start", "ticks", "vwap") == [(OPENING, 1, 10)]
+    assert tuples(job.excluded.read(), "tick_id", "reason") == [(2, "too late"), (4, "window closed")]
+
+
+def test_alerts_need_neither_the_ticks_nor_the_windows_of_earlier_days(spark, warehouse):
+    job = PriceAlerts(warehouse)
+    job.apply_batch(ticks(spark, (1, 0, 0, "100"), (2, 5, 5, "110")), 0)
+    for table in (job.references.ticks, job.references.windows, job.alerts):
+        for folder in table.current().folders:
+            shutil.rmtree(f"{table.path}/data/{folder}")
+    job.apply_batch(ticks(spark, (3, 5000, 5000, "100"), (4, 5005, 5005, "110")), 1)
+    assert values(job.alerts.read(since=OPENING + timedelta(days=1)), "tick_id") == [4]
+
+
+def test_a_lookup_and_a_batch_of_one_player_open_one_bucket(spark, warehouse):
+    job = PlayerStats(warehouse)
+    job.apply_batch(table_of(spark, EVENTS, [{"user_id": player} for player in range(100)], ts=MIDNIGHT), 0)
+    (own_file,) = job.of_player(1).inputFiles()
+    others = set(job.stats.read().inputFiles()) - {own_file}
+    for file in others:
+        Path(unquote(urlparse(file).path)).write_bytes(b"unreadable")
+    job.apply_batch(events(spark, 5), 1)
+    assert len(others) == 7 and values(job.of_player(1), "event_count") == [2]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse):
+    job = PlayerStats(warehouse)
+    deliver([events(spark, *range(30)).repartition(2)], job.start, warehouse, batch_bytes=1)
+    assert job.stats.current().last_batch == 1 and values(job.of_player(1), "event_count") == [30]
+
+
 def test_alerts_are_raised_at_once_and_revised_when_the_reference_changes(spark, warehouse):
     job = PriceAlerts(warehouse)
     deliver([ticks(spark, (1, 0, 0, "100"), (2, 5, 5, "102"), (3, 6, 6, "105"))], job.start, warehouse)

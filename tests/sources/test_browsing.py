@@ -10,7 +10,7 @@ from tests.support.frames import frame, tuples
 
 @pytest.fixture
 def prices(spark, warehouse):
-    table = warehouse.table("silver/prices", keys=["id"])
+    table = warehouse.table("silver/prices", keys=["id"], buckets=1)
     for day, rows in [(1, [(1, 10)]), (3, [(1, 11), (2, 20)])]:
         table.upsert(frame(spark, "id int, price int", rows).coalesce(1), business_date=date(2025, 1, day))
     warehouse.store("names", frame(spark, "id int, name string", [(1, "one")]).coalesce(1))
@@ -25,7 +25,7 @@ def test_tables_and_versions_are_listed_with_their_sizes(warehouse, prices):
     listed = tuples(list_tables(warehouse).where("size_bytes > 0").drop("size_bytes"))
     assert listed == [
         ("names", 1, 1, 1, ["id:int", "name:string"]),
-        ("silver/prices", 2, 2, 2, ["id:int", "price:int"]),
+        ("silver/prices", 2, 1, 2, ["id:int", "price:int"]),
     ]
     versions = tuples(list_versions(prices), "business_date", "table_rows")
     assert versions == [(date(2025, 1, 1), 1), (date(2025, 1, 3), 2)]

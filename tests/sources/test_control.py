@@ -77,3 +77,11 @@ def test_a_cluster_gets_no_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("column", ["run_id", "run_timestamp", "run_status"])
+def test_a_log_row_without_its_id_time_or_status_is_refused(warehouse, column):
+    log = warehouse.run_log("job", {})
+    with pytest.raises(ValueError, match=column), log.run(**{column: None}):
+        pass
+    assert log.last_run() is None

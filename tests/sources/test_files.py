@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewright.sources.csv_exports import read_csv_export, write_csv_export
 from lakewright.sources.jdbc import DatabaseTable
-from lakewright.sources.landing import copy_files, files_in, read_landing_area
+from lakewright.sources.landing import copy_files, files_in, list_files, read_landing_area
 from lakewright.sources.workbooks import read_workbook
 from tests.support.files import Cell, workbook
 from tests.support.frames import assert_same_rows, frame, tuples, utc, values
@@ -35,6 +35,7 @@ def test_a_folder_tree_reads_as_a_landing_area(spark, tmp_path):
     landing = read_landing_area(spark, str(root))
     assert_same_rows(tuples(landing), [(name, arrival, content) for name, content in contents.items()])
     assert values(files_in(landing, "listings"), "file_extension") == ["csv", "unknown"]
+    assert values(list_files(spark, str(root)), "file_size_bytes") == [0, 1, 1]
 
 
 def test_the_files_of_other_departments_are_not_opened(spark, tmp_path):

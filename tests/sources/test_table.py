@@ -1,16 +1,16 @@
 """Stored tables: atomic writes, upserts, versions and maintenance."""
 
 import random
-from datetime import UTC, date, datetime
+import re
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakewright.sources import table as table_module
 from lakewright.sources.table import FILE
-from tests.support.frames import frame, physical_plan, tuples, values
+from tests.support.frames import frame, physical_plan, tuples, utc, values
 
 
 @pytest.fixture
@@ -57,14 +57,14 @@ def test_a_batch_is_applied_once(warehouse, rows):
     assert values(warehouse.table("t").read_last_batch(), "value") == ["b"]
 
 
-def test_small_appends_are_packed_and_the_last_batch_stays_apart(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "APPENDS_PER_PACK", 4)
+def test_compaction_packs_small_appends(warehouse, rows):
     table = warehouse.table("t", partition_by="value")
-    for batch in range(11):
+    for batch in range(5):
         table.append(rows((batch, "ab"[batch % 2])), batch=batch)
         assert values(table.read_last_batch(), "id") == [batch]
-    assert values(table.read(), "id") == list(range(11)) and table.count() == 11
-    assert table.stats().files <= 5
+    table.compact()
+    assert values(table.read(), "id") == list(range(5)) and table.count() == 5
+    assert table.stats().files == 2
 
 
 def test_reading_some_partitions_lists_no_others(warehouse, rows):
@@ -85,15 +85,41 @@ def test_replacing_partitions_keeps_the_files_of_the_others(warehouse, rows):
     assert values(table.read(with_file=True).where("id < 4"), FILE) == untouched
 
 
-def test_upsert_writes_only_the_change(spark, warehouse, rows):
-    table = warehouse.table("t", keys=["id"])
+def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, warehouse, rows):
+    table = warehouse.table("t", keys=["id"], buckets=6)
     table.upsert(spark.range(1000).selectExpr("int(id) AS id", "'old' AS value"))
+    files = set(table.read().inputFiles())
     assert table.upsert(rows((5, "new"), (1000, "new"))).rows_written == 2
-    assert table.count() == 1001
+    assert table.count() == 1001 and len(files) == 6 and len(files - set(table.read().inputFiles())) <= 2
     assert values(table.read().where("value = 'new'"), "id") == [5, 1000]
     assert "EqualTo(id,5)" in physical_plan(table.read().where("id = 5"))
 
 
+def test_compaction_adds_buckets_and_a_restore_takes_them_back(spark, warehouse, rows):
+    table = warehouse.table("t", keys=["id"], buckets=2)
+    first = table.upsert(spark.range(100).selectExpr("int(id) AS id", "'old' AS value"))
+    assert table.compact(table.stats().bytes // 5 + 1).buckets == 5
+    for _ in range(2):
+        warehouse.table("t").upsert(rows((3, "new"), (4, "new")))
+        assert table.count() == 100 and values(table.read().where("value = 'new'"), "id") == [3, 4]
+        table.restore(first)
+
+
+def test_a_table_by_period_lists_and_rewrites_only_recent_ones(spark, warehouse):
+    times, schema = [utc("1969-12-31 23:59"), utc("2025-01-01 09:59"), utc("2025-01-01 10:00")], "at timestamp, n int"
+    table = warehouse.table("t", keys=["at"], period=timedelta(hours=1))
+    older = table.upsert(frame(spark, schema, [(time, 1) for time in times])).folders[:2]
+    assert table.upsert(frame(spark, schema, [(times[2], 2)])).folders[:2] == older
+    assert tuples(warehouse.table("t").read(since=utc("2025-01-01 09:59:30"))) == [(times[1], 1), (times[2], 2)]
+
+
+def test_required_columns_and_defaults_are_stored_with_the_table(warehouse, rows):
+    warehouse.table("t", required=["id"], defaults={"value": "'none'", "done": "false"}).append(rows((1, None)))
+    with pytest.raises(ValueError, match="no null"):
+        warehouse.table("t").append(rows((None, "a")))
+    assert tuples(warehouse.table("t").read()) == [(1, "none", False)]
+
+
 def test_a_table_is_read_correctly_without_knowing_its_layout(warehouse, rows):
     table = warehouse.table("t", keys=["id"], partition_by="value")
     table.upsert(rows((1, "a"), (2, "a")))
@@ -101,18 +127,24 @@ def test_a_table_is_read_correctly_without_knowing_its_layout(warehouse, rows):
     assert tuples(warehouse.table("t").read()) == [(1, "b"), (2, "a")]
 
 
-@pytest.mark.parametrize(("pending_share", "folding"), [(1000, "fold upserts"), (0, "compact")])
-def test_upserts_and_deletes_act_like_a_dictionary(warehouse, rows, monkeypatch, pending_share, folding):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
-    monkeypatch.setattr(table_module, "MAX_PENDING_SHARE", pending_share)
+def test_upserts_and_deletes_act_like_a_dictionary_and_leave_plain_files(spark, warehouse, rows, as_if_large):
     chance, keys = random.Random(0), [None, *range(9)]
     table, expected = warehouse.table("t", keys=["id"]), {}
-    for step in range(9):
-        changed, deleted = {key: f"v{step}" for key in chance.sample(keys, 4)}, chance.sample(keys, 3)
+    for step in range(20):
+        changed, deleted = {key: f"v{step}" for key in chance.sample(keys, 3)}, chance.sample(keys, 3)
         table.upsert(rows(*changed.items()), delete=rows(*((key, None) for key in deleted)))
         expected = {key: value for key, value in expected.items() if key not in deleted} | changed
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert folding in {version.operation for version in table.versions()}
+    assert not re.search("Join|Exchange", physical_plan(table.read()))
+    assert tuples(spark.read.parquet(*table.read().inputFiles())) == tuples(table.read())
+
+
+def test_vacuum_deletes_the_superseded_buckets_of_a_write_that_is_still_in_use(warehouse, rows):
+    table = warehouse.table("t", keys=["id"], retained_versions=1)
+    table.upsert(rows(*((key, "old") for key in range(20))))
+    table.upsert(rows((1, "new")))
+    assert table.vacuum() == []
+    assert len(list(Path(table.path).rglob("*.parquet"))) == len(table.read().inputFiles()) and table.count() == 20
 
 
 def test_time_travel_restore_and_retention(warehouse, rows):

@@ -14,7 +14,7 @@ from xml.dom import minidom
 import pyarrow.parquet as pq
 
 from lakewright.plans.listings.layouts import APAC, COUNTRY_NAMES, EUROPE, UNIFIED_TYPES, USA
-from lakewright.plans.listings.silver import PROPERTY_TYPES
+from lakewright.plans.listings.mappings import PROPERTY_TYPES
 
 LAYOUTS = {layout.extension: layout for layout in (USA, EUROPE, APAC)}
 DATE_FORMS = {"csv": "%m/%d/%Y", "json": "%d-%m-%Y", "xlsx": "%Y/%m/%d"}

@@ -35,8 +35,15 @@ NEVER_NULL = {
     "part": "p_partkey",
     "nation": "n_nationkey n_name n_regionkey",
     "region": "r_regionkey r_name",
+    "product_categories": "category_id",
+    "order_currencies": "order_id",
+    "stock_counts": "count_id stock_date recorded_at",
+    "match_results": "result_id tournament_id round_no match_no stage reported_at",
 }
-UNIQUE = "carrier_responses landing_files accounts fx_responses orders customer supplier part nation region".split()
+UNIQUE = """
+carrier_responses landing_files accounts fx_responses orders customer supplier part nation region product_categories
+order_currencies
+""".split()
 
 # Columns in which one value is given a third of the rows.
 HOT = {
@@ -59,6 +66,8 @@ TIED = {
     "meter_readings": "meter_id read_at received_at",
     "tracker_messages": "tracker_id sent_at",
     "events": "event_id user_id ts",
+    "stock_counts": "part_id supplier_id stock_date recorded_at",
+    "match_results": "tournament_id round_no match_no stage reported_at",
 }
 
 ODD_TEXT = [
@@ -103,6 +112,10 @@ ODD_FILES = {
     "listings/mixed.json": b'[{"listing_id":"1"},null]',
     "listings/trailing.json": b'[{"listing_id":"1"}] []',
     "listings/empty.json": b"",
+    "listings/escaping.json": b'[{"listing_id":"1"}]}]garbage',
+    "listings/lenient.json": b"[{'listing_id':'1'}]",
+    "listings/quoted.json": b'["{}"]',
+    "listings/repeated.json": b'[{"listing_id":"1","listing_id":"2","more":{"a":1,"a":2},"asking_price":1e0}]',
     "listings/sub/dot.": b"?",
     "listings/odd.xlsx": workbook(
         [
@@ -146,7 +159,7 @@ def write_empty_tables(source: Path, target: Path) -> str:
 
 def _roughen(name: str, rows: list[dict], schema: pa.Schema, chance: random.Random) -> list[dict]:
     # A redelivered row must stay an exact copy, so copies are taken out here and made anew at the end.
-    rows = list({tuple(row.values()): row for row in rows}.values())
+    rows = list({repr(row): row for row in rows}.values())
     for column in HOT.get(name, "").split():
         for row in chance.sample(rows, len(rows) // 3):
             row[column] = rows[7][column]
