@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakewright import commands
 from lakewright.catalog import all_queries, functions_in, queries_by_domain
@@ -29,10 +29,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"lakewright {command}")
     output = options.pop("output")
     if command == "query":
-        result = all_queries()[options["name"]](spark, options["data"])
-    else:
-        run, warehouse = options.pop("run"), Warehouse(spark, options.pop("warehouse"))
-        result = run(warehouse, **options)
+        _deliver(all_queries()[options["name"]](spark, options["data"]), output)
+        return
+    run, warehouse = options.pop("run"), Warehouse(spark, options.pop("warehouse"))
+    with warehouse.working():
+        _deliver(run(warehouse, **options), output)
+
+
+def _deliver(result: DataFrame | None, output: str | None) -> None:
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:

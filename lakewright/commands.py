@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators import layout
+from lakewright.operators.shaping import literal_rows
 from lakewright.operators.slicing import earlier_than
+from lakewright.plans.calls.billing import BillingFeed
 from lakewright.plans.calls.gate import MAX_INVALID_PCT, gate_call_files
 from lakewright.plans.calls.normalise import normalise_calls
 from lakewright.plans.carriers.delays import DEFAULT_THRESHOLD_PCT, publish_delay_alerts
@@ -32,11 +34,15 @@ from lakewright.plans.ledger.entries import ACCOUNTS, LEDGER_ENTRIES
 from lakewright.plans.ledger.migration import LedgerMigration
 from lakewright.plans.ledger.rates import FX_RESPONSES, publish_rates
 from lakewright.plans.ledger.valuation import value_in_usd
-from lakewright.plans.listings.folder_load import load_folder
+from lakewright.plans.listings.folder_load import file_history, load_folder
+from lakewright.plans.listings.layouts import LAYOUTS
+from lakewright.plans.listings.mappings import ListingMappings
+from lakewright.plans.listings.quarantine import Quarantine
 from lakewright.plans.listings.stream import ListingStream
 from lakewright.plans.market.closed_windows import ClosedWindows
 from lakewright.plans.market.stream import LivePrices, PriceAlerts
 from lakewright.plans.market.ticks import MARKET_TICKS
+from lakewright.plans.meters.exemptions import SpikeExemptions
 from lakewright.plans.meters.quality import MeterQuality
 from lakewright.plans.meters.readings import METER_READINGS
 from lakewright.plans.meters.spikes import SUSPECTS_TABLE, separate_spikes
@@ -48,19 +54,22 @@ from lakewright.plans.privacy.masking import view_for
 from lakewright.plans.privacy.pseudonyms import SaltVault, export_claims
 from lakewright.plans.privacy.research import LEAST_GROUP_SIZE, share_aggregate
 from lakewright.plans.privacy.scan import publish_classification
+from lakewright.plans.retail.categories import PRODUCT_CATEGORIES, CategoryTree
+from lakewright.plans.retail.currencies import ORDER_CURRENCIES, order_pricing
+from lakewright.plans.retail.inventory import STOCK_COUNTS, Inventory
 from lakewright.plans.retail.order_database import OrderDatabase
 from lakewright.plans.retail.star import RetailStar
 from lakewright.plans.shipments.nightly import NightlyLoad
 from lakewright.plans.shipments.records import SHIPMENT_LOGS, extract_of
 from lakewright.plans.shipments.status_history import StatusHistory
 from lakewright.plans.shipments.stream import LiveShipments
-from lakewright.plans.trackers.live_feed import LiveFeed
+from lakewright.plans.trackers.live_feed import LiveFatigue, LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES
 from lakewright.plans.trackers.workflow import run_match_workflow
 from lakewright.sources.browsing import list_tables, list_versions, run_sql
 from lakewright.sources.control import FAILED
 from lakewright.sources.jdbc import DatabaseTable
-from lakewright.sources.landing import LANDING_FILES, read_landing_area, watch_landing_area
+from lakewright.sources.landing import LANDING_FILES, read_landing_area
 from lakewright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -75,11 +84,16 @@ STREAMS = {
     "player-stats": (PlayerStats, EVENTS),
     "player-sessions": (PlayerSessions, EVENTS),
     "coaching-feed": (LiveFeed, TRACKER_MESSAGES),
+    "fatigue": (LiveFatigue, TRACKER_MESSAGES),
 }
 
-OPTION_CHOICES = {"job": STREAMS, "layer": LAYERS}
+MEGABYTE = 1024 * 1024
+
+_FILE_FORMATS = [office.extension for office in LAYOUTS]
+OPTION_CHOICES = {"job": STREAMS, "layer": LAYERS, "file_format": _FILE_FORMATS, "read_as": _FILE_FORMATS}
 OPTION_HELP = {
     "appointments": "the folder with the CSV export of appointments",
+    "batch_mb": "work off a backlog in batches of about this size",
     "claims": "the folder with the CSV export of claims",
     "connections": "how many connections read at once",
     "cutoff": "the first day to score; the model learns from the days before",
@@ -87,6 +101,8 @@ OPTION_HELP = {
     "database": "a JSON file with the JDBC url, the table and any properties, such as user and password",
     "extract_date": "the night of the extract",
     "failed": "only the runs that failed",
+    "file": "the file's path in the landing area, such as listings/march.txt",
+    "file_format": "the format of the files that the entry applies to",
     "file_mb": "the size of the new files",
     "grants": "a Parquet table with a user_id and a facility_id for each grant",
     "history_until": "rows recorded before this day are copied in batches, later ones are synced",
@@ -100,16 +116,21 @@ OPTION_HELP = {
     "max_batches": "copy no more than this many months, and neither sync nor cut over",
     "max_invalid_pct": "a file with a greater share of invalid records is blocked",
     "max_quarantined_pct": "a batch with a greater share of quarantined entries fails",
+    "meters": "a Parquet table with the meter_id of each meter",
+    "read_as": "read the file in this format, whatever its extension",
+    "reload": "take all files as new, also those that earlier runs handled",
     "requests": "a Parquet table with the patient_id of each request",
     "resolved": "a Parquet table with the file_path of each repaired file; only those are routed again",
     "resume": "go on from the first layer that is not complete",
     "retained_versions": "how many versions of the table stay readable from now on",
     "role": "the reader's role in the masking policy",
+    "source": "the field, code or spelling as it is delivered",
     "statement": "Spark SQL that names tables in braces, such as {gold/fact_claims} or {silver/shipments@2025-03-28}",
     "strict": "fail if a claim has no dimension member",
     "table": "the table's name in the warehouse, such as silver/shipments",
+    "target": "the column, country or property type that it stands for",
     "threshold_pct": "a greater share of delayed legs raises an alert",
-    "user": "the reader's user_id in the grants",
+    "user": "who acts or reads, as named in logs and grants",
     "vault": "where the secret salts are kept, apart from the warehouse",
     "warehouse": "the folder in which the jobs keep their tables",
     "z_order": "interleave the cluster columns",
@@ -147,14 +168,41 @@ def load_carriers(warehouse: Warehouse, data: str, threshold_pct: Decimal = DEFA
     return publish_delay_alerts(load.legs_with_shipments(), warehouse, threshold_pct).where("breached")
 
 
-def load_listings(warehouse: Warehouse, landing: str) -> DataFrame:
-    """Load the files in the listings folder of a landing area, and rebuild silver."""
-    return load_folder(read_landing_area(warehouse.spark, landing), warehouse)
+def load_listings(warehouse: Warehouse, landing: str, reload: bool = False) -> DataFrame:
+    """Load the new and the resolved files in the listings folder of a landing area, and rebuild silver."""
+    return load_folder(read_landing_area(warehouse.spark, landing), warehouse, reload=reload)
+
+
+def resolve_listing_file(warehouse: Warehouse, file: str, user: str, read_as: str | None = None) -> None:
+    """Clear a quarantined listing file, so that the next load adds its records."""
+    file_paths = literal_rows(warehouse.spark, [[file]], {"file_path": "string"})
+    if not Quarantine(warehouse).resolve(file_paths, user, read_as):
+        raise LookupError(f"{file} is not waiting in quarantine")
+
+
+def listing_files(warehouse: Warehouse) -> DataFrame:
+    """List what has become of each listing file, latest first."""
+    return file_history(warehouse).orderBy(F.desc("arrived_at"))
+
+
+def map_listing_column(warehouse: Warehouse, file_format: str, source: str, target: str | None = None) -> None:
+    """Let a field of the listing files fill a column from the next load on, or none."""
+    ListingMappings(warehouse).add_column(file_format, source, target)
+
 
+def map_listing_country(warehouse: Warehouse, file_format: str, source: str, target: str) -> None:
+    """Spell out a country code of the listing files from the next load on."""
+    ListingMappings(warehouse).add_country(file_format, source, target)
 
-def watch_listings(warehouse: Warehouse, landing: str, interval: str | None = None) -> None:
+
+def map_property_type(warehouse: Warehouse, source: str, target: str) -> None:
+    """Give a spelling its standard property type from the next load on."""
+    ListingMappings(warehouse).add_property_type(source, target)
+
+
+def watch_listings(warehouse: Warehouse, landing: str, interval: str | None = None, batch_mb: int = 1024) -> None:
     """Ingest each file that has appeared in the listings folder of a landing area exactly once."""
-    ListingStream(warehouse).start(watch_landing_area(warehouse.spark, landing), interval).awaitTermination()
+    ListingStream(warehouse).watch(landing, interval, batch_mb * MEGABYTE).awaitTermination()
 
 
 def route_files(warehouse: Warehouse, landing: str, resolved: str | None = None) -> DataFrame:
@@ -176,6 +224,13 @@ def gate_calls(warehouse: Warehouse, landing: str, max_invalid_pct: int = MAX_IN
     return gate_call_files(read_landing_area(warehouse.spark, landing), warehouse, max_invalid_pct)
 
 
+def bill_calls(warehouse: Warehouse, landing: str, max_invalid_pct: int = MAX_INVALID_PCT) -> DataFrame:
+    """Gate and load the call files that are new, and bring the monthly usage per caller up to date."""
+    feed = BillingFeed(warehouse, max_invalid_pct)
+    feed.run(read_landing_area(warehouse.spark, landing))
+    return feed.usage.read()
+
+
 def load_patients(warehouse: Warehouse, database: str, connections: int = 8) -> DataFrame:
     """Extract the patients that changed in the live register, and upsert them into bronze."""
     source = DatabaseTable(watermark_column="last_modified_date", **json.loads(Path(database).read_text()))
@@ -296,6 +351,14 @@ def filter_spikes(warehouse: Warehouse, data: str) -> DataFrame:
     return warehouse.table(SUSPECTS_TABLE).read()
 
 
+def exempt_meters(warehouse: Warehouse, meters: str) -> DataFrame:
+    """Exempt meters from the spike quarantine, and release their readings that are held there."""
+    exemptions = SpikeExemptions(warehouse)
+    exemptions.add(warehouse.spark.read.parquet(meters))
+    exemptions.release()
+    return exemptions.summary().where("is_exempt")
+
+
 def score_meters(warehouse: Warehouse, data: str, limits: str | None = None) -> DataFrame:
     """Check every reading against its meter's stored limits."""
     quality = MeterQuality(warehouse)
@@ -310,14 +373,20 @@ def report_matches(warehouse: Warehouse, data: str) -> DataFrame:
 
 
 def build_retail_star(warehouse: Warehouse, data: str) -> None:
-    """Convert the order database into a star schema."""
-    RetailStar(warehouse).rebuild(OrderDatabase.read(warehouse.spark, data))
+    """Convert the order database into a star schema with sales and returns in USD, inventory and a category tree."""
+    spark, star = warehouse.spark, RetailStar(warehouse)
+    rates, counts = publish_rates(FX_RESPONSES.read(spark, data), warehouse), STOCK_COUNTS.read(spark, data)
+    pricing = order_pricing(ORDER_CURRENCIES.read(spark, data), rates)
+    star.rebuild(OrderDatabase.read(spark, data), pricing, counts.select("stock_date"))
+    Inventory(star).rebuild(counts)
+    CategoryTree(star).rebuild(PRODUCT_CATEGORIES.read(spark, data))
 
 
-def stream(warehouse: Warehouse, job: str, inbox: str, interval: str | None = None) -> None:
+def stream(warehouse: Warehouse, job: str, inbox: str, interval: str | None = None, batch_mb: int = 1024) -> None:
     """Start or resume a streaming job on the Parquet files that appear in a folder."""
     streaming_job, dataset = STREAMS[job]
-    streaming_job(warehouse).start(dataset.read_stream(warehouse.spark, inbox), interval).awaitTermination()
+    rows = dataset.read_stream(warehouse.spark, inbox, batch_mb * MEGABYTE)
+    streaming_job(warehouse).start(rows, interval).awaitTermination()
 
 
 def runs(warehouse: Warehouse, failed: bool = False) -> DataFrame:
@@ -356,6 +425,6 @@ def compact(
 ) -> None:
     """Rewrite a table into few sorted files, and log the folders that no readable version uses."""
     stored = warehouse.table(table, retained_versions=retained_versions)
-    warehouse.compact(stored, file_mb * 1024 * 1024, layout.z_order if z_order else layout.cluster)
+    warehouse.compact(stored, file_mb * MEGABYTE, layout.z_order if z_order else layout.cluster)
     for folder in stored.vacuum():
         logger.info("No readable version uses %s", folder)

@@ -18,6 +18,7 @@ def judge_files(files: DataFrame, records: DataFrame, max_invalid_pct: int = MAX
     """Per file: its missing and extra columns, its record counts, and a ``block_reason``, null if it may pass."""
     shapes = files.select(
         "file_path",
+        "arrived_at",
         "switch_id",
         utc_date("arrived_at").alias("arrival_date"),
         F.array_except(F.lit(list(FIELDS)), "header").alias("missing_columns"),
@@ -34,6 +35,11 @@ def judge_files(files: DataFrame, records: DataFrame, max_invalid_pct: int = MAX
     return counted.withColumn("block_reason", gate.first_failure())
 
 
+def released_records(records: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The valid records of the files that are not among the ``blocked``."""
+    return lookup(records.where(F.isnull("reason")), blocked.select("file_path"), ["file_path"], "left_anti")
+
+
 def gate_call_files(landing: DataFrame, warehouse: Warehouse, max_invalid_pct: int = MAX_INVALID_PCT) -> DataFrame:
     """Release the valid records of sound files to billing, raise an alert per blocked file, and return a summary."""
     verdicts = warehouse.table("checks/call_files")
@@ -41,7 +47,7 @@ def gate_call_files(landing: DataFrame, warehouse: Warehouse, max_invalid_pct: i
     with cached(call_records(files).drop("line")) as records:
         verdicts.replace(judge_files(files, records, max_invalid_pct))
         blocked = verdicts.read().where(F.isnotnull("block_reason"))
-        released = lookup(records.where(F.isnull("reason")), blocked.select("file_path"), ["file_path"], "left_anti")
+        released = released_records(records, blocked)
         run_together(
             warehouse.spark,
             lambda: warehouse.table("billing/calls").replace(released.select(*CALL_COLUMNS, "file_path")),

@@ -9,19 +9,26 @@ from lakewright.plans.calls.records import CALL_COLUMNS, call_records, open_call
 from lakewright.session import cached, run_together
 from lakewright.sources.warehouse import Warehouse
 
+# Of several records of one call, the smallest by these columns counts.
+CALL_PRECEDENCE = ("started_at", "caller", "callee", "duration_seconds", "switch_id")
+
 
 def distinct_calls(records: DataFrame) -> DataFrame:
     """One row per call among the valid records; of several, the one that started first."""
-    first = F.min(F.struct("started_at", "caller", "callee", "duration_seconds", "switch_id"))
+    first = F.min(F.struct(*CALL_PRECEDENCE))
     per_call = records.where(F.isnull("reason")).groupBy("call_id").agg(first.alias("first"))
     return per_call.select("call_id", "first.*").select(*CALL_COLUMNS)
 
 
+def invalid_records(records: DataFrame) -> DataFrame:
+    """The file, raw line and reason of each record that is not valid."""
+    return gather(records.where(F.isnotnull("reason")).select("file_path", "line", "reason"))
+
+
 def normalise_calls(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the call table, partitioned by day, keep invalid records with file and reason, and return the calls."""
     calls, rejects = warehouse.table("silver/calls", partition_by="call_date"), warehouse.table("rejects/calls")
     with cached(call_records(open_call_files(landing))) as records:
         by_day = gather(distinct_calls(records).withColumn("call_date", utc_date("started_at")), "call_date")
-        invalid = gather(records.where(F.isnotnull("reason")).select("file_path", "line", "reason"))
-        run_together(warehouse.spark, lambda: calls.replace(by_day), lambda: rejects.replace(invalid))
+        run_together(warehouse.spark, lambda: calls.replace(by_day), lambda: rejects.replace(invalid_records(records)))
     return calls.read().drop("call_date")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.operators.slicing import time_slices
+from lakewright.plans.calls.billing import BillingFeed
 from lakewright.plans.calls.gate import gate_call_files
 from lakewright.plans.calls.normalise import normalise_calls
 from lakewright.sources.landing import LANDING_FILES
@@ -16,3 +18,11 @@ def call_records_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_format_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per switch and day, the files that were blocked for their format and the records released to billing."""
     return gate_call_files(LANDING_FILES.read(spark, data_dir), Warehouse.scratch(spark, "calls"))
+
+
+def call_billing_feed(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Monthly usage per caller, after the call files have been gated and loaded in several runs by their arrival."""
+    feed = BillingFeed(Warehouse.scratch(spark, "calls"))
+    for files in time_slices(LANDING_FILES.read(spark, data_dir), "arrived_at", runs):
+        feed.run(files)
+    return feed.usage.read()

@@ -1,6 +1,6 @@
 """What the call jobs return, stated in DuckDB SQL."""
 
-from lakewright.functions.sql import count_where, text, utc_date, whole_number
+from lakewright.functions.sql import count_where, text, utc_date, utc_month, whole_number
 
 
 def _field(name: str) -> str:
@@ -68,3 +68,16 @@ SELECT switch_id, arrival_date, count(*) AS file_count, {count_where("blocked")}
        sum(CASE WHEN blocked THEN 0 ELSE total - invalid END)::BIGINT AS released_records, bool_or(blocked) AS alert
 FROM judged GROUP BY ALL
 """
+
+CALL_BILLING_FEED = f"""
+WITH {_RECORDS},
+passed AS (SELECT file_path FROM records GROUP BY ALL HAVING {count_where("NOT valid")} * 10 <= count(*)),
+chosen AS (
+    SELECT *, callee NOT LIKE '+999%' AS abroad FROM records SEMI JOIN passed USING (file_path) WHERE valid
+    QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY started_at, caller, callee, duration_seconds) = 1
+)
+SELECT caller, {utc_month("started_at")} AS billing_month, count(*) AS calls,
+       sum(duration_seconds)::BIGINT AS total_seconds, {count_where("abroad")} AS international_calls,
+       sum(if(abroad, duration_seconds, 0))::BIGINT AS international_seconds
+FROM chosen GROUP BY ALL
+"""

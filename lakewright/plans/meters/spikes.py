@@ -4,16 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewright.functions.numbers import total_or_zero
 from lakewright.functions.times import utc_date
+from lakewright.operators.joins import lookup
 from lakewright.operators.layout import gather
 from lakewright.operators.rolling import preceding_sums
 from lakewright.operators.skew import has_hot_keys
 from lakewright.plans.meters.readings import settled_readings
 from lakewright.session import cached, run_together
+from lakewright.sources.table import Table
 from lakewright.sources.warehouse import Warehouse
 
+CLEAN_TABLE, SPIKES_TABLE = "silver/meter_readings", "quarantine/meter_spikes"
 SUSPECTS_TABLE = "alerts/meters_to_investigate"
 WH_PER_KWH = 1000
 
@@ -60,18 +64,36 @@ def judge_readings(deliveries: DataFrame, policy: SpikePolicy = SpikePolicy()) -
     )
 
 
+def exemption_list(warehouse: Warehouse) -> Table:
+    """The meters whose spikes are true consumption; none at first."""
+    meters = warehouse.table("governance/spike_exemptions", keys=["meter_id"], buckets=1)
+    meters.create(StructType.fromDDL("meter_id bigint"))
+    return meters
+
+
+def suspects_of(spikes: DataFrame) -> DataFrame:
+    """The meters to investigate, each with the number, greatest value and latest time of its spikes."""
+    return spikes.groupBy("meter_id").agg(
+        F.count("*").alias("spikes"), F.max("kwh").alias("greatest_kwh"), F.max("read_at").alias("last_spike_at")
+    )
+
+
 def separate_spikes(deliveries: DataFrame, warehouse: Warehouse, policy: SpikePolicy = SpikePolicy()) -> DataFrame:
-    """Store spikes in quarantine and the rest as clean, list the meters to investigate, and return all readings."""
+    """Store spikes in quarantine and the rest as clean, list the meters to investigate, and return all readings.
+
+    The spikes of an exempt meter keep their verdict but are stored as clean.
+    """
+    exempt = exemption_list(warehouse)
     with cached(judge_readings(deliveries, policy)) as judged:
-        spikes = judged.where("verdict = 'spike'")
-        suspects = spikes.groupBy("meter_id").agg(
-            F.count("*").alias("spikes"), F.max("kwh").alias("greatest_kwh"), F.max("read_at").alias("last_spike_at")
-        )
+        spikes, billable = judged.where("verdict = 'spike'"), judged.where("verdict != 'spike'")
+        if exempt.count():
+            billable = billable.unionByName(lookup(spikes, exempt.read(), ["meter_id"], "left_semi"))
+            spikes = lookup(spikes, exempt.read(), ["meter_id"], "left_anti")
         clean, quarantined, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.store("silver/meter_readings", judged.where("verdict != 'spike'")),
-            lambda: warehouse.store("quarantine/meter_spikes", gather(spikes)),
-            lambda: warehouse.store(SUSPECTS_TABLE, suspects),
+            lambda: warehouse.store(CLEAN_TABLE, billable),
+            lambda: warehouse.store(SPIKES_TABLE, gather(spikes)),
+            lambda: warehouse.store(SUSPECTS_TABLE, suspects_of(spikes)),
         )
     return clean.unionByName(quarantined)
 

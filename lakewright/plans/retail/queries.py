@@ -1,9 +1,14 @@
-"""The retail job, run from scratch over the order tables of a data folder."""
+"""The retail jobs, run from scratch over the order tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.plans.ledger.rates import FX_RESPONSES, publish_rates
+from lakewright.plans.retail.categories import PRODUCT_CATEGORIES, CategoryTree
+from lakewright.plans.retail.currencies import ORDER_CURRENCIES, order_pricing
+from lakewright.plans.retail.inventory import STOCK_COUNTS, Inventory
 from lakewright.plans.retail.order_database import OrderDatabase
 from lakewright.plans.retail.star import RetailStar
+from lakewright.session import run_together
 from lakewright.sources.warehouse import Warehouse
 
 
@@ -12,3 +17,33 @@ def retail_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     star = RetailStar(Warehouse.scratch(spark, "retail"))
     star.rebuild(OrderDatabase.read(spark, data_dir))
     return star.sales_and_returns()
+
+
+def retail_inventory_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end stock beside sales and returns, by supplier region and part type, from three facts of one star."""
+    star, counts = RetailStar(Warehouse.scratch(spark, "retail")), STOCK_COUNTS.read(spark, data_dir)
+    star.rebuild(OrderDatabase.read(spark, data_dir), further_days=counts.select("stock_date"))
+    inventory = Inventory(star)
+    inventory.rebuild(counts)
+    return inventory.month_end_report()
+
+
+def retail_sales_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and returns by month and currency, valued in USD while the star is loaded."""
+    star = RetailStar(Warehouse.scratch(spark, "retail"))
+    _rebuild_in_usd(star, data_dir)
+    return star.sales_in_usd()
+
+
+def retail_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and returns in USD, rolled up to every category of the product tree."""
+    tree = CategoryTree(RetailStar(Warehouse.scratch(spark, "retail")))
+    categories = PRODUCT_CATEGORIES.read(spark, data_dir)
+    run_together(spark, lambda: _rebuild_in_usd(tree.star, data_dir), lambda: tree.rebuild(categories))
+    return tree.sales_rollup()
+
+
+def _rebuild_in_usd(star: RetailStar, data_dir: str) -> None:
+    spark = star.warehouse.spark
+    rates = publish_rates(FX_RESPONSES.read(spark, data_dir), star.warehouse)
+    star.rebuild(OrderDatabase.read(spark, data_dir), order_pricing(ORDER_CURRENCIES.read(spark, data_dir), rates))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import finite, total_or_zero
@@ -11,8 +11,12 @@ from lakewright.operators.calendar import calendar_covering
 from lakewright.operators.joins import lookup
 from lakewright.operators.layout import spread
 from lakewright.operators.shaping import unite
+from lakewright.operators.summaries import named
+from lakewright.plans.retail.currencies import usd_valuation
 from lakewright.plans.retail.order_database import OrderDatabase
 from lakewright.session import run_together
+from lakewright.sources.table import Table
+from lakewright.sources.versions import Version
 from lakewright.sources.warehouse import Warehouse
 
 JANUARY = 1
@@ -30,22 +34,43 @@ class RetailStar:
         self.sales = warehouse.table("gold/fact_sales")
         self.returns = warehouse.table("gold/fact_returns")
 
-    def rebuild(self, source: OrderDatabase) -> None:
-        """Replace the dimensions and then both facts, and report the orphans of each."""
-        self._rebuild_dimensions(source)
-        self._rebuild_facts(source)
+    def rebuild(
+        self, source: OrderDatabase, pricing: DataFrame | None = None, further_days: DataFrame | None = None
+    ) -> None:
+        """Replace the dimensions and then both facts, and report the orphans of each.
+
+        With ``pricing``, as from ``order_pricing``, every line gets its currency, rate and amount in USD; a line that
+        cannot be valued stays. The calendar also covers ``further_days``, a column of dates that other facts need.
+        """
+        self._rebuild_dimensions(source, further_days)
+        self._rebuild_facts(source, pricing)
+
+    def both_facts(self) -> DataFrame:
+        """The sales, with ``sold`` true, and the returns, with ``sold`` false."""
+        return unite(fact.read().withColumn("sold", F.lit(fact is self.sales)) for fact in (self.sales, self.returns))
+
+    def report_orphans(self, fact: Table, version: Version) -> None:
+        """Record and warn about the orphans that were counted while a fact was written."""
+        self.warehouse.report(fact, rows=version.rows_written, **version.measures)
+        judge_orphans(fact.name, version.measures, strict=False)
+
+    def sales_in_usd(self) -> DataFrame:
+        """Lines and amounts sold, and what was sold and returned in USD, by order month and currency."""
+        described = with_attributes(self.both_facts(), {self.calendar: ["trunc(full_date, 'month') AS order_month"]})
+        sold_lines, unvalued_lines, *in_usd = named(usd_totals())
+        sold_amount = total_or_zero(F.when(F.col("sold"), F.col("amount")), scale=4).alias("sold_amount")
+        return described.groupBy("order_month", "currency").agg(sold_lines, unvalued_lines, sold_amount, *in_usd)
 
     def sales_and_returns(self) -> DataFrame:
         """Lines and amounts sold and returned, by order year, customer region, supplier region and part type."""
-        facts = unite([self.sales.read().withColumn("sold", F.lit(True)), self.returns.read()])
         attributes = {
             self.calendar: ["calendar_year AS order_year"],
             self.customers: ["region AS customer_region"],
             self.suppliers: ["region AS supplier_region"],
             self.parts: ["part_type"],
         }
-        described = with_attributes(facts, attributes)
-        sold = F.isnotnull("sold")
+        described = with_attributes(self.both_facts(), attributes)
+        sold = F.col("sold")
         return described.groupBy("order_year", "customer_region", "supplier_region", "part_type").agg(
             F.count_if(sold).alias("sold_lines"),
             total_or_zero(F.when(sold, F.col("amount")), scale=4).alias("sold_amount"),
@@ -53,7 +78,7 @@ class RetailStar:
             total_or_zero(F.when(~sold, F.col("amount")), scale=4).alias("returned_amount"),
         )
 
-    def _rebuild_dimensions(self, source: OrderDatabase) -> None:
+    def _rebuild_dimensions(self, source: OrderDatabase, further_days: DataFrame | None) -> None:
         places = source.nation.join(source.region, F.expr("n_regionkey = r_regionkey"), "left").selectExpr(
             "n_nationkey AS nation_id", "n_name AS nation", "r_name AS region"
         )
@@ -65,15 +90,16 @@ class RetailStar:
             "p_partkey AS part_id", "p_name AS name", "p_brand AS brand", "p_type AS part_type"
         )
         order_days = source.orders.selectExpr("CAST(o_orderdate AS DATE) AS day")
+        days = order_days if further_days is None else order_days.union(further_days)
         run_together(
             self.warehouse.spark,
-            partial(self.calendar.store, calendar_covering(order_days, "day", fiscal_start_month=JANUARY)),
+            partial(self.calendar.store, calendar_covering(days, "day", fiscal_start_month=JANUARY)),
             partial(self.customers.rebuild, lookup(customers, places, ["nation_id"]).drop("nation_id")),
             partial(self.suppliers.rebuild, lookup(suppliers, places, ["nation_id"]).drop("nation_id")),
             partial(self.parts.rebuild, parts),
         )
 
-    def _rebuild_facts(self, source: OrderDatabase) -> None:
+    def _rebuild_facts(self, source: OrderDatabase, pricing: DataFrame | None) -> None:
         of_order, of_line = [self.calendar, self.customers], [self.suppliers, self.parts]
         foreign_keys = [dimension.surrogate_key for dimension in of_order + of_line]
         orders = source.orders.selectExpr(
@@ -81,17 +107,31 @@ class RetailStar:
         )
         # Date and customer are resolved once per order, not once per line.
         order_keys = resolve_keys(orders, of_order).drop("customer_id", "full_date")
+        valuation = {}
+        if pricing is not None:
+            order_keys, valuation = order_keys.join(pricing, "order_id", "full"), usd_valuation()
         order_keys = self.warehouse.store("staging/order_keys", order_keys, retained_versions=1)
         lines = _order_lines(source.lineitem)
         keyed = lookup(resolve_keys(lines, of_line), order_keys, ["order_id"], key_source=lines)
-        sales = keyed.select(*foreign_keys, "order_id", "line_no", "quantity", "amount", "is_returned")
+        measures = ("quantity", "amount", *named(valuation), "is_returned")
+        sales = keyed.select(*foreign_keys, "order_id", "line_no", "part_id", *measures)
 
         sold = self.sales.replace(sales, measures=orphan_counters(foreign_keys))
         returns = self.sales.read(sold).where("is_returned").drop("is_returned")
         returned = self.returns.replace(returns, measures=orphan_counters(foreign_keys))
-        for fact, version in ((self.sales, sold), (self.returns, returned)):
-            self.warehouse.report(fact, rows=version.rows_written, **version.measures)
-            judge_orphans(fact.name, version.measures, strict=False)
+        self.report_orphans(self.sales, sold)
+        self.report_orphans(self.returns, returned)
+
+
+def usd_totals() -> dict[str, Column]:
+    """Aggregates over ``both_facts``: the lines sold, those of them without a value, and USD sold and returned."""
+    sold, usd = F.col("sold"), F.col("amount_usd")
+    return {
+        "sold_lines": F.count_if(sold),
+        "unvalued_lines": F.count_if(sold & usd.isNull()),
+        "sold_usd": total_or_zero(F.when(sold, usd)),
+        "returned_usd": total_or_zero(F.when(~sold, usd)),
+    }
 
 
 def _order_lines(lineitem: DataFrame) -> DataFrame:

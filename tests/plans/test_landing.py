@@ -1,17 +1,22 @@
 """What the listing, call and routing jobs store. All files are made up, and some corrupted, for the tests."""
 
+import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakewright.plans.calls.billing import BillingFeed
 from lakewright.plans.calls.gate import gate_call_files
 from lakewright.plans.calls.normalise import normalise_calls
 from lakewright.plans.calls.records import call_records, open_call_files
 from lakewright.plans.landing.router import QualityRouter
 from lakewright.plans.listings import folder_load
 from lakewright.plans.listings.bronze import bronze_listings, replace_regions
-from lakewright.plans.listings.layouts import APAC, USA
+from lakewright.plans.listings.layouts import APAC, EUROPE, USA
+from lakewright.plans.listings.mappings import ListingMappings
+from lakewright.plans.listings.quarantine import Quarantine
 from lakewright.plans.listings.reading import listing_records, open_files
 from lakewright.plans.listings.silver import account_for_listings, silver_table
 from lakewright.plans.listings.stream import ListingStream
@@ -47,9 +52,70 @@ def test_a_real_folder_loads_twice_to_the_same_tables(spark, warehouse, tmp_path
     for _ in range(2):
         folder_load.load_folder(read_landing_area(spark, str(folder.parent)), warehouse)
         assert bronze_listings(warehouse).read().count() == silver_table(warehouse).read().count() == 1800
-    log = warehouse.run_log("listings", folder_load.RUN_LOG_TYPES).read()
-    assert tuples(log, "run_status", *folder_load.RUN_LOG_TYPES) == [("Success", 4, 3, 1, 1800)] * 2
-    assert [path.read_bytes() for path in Path(warehouse.root).rglob("notes.txt")] == [b"not a listing"] * 2
+    log, loaded = warehouse.run_log("listings", folder_load.RUN_LOG_TYPES).read(), ("Success", 4, 3, 1, 1800)
+    assert tuples(log, "run_status", *folder_load.RUN_LOG_TYPES) == [("No new records", 0, 0, 0, 0), loaded]
+    assert [path.read_bytes() for path in Path(warehouse.root).rglob("notes.txt")] == [b"not a listing"]
+
+
+def test_later_runs_open_only_new_and_resolved_files(spark, warehouse, tmp_path):
+    folder, quarantine = tmp_path / "landing" / "listings", Quarantine(warehouse)
+    folder.mkdir(parents=True)
+
+    def run(handled=None):
+        """The ``handled`` file is listed, but the run would fail if it opened it."""
+        landing = read_landing_area(spark, str(folder.parent))
+        if handled:
+            (folder / handled).unlink()
+        outcomes = tuples(folder_load.load_folder(landing, warehouse), "source_file", "outcome")
+        return outcomes, values(silver_table(warehouse).read(), "listing_id")
+
+    (folder / "jan.csv").write_bytes(usa_file("withdrawn"))
+    (folder / "misnamed.txt").write_bytes(usa_file("rescued"))
+    assert run() == ([("jan.csv", "processed"), ("misnamed.txt", "quarantined")], ["withdrawn"])
+    (folder / "feb.csv").write_bytes(usa_file("current"))
+    assert run(handled="jan.csv") == ([("feb.csv", "processed")], ["current"])
+    assert tuples(quarantine.log.read(), "file_path", "resolved") == [("listings/misnamed.txt", False)]
+
+    assert quarantine.resolve(quarantine.log.read(), "ann", read_as="csv") == 1
+    assert run(handled="feb.csv") == ([("misnamed.txt", "resolved")], ["current", "rescued"])
+    assert run(handled="misnamed.txt") == ([], ["current", "rescued"])
+    columns = ("source_file", "quarantine_entries", "rows_loaded", "bronze_rows", "resolved_by")
+    history = [("feb.csv", 0, 1, 1, None), ("jan.csv", 0, 1, 0, None), ("misnamed.txt", 1, 1, 1, "ann")]
+    assert tuples(folder_load.file_history(warehouse), *columns) == history
+    with pytest.raises(ValueError, match="file_path"):
+        quarantine.log.upsert(quarantine.log.read().withColumn("file_path", F.lit(None).cast("string")))
+
+
+def test_new_mapping_entries_change_the_next_load(warehouse, landing):
+    record = {"listing_id": "e", "city": "x", "asking_price": 1, "listed_on": "01-01-2025", "country_code": "ZZ"}
+    files = landing({"listings/a.json": json.dumps([record | {"property_type": "BARGE", "berth": "7"}]).encode()})
+    mappings = ListingMappings(warehouse)
+    mappings.add_country("json", "ZZ", "Zedland")
+    mappings.add_property_type("Barge", "Ship")
+    mappings.add_property_type("barge", "Houseboat")
+    mappings.add_column("json", "berth", "mooring")
+    with pytest.raises(ValueError):
+        mappings.add_column("json", "berth", "source_file")
+    folder_load.load_folder(files, warehouse)
+    silver = silver_table(warehouse).read()
+    assert tuples(silver, "country", "property_type", "mooring") == [("Zedland", "Houseboat", "7")]
+
+
+def test_an_empty_file_in_a_watched_folder_raises_one_alert(warehouse, tmp_path):
+    folder, job = tmp_path / "landing" / "listings", ListingStream(warehouse)
+    folder.mkdir(parents=True)
+    for name, content in [("empty.json", b""), ("a.csv", usa_file("1"))]:
+        (folder / name).write_bytes(content)
+        job.watch(str(folder.parent)).awaitTermination()
+        assert values(job.alerts.read(), "file_path") == ["listings/empty.json"]
+    assert values(job.manifest.read(), "outcome") == ["processed", "quarantined"]
+
+
+def test_a_json_delivery_of_140_megabytes_loads(spark):
+    item = json.dumps({"listing_id": "1", "description": "x" * 70_000})
+    content = F.concat(F.lit("["), F.repeat(F.lit(f"{item},"), F.col("id").cast("int")), F.lit("{}]")).cast("binary")
+    files = spark.range(2000, 2001).select(F.lit("listings/a.json"), F.now(), content).toDF(*LANDING_FILES.columns)
+    assert tuples(open_files(files, layouts=[EUROPE]), "quarantine_reason", "record_count") == [(None, 2001)]
 
 
 def test_a_failed_folder_load_is_logged(warehouse, landing, monkeypatch):
@@ -108,6 +174,23 @@ def test_only_sound_files_reach_billing(warehouse, landing):
     assert alerts == [("calls/s_b", "too_many_invalid_records"), ("calls/s_c", "missing_columns")]
 
 
+def test_usage_follows_an_earlier_record_of_a_call_across_a_stopped_run(warehouse, landing, monkeypatch):
+    header, feed = "call_id,caller,callee,started,seconds\n", BillingFeed(warehouse)
+    files = {"calls/s_a": call_file("a", 1, 0), "calls/s_blocked": call_file("b", 1, 1)}
+    feed.run(landing(files))
+    assert tuples(feed.usage.read()) == [("+999555000001", date(2025, 1, 1), 1, 5, 0, 0)]
+
+    files["calls/s_earlier"] = f"{header}a0,999555000007,+4455500000,2024-12-31 10:00:00,60".encode()
+    monkeypatch.setattr(feed.calls, "upsert", None)
+    with pytest.raises(TypeError):
+        feed.run(landing(files))
+    files["calls/s_later"] = f"{header}a0,999555000009,999555000002,2025-02-01 10:00:00,1".encode()
+    BillingFeed(warehouse).run(landing(files))
+    assert tuples(feed.usage.read()) == [("+999555000007", date(2024, 12, 1), 1, 60, 1, 60)]
+    assert tuples(feed.calls.read(), "call_id", "call_date") == [("a0", date(2024, 12, 31))]
+    assert values(feed.alerts.read(), "file_path") == values(feed.rejects.read(), "file_path") == ["calls/s_blocked"]
+
+
 def test_a_repaired_file_is_reprocessed_once_it_is_marked_resolved(spark, warehouse, landing):
     router = QualityRouter(warehouse)
     files = {

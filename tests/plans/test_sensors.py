@@ -4,12 +4,14 @@ from datetime import timedelta
 from decimal import Decimal
 from itertools import product
 
+from lakewright import Warehouse
+from lakewright.plans.meters.exemptions import SpikeExemptions
 from lakewright.plans.meters.quality import MeterQuality
 from lakewright.plans.meters.readings import METER_READINGS
 from lakewright.plans.meters.spikes import separate_spikes
 from lakewright.plans.trackers.athletes import rolling_fatigue
 from lakewright.plans.trackers.ingest import TrackerIngest
-from lakewright.plans.trackers.live_feed import LiveFeed
+from lakewright.plans.trackers.live_feed import LiveFatigue, LiveFeed
 from lakewright.plans.trackers.readings import TRACKER_MESSAGES
 from lakewright.plans.trackers.schema_history import SchemaHistory, firmware_versions
 from lakewright.plans.trackers.workflow import run_match_workflow
@@ -60,6 +62,20 @@ def test_verdicts_exactly_at_the_limits(spark, warehouse):
     assert values(warehouse.table("alerts/meters_to_investigate").read(), "meter_id") == [2, 6]
 
 
+def test_an_exempt_meter_gets_its_spikes_back_once_and_keeps_them(spark, warehouse):
+    series = [(meter, at, kwh) for meter in (1, 2) for at, kwh in enumerate([1] * 8 + [50])]
+    rows = [{"meter_id": meter, "read_at": second(at), "kwh": Decimal(kwh)} for meter, at, kwh in series]
+    readings, exemptions = table_of(spark, METER_READINGS, rows, received_at=START), SpikeExemptions(warehouse)
+    separate_spikes(readings, warehouse)
+    expected = [(1, True, 9, 58, 1, 50, 0, 0, False), (2, False, 8, 8, 0, 0, 1, 50, True)]
+    for released in (1, 0):
+        exemptions.add(frame(spark, "meter_id int", [(1,), (1,), (7,), (None,)]))
+        assert exemptions.release() == released and tuples(exemptions.summary()) == expected
+    separate_spikes(readings, warehouse)
+    assert tuples(exemptions.summary()) == expected
+    assert values(warehouse.table("alerts/meters_to_investigate").read(), "meter_id") == [2]
+
+
 def test_changing_the_stored_limits_changes_the_score(spark, warehouse):
     def limits(max_kwh):
         schema = "meter_id bigint, min_kwh int, max_kwh int, null_tolerance_pct int, freshness_minutes int"
@@ -92,6 +108,40 @@ def test_loading_a_stretch_again_doubles_nothing(spark, warehouse):
     assert values(ingest.unusable.read(), "payload") == ["[]", '{"spd":']
 
 
+def test_overlapping_loads_give_the_same_readings_in_either_order(spark, tmp_path):
+    loads = [messages(spark, (0, '{"x":9}', 1), (1, '{"x":1},"y":2', 1)), messages(spark, (0, '{"x":1}', 1))]
+    loads[1] = loads[1].union(messages(spark, (2, '{"x":3,"x":4}', 1)))
+    for name, order in (("forwards", loads), ("backwards", loads[::-1])):
+        ingest = TrackerIngest(Warehouse(spark, str(tmp_path / name)))
+        for load in order:
+            ingest.load(load)
+        assert tuples(ingest.read_known(), "sent_at", "x") == [(second(0), 9), (second(2), 4)]
+
+
+def test_only_readings_give_columns(spark, warehouse):
+    status = messages(spark, (1, '{"uptime":5}', 1)).replace("reading", "status", "message_kind")
+    ingest = TrackerIngest(warehouse)
+    ingest.load(messages(spark, (0, "{}", 1)).union(status))
+    assert "uptime" not in ingest.readings.columns() and ingest.readings.count() == 1
+
+
+def test_live_fatigue_corrects_scores_and_the_board(spark, warehouse):
+    job, columns = LiveFatigue(warehouse), ("sent_at", "match_id", "window_readings", "avg_speed", "is_current")
+    job.apply_batch(messages(spark, (-9000, '{"spd":7}', 1), (-10, '{"spd":1}', 2), (20, '{"spd":2}', 2)), 0)
+    job.apply_batch(messages(spark, (100, '{"spd":3}', 1)), 1)
+    assert tuples(job.board.read(), "match_id", "sent_at") == [(1, second(100)), (2, second(20))]
+    late_and_displacing = messages(spark, (-5, '{"spd":6}', 2), (100, '{"spd":4}', 3))
+    for _ in range(2):
+        job.apply_batch(late_and_displacing, 2)
+    assert tuples(job.read(), *columns) == [
+        (second(-9000), 1, 1, 7, True),
+        (second(-10), 2, 1, 1, False),
+        (second(-5), 2, 2, 3.5, False),
+        (second(20), 2, 3, 3, True),
+        (second(100), 3, 1, 4, True),
+    ]
+
+
 def test_firmware_releases_compare_by_their_numbers(spark):
     sent = [{"sent_at": second(at), "firmware": label} for at, label in enumerate(["1.9", "1.10", "1.9", "beta"])]
     readings = table_of(spark, TRACKER_MESSAGES, sent, tracker_id=1, message_kind="reading", payload="{}")

@@ -88,6 +88,7 @@ def test_shipments_are_loaded_compacted_queried_and_restored(run, data):
         ("load-listings", "listings_folder_load"),
         ("load-calls", "call_records_normalise"),
         ("gate-calls", "call_format_gate"),
+        ("bill-calls", "call_billing_feed"),
         ("route-files", "landing_quality_router"),
     ],
 )
