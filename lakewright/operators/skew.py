@@ -1,15 +1,19 @@
 """Finding the keys that hold too many rows for one task, and dealing their rows into pieces."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.layout import input_bytes
+from lakewright.operators.merge import matching
 
 SALT = "_salt"
 
+Step = Callable[[DataFrame, bool], DataFrame]
+
 # One task gets through an input or a key of this size sooner than the work could be shared out.
 TRIVIAL_BYTES = 512 * 1024
 TRIVIAL_ROWS = 10_000
@@ -30,9 +34,18 @@ def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     Splitting a key costs further shuffles of whole rows; this check reads the key columns alone.
     """
-    if input_bytes(rows) <= TRIVIAL_BYTES:
-        return False
-    return any(size > TRIVIAL_ROWS for size in _find_hot_keys(rows, keys)["_rows"].to_pylist())
+    return _keys_too_large_for_a_task(rows, keys) is not None
+
+
+def with_hot_keys_apart(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    """Apply a ``step`` that works key by key, telling it whether its rows are those of the hot keys.
+
+    So only these pay for being split, and one hot key does not make all others take the costly way too.
+    """
+    hot = _keys_too_large_for_a_task(rows, keys)
+    if hot is None:
+        return step(rows, False)
+    return step(matching(rows, hot, keys, "left_anti"), False).unionByName(step(matching(rows, hot, keys), True))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,6 +82,13 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
+def _keys_too_large_for_a_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    if input_bytes(rows) <= TRIVIAL_BYTES:
+        return None
+    large = _find_hot_keys(rows, keys).filter(pc.field("_rows") > TRIVIAL_ROWS)
+    return F.broadcast(rows.sparkSession.createDataFrame(large)) if large.num_rows else None
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The hot keys with their ``_rows`` and ``_pieces``.
 

@@ -1,9 +1,10 @@
-"""The gaming jobs, run from scratch over the ``events`` table of a data folder."""
+"""The gaming jobs, run from scratch over the ``events`` and ``match_results`` of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.gaming.cohorts import cohort_retention
 from lakewright.plans.gaming.events import EVENTS
+from lakewright.plans.gaming.results import MATCH_RESULTS, settled_matches, standings
 from lakewright.plans.gaming.stream import PlayerSessions, PlayerStats
 from lakewright.plans.gaming.tournaments import final_standings
 from lakewright.sources.warehouse import Warehouse
@@ -32,3 +33,8 @@ def player_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tournament_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final standings of every week's knockout brackets."""
     return final_standings(EVENTS.read(spark, data_dir))
+
+
+def tournament_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each player stands in each knockout tournament, by the latest report of every match."""
+    return standings(settled_matches(MATCH_RESULTS.read(spark, data_dir)))

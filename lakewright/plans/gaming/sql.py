@@ -35,3 +35,29 @@ SELECT cohort_date, (ts::DATE - cohort_date)::INTEGER AS age_days, count(DISTINC
        cohort_size, active_players / cohort_size AS retention
 FROM counted JOIN players USING (user_id) JOIN cohorts USING (cohort_date) GROUP BY cohort_date, age_days, cohort_size
 """
+
+TOURNAMENT_STANDINGS = """
+WITH settled AS (
+    SELECT * FROM match_results QUALIFY row_number() OVER (
+        PARTITION BY tournament_id, round_no, match_no ORDER BY reported_at DESC, result_id DESC
+    ) = 1
+),
+sides AS (
+    SELECT *, unnest([player_a, player_b]) AS player_id, unnest([player_b, player_a]) AS opponent_id FROM settled
+),
+played AS (
+    SELECT *, CASE winner_id WHEN player_id THEN 'won' WHEN opponent_id THEN 'lost' ELSE 'open' END AS outcome,
+           row_number() OVER (PARTITION BY tournament_id, player_id ORDER BY round_no DESC, match_no DESC) AS from_last
+    FROM sides WHERE player_id IS NOT NULL
+)
+SELECT tournament_id, player_id, count(opponent_id) FILTER (WHERE outcome = 'won') OVER career AS matches_won,
+       stage AS last_stage,
+       CASE WHEN outcome = 'lost' THEN 'eliminated' WHEN outcome = 'won' AND stage = 'final' THEN 'champion'
+            ELSE 'in play' END AS standing,
+       if(outcome = 'lost', opponent_id, NULL) AS lost_to,
+       CASE WHEN standing = 'champion' THEN 1 WHEN standing = 'eliminated' THEN
+            CASE stage WHEN 'final' THEN 2 WHEN 'semi-final' THEN 3 WHEN 'quarter-final' THEN 5
+                 ELSE try_cast(stage[10:] AS BIGINT) // 2 + 1 END END AS final_rank,
+       bool_or(outcome = 'lost' AND from_last > 1) OVER career AS disputed
+FROM played WINDOW career AS (PARTITION BY tournament_id, player_id) QUALIFY from_last = 1
+"""

@@ -45,7 +45,7 @@ def load_folder(
         with cached(open_files(due, folder, layouts)) as files:
             run.update(measure(files, {"files_found": F.count("*"), "files_quarantined": F.count("quarantine_reason")}))
             run["files_processed"] = run["files_found"] - run["files_quarantined"]
-            if run["files_found"] or not silver_table(warehouse).exists():
+            if run["files_found"] or reload or not silver_table(warehouse).exists():
                 run["rows_loaded"], _ = run_together(
                     warehouse.spark,
                     lambda: _load_tables(files, layouts, warehouse, any_resolved=resolved is not None),

@@ -11,7 +11,7 @@ from lakewright.functions.times import utc_date
 from lakewright.operators.joins import lookup
 from lakewright.operators.layout import gather
 from lakewright.operators.rolling import preceding_sums
-from lakewright.operators.skew import has_hot_keys
+from lakewright.operators.skew import with_hot_keys_apart
 from lakewright.plans.meters.readings import settled_readings
 from lakewright.session import cached, run_together
 from lakewright.sources.table import Table
@@ -113,10 +113,14 @@ def billable_usage(judged: DataFrame) -> DataFrame:
 
 
 def _with_baseline(deliveries: DataFrame, size: int) -> DataFrame:
-    readings = settled_readings(deliveries).withColumn("wh", (F.col("kwh") * WH_PER_KWH).cast("bigint"))
     terms = {"baseline_count": F.lit(1), "baseline_sum": F.col("wh"), "baseline_squares": _square(F.col("wh"))}
-    block_rows = BASELINES_PER_BLOCK * size if has_hot_keys(deliveries, ["meter_id"]) else None
-    return preceding_sums(readings, ["meter_id"], "read_at", size, terms, block_rows)
+
+    def summed(rows: DataFrame, are_hot: bool) -> DataFrame:
+        readings = settled_readings(rows).withColumn("wh", (F.col("kwh") * WH_PER_KWH).cast("bigint"))
+        block_rows = BASELINES_PER_BLOCK * size if are_hot else None
+        return preceding_sums(readings, ["meter_id"], "read_at", size, terms, block_rows)
+
+    return with_hot_keys_apart(deliveries, ["meter_id"], summed)
 
 
 def _square(whole_number: Column) -> Column:

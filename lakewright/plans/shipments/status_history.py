@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.history import build_versions, daily_census
 from lakewright.operators.joins import lookup
-from lakewright.operators.skew import has_hot_keys
+from lakewright.operators.skew import with_hot_keys_apart
 from lakewright.plans.shipments.records import MODIFIED, SHIPMENT_RULES, standardise
 from lakewright.session import cached
 from lakewright.sources.warehouse import Warehouse
@@ -23,8 +23,11 @@ def status_reports(records: DataFrame) -> DataFrame:
 
 def status_versions(reports: DataFrame) -> DataFrame:
     """One version for each change of status. Where reports of one time disagree, the greatest status counts."""
-    span = HOT_STRETCH_ROWS if has_hot_keys(reports, _KEY) else None
-    versions = build_versions(_one_per_time(reports), _KEY, MODIFIED, "status", span)
+
+    def versions_of(rows: DataFrame, are_hot: bool) -> DataFrame:
+        return build_versions(_one_per_time(rows), _KEY, MODIFIED, "status", HOT_STRETCH_ROWS if are_hot else None)
+
+    versions = with_hot_keys_apart(reports, _KEY, versions_of)
     is_current = F.isnull("valid_to").alias("is_current")
     return versions.select(*_KEY, "version_no", "status", "valid_from", "valid_to", is_current)
 

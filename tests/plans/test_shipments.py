@@ -1,11 +1,14 @@
 """The shipment and carrier jobs across runs, stops and replays. Broken responses are made up for the tests."""
 
 import json
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakewright.operators import skew
 from lakewright.plans.carriers.delays import publish_delay_alerts
 from lakewright.plans.carriers.load import CarrierLoad
 from lakewright.plans.carriers.snapshots import CARRIER_RESPONSES, parse_responses
@@ -13,10 +16,10 @@ from lakewright.plans.shipments.compaction import compact_shipments
 from lakewright.plans.shipments.nightly import NightlyLoad
 from lakewright.plans.shipments.records import FILTER_COLUMNS, SHIPMENT_LOGS
 from lakewright.plans.shipments.recovery import rehearse_recovery
-from lakewright.plans.shipments.status_history import StatusHistory
+from lakewright.plans.shipments.status_history import StatusHistory, status_versions
 from lakewright.plans.shipments.stream import LiveShipments
 from lakewright.streaming.replay import deliver
-from tests.support.frames import frame, records, table_of, tuples, utc, values
+from tests.support.frames import frame, physical_plan, records, table_of, tuples, utc, values
 
 
 def night(number):
@@ -108,6 +111,19 @@ def test_a_failed_merge_leaves_no_trace_and_a_replay_no_further_report(warehouse
     assert history.reports.count() == 3
 
 
+def test_a_burst_within_one_day_is_cut_into_stretches_and_other_shipments_are_not(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TRIVIAL_BYTES", 0)
+    reports = spark.range(30_002).selectExpr(
+        "IF(id < 30000, 'hot', 'calm') AS shipment_id",
+        "timestamp_millis(id) AS last_modified_date",
+        "string(id DIV 12000) AS status",
+    )
+    versions = status_versions(reports)
+    assert re.search(r"hashpartitioning\(shipment_id#\d+, _stretch", physical_plan(versions))
+    starts = tuples(versions, "shipment_id", "version_no", F.unix_millis("valid_from"))
+    assert starts == [("calm", 1, 30_000), ("hot", 1, 0), ("hot", 2, 12_000), ("hot", 3, 24_000)]
+
+
 def test_a_response_may_repeat_a_key_but_not_go_on_after_its_end(spark):
     body = '{"shipment":{"id":"old","id":"S1","updated_at":"2025-03-01T00:00:00Z","legs":[{"to":"A","to":"B"}]}}'
     responses = table_of(spark, CARRIER_RESPONSES, [{"body": body}, {"body": body + "}]garbage"}], response_id=1)
