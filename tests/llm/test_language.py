@@ -56,7 +56,8 @@ def test_a_switch_of_language_is_found_at_its_word(spark, model):
 def test_the_end_of_a_very_long_text_counts(spark, model):
     chance = random.Random(2)
     text = f"{prose(chance, 1000, 'aa')} " * 200 + f"{prose(chance, 1000, 'bb')} " * 300
-    assert tuples(identify_languages(documents(spark, [text]), model), "lang_pred", F.round("score", 2)) == [("bb", 0.6)]
+    verdict = identify_languages(documents(spark, [text]), model)
+    assert tuples(verdict, "lang_pred", F.round("score", 2)) == [("bb", 0.6)]
 
 
 def test_filtering_keeps_whole_rows_and_their_repeats(spark, model):

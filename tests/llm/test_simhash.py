@@ -50,7 +50,7 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     chain = chance.sample(range(-200, 0), 200)
     pairs = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 3000)), (7, 7)]
     pairs += [(chance.randrange(300), chance.randrange(300)) for _ in range(200)]
-    roots = connected_components(frame(spark, "high bigint, low bigint", [(max(pair), min(pair)) for pair in pairs * 2]))
+    roots = connected_components(frame(spark, "low bigint, high bigint", map(sorted, pairs * 2)))
     expected = smallest_reachable({node for pair in pairs for node in pair}, pairs)
     assert tuples(roots) == sorted((node, root) for node, root in expected.items() if node != root)
 
