@@ -6,15 +6,17 @@ an exact copy, which hashes settle. Words are fetched only for the different con
 are sorted, compared with their neighbours and extended to both sides. See ``suffixes`` for the terms.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.times import floor_to
 from lakewright.llm.arrays import bounds_of, merge_spans, owners, places
 from lakewright.llm.suffixes import choose_suffixes, shared_windows
 from lakewright.llm.texts import Words, byte_strings, hash_each, struct_lists, text_rows, text_struct, texts_of
@@ -44,7 +46,7 @@ def remove_repeated_passages(
 
     Before means in a document with a smaller id, or further up in the same text. Words must be equal, while the
     blanks between them may differ. Neither ``anchor_words`` nor ``max_anchor_contexts`` changes the result; an anchor
-    with more different contexts than that is matched window by window, so that it fills no single task.
+    with more different contexts than that is lengthened, at most to a whole run, so that it fills no single task.
 
     Returns one row per row of ``docs``: ``doc_id``; ``repeated_words`` and the spans ``repeated``, which include first
     occurrences; ``removed_words`` and the spans ``removed``; and the ``text`` that is left. Spans are code points of
@@ -81,11 +83,17 @@ def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int, max_anc
     shared = staged(_with_shared_anchor(suffixes).drop("sharing"))
     different, exact_copies = _settle_copies(shared)
 
-    contexts = staged(_with_words(texts, _with_shared_anchor(different)))
+    contexts, found = staged(_with_words(texts, _with_shared_anchor(different))), [within_texts, exact_copies]
     crowded = F.col("sharing") > max_anchor_contexts
-    extended = _extend_matches(contexts.where(~crowded), min_words)
-    _, equal_windows = _settle_copies(_single_windows(contexts.where(crowded), min_words))
-    found = (within_texts, exact_copies, extended, equal_windows)
+    for windows in (math.isqrt(min_words), 1):
+        found.append(_extend_matches(contexts.where(~crowded), min_words))
+        if contexts.where(crowded).isEmpty():
+            break
+        different, exact_copies = _settle_copies(_narrowed(contexts.where(crowded), min_words, windows))
+        found.append(exact_copies)
+        if windows == 1:
+            break
+        contexts = staged(_with_shared_anchor(different))
     return reduce(DataFrame.union, (spans.select(*_SPAN) for spans in found))
 
 
@@ -129,9 +137,11 @@ def _settle_copies(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first suffix with each context, and a span for every suffix whose context occurs elsewhere."""
     keys, place = ["anchor", "context"], F.struct(*_PLACE)
     copied = (F.min(place) != F.max(place)).alias("copied")
-    contexts = staged(suffixes.groupBy(*keys).agg(F.min(place).alias("first"), copied))
-    copies = lookup(suffixes, contexts.where("copied"), keys, "inner", suffixes.sample(_HOT_KEY_SAMPLE, seed=0))
-    return contexts.select("anchor", "first.*"), copies.withColumn("removed", place != F.col("first"))
+    words = [F.any_value("words").alias("words")] if "words" in suffixes.columns else []
+    contexts = staged(suffixes.groupBy(*keys).agg(F.min(place).alias("first"), copied, *words))
+    placed, repeated = suffixes.select(*keys, *_PLACE), contexts.where("copied").select(*keys, "first")
+    copies = lookup(placed, repeated, keys, "inner", placed.sample(_HOT_KEY_SAMPLE, seed=0))
+    return contexts.select("first.*", "*").drop("first"), copies.withColumn("removed", place != F.col("first"))
 
 
 def _with_words(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -173,18 +183,28 @@ def _extend_matches(contexts: DataFrame, min_words: int) -> DataFrame:
     return dealt.distinct().groupBy("sort").applyInArrow(extend, schema)
 
 
-def _single_windows(contexts: DataFrame, min_words: int) -> DataFrame:
-    """Each window of the contexts as a context of its own."""
-    window = F.substring("words", F.col("offset") * _WORD_BYTES + 1, F.lit(min_words * _WORD_BYTES))
-    offsets = contexts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - min_words)))
-    return offsets.select(
+def _narrowed(contexts: DataFrame, min_words: int, windows: int) -> DataFrame:
+    """Cut contexts into parts of so many ``windows``, each anchored by the longer run that all its windows hold.
+
+    Cuts lie at fixed distances from the old anchor, so equal windows still get equal anchors. Around a common line
+    the new anchors differ, and within a common passage the parts are exact copies.
+    """
+
+    def words_from(before_anchor: Column, count: Column) -> Column:
+        return F.substring("words", (F.col("lead") - before_anchor) * _WORD_BYTES + 1, count * _WORD_BYTES)
+
+    last_lead, cut = F.col("lead") + min_words - F.col("length"), F.col("cut")
+    parts = contexts.withColumn("cut", F.explode(F.sequence(floor_to(last_lead, windows), "lead", F.lit(windows))))
+    lead = F.least("lead", cut + windows - 1)
+    length = lead - F.greatest(last_lead, cut) + min_words
+    return parts.select(
         *_DOCUMENT,
-        (F.col("start") + F.col("offset")).alias("start"),
-        (F.col("lead") - F.col("offset")).alias("lead"),
-        F.lit(min_words).alias("length"),
-        "anchor",
-        F.xxhash64(window).alias("context"),
-    )
+        (F.col("start") + F.col("lead") - lead).alias("start"),
+        lead.alias("lead"),
+        length.alias("length"),
+        F.xxhash64(cut, words_from(cut, F.lit(min_words - windows + 1))).alias("anchor"),
+        words_from(lead, length).alias("words"),
+    ).withColumn("context", F.xxhash64("words"))
 
 
 def _cut(texts: Sequence[bytes], spans: pa.ListArray) -> dict[str, Sequence]:
