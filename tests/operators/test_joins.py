@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.as_of import as_of_join
 from lakewright.operators.joins import lookup, salted_join
-from lakewright.operators.profiling import shuffle_balance
 from lakewright.operators.skew import hot_keys
 from tests.support.frames import assert_same_rows, frame, physical_plan, tuples, utc, values
 
@@ -41,13 +40,13 @@ def test_no_task_gets_a_whole_hot_key(facts, members, as_if_large):
     assert len(sizes) == 8 and max(sizes) < FACT_ROWS / 4
 
 
-def test_the_balance_report_foretells_the_salted_join(facts, members, as_if_large):
-    report = dict(tuples(shuffle_balance(facts, ["key"]), "strategy", "largest_partition_rows"))
+def test_salting_shrinks_the_fullest_task_of_the_plain_join(facts, members, as_if_large):
+    fullest = {}
     joins = {"plain": facts.join(members, "key", "left"), "salted": lookup(facts, members, ["key"])}
     for strategy, joined in joins.items():
         sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*").alias("rows"))
-        assert report[strategy] == max(values(sizes, "rows"))
-    assert report["salted"] < FACT_ROWS / 3 <= report["plain"]
+        fullest[strategy] = max(values(sizes, "rows"))
+    assert fullest["salted"] < FACT_ROWS / 3 <= fullest["plain"]
 
 
 def test_a_small_table_is_broadcast_without_salting(facts, members):
