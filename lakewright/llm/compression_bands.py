@@ -3,6 +3,9 @@
 Repeated lines and spam shrink far more than prose, and encoded or random data far less. Short texts compress worse
 than long ones of the same kind, so the band of acceptable ratios depends on the length. Fixed chunks are judged as
 well, since a text that is half spam and half noise can have the ratio of prose as a whole.
+
+Bands that suit all prose are too wide to catch menus and symbol padding. So the lower limit for each length is raised
+to the point below which a text is an outlier among all texts of that length in the corpus.
 """
 
 from collections.abc import Sequence
@@ -14,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.arrays import owners
-from lakewright.llm.texts import BLANKS, Words, text_struct, texts_of
+from lakewright.llm.texts import BLANKS, Words, hash_each, text_struct, texts_of
+from lakewright.session import staged
 
 # Bytes of text, and the lowest and highest ratio of compressed to plain size that prose and source code of that
 # length have at zstandard's level 3, with a margin. The upper limits lie below the ratios of random Base64.
@@ -34,9 +38,16 @@ _LEVEL = 3
 _TRAILING_BYTES = bytes(range(0x80, 0xC0))
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, ratio double, "
-    "lowest_ratio double, highest_ratio double, n_chunks bigint, repetitive_chunks bigint, incompressible_chunks bigint"
+    "lowest_ratio double, highest_ratio double, n_chunks bigint, repetitive_chunks bigint, "
+    "incompressible_chunks bigint, length_class int, char_bytes int, family bigint"
 )
 
+# Texts are compared within these classes, since scripts with more bytes per character compress differently.
+_CLASS = ["length_class", "char_bytes"]
+_CLASSES_PER_DOUBLING = 4
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -47,6 +58,9 @@ class QualityRules:
         bands: length, lowest and highest ratio; lengths in between are interpolated on a logarithmic scale.
         max_chunk_share: of the chunks, outside the band for ``chunk_bytes``. The last chunk ends with the text and
             may overlap the one before it. A shorter text has no chunks.
+        max_deviations: how far a ratio may lie below the median of its class, in standard deviations as the
+            quartiles estimate them. With None the bands stay as given, and no verdict depends on another row.
+        min_margin: the share of that median by which a ratio may always lie below it, however uniform the corpus is.
     """
 
     min_words: int = 50
@@ -54,6 +68,8 @@ class QualityRules:
     bands: Sequence[tuple[int, float, float]] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_chunk_share: float = 0.3
+    max_deviations: float | None = 3.0
+    min_margin: float = 0.06
 
     def band(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest acceptable ratio for texts of so many bytes."""
@@ -66,7 +82,7 @@ def judge_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     """For every row its ``doc_id``, the measures of its whole text, the first ``reason`` against it, and ``kept``.
 
     ``base_failed`` tells that the word counts alone reject it. A value on a limit passes. A null text is an empty
-    one, which has counts of 0 and no ratio. A verdict depends on no other row, so copies cannot shift the bands.
+    one, which has counts of 0 and no ratio. Repeated rows are each judged, and count once in fitting the limits.
     """
     measures = text_struct(lambda texts: _counts(texts) | _ratios(texts, rules), _MEASURES, "text")
     too_short = F.col("n_words") < rules.min_words
@@ -80,12 +96,33 @@ def judge_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
         .when(odd_chunks > rules.max_chunk_share * F.col("n_chunks"), "chunks out of band")
     )
     measured = texts_of(docs).select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
-    return measured.withColumns({"base_failed": too_short | repeats_words, "reason": reason, "kept": reason.isNull()})
+    measured = measured.withColumn("base_failed", too_short | repeats_words)
+    if rules.max_deviations is not None:
+        measured = _with_fitted_floors(staged(measured), rules)
+    return measured.drop(*_CLASS, "family").withColumns({"reason": reason, "kept": reason.isNull()})
+
+
+def _with_fitted_floors(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Raise ``lowest_ratio`` by the quartiles of each class, over all texts that pass the word counts.
+
+    A family of copies counts once, so that it cannot pull a limit towards itself. The margin widens for classes with
+    few families, whose quartiles say little.
+    """
+    families = measured.where("NOT base_failed").groupBy(*_CLASS, "family").agg(F.max("ratio").alias("ratio"))
+    histogram = families.groupBy(*_CLASS, F.round("ratio", 3).alias("ratio")).count()
+    lower, median, upper = (F.percentile("ratio", share, F.col("count")) for share in (0.25, 0.5, 0.75))
+    deviation = (upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES
+    margin = F.greatest(rules.max_deviations * deviation, rules.min_margin * median) * (1 + 2 / F.sqrt(F.sum("count")))
+    floors = histogram.groupBy(*_CLASS).agg((median - margin).alias("floor"))
+    # A text has under 2 ** 31 bytes and a character at most four, which makes about 500 classes at most.
+    joined = measured.join(F.broadcast(floors), _CLASS, "left")
+    return joined.withColumn("lowest_ratio", F.greatest("lowest_ratio", "floor")).drop("floor")
 
 
 def _counts(texts: Sequence[bytes]) -> dict[str, Sequence]:
     words = Words(texts)
-    repeated = words.in_repeated_triple(words.vocabulary()[1])
+    spellings, spelling = words.vocabulary()
+    repeated = words.in_repeated_triple(spelling)
     lines = ([line for line in text.split(b"\n") if line.strip(BLANKS)] for text in texts)
     return {
         "n_words": words.counts,
@@ -93,12 +130,23 @@ def _counts(texts: Sequence[bytes]) -> dict[str, Sequence]:
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
         "n_dup_lines": [len(each) - len(set(each)) for each in lines],
         "n_repeat_words": np.bincount(words.text_index[repeated], minlength=len(texts)),
+        "family": _families(words, hash_each(spellings)[spelling]),
     }
 
 
+def _families(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The least hash of any three words in a row, which a text shares with its copies and most of its near copies."""
+    firsts = np.flatnonzero(words.text_index[:-2] == words.text_index[2:])
+    triples = (hashes[firsts] * _MULTIPLIER + hashes[firsts + 1]) * _MULTIPLIER + hashes[firsts + 2]
+    least = np.full(len(words.counts), np.iinfo(np.int64).max)
+    np.minimum.at(least, words.text_index[firsts], triples.view(np.int64))
+    return least
+
+
 def _ratios(texts: Sequence[bytes], rules: QualityRules) -> dict[str, Sequence]:
     compress, width = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress, rules.chunk_bytes
     sizes = np.array([len(text) for text in texts])
+    characters = np.array([len(text.translate(None, _TRAILING_BYTES)) for text in texts])
     counts = np.where(sizes >= width, -(-sizes // width), 0)
     starts = ((text, min(at * width, len(text) - width)) for text, count in zip(texts, counts) for at in range(count))
     chunk_ratios = np.fromiter((len(compress(text[start : start + width])) / width for text, start in starts), float)
@@ -110,4 +158,6 @@ def _ratios(texts: Sequence[bytes], rules: QualityRules) -> dict[str, Sequence]:
         "n_chunks": counts,
         "repetitive_chunks": np.bincount(owners(counts)[chunk_ratios < chunk_lowest], minlength=len(texts)),
         "incompressible_chunks": np.bincount(owners(counts)[chunk_ratios > chunk_highest], minlength=len(texts)),
+        "length_class": (_CLASSES_PER_DOUBLING * np.log2(np.maximum(sizes, 1))).astype(np.int32),
+        "char_bytes": np.rint(sizes / np.maximum(characters, 1)).astype(np.int32),
     }

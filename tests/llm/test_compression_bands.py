@@ -8,7 +8,7 @@ import textwrap
 from lakewright.llm import queries, sql
 from lakewright.llm.compression_bands import QualityRules, judge_texts
 from tests.llm.corpus import documents, prose
-from tests.support.frames import assert_matches_sql, records, tuples
+from tests.support.frames import assert_matches_sql, records, tuples, values
 
 
 def noise(chance, size):
@@ -37,6 +37,33 @@ def test_each_kind_of_junk_has_its_reason(spark):
     assert verdicts == [(at, reason, reason is None) for at, reason in enumerate(reasons.values())]
 
 
+def rejected(spark, texts, **rules):
+    return values(judge_texts(documents(spark, texts), QualityRules(**rules)).where("NOT kept"), "doc_id")
+
+
+def padded(chance, size):
+    return " ".join(f"{word}$$$$$$$$" for word in prose(chance, size).split())[:size]
+
+
+def test_the_corpus_raises_the_lower_limit_enough_to_catch_padding(spark):
+    chance = random.Random(1)
+    texts = [padded(chance, 1500), *(prose(chance, 300)[:1500] for _ in range(100))]
+    assert rejected(spark, texts) == [0] and rejected(spark, texts, max_deviations=None) == []
+
+
+def test_a_majority_of_copies_and_near_copies_does_not_shift_the_limit(spark):
+    chance = random.Random(2)
+    spam = padded(chance, 1500)
+    copies = [*[spam] * 150, *(f"{spam} {number}" for number in range(150))]
+    assert rejected(spark, [*copies, *(prose(chance, 300)[:1500] for _ in range(100))]) == list(range(300))
+
+
+def test_a_rare_script_is_not_held_to_the_limit_of_the_common_one(spark):
+    chance = random.Random(3)
+    cyrillic = prose(chance, 300)[:800].translate(str.maketrans("aeiouklmnprst", "аеиоуклмнпрст"))
+    assert rejected(spark, [cyrillic, *(prose(chance, 300)[:1500] for _ in range(100))]) == []
+
+
 def test_a_ratio_that_suits_a_short_text_rejects_a_long_one():
     (_, short_limit), (_, long_limit) = QualityRules().band(300), QualityRules().band(30_000)
     assert long_limit < 0.72 < short_limit
