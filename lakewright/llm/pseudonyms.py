@@ -169,7 +169,7 @@ FORMATS: Mapping[str, Format] = {
         _with_iban_digits,
     ),
     "card": _characters(
-        _standing_alone(r"(?:2[2-7]|[3-6]\d)(?:\d{11,17}|\d\d(?:[ -]\d{4}){3}|\d\d[ -]\d{6}[ -]\d{4,5})"),
+        _standing_alone(r"\d{16}|\d{4}(?:[ -]\d{4}){3}|(?:2[2-7]|[3-6]\d)(?:\d{11,17}|\d\d[ -]\d{6}[ -]\d{4,5})"),
         r"(?<=..)\d(?=.)",
         _with_luhn_digit,
     ),

@@ -18,6 +18,7 @@ SECRET = b"a secret made up for the tests"
 VALID = [
     ("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]),
     ("card", ["378282246310005", "3782 822463 10005"]),
+    ("card", ["9792000000000003", "9792 0000 0000 0003"]),
     ("iban", ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"]),
     ("ssn", ["078-05-1120"]),
     ("ssn", ["667-01-0001"]),
