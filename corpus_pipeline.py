@@ -4,8 +4,12 @@ Every stage takes a session, the documents that the stage before it kept, and th
 the columns that they were given, and an empty input gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright import Warehouse, build_session
 from lakewright.llm import language, mixing, queries, secret_scan, simhash
 from lakewright.session import staged
 
@@ -55,3 +59,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(warehouse: Warehouse, data_dir: str, start_at: str | None = None) -> dict[str, int]:
+    """Run the stages into the tables ``corpus/<stage>`` of a warehouse, and return the rows that each wrote.
+
+    A table is replaced only when its stage has ended, so after a failure the job can ``start_at`` the failed stage,
+    which then reads the stored table of the one before it.
+    """
+    spark, names = warehouse.spark, [name for name, _ in STAGES]
+    first, written = names.index(start_at) if start_at else 0, {}
+    docs = warehouse.table(f"corpus/{names[first - 1]}").read() if first else queries.read_table(spark, data_dir)
+    for name, stage in STAGES[first:]:
+        table = warehouse.table(f"corpus/{name}")
+        with warehouse.working():
+            docs = table.read(table.replace(stage(spark, docs, data_dir)))
+        written[name] = table.count()
+        warehouse.report(table, rows=written[name])
+    return written
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the corpus as the ``arguments``, by default those of the process, say."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--warehouse", required=True, help="the folder below which the tables are stored")
+    parser.add_argument("--start-at", choices=dict(STAGES), help="take the earlier stages from their stored tables")
+    options = parser.parse_args(arguments)
+    warehouse = Warehouse(SparkSession.getActiveSession() or build_session("lakewright corpus"), options.warehouse)
+    for name, rows in build_corpus(warehouse, options.data, options.start_at).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()
