@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from functools import partial
 
+import pytest
+
 import corpus_pipeline
 from lakewright.catalog import queries_in
 from lakewright.llm import queries
@@ -40,6 +42,20 @@ def test_odd_texts_pass_through(spark, odd_corpus, odd_texts):
     assert len(packed) == len({odd_texts[doc_id] for doc_id in packed} - {None, ""}) > 50
 
 
+def test_a_failed_job_starts_again_at_the_stage_that_failed(warehouse, tmp_path, monkeypatch, capsys):
+    texts = [prose(random.Random(seed), 60) for seed in range(5)]
+    documents(warehouse.spark, [*texts, texts[0], None]).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = ["--data", str(tmp_path), "--warehouse", warehouse.root]
+    with monkeypatch.context() as broken, pytest.raises(FileNotFoundError):
+        broken.setenv("TOKENIZER_DIR", str(tmp_path))
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main([*arguments, "--start-at", "packing"])
+
+    tables = [warehouse.table(f"corpus/{name}") for name, _ in corpus_pipeline.STAGES]
+    assert [(table.current().number, table.count()) for table in tables] == [(1, 6), *[(1, 5)] * 4]
+    assert capsys.readouterr().out == "packing: 5 rows\n" and not warehouse.abandoned_work()
+
+
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     jobs = [corpus_pipeline.run, *(query for query in queries_in(queries).values() if query is not queries.read_table)]
     results = run_together(spark, *(partial(job, spark, empty_corpus) for job in jobs))
