@@ -72,14 +72,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One unchanged row of each group: that with the smallest id. Rows without an id go.
 
-    Of several rows with one id, one stays, chosen by the hash of its text.
+    Of several rows with one id, one stays, chosen by the hash of its text. Texts are joined only with the ids that
+    lose a row, so they are not shuffled as long as those fit a broadcast.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
+    is_first, copies = F.max(F.col("doc_id") == F.col("component_id")).alias("is_first"), F.count("*").alias("copies")
+    losing = staged(groups.groupBy("doc_id").agg(is_first, copies).where("NOT is_first OR copies > 1").drop("copies"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
-    in_order = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
-    single = rows.withColumn("number", F.row_number().over(in_order)).where("number = 1")
-    return single.join(firsts, "doc_id", "left_semi").select("row.*")
+    kept, repeated = lookup(rows, losing, ["doc_id"], "left_anti").select("row"), losing.where("is_first")
+    if not repeated.isEmpty():
+        number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+        numbered = lookup(rows, repeated, ["doc_id"], "left_semi").withColumn("number", number)
+        kept = kept.union(numbered.where("number = 1").select("row"))
+    return kept.select("row.*")
 
 
 def near_links(distinct: DataFrame, max_distance: int, max_cell_rows: int = 100_000) -> DataFrame:

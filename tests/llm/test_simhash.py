@@ -10,7 +10,7 @@ from lakewright.llm import queries
 from lakewright.llm.components import connected_components
 from lakewright.llm.simhash import drop_near_duplicates, near_links
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support.frames import frame, tuples, values
+from tests.support.frames import frame, physical_plan, tuples, values
 
 
 def plain_fingerprint(text):
@@ -69,3 +69,15 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, [long + " end", other, long.upper(), None, " ", long]))
     kept = drop_near_duplicates(docs.union(docs))
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [0, 1, 3]
+
+
+def test_single_repeated_and_missing_ids_without_a_broadcast(spark, as_if_large):
+    one, two, three = (prose(random.Random(seed), 200) for seed in range(3))
+    rows = [(1, one), (2, one), *[(3, two)] * 40, (4, two), (4, two), (None, three), (None, three), (5, three)]
+    kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", rows))
+    assert tuples(kept) == [(1, one), (3, two), (5, three)]
+
+
+def test_texts_are_not_shuffled_while_the_losing_ids_fit_a_broadcast(spark):
+    kept = drop_near_duplicates(documents(spark, ["one text", "another text", "One text"]))
+    assert "hashpartitioning" not in physical_plan(kept) and values(kept, "doc_id") == [0, 1]
