@@ -147,6 +147,8 @@ def _slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[tup
             part = batch.slice(first, min(max(fitting, 1), SLICE_ROWS))
             yield part["text"].to_pylist(), {name: part[name] for name in part.schema.names[1:]}
             first += part.num_rows
+        # Workers outlive their tasks, and Arrow would keep what it has freed for as long as they idle.
+        pa.default_memory_pool().release_unused()
 
 
 def _record_batch(columns: Mapping[str, Sequence], schema: pa.Schema) -> pa.RecordBatch:
