@@ -41,10 +41,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers. A
     null text is an empty one, whose only id is ``end_id``. Repeated rows are each cut.
     """
-    encoder = Encoder(docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8")))
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps its own copy of a broadcast from task to task, and with it the words that it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(texts: Sequence[bytes]) -> dict[str, Sequence]:
-        ids, sizes = encoder.encode(texts)
+        ids, sizes = per_worker.value.setdefault("encoder", Encoder(definition)).encode(texts)
         ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4", copy=False), sizes + 1
         counts = -(-sizes // capacity)
         text_index, starts = owners(counts), places(counts) * capacity

@@ -13,13 +13,13 @@ from tokenizers import Tokenizer
 from lakewright.llm.arrays import bounds_of
 from lakewright.llm.texts import byte_strings
 
-# Bounds the memory of a task; further words are encoded each time a slice holds them.
+# Bounds the memory of a worker; further words are encoded each time a slice holds them.
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 
 
 class Encoder:
-    """Encodes texts within one task, with the ids that the tokenizer gives without adding special tokens.
+    """Encodes texts within one worker, with the ids that the tokenizer gives without adding special tokens.
 
     A plain byte-level BPE tokenizer never joins the end of a word with the blank after it. For such a tokenizer, each
     distinct word is encoded once and looked up from then on, which is several times faster and gives the same ids.
