@@ -1,18 +1,19 @@
 """Packing documents into training sequences by minimum bin slack.
 
-A document is cut only where it outgrows a sequence. Which lengths share a sequence is planned on the histogram of all
+A document is cut where it outgrows a sequence. Which lengths share a sequence is planned on the histogram of all
 piece lengths, which has at most ``capacity`` entries however large the corpus is. Spark then deals the pieces of each
-length into the planned slots. Padding remains only where long pieces outnumber the short ones that could join them.
+length into the planned slots. Where long pieces outnumber the short ones that could join them, no plan avoids gaps;
+the pieces of such sequences can be laid end to end instead, at the price of one more cut in some of them.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.llm.arrays import bounds_of, owners, places
@@ -25,6 +26,7 @@ from lakewright.session import staged
 _LANES = 65_536
 _LEAST_LANE_ROWS = 64
 
+_ID_BYTES = 4
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -63,24 +65,39 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     return text_rows(texts_of(docs), cut, returns, keep=["doc_id"])
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    max_padding: float | None = None,
+    digest: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``doc_id``, ``start`` and ``length``.
 
     Sequences are numbered from 0 and filled without gaps. The result does not depend on the partitioning.
+
+    Args:
+        max_padding: the share of all sequences that may go to padding, the end of the last one aside. Where whole
+            pieces need more, some are cut in two along with their ``ids``. With None, all stay whole.
+        digest: what to return in place of ``ids``, which are then neither stored nor shuffled. If pieces have to
+            be cut, those of the lengths concerned are computed a second time.
     """
-    stored = staged(pieces.drop("sequence_id", "offset"))
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ids", digest(F.col("ids"))) if digest else rows
+
+    pieces = pieces.drop("sequence_id", "offset")
+    stored = staged(digested(pieces))
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    columns = np.array(list(_slots(plan_patterns(histogram, capacity))), np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))
+    patterns, loose = dissolve_loose(plan_patterns(histogram, capacity), capacity, max_padding)
+    if not loose:
+        return _dealt(stored, histogram, patterns)
 
-    placed = _ranked(stored, histogram).join(F.broadcast(slots), "length")
-    return placed.where("rank >= first_rank AND rank < end_rank").select(
-        "piece.*",
-        F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
-        F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
-    )
+    patterns, may_be_cut = [*patterns, Pattern(loose, 1)], F.col("length").isin(list(loose))
+    with_ids = staged(pieces.where(may_be_cut)) if digest else stored.where(may_be_cut)
+    wrapped = digested(_wrapped(_dealt(with_ids, histogram, patterns), capacity))
+    return _dealt(stored.where(~may_be_cut), histogram, patterns).union(wrapped)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -89,7 +106,7 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) ->
         F.sum("length").alias("tokens"), F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    padded = F.rpad(ids, _ID_BYTES * capacity, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
     return grouped.select("sequence_id", "tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
@@ -112,6 +129,26 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return patterns
 
 
+def dissolve_loose(
+    patterns: Sequence[Pattern], capacity: int, max_padding: float | None
+) -> tuple[Sequence[Pattern], Counter]:
+    """The patterns that stay, and the count per length of the pieces of all others.
+
+    All stay if the plan as a whole keeps to ``max_padding``; otherwise only those that keep to it on their own.
+    """
+    fills = [sum(length * count for length, count in pattern.pieces.items()) for pattern in patterns]
+    fewest = -(-sum(fill * pattern.sequences for fill, pattern in zip(fills, patterns)) // capacity)
+    if max_padding is None or fewest >= (1 - max_padding) * sum(pattern.sequences for pattern in patterns):
+        return patterns, Counter()
+    tight, loose = [], Counter()
+    for fill, pattern in zip(fills, patterns):
+        if fill >= (1 - max_padding) * capacity:
+            tight.append(pattern)
+        else:
+            loose.update({length: count * pattern.sequences for length, count in pattern.pieces.items()})
+    return tight, loose
+
+
 def fullest_subset(stock: Mapping[int, int], room: int) -> Counter:
     """The multiset of lengths with the largest sum within ``room``, using those first in ``stock`` where it can.
 
@@ -138,6 +175,34 @@ def fullest_subset(stock: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
+def _dealt(pieces: DataFrame, histogram: Mapping[int, int], patterns: Sequence[Pattern]) -> DataFrame:
+    """The pieces in the slots of their length. Of each length, all pieces must be given or none."""
+    columns = np.array(list(_slots(patterns)), np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
+    slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))
+    placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
+    return placed.where("rank >= first_rank AND rank < end_rank").select(
+        "piece.*",
+        F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
+        F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
+    )
+
+
+def _wrapped(placed: DataFrame, capacity: int) -> DataFrame:
+    """Carry what overfills the last sequence into further ones, cutting each piece that crosses the end of one."""
+    head, skipped = F.least("length", capacity - F.col("offset") % capacity), F.col("_skipped")
+    parts = placed.withColumn("_skipped", F.explode(F.array_remove(F.array(F.lit(0), head), F.col("length"))))
+    length, position = F.when(skipped == 0, head).otherwise(F.col("length") - skipped), F.col("offset") + skipped
+    return parts.withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": length,
+            "ids": F.substring("ids", (skipped * _ID_BYTES + 1).cast("int"), (length * _ID_BYTES).cast("int")),
+            "sequence_id": F.col("sequence_id") + F.call_function("div", position, F.lit(capacity)),
+            "offset": position % capacity,
+        }
+    ).drop("_skipped")
+
+
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern, the ranks of the pieces that it takes and where the first of them lies."""
     dealt, first_sequence = Counter(), 0

@@ -10,6 +10,7 @@ from lakewright.llm.neighbours import VectorIndex
 from lakewright.llm.secret_scan import NOVEL, RULES, find_secrets
 
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 1
+MAX_PADDING = 0.01
 SOURCE_WEIGHTS = (5, 2, 1)
 GOOD_QUALITY = 0.7
 NEIGHBOURS, QUERY_SPACING = 20, 20
@@ -47,8 +48,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The rows of ``packed_pieces`` for any documents. The folder of tokenizers defaults to ``$TOKENIZER_DIR``."""
     pieces = packing.cut_pieces(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    placed = packing.place_pieces(pieces, max_padding=MAX_PADDING, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,10 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
         place_pieces(frame(spark, "doc_id bigint, start bigint, length bigint", [(1, 0, 9)]), capacity=8)
 
 
-def test_odd_texts_are_packed_without_gaps_into_the_fewest_sequences(spark, odd_corpus, odd_texts):
-    expected = {key: [*ids, 1] for key, ids in zip(odd_texts, plain_ids(text or "" for text in odd_texts.values()))}
-    pieces, reached, filled = records(queries.packed_pieces(spark, odd_corpus)), Counter(), Counter()
+def checked_fills(pieces, texts):
+    """The tokens in each sequence, after checking that every id of the texts lies in one piece and none in a gap."""
+    expected = {key: [*ids, 1] for key, ids in zip(texts, plain_ids(text or "" for text in texts.values()))}
+    reached, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         ids, start = expected[piece["doc_id"]], piece["start"]
         assert (start, piece["doc_tokens"]) == (reached[piece["doc_id"]], len(ids))
@@ -95,9 +96,34 @@ def test_odd_texts_are_packed_without_gaps_into_the_fewest_sequences(spark, odd_
         filled[piece["sequence_id"]] += piece["length"]
     assert reached == {doc_id: len(ids) for doc_id, ids in expected.items()}
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 2048
+    return filled
+
+
+def test_odd_texts_are_packed_without_gaps_into_the_fewest_sequences(spark, odd_corpus, odd_texts):
+    pieces = records(queries.packed_pieces(spark, odd_corpus))
+    filled = checked_fills(pieces, odd_texts)
     assert len(filled) <= fewest_conceivable(np.array([piece["length"] for piece in pieces]), 2048) + 1
 
 
+def test_many_texts_of_over_half_a_sequence_are_cut_to_fill_the_gaps(spark):
+    chance = random.Random(4)
+    words = "the of and to in is that it was for".split()
+    copied, *others = (" ".join(chance.choices(words, k=size)) for size in (1100, 1500, 2047, 5300, *range(0, 400, 9)))
+    texts = [*[copied] * 90, *others, None]
+    pieces = records(queries.packing_layout(documents(spark, texts)))
+    filled = checked_fills(pieces, dict(enumerate(texts)))
+    assert all(filled[number] >= 0.99 * 2048 for number in range(len(filled) - 1))
+    assert all(piece["length"] == piece["doc_tokens"] for piece in pieces if piece["doc_tokens"] < 100)
+
+
+def test_cut_pieces_of_repeated_rows_keep_their_ids(spark):
+    text = "the of and to in is that it was"
+    pieces = cut_pieces(frame(spark, "doc_id bigint, text string", [(None, text)] * 8), tokenizer_file(), 1, 16)
+    assert assemble_sequences(place_pieces(pieces, 16), pad_id=7, capacity=16).count() == 8
+    sequences = tuples(assemble_sequences(place_pieces(pieces, 16, max_padding=0), 7, 16), "sequence_id", "ids")
+    assert np.frombuffer(b"".join(ids for _, ids in sequences), "<u4").tolist() == [*plain_ids([text])[0], 1] * 8
+
+
 def test_the_samples_need_hardly_any_padding(spark, data_dir):
     pieces = tuples(queries.packed_pieces(spark, data_dir), "sequence_id", "length")
     assert sum(length for _, length in pieces) > 0.99 * 2048 * len(dict(pieces))
