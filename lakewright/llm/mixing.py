@@ -16,6 +16,7 @@ from lakewright.functions import ColumnOrName
 from lakewright.llm.sampling import DRAW_BITS, draw
 from lakewright.llm.texts import WORD_PATTERN
 from lakewright.operators.joins import lookup
+from lakewright.operators.numbering import number_rows
 from lakewright.session import staged
 
 _BUCKET_BITS = 10
@@ -34,9 +35,9 @@ def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point order with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(each) for each in cycle]), turn % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = number_rows(docs.select("source").distinct(), "turn", F.asc_nulls_last("source"), start=0)
+    weight = F.get(F.lit([float(each) for each in cycle]), F.col("turn") % len(cycle))
+    return sources.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -94,23 +95,33 @@ def _histogram(parts: DataFrame, keys: Sequence[str], free_bits: int) -> DataFra
 
 
 def _targets(buckets: DataFrame, weights: DataFrame, budgets: Sequence[float], max_epochs: int) -> DataFrame:
-    """Share each budget by weight among sources that can take only so much.
+    """Share each budget by weight among sources that can take only so much."""
+    weighed = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight")).where("weight > 0")
+    sized = buckets.groupBy("key").agg(F.sum("size").alias("source_size")).join(weighed, "key", "left")
+    limit = F.when(F.isnotnull("weight"), max_epochs * F.col("source_size")).otherwise(0)
+    sources = staged(sized.withColumn("limit", limit))
+
+    def shared(budget: float) -> DataFrame:
+        target = F.least("limit", F.col("weight") * _level(sources, budget))
+        return sources.select(F.lit(budget).alias("budget"), "key", "source_size", target.alias("target"))
+
+    return reduce(DataFrame.union, map(shared, sorted(set(map(float, budgets)))))
 
-    Sources fill up in the order of their limit per weight. Supposing that all before one of them are full leaves the
-    others some amount per weight, and the largest such amount is the one at which the budget is spent.
+
+def _level(sources: DataFrame, budget: float) -> float:
+    """The amount per weight at which the budget is spent, or at which every source is full.
+
+    Each pass shares what the full sources leave among the others, which may fill more of them. That is Newton's
+    method, so it ends after a few passes, and sources are only ever summed up, however many there are.
     """
-    weighed = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight")).where("weight > 0")
-    sources = buckets.groupBy("key").agg(F.sum("size").alias("source_size")).join(weighed, "key", "left")
-    limit, weight = F.when(F.isnotnull("weight"), max_epochs * F.col("source_size")).otherwise(0), F.col("weight")
-    everyone = Window.partitionBy("budget")
-    so_far = everyone.orderBy(limit / weight, "key").rowsBetween(Window.unboundedPreceding, 0)
-    unspent = F.col("budget") * F.sum("source_size").over(everyone) - (F.sum(limit).over(so_far) - limit)
-    open_weight = F.sum(weight).over(everyone) - F.sum(weight).over(so_far) + weight
-    return (
-        sources.withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets))))))
-        .withColumn("level", F.try_divide(unspent, open_weight))
-        .select("budget", "key", "source_size", F.least(limit, weight * F.max("level").over(everyone)).alias("target"))
-    )
+    level = 0.0
+    while True:
+        full = F.col("limit") <= F.col("weight") * level
+        unspent = budget * F.sum("source_size") - F.sum(F.when(full, F.col("limit")).otherwise(0))
+        (raised,) = sources.agg(unspent / F.sum(F.when(~full, F.col("weight")))).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _thresholds(targets: DataFrame, buckets: DataFrame, documents: DataFrame) -> DataFrame:

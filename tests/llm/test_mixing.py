@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakewright.llm import queries, sql
-from lakewright.llm.mixing import apply_mix, count_copies, measure, plan_mix
+from lakewright.llm.mixing import apply_mix, count_copies, cycled_weights, measure, plan_mix
 from lakewright.llm.sampling import draw
 from tests.llm.corpus import DOCUMENTS, with_clashing_columns
 from tests.support.frames import assert_matches_sql, frame, physical_plan, records, tuples, values
@@ -43,6 +45,22 @@ def test_limits_missing_weights_and_whole_rows(spark):
     assert "Exchange hash" not in physical_plan(mixed)
 
 
+@pytest.mark.parametrize("budget", [1.0, 2.9, 4.0])
+def test_thousands_of_uneven_sources_get_the_targets_of_sharing_in_sorted_order(spark, as_if_large, budget):
+    chance = random.Random(1)
+    sizes = {source: int(10 * chance.paretovariate(1)) for source in [*(f"host{at:04}" for at in range(5000)), None]}
+    weights, expected = dict(zip(sizes, cycle((5, 2, 1)))), {}
+    unspent, open_weight = budget * sum(sizes.values()), sum(weights.values())
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        expected[source] = min(3 * sizes[source], unspent * weights[source] / open_weight)
+        unspent, open_weight = unspent - expected[source], open_weight - weights[source]
+
+    rows = [(at, source, size) for at, (source, size) in enumerate(sizes.items())]
+    docs = frame(spark, "doc_id bigint, source string, size bigint", rows)
+    plan = plan_mix(docs, cycled_weights(docs, (5, 2, 1)), [budget])
+    assert dict(tuples(plan, "source", "target")) == pytest.approx(expected)
+
+
 def test_the_mix_of_odd_rows_meets_the_targets_of_its_statement(spark, odd_corpus):
     mix = queries.source_mix(spark, odd_corpus)
     assert_matches_sql(mix, sql.SOURCE_TARGETS, odd_corpus, ["taken", "source", "copies"])
