@@ -36,14 +36,15 @@ class BillingFeed:
     def run(self, landing: DataFrame) -> None:
         """Take the call files that no run has taken. Only those are opened."""
         number = (self.calls.current().last_batch or 0) + 1
-        if self.manifest.current().includes(number):
-            self._load(select_files(landing, self.manifest.read_last_batch()), number)
-            number += 1
-        self._load(pending_files(landing, self.manifest), number)
+        with self.warehouse.working():
+            if self.manifest.current().includes(number):
+                self._load(select_files(landing, self.manifest.read_last_batch()), number)
+                number += 1
+            self._load(pending_files(landing, self.manifest), number)
 
     def _load(self, landing: DataFrame, number: int) -> None:
         files = open_call_files(landing)
-        with self.warehouse.working(), cached(call_records(files)) as records:
+        with cached(call_records(files)) as records:
             verdicts = land(judge_files(files, records, self.max_invalid_pct), self.manifest, number)
             blocked = verdicts.where(F.isnotnull("block_reason"))
             *_, changes = run_together(

@@ -16,7 +16,7 @@ MAX_INVALID_PCT = 10
 
 def judge_files(files: DataFrame, records: DataFrame, max_invalid_pct: int = MAX_INVALID_PCT) -> DataFrame:
     """Per file: its missing and extra columns, its record counts, and a ``block_reason``, null if it may pass."""
-    shapes = files.select(
+    shapes = files.where("part = 0").select(
         "file_path",
         "arrived_at",
         "switch_id",

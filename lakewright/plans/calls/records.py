@@ -8,7 +8,7 @@ from lakewright.functions.text import international_phone
 from lakewright.operators import rules
 from lakewright.operators.shaping import computed_once
 from lakewright.sources.file_formats import record_lines, text_lines
-from lakewright.sources.landing import each_record, files_in
+from lakewright.sources.landing import PART_BYTES, each_record, files_in, in_parts
 
 CALLS_FOLDER = "calls"
 HOME_COUNTRY_CODE = "999"
@@ -30,17 +30,19 @@ CALL_RULES = rules.RuleSet(
 )
 
 
-def open_call_files(landing: DataFrame) -> DataFrame:
-    """One row per call file: ``switch_id``, ``delimiter``, ``header`` names and the lines of its ``records``.
+def open_call_files(landing: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """One row per ``part`` of a call file: ``switch_id``, ``delimiter``, ``header`` names and lines of ``records``.
 
     A file that is not valid UTF-8 has neither names nor lines.
     """
-    files = computed_once(files_in(landing, CALLS_FOLDER), "all_lines", text_lines("file_bytes"))
+    parts = in_parts(files_in(landing, CALLS_FOLDER), part_bytes)
+    files = computed_once(parts, "all_lines", text_lines("file_bytes"))
     first_line = F.coalesce(F.get("all_lines", 0), F.lit(""))
     delimiter = F.concat(F.lit("\\"), F.coalesce(to_text(F.regexp_extract(first_line, "[,;|]", 0)), F.lit(",")))
     return files.select(
         "file_path",
         "arrived_at",
+        "part",
         F.substring_index("file_name", "_", 1).alias("switch_id"),
         delimiter.alias("delimiter"),
         F.split(first_line, delimiter).alias("header"),
@@ -49,11 +51,15 @@ def open_call_files(landing: DataFrame) -> DataFrame:
 
 
 def call_records(files: DataFrame, home_country_code: str = HOME_COUNTRY_CODE) -> DataFrame:
-    """One row per record: its file, raw ``line``, normalised values, and ``reason``, which is null if it is valid."""
+    """One row per record: its file, raw ``line``, normalised values, and ``reason``, which is null if it is valid.
+
+    ``record_no`` rises through a file, with a jump between its parts.
+    """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in FIELDS))
     located = files.withColumn("positions", positions)
-    lines = each_record(located, "switch_id", "delimiter", "positions").withColumnRenamed("record", "line")
-    split = lines.withColumn("values", F.split("line", F.col("delimiter")))
+    lines = each_record(located, "part", "switch_id", "delimiter", "positions").withColumnRenamed("record", "line")
+    record_no = F.shiftleft(F.col("part").cast("bigint"), 32) + F.col("record_no")
+    split = lines.withColumns({"record_no": record_no, "values": F.split("line", F.col("delimiter"))})
     texts = split.withColumns({name: F.get("values", F.get("positions", at)) for at, name in enumerate(FIELDS)})
     call = F.struct(
         to_text("call_id").alias("call_id"),

@@ -4,8 +4,9 @@ Paths start with the folder of the sending department. Jobs work on this shape a
 folder tree and on a table into which many small files were packed.
 """
 
+import io
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ NO_EXTENSION = "unknown"
 # A file that is delivered again under the same path is another delivery.
 DELIVERY = ["file_path", "arrived_at"]
 
+# Text files in a folder tree are read in parts of about this size.
+PART_BYTES = 16 * 1024 * 1024
+
 # Spark reads no file of more than 2 GB, which packs to about this. With as much for every core, no file stands out.
 _LARGEST_PACKED_FILE_BYTES = 256 * 1024 * 1024
 _RECORDS_PER_BLOCK = 256
@@ -86,6 +90,38 @@ def pending_files(landing: DataFrame, manifest: Table) -> DataFrame:
     return select_files(landing, manifest.read(), "left_anti") if manifest.exists() else landing
 
 
+def in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """UTF-8 files of a header and lines, as a row per ``part`` from 0, so that many tasks share a file of any size.
+
+    The ``file_bytes`` of a part are the header and the lines that start within its ``part_bytes``. A file with
+    invalid UTF-8 anywhere stays unreadable as a whole. A file packed into a table is one value, and so one part.
+    """
+    root = files.schema["file_path"].metadata.get(_ROOT)
+    if not root:
+        return files.withColumn("part", F.lit(0))
+
+    def lines_of_part(file: pa.NativeFile, part: int) -> bytes:
+        lines, start, end = io.BufferedReader(file), part * part_bytes, (part + 1) * part_bytes
+        header = lines.readline()
+        if start > len(header):
+            lines.seek(start - 1)
+            lines.readline(part_bytes + 1)
+        left = end - lines.tell()
+        return b"".join([header, lines.read(left - 1), lines.readline()]) if left > 0 else header
+
+    def parts_of(sized: DataFrame) -> DataFrame:
+        numbered = sized.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+        dealt = numbered.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", "part")
+        return dealt.withColumn("file_bytes", _bytes_below(root, lines_of_part, "part"))
+
+    last_byte = F.greatest(_size_below(root) - 1, F.lit(0))
+    sized = files.drop("file_bytes").withColumn("last_part", (last_byte / part_bytes).cast("int"))
+    broken = parts_of(sized.where("last_part > 0")).where(~F.is_valid_utf8("file_bytes"))
+    damaged = staged(broken.select(*DELIVERY, F.lit(True).alias("damaged")).distinct())
+    parts = parts_of(sized.join(damaged, DELIVERY, "left")).where("damaged IS NULL OR part = 0")
+    return parts.withColumn("file_bytes", F.when(F.isnull("damaged"), F.col("file_bytes"))).drop("damaged", "last_part")
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``arrived_at`` and ``file_size_bytes`` of all files below a folder, empty ones included.
 
@@ -169,22 +205,36 @@ def copy_files(files: DataFrame, folder: str, subfolder: Column | None = None) -
     return files.select(name.alias("name"), "file_bytes").mapInArrow(write, "name string").count()
 
 
-def _bytes_below(root: str) -> Column:
-    """The content of each row's ``file_path``, handed on a few megabytes at a time."""
+def _bytes_below(root: str, take: Callable[..., bytes] = lambda file: file.read(), *further: str) -> Column:
+    """The content of each row's ``file_path``, handed on a few megabytes at a time.
+
+    ``take`` reads it from the open file, and is given the row's ``further`` columns by name.
+    """
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         storage, base = pyarrow.fs.FileSystem.from_uri(root)
-        for paths in batches:
+        for rows in batches:
             contents, size = [], 0
-            for count, path in enumerate(paths.to_pylist(), start=1):
-                with storage.open_input_stream(f"{base}/{path}", compression=None) as file:
-                    contents.append(file.read())
+            for count, row in enumerate(rows.to_pylist(), start=1):
+                with storage.open_input_file(f"{base}/{row.pop('file_path')}") as file:
+                    contents.append(take(file, **row))
                 size += len(contents[-1])
-                if size >= _BYTES_PER_READ_BATCH or count == len(paths):
+                if size >= _BYTES_PER_READ_BATCH or count == len(rows):
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
 
-    return F.arrow_udf(read, "binary")("file_path")
+    return F.arrow_udf(read, "binary")(F.struct("file_path", *further))
+
+
+def _size_below(root: str) -> Column:
+    """The size in bytes of each row's ``file_path``."""
+
+    def sizes(paths: pa.Array) -> pa.Array:
+        storage, base = pyarrow.fs.FileSystem.from_uri(root)
+        found = storage.get_file_info([f"{base}/{path}" for path in paths.to_pylist()])
+        return pa.array([each.size for each in found], pa.int64())
+
+    return F.arrow_udf(sizes, "bigint")("file_path")
 
 
 def _arrow_uri(hadoop_uri: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.plans.calls.billing import BillingFeed
-from lakewright.plans.calls.gate import gate_call_files
+from lakewright.plans.calls.gate import gate_call_files, judge_files
 from lakewright.plans.calls.normalise import normalise_calls
 from lakewright.plans.calls.records import call_records, open_call_files
 from lakewright.plans.landing.router import QualityRouter
@@ -174,6 +174,39 @@ def test_only_sound_files_reach_billing(warehouse, landing):
     assert alerts == [("calls/s_b", "too_many_invalid_records"), ("calls/s_c", "missing_columns")]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 38, 200])
+def test_call_files_read_in_parts_equal_those_read_whole(spark, landing, tmp_path, part_bytes):
+    files = {
+        "calls/s_plain": call_file("é", 20, 1),
+        "calls/s_windows": b"\xef\xbb\xbf" + call_file("w", 9, 3).replace(b"\n", b"\r\n\r\n") + b"\r\n",
+        "calls/s_long_line": call_file("l" * 500, 2, 0),
+        "calls/s_damaged_at_the_end": call_file("d", 20, 0) + b"\xff",
+        "calls/s_header": call_file("h", 0, 0),
+        "calls/s_empty": b"",
+    }
+    (tmp_path / "calls").mkdir()
+    for path, content in files.items():
+        (tmp_path / path).write_bytes(content)
+
+    def outcome(opened):
+        records = call_records(opened)
+        in_order = [(path, *rest) for path, _, *rest in tuples(records)]
+        return in_order, tuples(judge_files(opened, records).drop("arrived_at", "arrival_date"))
+
+    parts = open_call_files(read_landing_area(spark, str(tmp_path)), part_bytes)
+    assert parts.count() > 2 * len(files) and outcome(parts) == outcome(open_call_files(landing(files)))
+
+
+def test_billing_reads_only_the_new_files_of_a_folder(spark, warehouse, tmp_path):
+    folder, feed = tmp_path / "landing" / "calls", BillingFeed(warehouse)
+    folder.mkdir(parents=True)
+    for prefix in "ab":
+        (folder / f"s_{prefix}").write_bytes(call_file(prefix, 3, 0))
+        feed.run(read_landing_area(spark, str(folder.parent)))
+    assert values(feed.manifest.read(), "file_path") == ["calls/s_a", "calls/s_b"]
+    assert values(feed.usage.read(), "calls") == [6] and not warehouse.abandoned_work()
+
+
 def test_usage_follows_an_earlier_record_of_a_call_across_a_stopped_run(warehouse, landing, monkeypatch):
     header, feed = "call_id,caller,callee,started,seconds\n", BillingFeed(warehouse)
     files = {"calls/s_a": call_file("a", 1, 0), "calls/s_blocked": call_file("b", 1, 1)}
