@@ -1,7 +1,8 @@
 """Approximate search for the largest inner products, in learned partitions.
 
 Every vector is stored in the partition that a small classifier finds most probable. A query is sent to its several
-most probable partitions, whose vectors are ranked exactly. How many it needs is measured against brute force.
+most probable partitions, whose vectors are ranked exactly. How many it needs is measured against brute force. Where
+one sample cannot teach enough partitions, each is divided again by a classifier that a task fits on a sample of it.
 
 Tables of vectors and of queries have the columns ``vec_id`` and ``embedding``. Rows without an id take no part, nor
 do vectors that are null, zero or hold a null or non-finite component. Of several rows with one id, that with the
@@ -15,17 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewright.llm.arrays import bounds_of, owners, places, ranks_within, row_keys
-from lakewright.llm.routing import Router, fit_router
-from lakewright.llm.sampling import sample_by_hash
+from lakewright.llm.routing import Classifier, Router, fit_classifier, undivided
+from lakewright.llm.sampling import DRAW_BITS, draw, sample_by_hash
 from lakewright.operators.skew import shuffle_partitions
 from lakewright.session import staged
 
 _MATCH = "query_id bigint, vec_id bigint, score double, partition int"
+_CLASSIFIER = "region bigint, weights array<double>, biases array<double>"
 _SAMPLE_PER_PARTITION = 32
+# Every task gets the router. Partitions grow larger, not more numerous, once their weights would pass this number.
+_ROUTER_WEIGHTS = 1 << 23
 _PRODUCTS_AT_ONCE = 1 << 20
 _COMPONENTS_PER_TILE = 1 << 21
 
@@ -49,21 +53,33 @@ class VectorIndex:
     def build(
         cls, vectors: DataFrame, partitions: int | None = None, sample_size: int = 8192, seed: int = 0
     ) -> "VectorIndex":
-        """Learn partitions on at most ``sample_size`` vectors, and put every vector into one.
+        """Learn partitions, with at most ``sample_size`` vectors for each classifier, and put every vector into one.
 
-        By default there are a quarter of the square root of the rows, as far as the sample has 32 vectors for each.
+        By default there are about a quarter of the square root of the rows. A classifier learns one part per 32
+        sampled vectors at most, so the two levels reach 65,536 partitions with the default sample.
         """
         usable = staged(_usable(vectors))
         size, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-        sample = sample_by_hash(usable, "vec_id", sample_size, seed).toArrow().sort_by("vec_id")
-        count = max(min(partitions or math.isqrt(size) // 4, sample.num_rows // _SAMPLE_PER_PARTITION), 1)
-        router = fit_router(_matrix(sample["embedding"], width), count, seed)
+        wanted = min(partitions or math.isqrt(size) // 4, _ROUTER_WEIGHTS // width)
+        regions = _fit(sample_by_hash(usable, "vec_id", sample_size, seed).toArrow(), width, wanted, seed)
+        index = cls._filled(usable, Router(regions, [undivided(width)] * len(regions.biases)))
+        if wanted <= len(index.sizes):
+            return index
+        return cls._filled(usable, Router(regions, index._divide(wanted, sample_size, seed + 1)))
 
-        def home(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.home(_matrix(embeddings, width)), pa.int32())
-
-        rows = staged(usable.withColumn("partition", F.arrow_udf(home, "int")("embedding")))
-        return cls(rows, router, _partition_sizes(rows, count))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that ``save`` wrote into ``folder``."""
+        regions, *within = _classifiers(spark.read.parquet(f"{folder}/router")).values()
+        rows, router = spark.read.parquet(f"{folder}/rows"), Router(regions, within)
+        return cls(rows, router, _partition_sizes(rows, router.bounds[-1]))
+
+    def save(self, folder: str) -> None:
+        """Write the index into a new folder for later jobs. The router comes last, so half an index cannot load."""
+        self.rows.write.parquet(f"{folder}/rows")
+        classifiers = enumerate([self.router.regions, *self.router.within], start=-1)
+        table = pa.concat_tables(_as_row(region, classifier) for region, classifier in classifiers)
+        self.rows.sparkSession.createDataFrame(table).write.parquet(f"{folder}/router")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 256) -> Probing:
         """The fewest probes that find the share ``recall`` of the true ``k`` nearest.
@@ -72,7 +88,7 @@ class VectorIndex:
         """
         # A seed of its own keeps these queries from being just the vectors that the router was fitted on.
         sample = sample_by_hash(_usable(queries), "vec_id", sample_size, seed=-1).toArrow().sort_by("vec_id")
-        shared, width = queries.sparkSession.sparkContext.broadcast(sample), self._width
+        shared, width = queries.sparkSession.sparkContext.broadcast(sample), self.router.width
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -93,40 +109,81 @@ class VectorIndex:
         own id, and visits more than ``probes`` partitions if those hold too few rows. Both the rows and the queries
         of a partition are dealt into tiles of bounded size, so a crowded partition is shared by many tasks.
         """
-        width = self._width
+        width = self.router.width
         routed = staged(_usable(queries).withColumn("partitions", self._route(k, probes)))
         visits = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
         most_rows = max(_COMPONENTS_PER_TILE // width, 1)
-        shards = _tiles(self.sizes, min(most_rows, 2 * math.ceil(self.sizes.mean()) + k))
-        blocks = _tiles(_partition_sizes(visits, len(self.sizes)), most_rows)
+        tiling = {
+            "partition": np.arange(len(self.sizes), dtype=np.int32),
+            "shards": _tiles(self.sizes, min(most_rows, 2 * math.ceil(self.sizes.mean()) + k)),
+            "blocks": _tiles(_partition_sizes(visits, len(self.sizes)), most_rows),
+        }
+        per_partition = F.broadcast(queries.sparkSession.createDataFrame(pa.table(tiling)))
 
         def rerank(tile_queries: pa.Table, tile_rows: pa.Table) -> pa.Table:
             return _nearest(tile_queries, tile_rows, width, k).drop_columns("partition")
 
         tile, tasks = ["partition", "shard", "block"], shuffle_partitions(queries)
-        asking = visits.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
-        stored = self.rows.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-        asking, stored = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, stored))
+        asking, stored = (side.join(per_partition, "partition") for side in (visits, self.rows))
+        asking = asking.withColumn("block", _one_of("blocks")).withColumn("shard", _each_of("shards"))
+        stored = stored.withColumn("shard", _one_of("shards")).withColumn("block", _each_of("blocks"))
+        sides = (side.select(*tile, "vec_id", "embedding") for side in (asking, stored))
+        asking, stored = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
         found = asking.cogroup(stored).applyInArrow(rerank, "query_id bigint, vec_id bigint, score double")
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
-    @property
-    def _width(self) -> int:
-        return len(self.router.weights)
+    @classmethod
+    def _filled(cls, usable: DataFrame, router: Router) -> "VectorIndex":
+        def home(embeddings: pa.Array) -> pa.Array:
+            return pa.array(router.home(_matrix(embeddings, router.width)), pa.int32())
+
+        rows = staged(usable.withColumn("partition", F.arrow_udf(home, "int")("embedding")))
+        return cls(rows, router, _partition_sizes(rows, router.bounds[-1]))
+
+    def _divide(self, wanted: int, sample_size: int, seed: int) -> list[Classifier]:
+        """For each partition, a classifier into its share of the ``wanted`` smaller ones."""
+        sizes, width = self.sizes, self.router.width
+
+        def fit(drawn: pa.Table) -> pa.Table:
+            region, sample = drawn["partition"][0].as_py(), drawn.sort_by("draw").slice(0, sample_size)
+            return _as_row(region, _fit(sample, width, round(wanted * sizes[region] / sizes.sum()), seed))
+
+        share = F.get(F.lit((sample_size / np.maximum(sizes, 1)).tolist()), "partition")
+        samples = self.rows.withColumn("draw", draw("vec_id", seed)).where(F.col("draw") < share * 2.0**DRAW_BITS)
+        dealt = samples.repartition(shuffle_partitions(samples), "partition")
+        fitted = _classifiers(dealt.groupBy("partition").applyInArrow(fit, _CLASSIFIER))
+        return [fitted.get(region, undivided(width)) for region in range(len(sizes))]
 
     def _route(self, k: int, probes: int) -> Column:
-        router, sizes, width = self.router, self.sizes, self._width
+        router, sizes, step = self.router, self.sizes, max(_PRODUCTS_AT_ONCE // len(self.sizes), 1)
 
-        def route(embeddings: pa.Array) -> pa.Array:
-            order = router.preferences(_matrix(embeddings, width))
-            rows_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            visited = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[order] > 0)
-            bounds = bounds_of(visited.sum(axis=1)).astype(np.int32)
-            return pa.ListArray.from_arrays(bounds, order[visited].astype(np.int32))
+        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for embeddings in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+                order = router.preferences(_matrix(embeddings, router.width))
+                rows_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+                visited = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[order] > 0)
+                bounds = bounds_of(visited.sum(axis=1)).astype(np.int32)
+                yield pa.ListArray.from_arrays(bounds, order[visited].astype(np.int32))
 
         return F.arrow_udf(route, "array<int>")("embedding")
 
 
+def _fit(sample: pa.Table, width: int, wanted: int, seed: int) -> Classifier:
+    parts = max(min(wanted, sample.num_rows // _SAMPLE_PER_PARTITION), 1)
+    return fit_classifier(_matrix(sample.sort_by("vec_id")["embedding"], width), parts, seed)
+
+
+def _as_row(region: int, classifier: Classifier) -> pa.Table:
+    return pa.table({"region": [region], "weights": [classifier.weights.ravel()], "biases": [classifier.biases]})
+
+
+def _classifiers(rows: DataFrame) -> dict[int, Classifier]:
+    """The classifiers in rows that ``_as_row`` made, in the order of their regions."""
+    table = rows.toArrow().sort_by("region")
+    columns = zip(*(table[name].to_numpy() for name in ("region", "weights", "biases")))
+    return {region: Classifier(weights.reshape(-1, len(biases)), biases) for region, weights, biases in columns}
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     not_zero = F.exists("embedding", lambda component: component != 0)
@@ -139,17 +196,17 @@ def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     return np.array([counts.get(partition, 0) for partition in range(partitions)])
 
 
-def _tiles(sizes: np.ndarray, rows_per_tile: int) -> Column:
-    """Into how many parts the rows of a row's partition are dealt."""
-    return F.get(F.lit(np.maximum(-(-sizes // rows_per_tile), 1).tolist()), "partition")
+def _tiles(sizes: np.ndarray, rows_per_tile: int) -> np.ndarray:
+    """Into how many parts the rows of each partition are dealt."""
+    return np.maximum(-(-sizes // rows_per_tile), 1).astype(np.int32)
 
 
-def _one_of(count: Column) -> Column:
+def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("vec_id"), count).cast("int")
 
 
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

@@ -1,15 +1,16 @@
 """Learning a partition of a vector space from a sample.
 
 The sample's nearest-neighbour graph is cut into equal parts with few edges between them. A softmax classifier then
-learns to name, for any vector, the parts in which its neighbours lie. This follows Dong, Indyk, Razenshteyn and
-Wagner, "Learning Space Partitions for Nearest Neighbor Search" (2020).
+learns to name, for any vector, the parts in which its neighbours lie. Each part can be divided again in the same way.
+This follows Dong, Indyk, Razenshteyn and Wagner, "Learning Space Partitions for Nearest Neighbor Search" (2020).
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from lakewright.llm.arrays import ranks_within
+from lakewright.llm.arrays import bounds_of, ranks_within
 
 _GRAPH_NEIGHBOURS = 10
 _BLOCK_ROWS = 256
@@ -17,28 +18,59 @@ _DIFFUSION_STEPS, _SWAP_PASSES = 40, 16
 _TRAINING_STEPS, _LEARNING_RATE, _MOMENTUM, _SQUARE_DECAY = 60, 0.3, 0.8, 0.95
 
 
-class Router(NamedTuple):
-    """A linear softmax classifier from the direction of a vector to partitions."""
+class Classifier(NamedTuple):
+    """A linear softmax classifier from unit vectors to the parts of a space."""
 
     weights: np.ndarray
     biases: np.ndarray
 
+    def log_chances(self, points: np.ndarray) -> np.ndarray:
+        logits = points @ self.weights + self.biases
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+class Router(NamedTuple):
+    """A classifier into regions, and for each region one into its partitions, which are numbered straight through."""
+
+    regions: Classifier
+    within: Sequence[Classifier]
+
+    @property
+    def width(self) -> int:
+        return len(self.regions.weights)
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """The first partition of each region, followed by the number of partitions."""
+        return bounds_of([len(classifier.biases) for classifier in self.within])
+
     def preferences(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector all partitions, the most probable first."""
-        return np.argsort(-self._logits(vectors), axis=1, kind="stable")
+        points = directions(vectors)
+        outer = self.regions.log_chances(points)
+        chances = [outer[:, [region]] + inner.log_chances(points) for region, inner in enumerate(self.within)]
+        return np.argsort(-np.hstack(chances), axis=1, kind="stable")
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The most probable partition of each vector."""
-        return self._logits(vectors).argmax(axis=1)
+        """For each vector the most probable partition of its most probable region."""
+        points = directions(vectors)
+        regions = self.regions.log_chances(points).argmax(axis=1)
+        homes = self.bounds[regions]
+        for region in np.unique(regions):
+            homes[regions == region] += self.within[region].log_chances(points[regions == region]).argmax(axis=1)
+        return homes
+
 
-    def _logits(self, vectors: np.ndarray) -> np.ndarray:
-        return directions(vectors) @ self.weights + self.biases
+def undivided(width: int) -> Classifier:
+    """The classifier of a space with a single part."""
+    return Classifier(np.zeros((width, 1)), np.zeros(1))
 
 
-def fit_router(sample: np.ndarray, partitions: int, seed: int = 0) -> Router:
-    """Learn ``partitions`` regions from the rows of ``sample``."""
+def fit_classifier(sample: np.ndarray, partitions: int, seed: int = 0) -> Classifier:
+    """Learn so many ``partitions`` from the rows of ``sample``."""
     if partitions == 1:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
+        return undivided(sample.shape[1])
     points = directions(sample).astype(np.float32)
     neighbours = neighbour_graph(points)
     membership = np.eye(partitions, dtype=np.float32)[balanced_parts(neighbours, partitions, seed)]
@@ -100,7 +132,7 @@ def _bisect(size: int, edges: np.ndarray, parts: int, random: np.random.Generato
     return part
 
 
-def _softmax_regression(points: np.ndarray, targets: np.ndarray) -> Router:
+def _softmax_regression(points: np.ndarray, targets: np.ndarray) -> Classifier:
     """Minimise the cross-entropy with Adam on the whole sample."""
     inputs = np.pad(points, ((0, 0), (0, 1)), constant_values=points.shape[1] ** -0.5)
     weights, mean, square = np.zeros((3, inputs.shape[1], targets.shape[1]), np.float32)
@@ -111,4 +143,4 @@ def _softmax_regression(points: np.ndarray, targets: np.ndarray) -> Router:
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
         weights -= _LEARNING_RATE * mean / (1 - _MOMENTUM**step) / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-6)
-    return Router(weights[:-1].astype(float), weights[-1].astype(float) * inputs[0, -1])
+    return Classifier(weights[:-1].astype(float), weights[-1].astype(float) * inputs[0, -1])

@@ -46,6 +46,26 @@ def test_clustered_vectors_need_few_probes(spark):
     assert found == pytest.approx(probing.recall) and found >= 0.95
 
 
+def test_a_second_level_gives_more_partitions_than_one_sample_can_teach(spark, tmp_path):
+    vectors = dict(enumerate(clusters(64, 100)))
+    rows = frame(spark, VECTORS, vectors.items())
+    asking, index = rows.where("vec_id % 40 = 0"), VectorIndex.build(rows, partitions=64, sample_size=512)
+    assert len(index.router.within) == 16 and len(index.sizes) >= 56
+    assert index.sizes.sum() == 6400 and index.sizes.max() <= 300
+    probes = index.calibrate(asking, k=10).probes
+    found = tuples(index.search(asking, 10, probes))
+    assert probes <= 4 and recall(found, brute_force(vectors, range(0, 6400, 40), 10)) >= 0.95
+
+    index.save(str(tmp_path / "index"))
+    assert tuples(VectorIndex.load(spark, str(tmp_path / "index")).search(asking, 10, probes)) == found
+
+
+def test_an_index_without_rows_can_be_divided_saved_and_searched(spark, tmp_path):
+    VectorIndex.build(frame(spark, VECTORS, []), partitions=4).save(str(tmp_path / "index"))
+    index = VectorIndex.load(spark, str(tmp_path / "index"))
+    assert index.search(frame(spark, VECTORS, [(1, [1.0])]), k=3, probes=1).isEmpty()
+
+
 def test_all_probes_give_the_exact_result_in_tiles_of_any_size(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_COMPONENTS_PER_TILE", 100)
     whole_numbers = np.random.default_rng(1).integers(-3, 4, (300, 4)).astype(float) + [0.5, 0, 0, 0]
