@@ -9,6 +9,7 @@ from lakewright.operators import rules
 from lakewright.operators.shaping import computed_once
 from lakewright.sources.file_formats import record_lines, text_lines
 from lakewright.sources.landing import PART_BYTES, each_record, files_in, in_parts
+from lakewright.sources.splitting import LINES
 
 CALLS_FOLDER = "calls"
 HOME_COUNTRY_CODE = "999"
@@ -35,7 +36,7 @@ def open_call_files(landing: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
 
     A file that is not valid UTF-8 has neither names nor lines.
     """
-    parts = in_parts(files_in(landing, CALLS_FOLDER), part_bytes)
+    parts = in_parts(files_in(landing, CALLS_FOLDER), F.lit(LINES), F.is_valid_utf8("file_bytes"), part_bytes)
     files = computed_once(parts, "all_lines", text_lines("file_bytes"))
     first_line = F.coalesce(F.get("all_lines", 0), F.lit(""))
     delimiter = F.concat(F.lit("\\"), F.coalesce(to_text(F.regexp_extract(first_line, "[,;|]", 0)), F.lit(",")))
@@ -57,9 +58,8 @@ def call_records(files: DataFrame, home_country_code: str = HOME_COUNTRY_CODE) -
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in FIELDS))
     located = files.withColumn("positions", positions)
-    lines = each_record(located, "part", "switch_id", "delimiter", "positions").withColumnRenamed("record", "line")
-    record_no = F.shiftleft(F.col("part").cast("bigint"), 32) + F.col("record_no")
-    split = lines.withColumns({"record_no": record_no, "values": F.split("line", F.col("delimiter"))})
+    lines = each_record(located, "switch_id", "delimiter", "positions").withColumnRenamed("record", "line")
+    split = lines.withColumn("values", F.split("line", F.col("delimiter")))
     texts = split.withColumns({name: F.get("values", F.get("positions", at)) for at, name in enumerate(FIELDS)})
     call = F.struct(
         to_text("call_id").alias("call_id"),

@@ -11,7 +11,7 @@ from lakewright.plans.listings.bronze import add_files, bronze_listings, replace
 from lakewright.plans.listings.layouts import Layout
 from lakewright.plans.listings.mappings import ListingMappings
 from lakewright.plans.listings.quarantine import Quarantine
-from lakewright.plans.listings.reading import LISTINGS_FOLDER, listing_records, open_files
+from lakewright.plans.listings.reading import LISTINGS_FOLDER, listing_records, open_files, whole_files
 from lakewright.plans.listings.silver import rebuild_silver, silver_table
 from lakewright.session import cached, run_together
 from lakewright.sources.control import NO_NEW_RECORDS
@@ -43,7 +43,8 @@ def load_folder(
         layouts, resolved = ListingMappings(warehouse).layouts(), quarantine.awaiting_reload()
         due = _with_resolved(landing if reload else pending_files(landing, manifest), landing, resolved)
         with cached(open_files(due, folder, layouts)) as files:
-            run.update(measure(files, {"files_found": F.count("*"), "files_quarantined": F.count("quarantine_reason")}))
+            found, quarantined = F.count_if(F.col("part") == 0), F.count("quarantine_reason")
+            run.update(measure(files, {"files_found": found, "files_quarantined": quarantined}))
             run["files_processed"] = run["files_found"] - run["files_quarantined"]
             if run["files_found"] or reload or not silver_table(warehouse).exists():
                 run["rows_loaded"], _ = run_together(
@@ -67,7 +68,7 @@ def file_outcomes(files: DataFrame) -> DataFrame:
     outcome = F.when(F.isnotnull("quarantine_reason"), "quarantined")
     if "is_resolved" in files.columns:
         outcome = outcome.when(F.col("is_resolved"), "resolved")
-    return files.select(
+    return whole_files(files).select(
         F.col("file_name").alias("source_file"),
         "file_path",
         "arrived_at",

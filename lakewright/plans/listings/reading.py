@@ -2,29 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.operators.layout import spread
 from lakewright.operators.shaping import computed_once
 from lakewright.plans.listings.layouts import COMMON_TYPES, LAYOUTS, UNIFIED_TYPES, Layout
-from lakewright.sources.landing import each_record, file_name, files_in
+from lakewright.sources.landing import DELIVERY, PART_BYTES, each_record, file_name, files_in, in_parts
 
 LISTINGS_FOLDER = "listings"
 
 
-def open_files(landing: DataFrame, folder: str = LISTINGS_FOLDER, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """One row per file in ``folder``, routed by its extension to the reader of its layout.
+def open_files(
+    landing: DataFrame, folder: str = LISTINGS_FOLDER, layouts: Sequence[Layout] = LAYOUTS, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """One row per ``part`` of each file in ``folder``, routed by its extension to the reader of its layout.
 
-    A file has either ``columns`` and ``records``, or a ``quarantine_reason`` and its ``file_bytes``. Where
+    A part has ``columns`` and ``records``. A bad file is a single row with a ``quarantine_reason`` instead. Where
     ``landing`` has a column ``read_as``, a value in it takes the place of the extension.
     """
     files = files_in(landing, folder)
     if "read_as" in files.columns:
         files = files.withColumn("file_extension", F.coalesce("read_as", "file_extension"))
     # A reader sees only the bytes of its own files, so the others never travel to the Python workbook reader.
-    attempts = (layout.open(_for(layout, F.col("file_bytes"))).alias(layout.extension) for layout in layouts)
-    opened = computed_once(spread(files, "file_path"), "opened", F.struct(*attempts))
+    attempts = [layout.open(_for(layout, F.col("file_bytes"))).alias(layout.extension) for layout in layouts]
+    splitter = F.coalesce(*(_for(layout, F.lit(layout.file_format.splitter)) for layout in layouts))
+    is_readable = F.array_max(F.array(*map(F.isnotnull, attempts)))
+    parts = in_parts(files, splitter, is_readable, part_bytes)
+    opened = computed_once(spread(parts, "file_path"), "opened", F.struct(*attempts))
 
     extensions = [layout.extension for layout in layouts]
     columns = F.coalesce(*(f"opened.{extension}.columns" for extension in extensions))
@@ -35,7 +40,6 @@ def open_files(landing: DataFrame, folder: str = LISTINGS_FOLDER, layouts: Seque
         {
             "file_route": F.when(supported, F.col("file_extension")).otherwise("unsupported"),
             "quarantine_reason": F.when(~supported, unsupported).when(columns.isNull(), "Unreadable file"),
-            "file_size_bytes": F.octet_length("file_bytes").cast("bigint"),
             "file_bytes": F.when(columns.isNull(), F.col("file_bytes")),
             "columns": columns,
             "records": F.arrays_zip(*(F.coalesce(each, F.array()).alias(name) for name, each in records.items())),
@@ -44,10 +48,24 @@ def open_files(landing: DataFrame, folder: str = LISTINGS_FOLDER, layouts: Seque
     ).drop("opened")
 
 
+def whole_files(files: DataFrame) -> DataFrame:
+    """One row per opened file, without its content: ``columns`` and ``record_count`` are those of all its parts."""
+
+    def of_later_parts(name: str) -> Column:
+        return F.when(F.col("part") > 0, F.col(name))
+
+    file = Window.partitionBy(*DELIVERY)
+    totals = {
+        "columns": F.array_union("columns", F.flatten(F.collect_set(of_later_parts("columns")).over(file))),
+        "record_count": F.col("record_count") + F.coalesce(F.sum(of_later_parts("record_count")).over(file), F.lit(0)),
+    }
+    return files.drop("records", "file_bytes").withColumns(totals).where("part = 0").drop("part")
+
+
 def listing_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, located: bool = False) -> DataFrame:
     """One typed row per record of the opened files, with the common columns and the extra ones of ``layouts``.
 
-    ``located`` adds ``file_path`` and ``record_no``, the record's position in that file, from 0.
+    ``located`` adds ``file_path`` and ``record_no``, which rises through that file from 0.
     """
     texts = F.coalesce(*(_for(layout, layout.split(F.col("record")[layout.extension])) for layout in layouts))
     records = computed_once(each_record(files, "file_extension", "arrived_at"), "texts", texts)
@@ -67,7 +85,8 @@ def listing_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, locat
 def schema_conformity(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Per opened file with records: the fields of its layout that it lacks, and those it has beyond them."""
     expected = F.coalesce(*(_for(layout, F.lit(list(layout.fields))) for layout in layouts))
-    shapes = files.where("record_count > 0").select(
+    filled = whole_files(files).where("record_count > 0")
+    shapes = filled.select(
         F.col("file_name").alias("source_file"),
         F.col("file_extension").alias("file_format"),
         F.sort_array(F.array_except(expected, "columns")).alias("missing_columns"),

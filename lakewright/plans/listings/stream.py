@@ -10,7 +10,7 @@ from lakewright.plans.listings.folder_load import file_outcomes
 from lakewright.plans.listings.mappings import ListingMappings
 from lakewright.plans.listings.reading import LISTINGS_FOLDER, listing_records, open_files
 from lakewright.session import cached, run_together
-from lakewright.sources.landing import DELIVERY, files_in, list_files, pending_files, watch_filled_files
+from lakewright.sources.landing import DELIVERY, files_below, files_in, list_files, pending_files, watch_filled_files
 from lakewright.sources.warehouse import Warehouse
 from lakewright.streaming.batches import land, start_job
 
@@ -38,9 +38,10 @@ class ListingStream:
                 empty = files_in(list_files(spark, root), LISTINGS_FOLDER).where("file_size_bytes = 0")
                 # Storing them under the batch's number gives a repeated batch the same ones.
                 empty = land(pending_files(empty.select(*DELIVERY), empty_files), empty_files, batch)
-            self.apply_batch(unite([files, empty.withColumn("file_bytes", F.lit(b""))]), batch)
+                self.apply_batch(files_below(root, unite([files, empty])), batch)
 
-        own_files = files_in(watch_filled_files(spark, root, batch_bytes), LISTINGS_FOLDER)
+        # The stream brings only the names, so that a batch can read its large files in parts.
+        own_files = files_in(watch_filled_files(spark, root, batch_bytes), LISTINGS_FOLDER).select(*DELIVERY)
         return start_job(own_files, apply_with_empty_files, self.warehouse, "listing_arrivals", interval)
 
     def apply_batch(self, landing: DataFrame, batch: int) -> None:

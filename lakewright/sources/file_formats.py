@@ -1,7 +1,7 @@
 """Readers for delivered files, as column expressions over their bytes.
 
 Files of all formats can thus be read in one scan, and a bad file is a value instead of a failed task. Reading has
-two steps, so that only the first needs a whole file in one task.
+two steps, so that only the first needs a whole file, or a whole part of one, in one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, VariantType
 
 from lakewright.functions import ColumnOrName, given
 from lakewright.functions.documents import is_complete, json_text, member_types, opens_with
-from lakewright.sources import workbooks
+from lakewright.sources import splitting, workbooks
 
 # The workbook reader travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(workbooks)
@@ -31,11 +31,13 @@ class FileFormat:
         open: from a file's bytes to a struct of the ``columns`` that it declares and its ``records``, still in the
             format's own form; null if the file is unreadable.
         split: from a record to an array of the wanted fields as text, null where absent or empty.
+        splitter: the name of the way in which a large file is cut into parts.
     """
 
     extension: str
     open: Callable[[Column, Sequence[str]], Column]
     split: Callable[[Column, Sequence[str]], Column]
+    splitter: str = splitting.WHOLE
 
 
 def file_text(content: ColumnOrName) -> Column:
@@ -98,10 +100,10 @@ def _contents(columns: Column, records: Column) -> Column:
 
 
 # A header and one comma-separated record per line; fields go by position.
-CSV = FileFormat("csv", _open_csv, _split_line)
+CSV = FileFormat("csv", _open_csv, _split_line, splitting.LINES)
 
 # One array of objects, on any number of lines; fields go by key.
-JSON = FileFormat("json", _open_json, _split_object)
+JSON = FileFormat("json", _open_json, _split_object, splitting.JSON_ARRAY)
 
 # The first sheet of a workbook, whose first row is the header; fields go by header name.
 XLSX = FileFormat("xlsx", _open_workbook, lambda cells, _fields: cells)

@@ -4,24 +4,31 @@ Paths start with the folder of the sending department. Jobs work on this shape a
 folder tree and on a table into which many small files were packed.
 """
 
-import io
 import re
+import shutil
 from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions import ColumnOrName, column
 from lakewright.operators.layout import has_known_size, of_unknown_size, spread
 from lakewright.operators.merge import matching
+from lakewright.operators.shaping import computed_once
 from lakewright.session import staged
+from lakewright.sources import splitting
 from lakewright.sources.datasets import Dataset, paced_reader
 from lakewright.sources.folders import Folder
+from lakewright.sources.splitting import SPLITTERS
 from lakewright.sources.table import Table
 
+# The splitters travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(splitting)
+
 LANDING_FILES = Dataset("landing_files", {"file_path": "string", "arrived_at": "timestamp", "file_bytes": "binary"})
 
 NO_EXTENSION = "unknown"
@@ -32,7 +39,8 @@ DELIVERY = ["file_path", "arrived_at"]
 # Text files in a folder tree are read in parts of about this size.
 PART_BYTES = 16 * 1024 * 1024
 
-# Spark reads no file of more than 2 GB, which packs to about this. With as much for every core, no file stands out.
+_LARGEST_VALUE_BYTES = 2**31 - 2**26
+# The largest value packs to about this. With as much for every core, no file stands out.
 _LARGEST_PACKED_FILE_BYTES = 256 * 1024 * 1024
 _RECORDS_PER_BLOCK = 256
 _FILES_PER_LISTING_BATCH, _BYTES_PER_READ_BATCH = 10_000, 16 * 1024 * 1024
@@ -64,11 +72,14 @@ def files_in(landing: DataFrame, folder: str) -> DataFrame:
 
 
 def each_record(files: DataFrame, *columns: str) -> DataFrame:
-    """One row per element of the files' ``records``: ``file_path``, ``columns``, ``record_no`` from 0 and ``record``.
+    """One row per element of the parts' ``records``: ``file_path``, ``columns``, ``record_no`` and ``record``.
 
-    Where one file could hold much of the delivery, records are dealt out to all cores in blocks.
+    ``record_no`` rises through a file from 0, with a jump between its parts. Where one part could hold much of the
+    delivery, records are dealt out to all cores in blocks.
     """
-    records = files.select("file_path", *columns, F.posexplode("records").alias("record_no", "record"))
+    listed = files.select("file_path", *columns, "part", F.posexplode("records").alias("record_no", "record"))
+    record_no = F.shiftleft(F.col("part").cast("bigint"), 32) + F.col("record_no")
+    records = listed.withColumn("record_no", record_no).drop("part")
     block = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
     if not has_known_size(records):
         return records.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", block)
@@ -81,7 +92,7 @@ def select_files(landing: DataFrame, listed: DataFrame, how: str = "left_semi")
     In a folder tree only the selected files are opened. Spark would not move a join below the reading by itself.
     """
     selected = matching(landing, listed, DELIVERY, how)
-    root = landing.schema["file_path"].metadata.get(_ROOT)
+    root = _root_of(landing)
     return selected.withColumn("file_bytes", _bytes_below(root)) if root else selected
 
 
@@ -90,36 +101,40 @@ def pending_files(landing: DataFrame, manifest: Table) -> DataFrame:
     return select_files(landing, manifest.read(), "left_anti") if manifest.exists() else landing
 
 
-def in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """UTF-8 files of a header and lines, as a row per ``part`` from 0, so that many tasks share a file of any size.
+def in_parts(files: DataFrame, splitter: Column, is_readable: Column, part_bytes: int = PART_BYTES) -> DataFrame:
+    """A row per ``part`` of each file, from 0, so that many tasks share a file of any size.
+
+    Each row has the ``file_bytes`` of its part and the ``file_size_bytes`` of the whole. A file packed into a table
+    is one value, and so one part.
 
-    The ``file_bytes`` of a part are the header and the lines that start within its ``part_bytes``. A file with
-    invalid UTF-8 anywhere stays unreadable as a whole. A file packed into a table is one value, and so one part.
+    Args:
+        splitter: the name of the file's entry in ``SPLITTERS``. Where it is null, the file is not read.
+        is_readable: whether the ``file_bytes`` of a part are sound. If one of several is not, or is too large for a
+            value in Spark, the file stays unreadable as a whole: it has a single part, without bytes.
     """
-    root = files.schema["file_path"].metadata.get(_ROOT)
+    root, cores = _root_of(files), files.sparkSession.sparkContext.defaultParallelism
     if not root:
-        return files.withColumn("part", F.lit(0))
-
-    def lines_of_part(file: pa.NativeFile, part: int) -> bytes:
-        lines, start, end = io.BufferedReader(file), part * part_bytes, (part + 1) * part_bytes
-        header = lines.readline()
-        if start > len(header):
-            lines.seek(start - 1)
-            lines.readline(part_bytes + 1)
-        left = end - lines.tell()
-        return b"".join([header, lines.read(left - 1), lines.readline()]) if left > 0 else header
-
-    def parts_of(sized: DataFrame) -> DataFrame:
-        numbered = sized.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
-        dealt = numbered.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", "part")
-        return dealt.withColumn("file_bytes", _bytes_below(root, lines_of_part, "part"))
-
-    last_byte = F.greatest(_size_below(root) - 1, F.lit(0))
-    sized = files.drop("file_bytes").withColumn("last_part", (last_byte / part_bytes).cast("int"))
-    broken = parts_of(sized.where("last_part > 0")).where(~F.is_valid_utf8("file_bytes"))
-    damaged = staged(broken.select(*DELIVERY, F.lit(True).alias("damaged")).distinct())
-    parts = parts_of(sized.join(damaged, DELIVERY, "left")).where("damaged IS NULL OR part = 0")
-    return parts.withColumn("file_bytes", F.when(F.isnull("damaged"), F.col("file_bytes"))).drop("damaged", "last_part")
+        return files.withColumns({"part": F.lit(0), "file_size_bytes": F.octet_length("file_bytes").cast("bigint")})
+
+    def read_part(file: pa.NativeFile, splitter: str | None, start: int, end: int) -> bytes | None:
+        return SPLITTERS[splitter].part(file, start, end) if splitter and end - start <= _LARGEST_VALUE_BYTES else None
+
+    def with_bytes(parts: DataFrame) -> DataFrame:
+        dealt = of_unknown_size(parts).repartition(cores, "file_path", "part")
+        return dealt.withColumn("file_bytes", _bytes_below(root, read_part, "splitter", "start", "end"))
+
+    # Were these plain columns, Spark would move the reading below the choice of files and the dealing of parts.
+    cut = computed_once(files.drop("file_bytes").withColumn("splitter", splitter), "ends", _part_ends(root, part_bytes))
+    numbered = cut.select("*", F.posexplode("ends").alias("part", "end"))
+    start = F.coalesce(F.get("ends", F.col("part") - 1), F.lit(0))
+    parts = staged(numbered.withColumns({"start": start, "file_size_bytes": F.element_at("ends", -1)}).drop("ends"))
+
+    of_larger_files = with_bytes(parts.where(F.col("end") - F.col("start") < F.col("file_size_bytes")))
+    judged = computed_once(of_larger_files, "damaged", ~F.coalesce(is_readable, F.lit(False)))
+    damaged = staged(judged.where("damaged").select(*DELIVERY, "damaged").distinct())
+    kept = parts.join(damaged, DELIVERY, "left").where("damaged IS NULL OR part = 0")
+    sound = kept.withColumn("splitter", F.when(F.isnull("damaged"), F.col("splitter")))
+    return with_bytes(sound).drop("damaged", "splitter", "start", "end")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,8 +176,14 @@ def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
 
     A file is opened only where its bytes are used, after any filter on its path or arrival and after ``select_files``.
     """
+    return files_below(root, list_files(spark, root))
+
+
+def files_below(root: str, deliveries: DataFrame) -> DataFrame:
+    """The files that ``deliveries`` names by their path below ``root`` and their arrival, as a landing area."""
+    spark = deliveries.sparkSession
     location = _arrow_uri(Folder(spark, root).uri())
-    files = of_unknown_size(list_files(spark, root)).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    files = of_unknown_size(deliveries).repartition(spark.sparkContext.defaultParallelism, "file_path")
     opened = files.select(*DELIVERY, _bytes_below(location).alias("file_bytes"))
     return opened.withMetadata("file_path", {_ROOT: location})
 
@@ -187,25 +208,34 @@ def copy_files(files: DataFrame, folder: str, subfolder: Column | None = None) -
     """Write each row's ``file_bytes`` under its ``file_name`` into ``folder``, from the executors; returns the count.
 
     A name is escaped to a single path segment, so that none can point outside the folder. ``subfolder`` puts each
-    copy one level deeper. A repeated task writes the same bytes again.
+    copy one level deeper. A repeated task writes the same bytes again. Files of a folder tree are streamed from where
+    they lie, so they may have any size.
     """
-    target = _arrow_uri(Folder(files.sparkSession, folder).uri())
+    target, root = _arrow_uri(Folder(files.sparkSession, folder).uri()), _root_of(files)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = pyarrow.fs.FileSystem.from_uri(target)
+        origin, top = pyarrow.fs.FileSystem.from_uri(root) if root else (None, None)
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["file_bytes"]):
+            for name, source in zip(batch["name"].to_pylist(), batch["source"]):
                 storage.create_dir(f"{base}/{name}".rpartition("/")[0])
-                with storage.open_output_stream(f"{base}/{name}", compression=None) as copy:
-                    copy.write(content.as_buffer())
+                file = origin.open_input_file(f"{top}/{source}") if root else pa.BufferReader(source.as_buffer())
+                with file, storage.open_output_stream(f"{base}/{name}", compression=None) as copy:
+                    shutil.copyfileobj(file, copy, _BYTES_PER_READ_BATCH)
             yield batch.select(["name"])
 
     escaped = F.regexp_replace(F.regexp_replace("file_name", "%", "%25"), "/", "%2F")
     name = F.concat_ws("/", F.lit(subfolder), F.regexp_replace(escaped, r"\A(\.*)\z", "%$1"))
-    return files.select(name.alias("name"), "file_bytes").mapInArrow(write, "name string").count()
+    copies = files.select(name, "file_path" if root else "file_bytes").toDF("name", "source")
+    return copies.mapInArrow(write, "name string").count()
+
 
+def _root_of(files: DataFrame) -> str | None:
+    """The folder that the files lie below, unless they are packed into a table."""
+    return files.schema["file_path"].metadata.get(_ROOT) if "file_path" in files.columns else None
 
-def _bytes_below(root: str, take: Callable[..., bytes] = lambda file: file.read(), *further: str) -> Column:
+
+def _bytes_below(root: str, take: Callable[..., bytes | None] = lambda file: file.read(), *further: str) -> Column:
     """The content of each row's ``file_path``, handed on a few megabytes at a time.
 
     ``take`` reads it from the open file, and is given the row's ``further`` columns by name.
@@ -218,7 +248,7 @@ def _bytes_below(root: str, take: Callable[..., bytes] = lambda file: file.read(
             for count, row in enumerate(rows.to_pylist(), start=1):
                 with storage.open_input_file(f"{base}/{row.pop('file_path')}") as file:
                     contents.append(take(file, **row))
-                size += len(contents[-1])
+                size += len(contents[-1] or b"")
                 if size >= _BYTES_PER_READ_BATCH or count == len(rows):
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
@@ -226,15 +256,17 @@ def _bytes_below(root: str, take: Callable[..., bytes] = lambda file: file.read(
     return F.arrow_udf(read, "binary")(F.struct("file_path", *further))
 
 
-def _size_below(root: str) -> Column:
-    """The size in bytes of each row's ``file_path``."""
+def _part_ends(root: str, part_bytes: int) -> Column:
+    """The offsets at which the parts of each row's ``file_path`` end, by its ``splitter``."""
 
-    def sizes(paths: pa.Array) -> pa.Array:
-        storage, base = pyarrow.fs.FileSystem.from_uri(root)
-        found = storage.get_file_info([f"{base}/{path}" for path in paths.to_pylist()])
-        return pa.array([each.size for each in found], pa.int64())
+    def part_ends(paths: pa.Array, splitters: pa.Array) -> pa.Array:
+        (storage, base), ends = pyarrow.fs.FileSystem.from_uri(root), []
+        for path, splitter in zip(paths.to_pylist(), splitters.to_pylist()):
+            with storage.open_input_file(f"{base}/{path}") as file:
+                ends.append([*(SPLITTERS[splitter].cuts(file, part_bytes) if splitter else ()), file.size()])
+        return pa.array(ends, pa.list_(pa.int64()))
 
-    return F.arrow_udf(sizes, "bigint")("file_path")
+    return F.arrow_udf(part_ends, "array<bigint>")("file_path", "splitter")
 
 
 def _arrow_uri(hadoop_uri: str) -> str:

@@ -17,10 +17,10 @@ from lakewright.plans.listings.bronze import bronze_listings, replace_regions
 from lakewright.plans.listings.layouts import APAC, EUROPE, USA
 from lakewright.plans.listings.mappings import ListingMappings
 from lakewright.plans.listings.quarantine import Quarantine
-from lakewright.plans.listings.reading import listing_records, open_files
+from lakewright.plans.listings.reading import listing_records, open_files, schema_conformity, whole_files
 from lakewright.plans.listings.silver import account_for_listings, silver_table
 from lakewright.plans.listings.stream import ListingStream
-from lakewright.sources.landing import LANDING_FILES, read_landing_area
+from lakewright.sources.landing import LANDING_FILES, PART_BYTES, read_landing_area
 from tests.support.files import apac_file, europe_file, usa_file
 from tests.support.frames import frame, tuples, utc, values
 
@@ -118,6 +118,54 @@ def test_a_json_delivery_of_140_megabytes_loads(spark):
     assert tuples(open_files(files, layouts=[EUROPE]), "quarantine_reason", "record_count") == [(None, 2001)]
 
 
+def test_listing_files_read_in_parts_equal_those_read_whole(spark, landing, tmp_path):
+    files = {
+        "listings/plain.csv": usa_file(*ids("é", 20)),
+        "listings/damaged_at_the_end.csv": usa_file(*ids("d", 20)) + b"\xff",
+        "listings/late_key.json": europe_file(*ids('e"},{', 20))[:-1] + b', {"berth": 7}]',
+        "listings/cut_off.json": europe_file(*ids("c", 20))[:-1],
+        "listings/number_at_the_end.json": europe_file(*ids("n", 20))[:-1] + b", 7]",
+        "listings/empty.json": b"",
+        "listings/book.xlsx": apac_file(*ids("a", 20)),
+        "listings/notes.txt": b"not a listing " * 50,
+    }
+    (tmp_path / "listings").mkdir()
+    for path, content in files.items():
+        (tmp_path / path).write_bytes(content)
+
+    def outcome(opened):
+        records = listing_records(opened, located=True)
+        in_order = [(path, name) for path, _, name in tuples(records, "file_path", "record_no", "listing_id")]
+        summary = tuples(whole_files(opened), "file_path", "file_size_bytes", "record_count", "quarantine_reason")
+        return in_order, summary, tuples(schema_conformity(opened))
+
+    parts = open_files(read_landing_area(spark, str(tmp_path)), part_bytes=200)
+    assert parts.count() > 3 * len(files) and outcome(parts) == outcome(open_files(landing(files)))
+
+
+def test_a_file_of_several_parts_is_logged_once_and_quarantined_whole(spark, warehouse, tmp_path):
+    folder, gap = tmp_path / "landing" / "listings", b" " * PART_BYTES
+    folder.mkdir(parents=True)
+    sound = europe_file("a", "b", "c").replace(b"},", b"}," + gap)
+    (folder / "sound.json").write_bytes(sound)
+    (folder / "cut_off.json").write_bytes(sound[:-1])
+    outcomes = folder_load.load_folder(read_landing_area(spark, str(folder.parent)), warehouse)
+    assert tuples(outcomes, "outcome", "bronze_rows", "silver_rows") == [("processed", 3, 3), ("quarantined", 0, 0)]
+    log = warehouse.run_log("listings", folder_load.RUN_LOG_TYPES).read()
+    assert tuples(log, *folder_load.RUN_LOG_TYPES) == [(2, 1, 1, 3)]
+    assert [path.read_bytes() == sound[:-1] for path in Path(warehouse.root).rglob("cut_off.json")] == [True]
+
+
+def test_an_unsupported_file_is_judged_without_being_read(spark, tmp_path):
+    (tmp_path / "listings").mkdir()
+    with (tmp_path / "listings" / "tour.mp4").open("wb") as sparse:
+        sparse.truncate(3 * 2**30)
+    files = open_files(read_landing_area(spark, str(tmp_path)))
+    assert tuples(files, "quarantine_reason", "file_size_bytes", "file_bytes") == [
+        ("Unsupported file format: .mp4", 3 * 2**30, None)
+    ]
+
+
 def test_a_failed_folder_load_is_logged(warehouse, landing, monkeypatch):
     def fail(_warehouse):
         raise OSError("storage is gone")
