@@ -79,16 +79,26 @@ def build_corpus(warehouse: Warehouse, data_dir: str, start_at: str | None = Non
     return written
 
 
+def export_sequences(warehouse: Warehouse) -> int:
+    """Store the token ids of a built corpus as ``corpus/sequences``, a row per sequence, and return their number."""
+    table = warehouse.table("corpus/sequences")
+    with warehouse.working():
+        return table.replace(queries.training_sequences(warehouse.table("corpus/source_mixing").read())).rows_written
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Build the corpus as the ``arguments``, by default those of the process, say."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--warehouse", required=True, help="the folder below which the tables are stored")
     parser.add_argument("--start-at", choices=dict(STAGES), help="take the earlier stages from their stored tables")
+    parser.add_argument("--sequences", action="store_true", help="also store the token ids of every sequence")
     options = parser.parse_args(arguments)
     warehouse = Warehouse(SparkSession.getActiveSession() or build_session("lakewright corpus"), options.warehouse)
     for name, rows in build_corpus(warehouse, options.data, options.start_at).items():
         print(f"{name}: {rows} rows")
+    if options.sequences:
+        print(f"sequences: {export_sequences(warehouse)} rows")
 
 
 if __name__ == "__main__":

@@ -47,11 +47,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The rows of ``packed_pieces`` for any documents. The folder of tokenizers defaults to ``$TOKENIZER_DIR``."""
-    pieces = packing.cut_pieces(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", END_ID)
+    pieces = _pieces(docs, tokenizer_dir)
     placed = packing.place_pieces(pieces, max_padding=MAX_PADDING, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``packing_layout`` describes, with their token ids; the end id also serves as padding."""
+    placed = packing.place_pieces(_pieces(docs, tokenizer_dir), max_padding=MAX_PADDING)
+    return packing.assemble_sequences(placed, pad_id=END_ID)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document: counts and a digest of those that rules find, and all spans as text."""
 
@@ -107,6 +113,10 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.withColumn("n_replaced", F.size("kinds").cast("bigint"))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return packing.cut_pieces(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", END_ID)
+
+
 def _held_out() -> Column:
     """A fixed quarter of the documents, whose labels no model sees."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -1,6 +1,7 @@
 """The whole pipeline, and every query on empty tables. The credential is made up for the test."""
 
 import random
+import zlib
 from collections import Counter
 from functools import partial
 
@@ -56,6 +57,18 @@ def test_a_failed_job_starts_again_at_the_stage_that_failed(warehouse, tmp_path,
     assert capsys.readouterr().out == "packing: 5 rows\n" and not warehouse.abandoned_work()
 
 
+def test_exported_sequences_hold_every_piece_where_the_layout_says(warehouse, capsys):
+    texts = [prose(random.Random(size), size) for size in range(0, 3000, 150)]
+    warehouse.store("corpus/source_mixing", documents(warehouse.spark, texts))
+    corpus_pipeline.main(["--data", "unused", "--warehouse", warehouse.root, "--start-at", "packing", "--sequences"])
+
+    sequences = dict(tuples(warehouse.table("corpus/sequences").read(), "sequence_id", "ids"))
+    pieces = tuples(warehouse.table("corpus/packing").read(), "sequence_id", "offset", "length", "ids_crc32")
+    assert {len(ids) for ids in sequences.values()} == {4 * 2048} and {piece[0] for piece in pieces} == set(sequences)
+    assert all(zlib.crc32(sequences[number][4 * at :][: 4 * length]) == crc for number, at, length, crc in pieces)
+    assert capsys.readouterr().out.endswith(f"sequences: {len(sequences)} rows\n")
+
+
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     jobs = [corpus_pipeline.run, *(query for query in queries_in(queries).values() if query is not queries.read_table)]
     results = run_together(spark, *(partial(job, spark, empty_corpus) for job in jobs))
