@@ -66,6 +66,7 @@ IDENTIFIER_WORDS = tuple(
     """.split()
 )
 _USE_AS_NAME = r" *=(?!=)|[(\[]|\.[A-Za-z_]"
+_MEMBER_CALL = re.compile(r"""(?<!["'`])[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)++[(\[]""", re.ASCII)
 _CONTEXT_CHARS = 1024
 _LEVEL = 19
 # In pieces this short only repeats compress, so a random string counts as new even if its alphabet is small.
@@ -119,12 +120,15 @@ class Scanner:
         """The compressed bytes that a candidate adds, per byte of its own, given identifiers and its surroundings.
 
         Its own copies are taken out of the surroundings, since a secret that is pasted twice is still a secret. Only
-        those stay that the code assigns to, calls or indexes, which shows the candidate to be a name.
+        those stay that the code assigns to, calls or indexes, which shows the candidate to be a name. So does
+        the candidate itself where it is an unquoted dotted name that is called or indexed.
         """
         candidate = text[start:end]
         before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
         first, *rest = f"{before}\n{after}".split(candidate)
         context = first + "".join(candidate + part if re.match(_USE_AS_NAME, part) else part for part in rest)
+        if _MEMBER_CALL.fullmatch(text, start, end + 1):
+            context += candidate
         known = zstandard.ZstdCompressionDict((self._identifiers + context).encode(), zstandard.DICT_TYPE_RAWCONTENT)
         compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=known, write_content_size=False).compress
         # Known text goes first, so that the fixed cost of a compressed block is not charged to the candidate.
