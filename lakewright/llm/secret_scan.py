@@ -80,10 +80,16 @@ class Span(NamedTuple):
 
 
 class Scanner:
-    """Finds the secrets of texts within one task."""
-
-    def __init__(self, min_novelty: float = MIN_NOVELTY, identifier_words: Sequence[str] = IDENTIFIER_WORDS):
+    """Finds the secrets of texts within one task; see ``find_secrets`` for ``whole_matches``."""
+
+    def __init__(
+        self,
+        min_novelty: float = MIN_NOVELTY,
+        identifier_words: Sequence[str] = IDENTIFIER_WORDS,
+        whole_matches: bool = False,
+    ):
         self._min_novelty = min_novelty
+        self._span_group = 0 if whole_matches else 1
         self._rules = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in RULES.items()}
         self._places = [re.compile(pattern, re.ASCII) for pattern in _PLACES]
         styles = (("_", str.lower), ("-", str.lower), (".", str.lower), ("_", str.upper), ("", str.capitalize))
@@ -100,15 +106,16 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         """By start, then in the order of ``RULES``. A candidate that is already reported whole is not measured."""
-        spans = [
-            Span(kind, *match.span(1))
+        matches = [
+            (kind, match)
             for kind, (rule, least) in self._rules.items()
             for match in rule.finditer(text)
             if len(match[1]) >= least
         ]
+        spans = [Span(kind, *match.span(self._span_group)) for kind, match in matches]
         reported = np.zeros(len(text), bool)
-        for _, start, end in spans:
-            reported[start:end] = True
+        for _, match in matches:
+            reported[match.start(1) : match.end(1)] = True
         for start, end in (match.span(1) for place in self._places for match in place.finditer(text)):
             core_end = start + len(text[start:end].rstrip(string.punctuation))
             if not reported[start:core_end].all() and self.novelty(text, start, end) >= self._min_novelty:
@@ -138,15 +145,20 @@ class Scanner:
 
 
 def find_secrets(
-    docs: DataFrame, min_novelty: float = MIN_NOVELTY, identifier_words: Sequence[str] = IDENTIFIER_WORDS
+    docs: DataFrame,
+    min_novelty: float = MIN_NOVELTY,
+    identifier_words: Sequence[str] = IDENTIFIER_WORDS,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: kind, start and end of each secret, in code points, the end excluded.
 
-    Spans of different kinds may overlap. A null or empty text has none.
+    With ``whole_matches`` a rule's span is all that the rule matched, so an assignment starts at its name instead of
+    its value. Spans of different kinds may overlap. A null or empty text has none.
     """
 
     def scan(texts: Sequence[bytes]) -> dict[str, list]:
-        found = {position: spans for position, _, spans in Scanner(min_novelty, identifier_words).scan(texts)}
+        scanner = Scanner(min_novelty, identifier_words, whole_matches)
+        found = {position: spans for position, _, spans in scanner.scan(texts)}
         return {"spans": [found.get(position, []) for position in range(len(texts))]}
 
     result = text_struct(scan, "spans array<struct<kind: string, start: bigint, end: bigint>>", "text")
