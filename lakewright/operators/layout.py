@@ -1,11 +1,15 @@
 """How rows are spread over tasks and files."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lakewright.functions import ColumnOrName
 
@@ -16,6 +20,10 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _LEAST_SHARES = 8
 _SMALLEST_SHARE_BYTES = 128 * 1024
 
+# About how many bytes of decoded rows one task sorts when rows are clustered into a given number of files.
+SORT_BYTES_SETTING, DEFAULT_SORT_BYTES = "spark.lakewright.sort.bytes", 128 * 1024 * 1024
+_FIELD_BYTES = 8
+
 _Z_BITS = 6
 _Z_SAMPLE_ROWS = 4096
 
@@ -69,9 +77,16 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int | None = None) -
 
     Rows with equal values are told apart by the partition they came from, so that a very common value can fill
     several files instead of one task. Without ``files``, Spark sizes the ranges.
+
+    Decoded, the rows of a file are many times its size. So with ``files`` they are measured first, and where a file
+    has more than one task should sort, several tasks each sort a run of it.
     """
     split = rows.withColumn("_origin", F.spark_partition_id())
     ranges = [*columns, "_origin"]
+    if files and (runs := _runs_per_file(rows, files)) > 1:
+        # The hash keeps the runs even where one partition holds more of a value than fits a run.
+        ranged = split.repartitionByRange(files * runs, *ranges, F.xxhash64(*_flat_columns(rows)))
+        return _concatenate(ranged.drop("_origin").sortWithinPartitions(*columns), files, runs)
     ranged = split.repartitionByRange(files, *ranges) if files else split.repartitionByRange(*ranges)
     return ranged.drop("_origin").sortWithinPartitions(*columns)
 
@@ -94,6 +109,64 @@ def z_order(rows: DataFrame, columns: Sequence[str], files: int | None = None) -
     return cluster(on_curve, ["_z", *columns], files).drop("_z")
 
 
+def _runs_per_file(rows: DataFrame, files: int) -> int:
+    """How many tasks share the sorting of a file. Rows that Arrow cannot carry are left to one, which may spill."""
+    if not _fits_arrow(rows.schema):
+        return 1
+    flat = rows.select(*_flat_columns(rows))
+    lengths = (F.sum(F.octet_length(name)) for name, data_type in flat.dtypes if data_type in ("string", "binary"))
+    size = sum(filter(None, flat.agg(F.count("*") * (_FIELD_BYTES * len(flat.columns)), *lengths).first()))
+    return math.ceil(size / files / int(rows.sparkSession.conf.get(SORT_BYTES_SETTING, str(DEFAULT_SORT_BYTES))))
+
+
+def _fits_arrow(schema: StructType) -> bool:
+    try:
+        returned = from_arrow_schema(to_arrow_schema(schema), prefer_timestamp_ntz=True)
+    except (TypeError, NotImplementedError):
+        return False
+    return returned.simpleString() == schema.simpleString()
+
+
+def _flat_columns(rows: DataFrame) -> Iterator[Column]:
+    """Every column, with nested ones as text, so that all can be measured and hashed."""
+    for position, (name, data_type) in enumerate(rows.dtypes):
+        value = F.col(f"`{name.replace('`', '``')}`")
+        is_nested = data_type.startswith(("array", "map", "struct", "variant"))
+        yield (value.cast("string") if is_nested else value).alias(f"_{position}")
+
+
+def _concatenate(rows: DataFrame, files: int, runs: int) -> DataFrame:
+    """Lay every ``runs`` consecutive partitions end to end, which gives ``files`` partitions in the same order.
+
+    Rows travel as compressed blocks, so a task fetches and holds about the size of its file, and decodes one block at
+    a time. ``coalesce`` would instead move all the work on the runs into that task.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options, texts = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), (pa.utf8(), pa.large_utf8())
+        for batch in batches:
+            columns = [each.dictionary_encode() if each.type in texts else each for each in batch.columns]
+            encoded, block = pa.record_batch(columns, batch.schema.names), pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, encoded.schema, options=options) as writer:
+                writer.write(encoded)
+            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        for block in (block for batch in batches for block in batch["block"]):
+            encoded = pa.ipc.open_stream(block.as_buffer(), options=options).read_next_batch()
+            columns = [
+                each.dictionary_decode() if pa.types.is_dictionary(each.type) else each for each in encoded.columns
+            ]
+            yield pa.record_batch(columns, encoded.schema.names)
+
+    plain = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
+    places = {"file": (F.spark_partition_id() / runs).cast("int"), "position": F.monotonically_increasing_id()}
+    blocks = plain.mapInArrow(pack, "block binary").withColumns(places)
+    in_order = blocks.repartitionById(files, "file").sortWithinPartitions("position")
+    return in_order.mapInArrow(unpack, plain.schema).toDF(*rows.columns)
+
+
 def _range_number(name: str, sorted_values: list) -> Column:
     """How many quantile boundaries lie below the value, by binary search; null counts as lowest."""
 

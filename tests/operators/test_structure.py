@@ -1,6 +1,7 @@
 """Hierarchies, numbering, dimensions, the calendar, file layout, drift and checksums."""
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -13,7 +14,7 @@ from lakewright.operators.hierarchy import flatten_hierarchy, roll_up
 from lakewright.operators.layout import cluster, z_order
 from lakewright.operators.numbering import number_rows
 from lakewright.operators.profiling import checksum
-from tests.support.frames import frame, records, tuples, values
+from tests.support.frames import frame, physical_plan, records, tuples, values
 
 
 def test_hierarchy_with_a_long_chain_cycles_and_unknown_parents(spark):
@@ -76,6 +77,39 @@ def test_clustering_splits_a_dominant_value(spark):
     assert sum(sizes) == 8000 and max(sizes) < 2000
 
 
+def sorting_tasks(rows):
+    return int(re.search(r"rangepartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", physical_plan(rows))[1])
+
+
+def test_the_sorting_of_a_large_file_is_shared_by_tasks(spark, small_sorts):
+    rows = spark.range(8000, numPartitions=1).selectExpr("id", "IF(id % 4 = 0, -id, 0) AS value", "space(100) AS pad")
+    clustered = cluster(rows, ["value"], files=2)
+    assert sorting_tasks(clustered) == 10 and tuples(clustered) == tuples(rows)
+    placed = records(clustered.withColumn("file", F.spark_partition_id()))
+    assert [row["value"] for row in placed] == values(rows, "value")
+    assert {row["file"] for row in placed} == {0, 1} and 3000 < sum(row["file"] for row in placed) < 5000
+
+
+@pytest.mark.parametrize(
+    "others",
+    [
+        ["nullif(id, 7) AS `a.b`", "double('NaN')", "CAST(id / 7 AS decimal(38, 18))", "string(X'FF00')", "X'80'"],
+        ["timestamp'0001-01-01 00:00:00.000001'", "timestamp_ntz'2025-03-09 02:30'", "date'1582-10-10'"],
+        ["map(id, array(id, NULL))", "IF(id = 3, NULL, struct(id, '' AS b))", "parse_json(nullif(string(id), '5'))"],
+        ["make_dt_interval(id)"],
+        ["make_ym_interval(id)"],
+        ["collate(string(id), 'UTF8_LCASE')"],
+    ],
+)
+def test_shared_sorting_changes_no_value_or_type(spark, small_sorts, others):
+    def as_text(rows):
+        return values(rows.selectExpr("hex(string(struct(*))) AS row"), "row")
+
+    rows = spark.range(3000).selectExpr("nullif(id % 9, 0) AS value", "space(100) AS pad", *others)
+    clustered = cluster(rows, ["value"], files=1)
+    assert clustered.dtypes == rows.dtypes and as_text(clustered) == as_text(rows)
+
+
 def test_z_order_confines_both_columns_to_few_files(spark):
     grid = spark.range(64 * 64).selectExpr("string(id % 64) AS a", "nullif(id div 64, 63) AS b")
 

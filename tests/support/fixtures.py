@@ -68,6 +68,14 @@ def empty_dir(data_dir, tmp_path_factory):
     return write_empty_tables(Path(data_dir), tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def small_sorts(spark):
+    """A task sorts so little that a few thousand rows take several."""
+    spark.conf.set("spark.lakewright.sort.bytes", 100_000)
+    yield
+    spark.conf.unset("spark.lakewright.sort.bytes")
+
+
 @pytest.fixture
 def as_if_large(spark):
     for name, value in AS_IF_LARGE.items():
