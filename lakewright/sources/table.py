@@ -8,8 +8,8 @@ hold exactly its rows, so reading it is a bare scan. A table has one writer at a
 import dataclasses
 import math
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, date, datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -32,6 +32,9 @@ VERSIONS_FOLDER = "versions"
 # The buckets that a new keyed table gets unless it says otherwise.
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.lakewright.table.buckets", 8
 
+# A task that meets more partitions than this sorts the rest of its rows by partition after all.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
+
 FILE = "_file"
 _WRITE, _KEY_PART = "_write", "_key_part"
 
@@ -277,7 +280,8 @@ class Table:
         rows, files = self.read(before), max(math.ceil(self._data.usage(*before.folders).bytes / file_bytes), 1)
         before = dataclasses.replace(before, buckets=before.buckets and max(before.buckets, files))
         placed, columns = self._placed(before, rows), self._partition_columns(before) + (self.cluster_by or self.keys)
-        written = self._write(before, arrange(placed, columns, files) if columns else placed.repartition(files))
+        with _writing_as_arranged(self.spark) if self._partition_columns(before) else nullcontext():
+            written = self._write(before, arrange(placed, columns, files) if columns else placed.repartition(files))
         return self._publish_whole(before, "compact", written._replace(measures=before.measures), before.schema)
 
     def forget_history(self) -> Version:
@@ -414,6 +418,17 @@ class Table:
         return version
 
 
+@contextmanager
+def _writing_as_arranged(spark: SparkSession) -> Iterator[None]:
+    """Have a writing task keep a file open per partition, instead of holding all its rows to sort them once more."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _within(folders: Sequence[str], partitions: Collection[str]) -> list[str]:
     return [folder for folder in folders if partition_of(folder) in partitions]
 

@@ -123,6 +123,14 @@ def test_z_order_confines_both_columns_to_few_files(spark):
     assert max(files_per_value(interleaved, column) for column in "ab") < 8
 
 
+def test_a_z_order_that_tasks_share_is_that_of_a_single_task(spark, request):
+    grid = spark.range(64 * 64).selectExpr("string(id % 64) AS a", "nullif(id div 64, 63) AS b", "space(100) AS pad")
+    expected = records(z_order(grid, ["a", "b"], files=1))
+    request.getfixturevalue("small_sorts")
+    shared = z_order(grid, ["a", "b"], files=1)
+    assert sorting_tasks(shared) == 6 and records(shared) == expected
+
+
 def test_every_drifting_field_gets_a_column_of_its_own(spark):
     fields, rare = {"spd": 1, "x": 2, "X": 3, "id": 4}, {f"rare{number}": number for number in range(600)}
     rows = frame(spark, "id int, fields string", [(1, json.dumps(fields)), (2, json.dumps(fields | rare))])

@@ -5,10 +5,12 @@ import re
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakewright.operators.layout import cluster, z_order
 from lakewright.sources.table import FILE
 from tests.support.frames import frame, physical_plan, tuples, utc, values
 
@@ -67,6 +69,22 @@ def test_compaction_packs_small_appends(warehouse, rows):
     assert table.stats().files == 2
 
 
+@pytest.mark.parametrize("arrange", [cluster, z_order])
+def test_compacted_partitions_are_written_without_a_second_sort(spark, warehouse, small_sorts, arrange):
+    """A sort by the partition column alone would mix up the rows as soon as it spills."""
+    table = warehouse.table("t", partition_by="part", cluster_by=["id"])
+    table.append(spark.range(6000).selectExpr("id", "id % 3 AS part", "space(100) AS pad"))
+    settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    spill_after = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(spill_after, "500")
+    try:
+        table.compact(arrange=arrange)
+    finally:
+        settings.remove(spill_after)
+    files = [pq.ParquetFile(file.removeprefix("file://")).read() for file in table.read().inputFiles()]
+    assert sorted(file["id"].to_pylist() for file in files) == [list(range(part, 6000, 3)) for part in range(3)]
+
+
 def test_reading_some_partitions_lists_no_others(warehouse, rows):
     table = warehouse.table("t", partition_by="value")
     table.append(rows((1, "a"), (2, "a b/c"), (3, None)))
